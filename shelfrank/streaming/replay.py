@@ -1,0 +1,55 @@
+"""Feeding a streaming job from stored tables, to build its state from history before it goes live."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfrank.functions.search import first_at_or_after
+from shelfrank.schemas import TABLES, conform
+from shelfrank.session import side_by_side
+from shelfrank.sources import folders
+from shelfrank.sources.tables import Tables
+from shelfrank.streaming.job import StreamJob
+
+DELIVERIES = 3
+
+# The column that tells when a row of each table arrived.
+ARRIVAL = {
+    "ads_views": "received_at",
+    "product_views": "received_at",
+    "api_requests": "requested_at",
+    "top_products": "date",
+    "top_ctr_products": "date",
+}
+
+
+def replay(job: StreamJob, tables: Tables, deliveries: int = DELIVERIES) -> DataFrame:
+    """Deliver every row of the job's source tables to its inbox, oldest first, and return its result.
+
+    The job is started anew from its checkpoint for each delivery, as a scheduler would
+    start it. The inbox is ``inbox`` in the job's folder; later files can be put there, and
+    a replay that broke off continues where it stopped.
+    """
+    spark, inbox, staged = job.spark, f"{job.output_dir}/inbox", f"{job.output_dir}/staged"
+
+    def stage(name: str) -> None:
+        folders.create(spark, f"{inbox}/{name}")
+        if not folders.exists(spark, f"{staged}/{name}/_SUCCESS"):
+            rows = in_deliveries(conform(tables[name], TABLES[name]), ARRIVAL[name], deliveries)
+            rows.write.partitionBy("delivery").parquet(f"{staged}/{name}", mode="overwrite")
+
+    side_by_side(spark, stage, job.sources)
+    for delivery in range(deliveries):
+        for name in job.sources:
+            folder = f"{name}/delivery={delivery}"
+            if folders.exists(spark, f"{staged}/{folder}"):
+                folders.move(spark, f"{staged}/{folder}", f"{inbox}/{folder}")
+        job.start_on_folders(inbox).awaitTermination()
+    return job.result()
+
+
+def in_deliveries(rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
+    """Number rows by ``delivery``, in spans of arrival days of about equal volume. Unknown arrivals come last."""
+    day = F.unix_date(F.col(arrival).cast("date"))
+    shares = [number / deliveries for number in range(1, deliveries)]
+    last_days = rows.select(day.alias("day")).approxQuantile("day", shares, 0.01)
+    return rows.withColumn("delivery", first_at_or_after(day, [F.lit(last) for last in last_days]))
