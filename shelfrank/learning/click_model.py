@@ -42,7 +42,9 @@ class ClickModel:
 
     def evidence(self, pairs: DataFrame) -> DataFrame:
         """Add ``past_clicks``, ``past_impressions`` and ``fitted_ctr`` to rows of advertiser and product."""
-        records = self.records.select(*PAIR, F.col("clicks").alias("past_clicks"), F.col("impressions").alias("past_impressions"))
+        records = self.records.select(
+            *PAIR, F.col("clicks").alias("past_clicks"), F.col("impressions").alias("past_impressions")
+        )
         return self.effects.apply(pairs.join(records, PAIR, "left").fillna(0, ["past_clicks", "past_impressions"]))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
@@ -96,13 +98,16 @@ def fit_click_model(totals: DataFrame) -> ClickModel:
         return ClickModel(fit_effects(records, passes=1, prior_clicks=EFFECT_PRIOR_CLICKS), records, PRIOR_WEIGHTS[0])
 
     trial, final = side_by_side(totals.sparkSession, fit, ["earlier", "training"])
-    losses = trial.evidence(shown_in("tuning", totals)).agg(*[F.sum(log_loss(_blend(weight))) for weight in PRIOR_WEIGHTS]).first()
+    tuning_week = trial.evidence(shown_in("tuning", totals))
+    losses = tuning_week.agg(*[F.sum(log_loss(_blend(weight))) for weight in PRIOR_WEIGHTS]).first()
     _, best_weight = min(zip(losses, PRIOR_WEIGHTS), key=lambda tried: tried[0] or 0.0)
     return ClickModel(final.effects, final.records, best_weight)
 
 
 def _blend(prior_weight: float) -> Column:
-    return _as_chance((F.col("past_clicks") + prior_weight * F.col("fitted_ctr")) / (F.col("past_impressions") + prior_weight))
+    return _as_chance(
+        (F.col("past_clicks") + prior_weight * F.col("fitted_ctr")) / (F.col("past_impressions") + prior_weight)
+    )
 
 
 def _as_chance(rate: Column) -> Column:
@@ -121,7 +126,9 @@ def click_probability_model(
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     totals = materialize(totals_by_period(tables.ads, tables.advertisers, run_date), "ad-totals")
     fit_click_model(totals).save(f"{folder}/model")
-    predictions = materialize(ClickModel.load(spark, f"{folder}/model").predict(shown_in("test", totals)), "predictions")
+    predictions = materialize(
+        ClickModel.load(spark, f"{folder}/model").predict(shown_in("test", totals)), "predictions"
+    )
     overall = totals.agg(_as_chance(F.try_divide(F.sum("training_clicks"), F.sum("training_impressions")))).first()[0]
     report_losses(predictions, folder, model=log_loss(F.col("predicted_ctr")), overall_rate=log_loss(F.lit(overall)))
     return predictions

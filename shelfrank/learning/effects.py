@@ -61,7 +61,9 @@ def fit_effects(totals: DataFrame, passes: int = PASSES, prior_clicks: float = 1
         products = refit("product_id", advertisers, "advertiser_id")
         if passes_left:
             advertisers = refit("advertiser_id", products, "product_id")
-    return Effects(rate, advertisers.toDF("advertiser_id", "advertiser_effect"), products.toDF("product_id", "product_effect"))
+    return Effects(
+        rate, advertisers.toDF("advertiser_id", "advertiser_effect"), products.toDF("product_id", "product_effect")
+    )
 
 
 @query

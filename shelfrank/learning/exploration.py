@@ -28,7 +28,9 @@ PROVEN_IMPRESSIONS = 30
 EXPLORE_EVERY = 4
 
 
-def exploring_lists(events: DataFrame, advertisers: DataFrame, first: date, last: date, k: int = LIST_LENGTH) -> DataFrame:
+def exploring_lists(
+    events: DataFrame, advertisers: DataFrame, first: date, last: date, k: int = LIST_LENGTH
+) -> DataFrame:
     """One list per active advertiser and date, each product with its ``role``: ``proven`` or ``exploring``.
 
     Any product that was viewed or advertised by a date can be listed on it. If one role
@@ -38,7 +40,9 @@ def exploring_lists(events: DataFrame, advertisers: DataFrame, first: date, last
     step = F.greatest(F.datediff("date", F.lit(first)), F.lit(0)).alias("step")
     changes = materialize(product_totals(events, advertisers, last, by=[step]), "daily-totals")
     prior = fit_prior(changes.where(F.col("step") == 0))
-    totals = totals_at_every_step(changes, PAIR, len(run_dates(first, last))).withColumn("date", F.date_add(F.lit(first), "step"))
+    totals = totals_at_every_step(changes, PAIR, len(run_dates(first, last))).withColumn(
+        "date", F.date_add(F.lit(first), "step")
+    )
 
     is_proven = F.col("impressions") >= PROVEN_IMPRESSIONS
     scored = totals.withColumns(
@@ -62,7 +66,9 @@ def _drawn_log_odds(prior: BetaPrior) -> Column:
     while reruns and retried tasks give the same ones.
     """
     hits, misses = successes() + prior.alpha, F.col("impressions") - successes() + prior.beta
-    radius, angle = ((F.shiftrightunsigned(F.xxhash64(F.lit(seed), *RANKING_KEY), 11) + 0.5) / 2.0**53 for seed in (1, 2))
+    radius, angle = (
+        (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *RANKING_KEY), 11) + 0.5) / 2.0**53 for seed in (1, 2)
+    )
     standard_normal = F.sqrt(-2 * F.log(radius)) * F.cos(2 * F.pi() * angle)
     return F.log(hits / misses) + standard_normal * F.sqrt(1 / hits + 1 / misses)
 

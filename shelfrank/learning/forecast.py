@@ -37,14 +37,15 @@ class Smoothing:
 
 
 def weekly_views(views: DataFrame, advertisers: DataFrame, run_date: date) -> DataFrame:
-    """For each product viewed by ``run_date``: ``past_views``, its last ``weeks`` (newest first) and the next week's."""
+    """Each viewed product's ``past_views``, last ``weeks`` (newest first) and next week's ``actual_views``."""
     age = weeks_before(run_date, F.col("date"))
     counts = [
         F.count_if(age >= 0).alias("past_views"),
         F.array(*[F.count_if(age == week) for week in range(MEMORY_WEEKS + FITTED_WEEKS)]).alias("weeks"),
         F.count_if(age < 0).alias("actual_views"),
     ]
-    return product_summary(view_events(views), advertisers, counts, run_date + timedelta(7)).where(F.col("past_views") > 0)
+    products = product_summary(view_events(views), advertisers, counts, run_date + timedelta(7))
+    return products.where(F.col("past_views") > 0)
 
 
 def fit_smoothing(weekly: DataFrame) -> Smoothing:
@@ -55,7 +56,9 @@ def fit_smoothing(weekly: DataFrame) -> Smoothing:
         .select("*", F.posexplode(F.lit(list(DECAYS))).alias("decay_no", "decay"))
         .select("*", F.posexplode(F.lit(list(LEVELS))).alias("level_no", "level"))
     )
-    error = sum(F.abs(_smooth(F.col("decay"), F.col("level"), age + 1) - F.col("weeks")[age]) for age in range(FITTED_WEEKS))
+    error = sum(
+        F.abs(_smooth(F.col("decay"), F.col("level"), age + 1) - F.col("weeks")[age]) for age in range(FITTED_WEEKS)
+    )
     errors = trials.groupBy("decay_no", "level_no").agg(F.sum(error * F.col("products")).alias("error"))
     _, decay_no, level_no = min(errors.select("error", "decay_no", "level_no").collect(), default=(0.0, 0, 0))
     return Smoothing(DECAYS[decay_no], LEVELS[level_no])
@@ -69,7 +72,9 @@ def _smooth(decay: Column, level: Column, from_age: int) -> Column:
 
 
 @query
-def view_forecast(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, output_dir: str | None = None) -> DataFrame:
+def view_forecast(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, output_dir: str | None = None
+) -> DataFrame:
     """Forecast every product's views in the week after the run date, beside the views it then got.
 
     ``evaluation.json`` in the output folder puts the absolute error beside those of
@@ -78,9 +83,17 @@ def view_forecast(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_R
     tables = Tables(spark, data_dir)
     weekly = materialize(weekly_views(tables.views, tables.advertisers, run_date), "weekly-views")
     forecasts = weekly.select(
-        *PAIR, "past_views", F.col("weeks")[0].alias("last_week_views"), "actual_views", fit_smoothing(weekly).forecast().alias("forecast_views")
+        *PAIR,
+        "past_views",
+        F.col("weeks")[0].alias("last_week_views"),
+        "actual_views",
+        fit_smoothing(weekly).forecast().alias("forecast_views"),
     )
-    guesses = {"model": F.col("forecast_views"), "last_week": F.col("last_week_views"), "seventh_of_past": F.col("past_views") / 7}
+    guesses = {
+        "model": F.col("forecast_views"),
+        "last_week": F.col("last_week_views"),
+        "seventh_of_past": F.col("past_views") / 7,
+    }
     errors = {name: F.abs(guess - F.col("actual_views")) for name, guess in guesses.items()}
     report_losses(forecasts, output_folder(spark, output_dir), **errors)
     return forecasts

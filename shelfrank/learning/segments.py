@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +29,12 @@ def weekday_profiles(events: DataFrame) -> DataFrame:
 
 def segment(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Cluster profiles by k-means. Gives each its ``segment`` and its ``distance`` to the segment's mean."""
-    profiles = materialize(profiles, "profiles")
+    profiles = materialize(profiles, "profiles").withColumn("features", array_to_vector("profile"))
     if profiles.isEmpty():
         return profiles.select("advertiser_id", "views", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
     def fit(seed: int) -> KMeansModel:
-        learner = KMeans(k=segments, seed=seed, initSteps=5, maxIter=100, featuresCol="profile", predictionCol="cluster")
-        return learner.fit(profiles)
+        return KMeans(k=segments, seed=seed, initSteps=5, maxIter=100, predictionCol="cluster").fit(profiles)
 
     best = min(side_by_side(profiles.sparkSession, fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
     assigned = best.transform(profiles)
@@ -44,7 +44,9 @@ def segment(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     number = (F.array_position(F.lit(list(clusters)), F.col("cluster")) - 1).cast("int")
     centre = F.get(F.lit(list(centres)), "segment")
     distance = F.sqrt(sum((F.col("profile")[weekday] - centre[weekday]) ** 2 for weekday in WEEKDAYS))
-    return assigned.withColumn("segment", number).select("advertiser_id", "views", "segment", distance.alias("distance"))
+    return assigned.withColumn("segment", number).select(
+        "advertiser_id", "views", "segment", distance.alias("distance")
+    )
 
 
 @query

@@ -43,10 +43,10 @@ def fit_prior(totals: DataFrame) -> BetaPrior:
     So one pass yields three histograms, of at most 44,000 bars each for any 64-bit counts,
     and the search needs no further pass over the data.
     """
-    counts = F.posexplode(F.array(successes(), F.col("impressions") - successes(), "impressions")).alias("term", "count")
+    counts = F.array(successes(), F.col("impressions") - successes(), "impressions")
     bars = (
         totals.where(F.col("impressions") > 0)
-        .select(counts)
+        .select(F.posexplode(counts).alias("term", "count"))
         .groupBy("term", F.floor(F.log1p("count") * BARS_PER_LOG_UNIT))
         .agg(F.avg("count").alias("value"), F.count("*").alias("rows"))
         .select("term", "value", "rows")
@@ -60,7 +60,10 @@ def fit_prior(totals: DataFrame) -> BetaPrior:
         alpha, beta = math.exp(log_alpha), math.exp(log_beta)
         shapes, signs = (alpha, beta, alpha + beta), (1, 1, -1)
         bases = [math.lgamma(shape) for shape in shapes]
-        return sum(signs[term] * rows * (math.lgamma(value + shapes[term]) - bases[term]) for term, value, rows in histogram) / products
+        terms = (
+            signs[term] * rows * (math.lgamma(value + shapes[term]) - bases[term]) for term, value, rows in histogram
+        )
+        return sum(terms) / products
 
     return BetaPrior(*map(math.exp, _climb(mean_log_likelihood)))
 

@@ -35,7 +35,9 @@ def communities(catalogs: DataFrame, passes: int = PROPAGATION_PASSES) -> DataFr
     """
     traffic = catalogs.groupBy("advertiser_id").agg(F.sum("views").alias("traffic"))
     carriers = balanced_join(catalogs, traffic, ["advertiser_id"]).groupBy("product_id")
-    seeds = carriers.agg(F.max(F.struct("traffic", "advertiser_id"))["advertiser_id"].alias("community"), F.count("*").alias("carriers"))
+    seeds = carriers.agg(
+        F.max(F.struct("traffic", "advertiser_id"))["advertiser_id"].alias("community"), F.count("*").alias("carriers")
+    )
     seeds = seeds.where(F.col("carriers") > 1).drop("carriers")
     shared = materialize(balanced_join(catalogs.drop("views"), seeds, ["product_id"]), "shared-products")
 
@@ -72,7 +74,9 @@ def suggest(view_totals: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
     charts = charts.withColumn("place", F.col("place").cast("long"))
 
     sizes = catalogs.groupBy("advertiser_id").agg(F.count("*").alias("size")).join(members, "advertiser_id", "left")
-    readers = sizes.select("advertiser_id", "size", F.explode(F.array_compact(F.array(in_community, overall))).alias("chart"))
+    readers = sizes.select(
+        "advertiser_id", "size", F.explode(F.array_compact(F.array(in_community, overall))).alias("chart")
+    )
     read = balanced_join(count_out(readers, F.col("size") + count, "place"), charts, ["chart", "place"])
     offers = read.groupBy(*PAIR).agg(F.max("score").alias("score")).join(catalogs, PAIR, "left_anti")
     return best_products(offers, "score", count).select("advertiser_id", "rank", "product_id", "score")

@@ -80,7 +80,9 @@ def is_model_name(name: Column) -> Column:
 
 def for_each_model(build: Callable[[RankingModel], DataFrame]) -> DataFrame:
     """Stack what ``build`` gives for each model, under a leading ``model`` column."""
-    return reduce(DataFrame.unionByName, [build(model).select(F.lit(model.name).alias("model"), "*") for model in MODELS])
+    return reduce(
+        DataFrame.unionByName, [build(model).select(F.lit(model.name).alias("model"), "*") for model in MODELS]
+    )
 
 
 def stack_rankings(ranking_of: Callable[[RankingModel], DataFrame]) -> DataFrame:

@@ -51,7 +51,8 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
         edges = balanced_join(edges, merged.withColumnRenamed("node", end), [end])
         edges = edges.drop(end).withColumnRenamed("component", end)
     apart = edges.where(F.col("source") != F.col("target"))
-    return apart.select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")).distinct()
+    ends = [F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")]
+    return apart.select(*ends).distinct()
 
 
 def _representatives(edges: DataFrame, seed: int, batches_at_a_time: int) -> DataFrame:
@@ -61,7 +62,7 @@ def _representatives(edges: DataFrame, seed: int, batches_at_a_time: int) -> Dat
     def connect_locally(batches):
         while chunk := list(islice(batches, batches_at_a_time)):
             table = pa.Table.from_batches(chunk)
-            ends = pa.chunked_array(table["source"].chunks + table["target"].chunks).combine_chunks().dictionary_encode()
+            ends = pa.concat_arrays(table["source"].chunks + table["target"].chunks).dictionary_encode()
             codes = ends.indices.to_numpy()
             hashes = np.empty(len(ends.dictionary), dtype=np.int64)
             hashes[codes] = np.concatenate([table["source_hash"].to_numpy(), table["target_hash"].to_numpy()])
@@ -74,7 +75,11 @@ def _representatives(edges: DataFrame, seed: int, batches_at_a_time: int) -> Dat
                 while not np.array_equal(root, root[root]):
                     root = root[root]
 
-            columns = [ends.dictionary.take(by_hash), pa.array(hashes[by_hash[root]]), ends.dictionary.take(by_hash[root])]
+            columns = [
+                ends.dictionary.take(by_hash),
+                pa.array(hashes[by_hash[root]]),
+                ends.dictionary.take(by_hash[root]),
+            ]
             yield pa.record_batch(columns, names=["node", "root_hash", "root"])
 
     kind = edges.schema["source"].dataType

@@ -60,7 +60,9 @@ def add_up(events: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
 
 def countable(events: DataFrame, run_date: date | None = None) -> DataFrame:
     """The events that have an advertiser, a product and a date, up to ``run_date`` if given. Repeats all stay."""
-    complete = events.where(F.col("advertiser_id").isNotNull() & F.col("product_id").isNotNull() & F.col("date").isNotNull())
+    complete = events.where(
+        F.col("advertiser_id").isNotNull() & F.col("product_id").isNotNull() & F.col("date").isNotNull()
+    )
     return complete if run_date is None else up_to(complete, run_date)
 
 

@@ -27,7 +27,8 @@ def balanced_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: s
         if left != right:
             raise TypeError(f"Join key {key} is {left} on one side and {right} on the other")
     route = F.xxhash64(*keys)
-    return rows.withColumn("_route", route).join(other.withColumn("_route", route), [*keys, "_route"], how).drop("_route")
+    rows, other = (side.withColumn("_route", route) for side in (rows, other))
+    return rows.join(other, [*keys, "_route"], how).drop("_route")
 
 
 def keep_listed(rows: DataFrame, listing: DataFrame, key: str, salts: int = SALTS) -> DataFrame:

@@ -6,7 +6,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.operators.joins import balanced_join
 from shelfrank.sources.workspace import checkpoint
 
 Order = Sequence[Column | str]
@@ -49,14 +48,17 @@ def number_within(
 
     Group sizes are measured first. If all fit a task, a window does the work. Otherwise the
     table is sorted as a whole, which spreads a large group over many tasks, and a row's
-    number is its distance from the first line of its group.
+    number is its distance from the first line of its group. That line is joined back block
+    by block, so no join key is large either.
     """
     if rows.groupBy(*group).count().where(F.col("count") > task_rows).isEmpty():
         return _number_by_window(rows, group, order, name)
-    lines = number_all(rows, [*group, *order], "_line").withColumn("_group", F.struct(*group))
-    starts = lines.groupBy("_group").agg(F.min("_line").alias("_start"))
+    lines = number_all(rows, [*group, *order], "_line")
+    lines = lines.withColumns({"_group": F.struct(*group), "_block": F.floor(F.col("_line") / task_rows)})
+    blocks = lines.groupBy("_group", "_block").agg(F.min("_line").alias("_start"))
+    starts = blocks.withColumn("_start", F.min("_start").over(Window.partitionBy("_group")))
     number = (F.col("_line") - F.col("_start") + 1).cast("int")
-    return balanced_join(lines, starts, ["_group"]).select(*rows.columns, number.alias(name))
+    return lines.join(starts, ["_group", "_block"]).select(*rows.columns, number.alias(name))
 
 
 def number_all(rows: DataFrame, order: Order, name: str) -> DataFrame:

@@ -35,12 +35,16 @@ def ranked_lists(
 
 def both_ranked_lists(inputs: Mapping[str, DataFrame], run_date: date, k: int = LIST_LENGTH) -> DataFrame:
     """The lists of both models as model, advertiser_id, product_id and rank, from the input tables by name."""
-    return for_each_model(
-        lambda model: ranked_lists(model, inputs[model.log], inputs["advertiser_ids"], run_date, k).select(*PAIR, "rank")
-    )
 
+    def lists_of(model: RankingModel) -> DataFrame:
+        return ranked_lists(model, inputs[model.log], inputs["advertiser_ids"], run_date, k).select(*PAIR, "rank")
 
-def rank(model: RankingModel, log: DataFrame, advertisers: DataFrame, run_date: date, k: int = LIST_LENGTH) -> DataFrame:
+    return for_each_model(lists_of)
+
+
+def rank(
+    model: RankingModel, log: DataFrame, advertisers: DataFrame, run_date: date, k: int = LIST_LENGTH
+) -> DataFrame:
     """The ranking of ``run_date`` in the layout of the model's table."""
     return dated(ranked_lists(model, log, advertisers, run_date, k), run_date).select(*model.schema.names)
 

@@ -63,7 +63,10 @@ def candidate_pairs(shared: DataFrame, threshold: Fraction) -> DataFrame:
     # A match needs an overlap of threshold / (1 + threshold) of both sizes together.
     affordable = F.call_function("div", F.col("items_left").cast("long") * (top + bottom), F.lit(top))
     postings = ordered.withColumns(
-        {"reach": affordable - F.col("size"), "blocks": F.least(F.ceil(F.col("holders") / BLOCK_SIZE), F.lit(MAX_BLOCKS))}
+        {
+            "reach": affordable - F.col("size"),
+            "blocks": F.least(F.ceil(F.col("holders") / BLOCK_SIZE), F.lit(MAX_BLOCKS)),
+        }
     )
     small = (
         postings.where(F.col("reach") >= F.col("size"))
@@ -81,7 +84,7 @@ def candidate_pairs(shared: DataFrame, threshold: Fraction) -> DataFrame:
     within_reach = (F.col("large.size") <= F.col("small_reach")) & (F.col("small.size") <= F.col("large_reach"))
     pairs = small.join(large, ["item", "band", "block"]).where((F.col("small") < F.col("large")) & within_reach)
     both_sizes = F.col("small.size") + F.col("large.size")
-    return pairs.select(F.col("small.owner").alias("small"), F.col("large.owner").alias("large"), both_sizes.alias("both_sizes")).distinct()
+    return pairs.select("small.owner", "large.owner", both_sizes).toDF("small", "large", "both_sizes").distinct()
 
 
 def _size_band(size: str) -> Column:

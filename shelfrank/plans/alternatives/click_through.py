@@ -1,4 +1,4 @@
-"""Click-through rankings that cope with thin evidence and with short lists."""
+"""Click-through rankings that cope with thin evidence, with robots and with short lists."""
 
 from datetime import date
 
@@ -8,20 +8,34 @@ from pyspark.sql import functions as F
 from shelfrank.catalog import query
 from shelfrank.functions.rates import wilson_lower_bound
 from shelfrank.models import TOP_CTR
-from shelfrank.operators.events import ad_events, product_totals
+from shelfrank.operators.click_runs import is_burst, join_pieces, run_pieces
+from shelfrank.operators.events import ad_events, countable, product_totals
+from shelfrank.operators.filters import of_type
 from shelfrank.operators.numbering import first_row, top_k
 from shelfrank.operators.ranking import best_products, both_ranked_lists
 from shelfrank.schemas import PAIR
-from shelfrank.settings import DEFAULT_RUN_DATE, LIST_LENGTH
+from shelfrank.settings import CLICK, DEFAULT_RUN_DATE, LIST_LENGTH
 from shelfrank.sources.tables import Tables
 
 
 def confident_lists(ad_totals: DataFrame) -> DataFrame:
     """The best products by the rate that they reach with 95% confidence."""
-    bounded = TOP_CTR.scored(ad_totals).select(*PAIR, "clicks", "impressions", wilson_lower_bound().alias("lower_bound"))
+    bounded = TOP_CTR.scored(ad_totals).select(
+        *PAIR, "clicks", "impressions", wilson_lower_bound().alias("lower_bound")
+    )
     return best_products(bounded, "lower_bound")
 
 
+def burst_free_lists(ads: DataFrame, advertisers: DataFrame, run_date: date) -> DataFrame:
+    """The click-through ranking without the clicks that came in bursts, which are given as ``burst_clicks``."""
+    timed_clicks = countable(of_type(ads, CLICK), run_date).where(F.col("received_at").isNotNull())
+    bursts = join_pieces(run_pieces(timed_clicks)).where(is_burst())
+    in_bursts = bursts.groupBy(*PAIR).agg(F.sum("clicks").alias("burst_clicks"))
+    totals = product_totals(ad_events(ads), advertisers, run_date).join(in_bursts, PAIR, "left")
+    human = totals.fillna(0, ["burst_clicks"]).withColumn("clicks", F.col("clicks") - F.col("burst_clicks"))
+    return best_products(TOP_CTR.scored(human), TOP_CTR.score)
+
+
 def top_up(lists: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Merge both models' ranked lists: the click-through list first, then the most viewed products that it lacks."""
     order = [F.desc(F.col("model") == TOP_CTR.name), "model_rank"]
@@ -36,6 +50,13 @@ def confident_top_ctr(spark: SparkSession, data_dir: str, run_date: date = DEFAU
     return confident_lists(product_totals(ad_events(tables.ads), tables.advertisers, run_date))
 
 
+@query
+def burst_free_top_ctr(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Rank by click-through rate after taking out the bursts of clicks that robots leave."""
+    tables = Tables(spark, data_dir)
+    return burst_free_lists(tables.ads, tables.advertisers, run_date)
+
+
 @query
 def topped_up_recommendations(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Give each advertiser its click-through list, filled up to 20 with its most viewed products."""

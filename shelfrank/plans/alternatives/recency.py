@@ -41,14 +41,20 @@ def decayed_lists(views: DataFrame, advertisers: DataFrame, run_date: date) -> D
         return F.sum(F.when(age.between(band * BAND_WEEKS, oldest), units).otherwise(0)) * 0.5**oldest
 
     score = F.round(sum(band_weight(band) for band in reversed(range(BANDS))), SCORE_DECIMALS)
-    scores = product_summary(view_events(views), advertisers, [F.sum("views").alias("views"), score.alias("score")], run_date)
+    scores = product_summary(
+        view_events(views), advertisers, [F.sum("views").alias("views"), score.alias("score")], run_date
+    )
     return best_products(scores, "score")
 
 
 def trending_lists(views: DataFrame, advertisers: DataFrame, run_date: date) -> DataFrame:
     """The products that gained most views over the week before, with their place in the cumulative ranking."""
     age = weeks_before(run_date, F.col("date"))
-    counts = [F.sum("views").alias("views"), F.count_if(age == 0).alias("week_views"), F.count_if(age == 1).alias("prior_views")]
+    counts = [
+        F.sum("views").alias("views"),
+        F.count_if(age == 0).alias("week_views"),
+        F.count_if(age == 1).alias("prior_views"),
+    ]
     totals = materialize(product_summary(view_events(views), advertisers, counts, run_date), "view-totals")
     placed = number_within(totals, ["advertiser_id"], best_first("views"), "cumulative_rank")
     rising = placed.withColumn("gain", F.col("week_views") - F.col("prior_views")).where(F.col("gain") > 0)

@@ -45,14 +45,18 @@ def frequent_products(events: DataFrame, advertisers: DataFrame, counters: int =
         F.min("product_id").alias("example"),
         F.count("*").alias("views"),
     )
-    shards = keep_active(shards, advertisers).withColumn("total_views", F.sum("views").over(Window.partitionBy("advertiser_id")))
+    shards = keep_active(shards, advertisers).withColumn(
+        "total_views", F.sum("views").over(Window.partitionBy("advertiser_id"))
+    )
     candidates = shards.select("*", F.inline_outer("frequent")).select(
         "advertiser_id",
         F.coalesce("item", "example").alias("product_id"),
         F.coalesce("count", F.lit(1)).alias("est_views"),
         "total_views",
     )
-    return best_products(candidates, "est_views").select("advertiser_id", "rank", "product_id", "est_views", "total_views")
+    return best_products(candidates, "est_views").select(
+        "advertiser_id", "rank", "product_id", "est_views", "total_views"
+    )
 
 
 def daily_summaries(events: DataFrame) -> DataFrame:
@@ -65,7 +69,9 @@ def daily_summaries(events: DataFrame) -> DataFrame:
 def weekly_distinct_products(summaries: DataFrame, first: date, last: date) -> DataFrame:
     """Views and estimated distinct products of the week that ends with each date, from ``daily_summaries`` alone."""
     weeks = in_trailing_weeks(summaries, first, last).groupBy("advertiser_id", "date")
-    return weeks.agg(F.sum("views").alias("views"), F.hll_sketch_estimate(F.hll_union_agg("products")).alias("est_products"))
+    return weeks.agg(
+        F.sum("views").alias("views"), F.hll_sketch_estimate(F.hll_union_agg("products")).alias("est_products")
+    )
 
 
 def rate_quantiles(ad_totals: DataFrame) -> DataFrame:
@@ -73,7 +79,9 @@ def rate_quantiles(ad_totals: DataFrame) -> DataFrame:
     estimates = F.percentile_approx(click_through_rate(), list(QUANTILES.values()), QUANTILE_ACCURACY)
     shown = ad_totals.where(F.col("impressions") > 0)
     summary = shown.groupBy("advertiser_id").agg(F.count("*").alias("products"), estimates.alias("estimates"))
-    return summary.select("advertiser_id", "products", *[F.col("estimates")[place].alias(name) for place, name in enumerate(QUANTILES)])
+    return summary.select(
+        "advertiser_id", "products", *[F.col("estimates")[place].alias(name) for place, name in enumerate(QUANTILES)]
+    )
 
 
 @query

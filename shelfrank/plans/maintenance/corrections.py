@@ -32,7 +32,8 @@ def ranking_changes(stored: DataFrame, correct: DataFrame) -> DataFrame:
     new = correct.select(*RANKING_KEY, F.col("views").alias("new_views"))
     both = old.unionByName(new, allowMissingColumns=True).groupBy(*RANKING_KEY)
     compared = both.agg(F.max("old_views").alias("old_views"), F.max("new_views").alias("new_views"))
-    action = F.when(F.col("old_views").isNull(), "insert").when(F.col("new_views").isNull(), "delete").otherwise("update")
+    is_new, is_gone = F.col("old_views").isNull(), F.col("new_views").isNull()
+    action = F.when(is_new, "insert").when(is_gone, "delete").otherwise("update")
     differing = compared.where(~F.col("old_views").eqNullSafe(F.col("new_views")))
     return differing.select(*RANKING_KEY, action.alias("action"), "old_views", "new_views")
 
@@ -72,13 +73,17 @@ def restate_stored_rankings(
     tables = Tables(spark, data_dir)
     table = RankingStore(spark, output_folder(spark, output_dir)).table(TOP_PRODUCTS)
     table.start_from(tables.history(TOP_PRODUCTS))
-    return restate(table, tables.views, tables.advertisers, run_dates(run_date - timedelta(RESTATED_DAYS - 1), run_date))
+    return restate(
+        table, tables.views, tables.advertisers, run_dates(run_date - timedelta(RESTATED_DAYS - 1), run_date)
+    )
 
 
 @query
 def repair_stored_rankings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clear repeated keys and overlong lists from the click-through history, keeping what was removed."""
     folder = output_folder(spark, output_dir)
-    repaired, removed = (HistoryTable(spark, f"{folder}/{kind}/{TOP_CTR.table}", TOP_CTR.schema) for kind in ("repaired", "removed"))
+    repaired, removed = (
+        HistoryTable(spark, f"{folder}/{kind}/{TOP_CTR.table}", TOP_CTR.schema) for kind in ("repaired", "removed")
+    )
     repair(Tables(spark, data_dir).history(TOP_CTR), repaired, removed)
     return repaired.read()

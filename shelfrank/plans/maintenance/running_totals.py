@@ -3,10 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.models import RankingModel
 from shelfrank.operators.events import all_events, countable, sums
-from shelfrank.operators.filters import keep_active
-from shelfrank.operators.ranking import best_products
 from shelfrank.schemas import COUNT, DAY, PAIR, TEXT, conform, layout
 from shelfrank.sources.versioned_table import VersionedTable
 
@@ -32,7 +29,3 @@ class RunningTotals:
     def read(self) -> DataFrame:
         """The totals of all merged batches."""
         return self.table.read()
-
-    def ranked_lists(self, model: RankingModel, advertisers: DataFrame) -> DataFrame:
-        """The model's ranking over everything merged so far, without reading a log."""
-        return best_products(model.scored(keep_active(self.read(), advertisers)), model.score)

@@ -23,7 +23,9 @@ class ServingTable:
 
     def __init__(self, spark: SparkSession, path: str, model: RankingModel) -> None:
         self.score = model.score
-        self.table = VersionedTable(spark, path, StructType([model.schema[name] for name in (*PAIR, model.score, "date")]))
+        self.table = VersionedTable(
+            spark, path, StructType([model.schema[name] for name in (*PAIR, model.score, "date")])
+        )
 
     def read(self) -> DataFrame:
         """The current lists."""

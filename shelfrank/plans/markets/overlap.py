@@ -35,7 +35,9 @@ def markets(catalogs: DataFrame) -> DataFrame:
     first_carriers = catalogs.groupBy("product_id").agg(F.min("advertiser_id").alias("target"))
     links = balanced_join(catalogs, first_carriers, ["product_id"]).withColumnRenamed("advertiser_id", "source")
     members = connected_components(links).withColumnRenamed("node", "advertiser_id")
-    groups = members.groupBy("component").agg(F.min("advertiser_id").alias("group_id"), F.count("*").alias("group_size"))
+    groups = members.groupBy("component").agg(
+        F.min("advertiser_id").alias("group_id"), F.count("*").alias("group_size")
+    )
     return balanced_join(members, groups, ["component"]).drop("component")
 
 

@@ -22,7 +22,9 @@ def row_outcomes(logs: DataFrame, advertisers: DataFrame, run_date: date) -> Dat
 
     Rows are counted per advertiser first, so the list is joined to a few rows per advertiser.
     """
-    has_other_type = (F.col("dataset") == "ads_views") & (F.col("type").isNull() | ~F.col("type").isin(CLICK, IMPRESSION))
+    has_other_type = (F.col("dataset") == "ads_views") & (
+        F.col("type").isNull() | ~F.col("type").isin(CLICK, IMPRESSION)
+    )
     if_active = (
         F.when(F.col("date").isNull(), "null_date")
         .when(F.col("date") > run_date, "after_run_date")
@@ -66,10 +68,28 @@ def late_arrivals(logs: DataFrame) -> DataFrame:
     )
 
 
+def likely_typos(logs: DataFrame, advertisers: DataFrame) -> DataFrame:
+    """The unlisted advertiser ids that differ from a listed one only in case or outer spaces, with the rows they lose.
+
+    Where several listed ids fit, the smallest is named.
+    """
+    spelling = F.lower(F.trim("advertiser_id")).alias("spelling")
+    listed = advertisers_in(advertisers)
+    meant = listed.groupBy(spelling).agg(F.min("advertiser_id").alias("listed_as"))
+    traffic = logs.groupBy("advertiser_id").agg(
+        F.count_if(F.col("dataset") == "ads_views").alias("ad_rows"),
+        F.count_if(F.col("dataset") == "product_views").alias("view_rows"),
+    )
+    unlisted = traffic.join(listed, "advertiser_id", "left_anti").select("*", spelling)
+    return unlisted.join(meant, "spelling").select("advertiser_id", "listed_as", "ad_rows", "view_rows")
+
+
 def coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For every advertiser in any of ``ADVERTISER_TABLES``, where it occurs, from a single aggregate."""
     mentions = reduce(
-        DataFrame.unionByName, [tables[name].select("advertiser_id", F.lit(name).alias("source")) for name in ADVERTISER_TABLES]
+        DataFrame.unionByName, [
+            tables[name].select("advertiser_id", F.lit(name).alias("source")) for name in ADVERTISER_TABLES
+        ]
     )
 
     def rows_in(name: str) -> Column:
@@ -103,6 +123,13 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_arrivals(stack_logs(tables.ads, tables.views))
 
 
+@query
+def mistyped_advertiser_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the traffic that active advertisers lose to ids in the wrong case or with stray spaces."""
+    tables = Tables(spark, data_dir)
+    return likely_typos(stack_logs(tables.ads, tables.views), tables.advertisers)
+
+
 @query
 def advertiser_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the advertiser list with the logs and the published rankings."""

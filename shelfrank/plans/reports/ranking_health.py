@@ -57,7 +57,9 @@ def faulty_lists(model: RankingModel, history: DataFrame) -> DataFrame:
             F.count_if("shrank").alias("shrunk"),
         )
     )
-    return lists.where((F.col("products") > LIST_LENGTH) | (F.col("row_count") > F.col("products")) | (F.col("shrunk") > 0))
+    return lists.where(
+        (F.col("products") > LIST_LENGTH) | (F.col("row_count") > F.col("products")) | (F.col("shrunk") > 0)
+    )
 
 
 @query

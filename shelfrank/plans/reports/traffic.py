@@ -21,9 +21,8 @@ def performance(totals: DataFrame) -> DataFrame:
     """Add to each product's totals its ``ctr``, and whether the click-through ranking can consider it."""
     shown, clicked = F.col("impressions") > 0, F.col("clicks") > 0
     status = F.when(shown & clicked, "eligible").when(shown, "no_clicks").when(clicked, "no_impressions")
-    return totals.select(
-        *PAIR, "views", "impressions", "clicks", click_through_rate().alias("ctr"), status.otherwise("not_advertised").alias("ctr_status")
-    )
+    counts = totals.select(*PAIR, "views", "impressions", "clicks")
+    return counts.withColumns({"ctr": click_through_rate(), "ctr_status": status.otherwise("not_advertised")})
 
 
 def daily_traffic(events: DataFrame, advertisers: DataFrame, first: date, last: date) -> DataFrame:
@@ -35,7 +34,8 @@ def daily_traffic(events: DataFrame, advertisers: DataFrame, first: date, last:
     series = calendar.join(totals, ["advertiser_id", "date"], "left").fillna(0, list(COUNTERS))
     week = Window.partitionBy("advertiser_id").orderBy("date").rowsBetween(-6, 0)
     rate = F.try_divide(F.sum("clicks").over(week), F.sum("impressions").over(week))
-    return series.select("advertiser_id", "date", "views", "impressions", "clicks", rate.alias("ctr_7d")).where(F.col("date") >= first)
+    rated = series.select("advertiser_id", "date", "views", "impressions", "clicks", rate.alias("ctr_7d"))
+    return rated.where(F.col("date") >= first)
 
 
 def weekly_rollup(weekly_totals: DataFrame) -> DataFrame:
@@ -48,7 +48,9 @@ def weekly_rollup(weekly_totals: DataFrame) -> DataFrame:
     groups = weekly_totals.cube("advertiser_id", "week_start").agg(
         level.otherwise("total").alias("level"), *sums(weekly_totals), F.count_distinct("product_id").alias("products")
     )
-    return groups.select("level", "advertiser_id", "week_start", "impressions", "clicks", "products", click_through_rate().alias("ctr"))
+    return groups.select(
+        "level", "advertiser_id", "week_start", "impressions", "clicks", "products", click_through_rate().alias("ctr")
+    )
 
 
 def concentration(view_totals: DataFrame) -> DataFrame:
@@ -91,7 +93,9 @@ def with_prior_clicks(daily_totals: DataFrame) -> DataFrame:
     """Add each product's ``prior_clicks`` over the seven days before, and whether the day ``is_spike``."""
     week_before = Window.partitionBy(*PAIR).orderBy(F.unix_date("date")).rangeBetween(-7, -1)
     compared = daily_totals.withColumn("prior_clicks", F.coalesce(F.sum("clicks").over(week_before), F.lit(0)))
-    return compared.withColumn("is_spike", (F.col("clicks") >= MIN_SPIKE_CLICKS) & (F.col("clicks") > F.col("prior_clicks")))
+    return compared.withColumn(
+        "is_spike", (F.col("clicks") >= MIN_SPIKE_CLICKS) & (F.col("clicks") > F.col("prior_clicks"))
+    )
 
 
 def _divide_down(dividend: Column, divisor: Column) -> Column:

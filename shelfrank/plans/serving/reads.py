@@ -33,7 +33,7 @@ def recent_winners(
     """
     winners = daily_winners(of_advertiser(history, advertiser), model.score)
     latest = F.max("date").over(Window.partitionBy("advertiser_id"))
-    recent = winners.withColumn("first_day", first_day_of_window(latest, days)).where(F.col("date") >= F.col("first_day"))
+    recent = winners.withColumn("is_recent", F.col("date") >= first_day_of_window(latest, days)).where("is_recent")
     answer = recent.select("advertiser_id", "date", "product_id", model.score)
     return answer if advertiser is None else answer.orderBy(F.desc("date"))
 
@@ -47,7 +47,11 @@ def service_stats(histories: DataFrame) -> DataFrame:
     return (
         histories.select("model", "advertiser_id")
         .distinct()
-        .agg(by_ctr.alias("advertiser_count"), by_views.alias("top_products_advertisers"), by_ctr.alias("top_ctr_advertisers"))
+        .agg(
+            by_ctr.alias("advertiser_count"),
+            by_views.alias("top_products_advertisers"),
+            by_ctr.alias("top_ctr_advertisers"),
+        )
     )
 
 

@@ -22,8 +22,8 @@ from shelfrank.sources.tables import Tables
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every uploaded record's date as written and as read; unreadable ones have no date."""
     files = parse_uploads(Tables(spark, data_dir)["log_files"])
-    records = files.select("file_id", F.posexplode_outer("events").alias("place", "event")).where(F.col("place").isNotNull())
-    return records.select(
+    records = files.select("file_id", F.posexplode_outer("events").alias("place", "event"))
+    return records.where(F.col("place").isNotNull()).select(
         "file_id",
         (F.col("place") + 1).alias("record_no"),
         F.col("event.date").alias("written"),

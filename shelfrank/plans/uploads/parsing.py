@@ -51,22 +51,27 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     lines = uploads.withColumn("_lines", split_records(F.col("content")))
     header = F.transform(split_fields(F.coalesce(F.get("_lines", 0), F.lit(""))), field_value)
     headed = lines.withColumn("_header", header)
-    placed = headed.withColumns({_place(name): F.array_position("_header", name).cast("int") - 1 for name in LOG_COLUMNS})
+    placed = headed.withColumns(
+        {_place(name): F.array_position("_header", name).cast("int") - 1 for name in LOG_COLUMNS}
+    )
 
     records = F.transform(F.slice("_lines", 2, F.size("_lines")), split_fields)
     texts = F.transform(records, lambda fields: F.struct(*[_field(fields, name) for name in LOG_COLUMNS]))
-    parsed = placed.withColumn("events", F.transform(texts, lambda text: text.withField("day", try_parse_day(text["date"]))))
+    parsed = placed.withColumn(
+        "events", F.transform(texts, lambda text: text.withField("day", try_parse_day(text["date"])))
+    )
 
     missing = [F.when(_is_required(name) & (F.col(_place(name)) < 0), name) for name in LOG_COLUMNS]
+    bad_dates = F.filter("events", lambda event: event["date"].isNotNull() & event["day"].isNull())
     checked = parsed.select(
         *uploads.columns,
         "events",
         F.concat_ws(",", *missing).alias("missing"),
         F.size("events").cast("long").alias("records"),
-        F.size(F.filter("events", lambda event: event["date"].isNotNull() & event["day"].isNull())).cast("long").alias("bad_dates"),
+        F.size(bad_dates).cast("long").alias("bad_dates"),
     )
-    status = F.when(F.col("missing") != "", "missing_columns").when(F.col("bad_dates") > 0, "bad_date").otherwise(ACCEPTED)
-    return checked.withColumn("status", status)
+    fault = F.when(F.col("missing") != "", "missing_columns").when(F.col("bad_dates") > 0, "bad_date")
+    return checked.withColumn("status", fault.otherwise(ACCEPTED))
 
 
 def unpack_uploads(uploads: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Spark session settings that suit the jobs, and running independent jobs side by side."""
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -21,6 +22,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs share many stages, and streams and iterative fits repeat theirs, so compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Streaming counts hold one entry per product, which must not have to fit the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,12 +32,38 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=512m",
+)
+LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": " ".join(LOCAL_JVM_OPTIONS),
+    "spark.buffer.pageSize": "4m",
+    # No checksum file beside every local file.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
+
 
 def build_session(name: str = "shelfrank", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with ``SETTINGS``; cluster size and partition counts come from ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def local_session(
+    cores: int | str = "*", memory: str = "8g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session on this machine alone, tuned for the many short jobs that small data makes."""
+    partitions = os.cpu_count() if cores == "*" else cores
+    machine = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    return build_session(settings={**LOCAL_SETTINGS, **machine, **(settings or {})})
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` for each item at once, so that one job's last tasks do not leave the cluster idle.
 

@@ -1,6 +1,6 @@
 """Headed CSV files that give back exactly what was written."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfrank.schemas import cast_by_name
@@ -32,10 +32,21 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
     read into the wrong columns. ``multiline`` allows line breaks inside quotes at the price
     of one task per file; turn it off to split very large files that have none.
     """
-    text = spark.read.options(**DIALECT, multiLine=multiline, nullValue=UNUSED_NULL_MARKER, enforceSchema=False).csv(path)
-    return cast_by_name(text, schema)
+    return cast_by_name(_reader(spark, multiline).csv(path), schema)
+
+
+def read_fixed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read headed CSV files that have exactly the columns of ``schema``, which saves a look at the header.
+
+    A different header or a value of the wrong type fails the job.
+    """
+    return _reader(spark, multiline=True).csv(path, schema, mode="FAILFAST")
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace ``folder`` with headed CSV files, one per partition. No rows give a lone header."""
     rows.write.options(**DIALECT, **TIME_FORMATS, lineSep="\n").csv(folder, mode="overwrite")
+
+
+def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
+    return spark.read.options(**DIALECT, multiLine=multiline, nullValue=UNUSED_NULL_MARKER, enforceSchema=False)

@@ -51,7 +51,9 @@ class DatabaseTable:
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows of ``dates``, or all rows, fetched by one task per date."""
-        conditions = [f"CAST(\"date\" AS DATE) = '{day:%Y-%m-%d}'" for day in (self.dates() if dates is None else dates)]
+        conditions = [
+            f"CAST(\"date\" AS DATE) = '{day:%Y-%m-%d}'" for day in (self.dates() if dates is None else dates)
+        ]
         if not conditions:
             return no_rows(self.spark, self.schema)
         return conform(self._scan(self.name, conditions), self.schema)
@@ -71,9 +73,8 @@ class DatabaseTable:
         columns = ", ".join(f'"{name}"' for name in self.schema.names)
         with self._staging_table(new.schema) as staging:
             self._write(new, staging, "append")
-            self._execute(
-                f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM (SELECT DISTINCT * FROM {staging}) AS staged"
-            )
+            staged_once = f"(SELECT DISTINCT * FROM {staging}) AS staged"
+            self._execute(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staged_once}")
 
     @contextmanager
     def _staging_table(self, schema: StructType) -> Iterator[str]:

@@ -68,6 +68,10 @@ class OwnFolders:
         self._made.add(folder)
         return folder
 
+    def made(self) -> frozenset[str]:
+        """The paths handed out and not yet removed."""
+        return frozenset(self._made)
+
     def remove_all(self, spark: SparkSession, keep: Collection[str] = ()) -> None:
         """Remove the folders that this object handed out, other than those in ``keep``."""
         for folder in self._made.difference(keep):

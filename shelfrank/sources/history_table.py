@@ -55,7 +55,7 @@ class HistoryTable:
 
         Stored rows always win, so repeating a load adds nothing and completes one that broke off.
         """
-        self.append(absent_rows(self._of_dates(rows, dates), self.read(dates), self.key))
+        self.append(absent_rows(conform(self._of_dates(rows, dates), self.schema), self.read(dates), self.key))
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Make each of ``dates`` hold exactly its ``rows``. Other dates are left alone."""

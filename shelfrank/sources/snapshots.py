@@ -11,16 +11,20 @@ from pyspark.sql.types import StructType
 
 from shelfrank.functions.dates import iso_day
 from shelfrank.sources import folders
-from shelfrank.sources.csv_files import read_csv, write_csv
+from shelfrank.sources.csv_files import read_csv, read_fixed_csv, write_csv
 
 
 @dataclass(frozen=True)
 class Snapshots:
-    """The headed CSV snapshots of one dataset, in folders ``run_date=yyyy-MM-dd`` under ``path``."""
+    """The headed CSV snapshots of one dataset, in folders ``run_date=yyyy-MM-dd`` under ``path``.
+
+    With ``open_columns``, as for logs, a snapshot may have other columns than ``schema``.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
+    open_columns: bool = False
 
     def folder(self, run_date: date) -> str:
         """Where the snapshot of ``run_date`` lies."""
@@ -36,7 +40,8 @@ class Snapshots:
 
     def read(self, run_date: date) -> DataFrame:
         """The snapshot of ``run_date``."""
-        return read_csv(self.spark, self.folder(run_date), self.schema)
+        read = read_csv if self.open_columns else read_fixed_csv
+        return read(self.spark, self.folder(run_date), self.schema)
 
     def describe(self, run_dates: Sequence[date]) -> DataFrame:
         """For each of ``run_dates``, its snapshot's ``row_count`` and the first and last ``date`` in it."""

@@ -28,7 +28,8 @@ class RankingStore:
 
     def filtered(self, model: RankingModel) -> Snapshots:
         """The snapshots of the filtered log that ``model`` is ranked from."""
-        return Snapshots(self.spark, f"{self.path}/snapshots/filtered_{model.log}", TABLES[model.log])
+        path = f"{self.path}/snapshots/filtered_{model.log}"
+        return Snapshots(self.spark, path, TABLES[model.log], open_columns=True)
 
     def rankings(self, model: RankingModel) -> Snapshots:
         """The snapshots of the model's ranking."""

@@ -37,9 +37,9 @@ class VersionedTable:
         self._changes = {unquote(name.removesuffix(".json").partition("-")[2]) for name in commits}
         self._parts = json.loads(folders.read_line(spark, f"{path}/commits/{commits[-1]}")) if commits else {}
 
-    def has_applied(self, change: str) -> bool:
-        """Whether a change of this name was committed."""
-        return change in self._changes
+    def changes(self) -> frozenset[str]:
+        """The names of all committed changes."""
+        return frozenset(self._changes)
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The labels of the parts that ``rows`` belong to."""
@@ -59,7 +59,7 @@ class VersionedTable:
         them, which leaves readers of the previous version time to finish.
         """
         change = change or uuid4().hex
-        if self.has_applied(change):
+        if change in self._changes:
             return
         kept = {} if parts is None else {part: folder for part, folder in self._parts.items() if part not in parts}
         written = self._write(conform(rows, self.schema))

@@ -2,6 +2,8 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A fresh path in the shared folder, which lasts until ``clean_up``."""
+    """A fresh path in the shared folder. It stays unless it is made within ``temporary_scratch``."""
     return _scratch.new(shared_folder(spark), label)
 
 
@@ -56,6 +58,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def clean_up(spark: SparkSession) -> None:
-    """Remove the scratch folders that this process made. Call it once all results are consumed."""
-    _scratch.remove_all(spark)
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made during the block when it ends.
+
+    Results read from scratch space lazily, so consume them inside the block.
+    """
+    earlier = _scratch.made()
+    try:
+        yield
+    finally:
+        _scratch.remove_all(spark, keep=earlier)

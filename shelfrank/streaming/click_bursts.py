@@ -1,15 +1,14 @@
-"""Rapid runs of clicks on one product, a sign of robots that inflate its click-through rate."""
+"""Alerts on bursts of clicks as they stream in."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfrank.catalog import query
 from shelfrank.functions.dates import iso_day
+from shelfrank.operators.click_runs import MAX_GAP, MIN_BURST_CLICKS, RUNS, is_burst, join_pieces, run_pieces
 from shelfrank.operators.filters import of_type
-from shelfrank.schemas import COUNT, PAIR, TEXT, TIME, layout
+from shelfrank.schemas import PAIR
 from shelfrank.settings import CLICK
 from shelfrank.sources.tables import Tables
 from shelfrank.sources.versioned_table import VersionedTable
@@ -17,36 +16,9 @@ from shelfrank.sources.workspace import output_folder
 from shelfrank.streaming.job import StreamJob, batch_name, cached
 from shelfrank.streaming.replay import replay
 
-# Clicks at most this far apart form a run, and a run of this many clicks is a burst.
-MAX_GAP = timedelta(seconds=60)
-MIN_BURST_CLICKS = 10
-
-RUNS = layout(advertiser_id=TEXT, product_id=TEXT, first_at=TIME, last_at=TIME, clicks=COUNT)
 BURSTS_PART = "bursts"
 
 
-def run_pieces(clicks: DataFrame) -> DataFrame:
-    """Reduce clicks to one piece of a run per product and minute.
-
-    Clicks within one ``MAX_GAP`` of the clock always belong together. So a robot's
-    million clicks are added up before the shuffle, to at most 1,440 rows a day.
-    """
-    minute = F.window("received_at", f"{MAX_GAP.seconds} seconds")
-    pieces = clicks.groupBy(*PAIR, minute).agg(
-        F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"), F.count("*").alias("clicks")
-    )
-    return pieces.select(*RUNS.names)
-
-
-def join_pieces(pieces: DataFrame) -> DataFrame:
-    """Merge each product's pieces that overlap or lie within ``MAX_GAP`` of each other into whole runs."""
-    in_time = Window.partitionBy(*PAIR).orderBy("first_at")
-    reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    marked = pieces.withColumn("starts_run", reached.isNull() | (F.col("first_at") > reached + F.lit(MAX_GAP)))
-    runs = marked.withColumn("run", F.count_if("starts_run").over(in_time)).groupBy(*PAIR, "run")
-    return runs.agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("clicks").alias("clicks")).drop("run")
-
-
 class ClickBursts(StreamJob):
     """Keeps a table of ``alerts`` with every burst so far, each once and whole.
 
@@ -59,7 +31,7 @@ class ClickBursts(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        part = F.when(F.col("clicks") >= MIN_BURST_CLICKS, BURSTS_PART).otherwise(iso_day(F.col("first_at")))
+        part = F.when(is_burst(), BURSTS_PART).otherwise(iso_day(F.col("first_at")))
         self.runs = VersionedTable(spark, f"{output_dir}/runs", RUNS, part)
         self.alerts = VersionedTable(spark, f"{output_dir}/alerts", RUNS)
 

@@ -35,7 +35,9 @@ class DailyClose(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, advertisers: DataFrame) -> None:
         super().__init__(spark, output_dir)
         self.advertisers = advertisers
-        self.totals = VersionedTable(spark, f"{output_dir}/daily_totals", DAILY_TOTALS, iso_day(week_start(F.col("date"))))
+        self.totals = VersionedTable(
+            spark, f"{output_dir}/daily_totals", DAILY_TOTALS, iso_day(week_start(F.col("date")))
+        )
         self.late_rows = VersionedTable(spark, f"{output_dir}/late_rows", LATE_ROWS)
 
     def writer(self, ads: DataFrame, views: DataFrame) -> DataStreamWriter:

@@ -39,12 +39,16 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Work off what has arrived and stop, or, with ``every`` such as ``"1 minute"``, keep running."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        return self.writer(*streams).option("checkpointLocation", f"{self.output_dir}/checkpoint").trigger(**trigger).start()
+        writer = self.writer(*streams).option("checkpointLocation", f"{self.output_dir}/checkpoint")
+        return writer.trigger(**trigger).start()
 
     def start_on_folders(self, inbox: str, every: str | None = None) -> StreamingQuery:
         """``start`` on the Parquet files that appear at any depth under ``inbox/NAME``, for each source."""
         options = {"recursiveFileLookup": True, "maxFilesPerTrigger": MAX_FILES_PER_BATCH, "maxFileAge": "36500d"}
-        streams = [self.spark.readStream.schema(TABLES[name]).options(**options).parquet(f"{inbox}/{name}") for name in self.sources]
+        streams = [
+            self.spark.readStream.schema(TABLES[name]).options(**options).parquet(f"{inbox}/{name}")
+            for name in self.sources
+        ]
         return self.start(*streams, every=every)
 
 

@@ -31,12 +31,16 @@ class LiveRanking(StreamJob):
 
     model: RankingModel
 
-    def __init__(self, spark: SparkSession, output_dir: str, advertisers: DataFrame, run_date: date | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, output_dir: str, advertisers: DataFrame, run_date: date | None = None
+    ) -> None:
         super().__init__(spark, output_dir)
         self.advertisers = advertisers
         self.run_date = run_date
         columns = [field for field in self.model.schema if field.name != "date"]
-        self.ranking = VersionedTable(spark, f"{output_dir}/ranking", StructType([*columns, StructField("rank", IntegerType())]))
+        self.ranking = VersionedTable(
+            spark, f"{output_dir}/ranking", StructType([*columns, StructField("rank", IntegerType())])
+        )
 
     def totals(self, log: DataFrame) -> DataFrame:
         """The running totals of each active advertiser's products."""
@@ -112,10 +116,13 @@ def stream_top_products(
 
 
 @query
-def stream_top_ctr(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, output_dir: str | None = None) -> DataFrame:
+def stream_top_ctr(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, output_dir: str | None = None
+) -> DataFrame:
     """Keep each active advertiser's 20 best products by click-through rate current while the ad log streams in."""
     tables = Tables(spark, data_dir)
-    return replay(LiveTopCtr(spark, output_folder(spark, output_dir), tables.advertisers, run_date), tables).drop("rank")
+    job = LiveTopCtr(spark, output_folder(spark, output_dir), tables.advertisers, run_date)
+    return replay(job, tables).drop("rank")
 
 
 @query

@@ -30,7 +30,9 @@ def calls_per_slot(requests: DataFrame) -> DataFrame:
     """Each caller's requests and invalid model names, per endpoint and quarter of an hour."""
     is_invalid = (F.col("endpoint") == RECOMMENDATIONS_ENDPOINT) & ~is_model_name(F.col("model"))
     slotted = requests.withColumn("slot", F.window("requested_at", SLIDE)["start"])
-    return slotted.groupBy(*CALLER_KEY).agg(F.count("*").alias("requests"), F.count_if(is_invalid).alias("invalid_models"))
+    return slotted.groupBy(*CALLER_KEY).agg(
+        F.count("*").alias("requests"), F.count_if(is_invalid).alias("invalid_models")
+    )
 
 
 def load_per_window(callers: DataFrame) -> DataFrame:

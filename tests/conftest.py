@@ -1,40 +1,30 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from shelfrank.session import build_session
-from shelfrank.sources.workspace import clean_up
+from shelfrank.session import local_session
+from shelfrank.sources.workspace import temporary_scratch
 from tests.sample_data import odd_tables, write_tables
 
+CONCURRENT_CASES = 6
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        "shelfrank-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(home / "warehouse"),
-        },
-    )
+    session = local_session(settings={"spark.sql.shuffle.partitions": "8", "spark.sql.warehouse.dir": str(home)})
     session.sparkContext.setLogLevel("OFF")
-    yield session
-    clean_up(session)
-
-
-@pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    session.sparkContext.setSystemProperty("derby.system.home", str(home))
+    with temporary_scratch(session):
+        yield session
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def data_dir() -> str:
+    """The generated tables at scale 0.01."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +36,27 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def case_pool():
+    pool = ThreadPoolExecutor(CONCURRENT_CASES)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run_case(request, case_pool):
+    """Call ``check`` with the parameters of this test case, and raise what it raises.
+
+    Small Spark jobs mostly wait, so the first case of a test starts all its selected cases together.
+    """
+    pool, started = case_pool
+
+    def run(check) -> None:
+        for case in request.session.items:
+            if case.function is request.function and case.nodeid not in started:
+                started[case.nodeid] = pool.submit(check, **case.callspec.params)
+        started[request.node.nodeid].result()
+
+    return run

@@ -131,9 +131,17 @@ def _ad_event(dice: random.Random) -> tuple:
 def _robot_clicks() -> list[tuple]:
     """Runs of clicks across midnight, with gaps at the limit of a burst and just over it."""
     day = date(2024, 12, 10)
-    runs = {"p01": (10, timedelta(seconds=60)), "p02": (30, timedelta(seconds=60, microseconds=1)), "p03": (9, timedelta(0))}
+    runs = {
+        "p01": (10, timedelta(seconds=60)),
+        "p02": (30, timedelta(seconds=60, microseconds=1)),
+        "p03": (9, timedelta(0)),
+    }
     start = datetime.combine(day, time(23, 55, 30))
-    return [("A", product, "click", day, start + gap * step) for product, (clicks, gap) in runs.items() for step in range(clicks)]
+    return [
+        ("A", product, "click", day, start + gap * step)
+        for product, (clicks, gap) in runs.items()
+        for step in range(clicks)
+    ]
 
 
 def _history_entry(dice: random.Random) -> tuple:
@@ -147,13 +155,15 @@ def _request(dice: random.Random, number: int) -> tuple:
     moment = _near_run_start(dice, FIRST_RUN_DATE + timedelta(dice.randint(-1, 24)))
     endpoint = dice.choices(["recommendations", "history", "stats"], [6, 3, 1])[0]
     advertiser = dice.choice([_advertiser(dice)] * 8 + ["unknown", None])
-    return number, moment, endpoint, advertiser, dice.choices(["TopProducts", "TopCTR", "topctr", None], [5, 5, 1, 1])[0]
+    model = dice.choices(["TopProducts", "TopCTR", "topctr", None], [5, 5, 1, 1])[0]
+    return number, moment, endpoint, advertiser, model
 
 
 def _attempt(dice: random.Random, number: int) -> tuple:
     day = FIRST_RUN_DATE + timedelta(dice.randint(-1, 22))
     started = datetime.combine(day + timedelta(dice.choice([1, 1, 1, 4, 12])), time(23))
-    return number, datetime.combine(day, time(23)), 1, dice.choice([started] * 7 + [None]), dice.choice(["success"] * 4 + ["failed", None])
+    started, state = dice.choice([started] * 7 + [None]), dice.choice(["success"] * 4 + ["failed", None])
+    return number, datetime.combine(day, time(23)), 1, started, state
 
 
 def _upload(dice: random.Random, number: int) -> tuple:
@@ -164,8 +174,14 @@ def _upload(dice: random.Random, number: int) -> tuple:
         advertiser, product, kind, day, _ = _ad_event(dice)
         written = dice.choice(bad_dates) if dice.random() < 0.005 else day and f"{day}{dice.choice(['', ' 23:59:59'])}"
         fields = {"advertiser_id": advertiser, "product_id": product, "type": kind, "date": written, "note": "a,b"}
-        records.append([*(fields[name] for name in names), "surplus"][: dice.choices([len(names), 9, 2, 0], [20, 1, 1, 1])[0]])
-    text = csv_text([names, *records], lineterminator=dice.choice(["\n", "\r\n"]), quoting=dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
-    content = dice.choices([text, "﻿" + text, "\r\n" + text, text.rstrip("\r\n"), "", None], [8, 3, 2, 3, 1, 1])[0]
+        records.append(
+            [*(fields[name] for name in names), "surplus"][: dice.choices([len(names), 9, 2, 0], [20, 1, 1, 1])[0]]
+        )
+    text = csv_text(
+        [names, *records],
+        lineterminator=dice.choice(["\n", "\r\n"]),
+        quoting=dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+    )
+    content = dice.choices([text, "\ufeff" + text, "\r\n" + text, text.rstrip("\r\n"), "", None], [8, 3, 2, 3, 1, 1])[0]
     dataset = dice.choice(["ads_views", "product_views"])
     return number, dataset, f"{dataset}_{number % 50}.csv", content

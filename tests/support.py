@@ -1,14 +1,16 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
+from datetime import date
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfrank.schemas import TABLES
+from shelfrank.schemas import PAIR, TABLES
+from shelfrank.settings import DEFAULT_RUN_DATE
 from tests.sample_data import arrow_table
 
 # Makes Spark plan joins as it does when both sides are large.
@@ -65,17 +67,26 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A separate session with other settings, which leaves the shared one as it is."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def counted_rows(data_dir: str, log: str, last_day: date = DEFAULT_RUN_DATE) -> pd.DataFrame:
+    """The rows of a log that rankings count up to ``last_day``, with their ``age`` in days before the run date."""
+    return connect(data_dir).sql(
+        f"""SELECT *, DATE '{DEFAULT_RUN_DATE}' - date AS age FROM {log}
+            WHERE advertiser_id IN (FROM advertiser_ids) AND product_id IS NOT NULL AND date <= DATE '{last_day}'"""
+    ).df()
+
+
+def ad_counts(ads: pd.DataFrame) -> pd.DataFrame:
+    """Clicks and impressions per advertiser and product, for the products that were shown."""
+    flagged = ads.assign(clicks=ads.type == "click", impressions=ads.type == "impression")
+    return flagged.groupby(PAIR)[["clicks", "impressions"]].sum().query("impressions > 0")
 
 
 def _is_close(got: object, wanted: object) -> bool:

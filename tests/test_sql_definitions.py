@@ -3,24 +3,33 @@
 import pytest
 
 from shelfrank.catalog import all_queries, sql_definition
-from tests.support import NO_BROADCAST, assert_matches_sql, settings
+from tests.support import NO_BROADCAST, assert_matches_sql, rows_of, session_with
 
-STATED = {name: function for name, function in all_queries().items() if sql_definition(function)}
+QUERIES = all_queries()
+STATED = [name for name, function in QUERIES.items() if sql_definition(function)]
 
-every_query = pytest.mark.parametrize("function", STATED.values(), ids=STATED.keys())
 
+def compare(spark, folder: str, name: str) -> None:
+    assert_matches_sql(QUERIES[name](spark, folder), sql_definition(QUERIES[name]), folder)
 
-@every_query
-def test_on_generated_tables(spark, data_dir, function):
-    assert_matches_sql(function(spark, data_dir), sql_definition(function), data_dir)
 
+@pytest.mark.parametrize("name", STATED)
+def test_on_generated_tables(spark, data_dir, run_case, name):
+    run_case(lambda name: compare(spark, data_dir, name))
 
-@every_query
-def test_on_odd_rows_without_broadcasts_in_another_time_zone(spark, odd_dir, function):
-    with settings(spark, {**NO_BROADCAST, "spark.sql.session.timeZone": "Pacific/Chatham"}):
-        assert_matches_sql(function(spark, odd_dir), sql_definition(function), odd_dir)
 
+@pytest.mark.parametrize("name", STATED)
+def test_on_odd_rows_without_broadcasts_in_another_time_zone(spark, odd_dir, run_case, name):
+    unusual = {**NO_BROADCAST, "spark.sql.session.timeZone": "Pacific/Chatham"}
+    run_case(lambda name: compare(session_with(spark, unusual), odd_dir, name))
 
-@every_query
-def test_on_empty_tables(spark, empty_dir, function):
-    assert_matches_sql(function(spark, empty_dir), sql_definition(function), empty_dir)
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, run_case, name):
+    def check(name: str) -> None:
+        if name in STATED:
+            compare(spark, empty_dir, name)
+        else:
+            assert rows_of(QUERIES[name](spark, empty_dir)) == []
+
+    run_case(check)
