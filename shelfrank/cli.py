@@ -47,7 +47,7 @@ def daily(spark: SparkSession, options: Namespace) -> None:
     """Filter the logs, rank by both models and publish, for one run date."""
     inputs = read_inputs(spark, vars(options), multiline=not options.split_csv)
     store = RankingStore(spark, options.output_dir, _database(options))
-    DailyRun(inputs, store, options.run_date, options.list_length).run(options.resume)
+    DailyRun(inputs, store, options.run_date, options.list_length).run(options.resume, not options.rankings_only)
 
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
@@ -112,6 +112,7 @@ def build_parser() -> ArgumentParser:
     arguments.add_argument("--run-date", type=date.fromisoformat, required=True)
     arguments.add_argument("--list-length", type=int, default=LIST_LENGTH)
     arguments.add_argument("--resume", action="store_true", help="keep the snapshots that an earlier attempt completed")
+    arguments.add_argument("--rankings-only", action="store_true", help="write no snapshots of the filtered logs")
     arguments.add_argument("--split-csv", action="store_true", help="split CSV files; no field may hold a line break")
 
     add(ingest, "uploads", "output_dir")

@@ -17,14 +17,15 @@ from shelfrank.schemas import TABLES
 class RankingModel:
     """One way to rank an advertiser's products.
 
-    ``events`` turns the table named ``log`` into countable events, and ``scored`` turns
-    their totals into the products that may be ranked, with the column named ``score``.
+    ``events`` turns the table named ``log``, which must have ``log_columns``, into countable events.
+    ``scored`` turns their totals into the products that may be ranked, with the column named ``score``.
     Rankings are published to ``table`` and appear in history responses under ``label``.
     """
 
     name: str
     label: str
     log: str
+    log_columns: tuple[str, ...]
     table: str
     score: str
     events: Callable[[DataFrame], DataFrame]
@@ -48,6 +49,7 @@ TOP_PRODUCTS = RankingModel(
     name="TopProducts",
     label="top_products",
     log="product_views",
+    log_columns=("advertiser_id", "product_id", "date"),
     table="top_products",
     score="views",
     events=view_events,
@@ -57,6 +59,7 @@ TOP_CTR = RankingModel(
     name="TopCTR",
     label="top_ctr",
     log="ads_views",
+    log_columns=("advertiser_id", "product_id", "type", "date"),
     table="top_ctr_products",
     score="ctr",
     events=ad_events,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.dates import first_day_of_window
 from shelfrank.operators.joins import balanced_join
 from shelfrank.operators.numbering import best_first, first_row, number_within
+from shelfrank.operators.sizing import materialize_if_large
 from shelfrank.settings import HISTORY_DAYS
 
 ADVERTISER = ("advertiser_id",)
@@ -29,7 +30,7 @@ def latest_dates(history: DataFrame, owner: Sequence[str] = ADVERTISER) -> DataF
 
 def with_latest_date(history: DataFrame, owner: Sequence[str] = ADVERTISER) -> DataFrame:
     """All rows, each with its owner's ``latest_date``."""
-    return balanced_join(history, latest_dates(history, owner), owner)
+    return balanced_join(history, materialize_if_large(latest_dates(history, owner), "latest-dates"), owner)
 
 
 def recent_rows(history: DataFrame, days: int = HISTORY_DAYS, owner: Sequence[str] = ADVERTISER) -> DataFrame:
@@ -40,7 +41,7 @@ def recent_rows(history: DataFrame, days: int = HISTORY_DAYS, owner: Sequence[st
 
 def latest_rows(history: DataFrame, owner: Sequence[str] = ADVERTISER) -> DataFrame:
     """The rows of their owner's latest date, repeats included."""
-    latest = latest_dates(history, owner).withColumnRenamed("latest_date", "date")
+    latest = materialize_if_large(latest_dates(history, owner), "latest-dates").withColumnRenamed("latest_date", "date")
     return balanced_join(history, latest, [*owner, "date"], "left_semi").select(*history.columns)
 
 
@@ -54,6 +55,11 @@ def number_lists(history: DataFrame, score: str, owner: Sequence[str] = ADVERTIS
     return number_within(history, [*owner, "date"], best_first(score))
 
 
+def latest_lists(history: DataFrame, score: str, owner: Sequence[str] = ADVERTISER) -> DataFrame:
+    """The ``latest_rows``, each with its ``rank``."""
+    return number_lists(materialize_if_large(latest_rows(history, owner), "latest-rows"), score, owner)
+
+
 def daily_winners(history: DataFrame, score: str, owner: Sequence[str] = ADVERTISER) -> DataFrame:
     """The best stored row of each owner and date."""
     return first_row(history, [*owner, "date"], best_first(score))

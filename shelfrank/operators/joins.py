@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from shelfrank.operators.sizing import fits_broadcast
+
 SALTS = 16
 
 
@@ -50,12 +52,6 @@ def keep_listed(rows: DataFrame, listing: DataFrame, key: str, salts: int = SALT
     return kept.select(*map(_quoted, rows.columns))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size that Spark reckons for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def _quoted(name: str) -> str:
     """A column name that Spark takes literally; extra log columns may hold dots."""
     return "`" + name.replace("`", "``") + "`"

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.operators.sizing import fits_broadcast, spread
 from shelfrank.sources.workspace import checkpoint
 
 Order = Sequence[Column | str]
@@ -46,12 +47,12 @@ def number_within(
 ) -> DataFrame:
     """Number all rows of each group from 1, without gaps, ties or a limit.
 
-    Group sizes are measured first. If all fit a task, a window does the work. Otherwise the
-    table is sorted as a whole, which spreads a large group over many tasks, and a row's
-    number is its distance from the first line of its group. That line is joined back block
-    by block, so no join key is large either.
+    If the table is small, or measuring shows that every group fits a task, a window does the
+    work. Otherwise the table is sorted as a whole, which spreads a large group over many
+    tasks, and a row's number is its distance from the first line of its group. That line is
+    joined back block by block, so no join key is large either.
     """
-    if rows.groupBy(*group).count().where(F.col("count") > task_rows).isEmpty():
+    if fits_broadcast(rows) or rows.groupBy(*group).count().where(F.col("count") > task_rows).isEmpty():
         return _number_by_window(rows, group, order, name)
     lines = number_all(rows, [*group, *order], "_line")
     lines = lines.withColumns({"_group": F.struct(*group), "_block": F.floor(F.col("_line") / task_rows)})
@@ -81,10 +82,8 @@ def count_out(rows: DataFrame, count: Column, name: str, task_rows: int = TASK_R
     """Repeat each row ``count`` times, numbered from 1. A long run is cut up and produced by many tasks."""
     counted = rows.withColumn("_count", count).where(F.col("_count") > 0)
     pieces = counted.withColumn("_first", F.explode(F.sequence(F.lit(1), "_count", F.lit(task_rows))))
-    # The pieces are few and small, so without a fixed number Spark would merge them into one task.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbers = F.sequence("_first", F.least("_count", F.col("_first") + (task_rows - 1)))
-    return pieces.repartition(tasks, *rows.columns, "_first").select(*rows.columns, F.explode(numbers).alias(name))
+    return spread(pieces, *rows.columns, "_first").select(*rows.columns, F.explode(numbers).alias(name))
 
 
 def _number_by_window(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:

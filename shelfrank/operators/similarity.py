@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.joins import balanced_join
 from shelfrank.operators.numbering import number_within
+from shelfrank.operators.sizing import spread
 from shelfrank.sources.workspace import materialize
 
 # The holders of an item are matched in blocks of about this many, each in a task of its own.
@@ -82,7 +83,9 @@ def candidate_pairs(shared: DataFrame, threshold: Fraction) -> DataFrame:
         F.col("reach").alias("large_reach"),
     )
     within_reach = (F.col("large.size") <= F.col("small_reach")) & (F.col("small.size") <= F.col("large_reach"))
-    pairs = small.join(large, ["item", "band", "block"]).where((F.col("small") < F.col("large")) & within_reach)
+    key = ["item", "band", "block"]
+    matched = spread(small, *key).join(spread(large, *key).hint("merge"), key)
+    pairs = matched.where((F.col("small") < F.col("large")) & within_reach)
     both_sizes = F.col("small.size") + F.col("large.size")
     return pairs.select("small.owner", "large.owner", both_sizes).toDF("small", "large", "both_sizes").distinct()
 

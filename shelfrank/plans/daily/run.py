@@ -13,7 +13,7 @@ from shelfrank.models import MODELS, RankingModel
 from shelfrank.operators import ranking
 from shelfrank.operators.filters import filter_log
 from shelfrank.schemas import DAY, PAIR, TEXT, layout, require_columns
-from shelfrank.session import side_by_side
+from shelfrank.session import run_together, side_by_side
 from shelfrank.settings import DEFAULT_RUN_DATE, LIST_LENGTH
 from shelfrank.sources.store import RankingStore
 from shelfrank.sources.tables import Tables, read_table
@@ -60,22 +60,22 @@ class DailyRun:
         """Add the snapshot's rows to the model's table, except for keys that are there already."""
         self.store.table(model).insert_absent(self.snapshot(model), [self.run_date])
 
-    def run(self, resume: bool = False) -> None:
+    def run(self, resume: bool = False, snapshot_logs: bool = True) -> None:
         """Do all steps. A rerun replaces the snapshots; with ``resume`` it keeps the complete ones.
 
-        A missing column fails the run before anything is written. Nothing is published
-        until all four snapshots exist, so a malformed date in either log publishes nothing.
+        A missing column fails the run before anything is written. Nothing is published until
+        all snapshots exist, so a malformed date in either log publishes nothing. The filtered
+        logs are by far the largest output and no step reads them; ``snapshot_logs`` turns them off.
         """
         require_columns(self.inputs["advertiser_ids"], "advertiser_id")
+        steps = []
         for model in MODELS:
-            model.events(self.inputs[model.log])
-        steps = [
-            partial(step, model)
-            for step, snapshots in ((self.filter, self.store.filtered), (self.rank, self.store.rankings))
-            for model in MODELS
-            if not (resume and snapshots(model).is_complete(self.run_date))
-        ]
-        side_by_side(self.store.spark, lambda step: step(), steps)
+            require_columns(self.inputs[model.log], *model.log_columns)
+            if snapshot_logs and not (resume and self.store.filtered(model).is_complete(self.run_date)):
+                steps.append(partial(self.filter, model))
+            if not (resume and self.store.rankings(model).is_complete(self.run_date)):
+                steps.append(partial(self.rank, model))
+        run_together(self.store.spark, *steps)
         side_by_side(self.store.spark, self.publish, MODELS)
         self.store.record_completed([self.run_date])
 

@@ -6,14 +6,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from shelfrank.catalog import query
 from shelfrank.models import TOP_PRODUCTS
 from shelfrank.plans.daily.run import DailyRun
 from shelfrank.plans.uploads.parsing import DATASETS, accepted_events, file_verdicts, rejected_files, unpack_uploads
 from shelfrank.schemas import COUNT, DAY, TEXT, conform, layout, no_rows
-from shelfrank.session import side_by_side
+from shelfrank.session import run_together, side_by_side
 from shelfrank.settings import DEFAULT_RUN_DATE
 from shelfrank.sources import folders
 from shelfrank.sources.snapshots import Snapshots
@@ -23,6 +23,10 @@ from shelfrank.sources.workspace import materialize, output_folder
 
 EVENTS = layout(file_id=COUNT, dataset=TEXT, advertiser_id=TEXT, product_id=TEXT, type=TEXT, date=DAY)
 FILES = layout(file_id=COUNT, dataset=TEXT, file_name=TEXT, status=TEXT, missing=TEXT, records=COUNT, bad_dates=COUNT)
+QUARANTINE = StructType([*FILES, StructField("content", TEXT)])
+
+# The table for valid uploads that name none of the known datasets.
+OTHER_DATASETS = "other_datasets"
 
 
 @dataclass(frozen=True)
@@ -46,17 +50,18 @@ class LogWarehouse:
             return
         events = accepted_events(unpacked)
         outputs = {dataset: events.where(F.col("dataset") == dataset) for dataset in DATASETS}
+        outputs[OTHER_DATASETS] = events.where(~F.col("dataset").isin(*DATASETS))
         outputs["quarantine"] = rejected_files(unpacked)
         side_by_side(self.spark, lambda table: self._write(outputs[table], table, load), outputs)
-        self._write(file_verdicts(unpacked), "ledger", load)
+        self._write(conform(file_verdicts(unpacked), FILES), "ledger", load)
 
     def events(self, dataset: str) -> DataFrame:
         """The typed rows of one dataset."""
         return self._read(dataset, EVENTS)
 
     def quarantine(self) -> DataFrame:
-        """The rejected files, each with the reason."""
-        return self._read("quarantine", FILES)
+        """The rejected files, each with the reason and its whole text."""
+        return self._read("quarantine", QUARANTINE)
 
     def ledger(self) -> DataFrame:
         """Every file seen so far, accepted or not."""
@@ -69,7 +74,7 @@ class LogWarehouse:
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
         paths = [self._folder(table, load) for load in range(self._completed_loads())]
-        return conform(self.spark.read.schema(schema).parquet(*paths), schema) if paths else no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def _write(self, rows: DataFrame, table: str, load: int) -> None:
         rows.write.parquet(self._folder(table, load), mode="overwrite")
@@ -83,8 +88,8 @@ def rank_from_uploads(uploads: DataFrame, advertisers: DataFrame, store: Ranking
     unpacked = materialize(unpack_uploads(uploads.where(F.col("dataset") == TOP_PRODUCTS.log)), "uploads")
     rejections = Snapshots(store.spark, f"{store.path}/snapshots/rejected_files", FILES)
     run = DailyRun({TOP_PRODUCTS.log: accepted_events(unpacked), "advertiser_ids": advertisers}, store, run_date)
-    steps = [lambda: rejections.write(rejected_files(unpacked), run_date), lambda: run.rank(TOP_PRODUCTS)]
-    side_by_side(store.spark, lambda step: step(), steps)
+    reasons = conform(rejected_files(unpacked), FILES)
+    run_together(store.spark, lambda: rejections.write(reasons, run_date), lambda: run.rank(TOP_PRODUCTS))
     return run.snapshot(TOP_PRODUCTS)
 
 
@@ -93,7 +98,7 @@ def ingest_log_files(spark: SparkSession, data_dir: str, output_dir: str | None
     """Load uploaded logs into one typed table per dataset, setting aside the files that fail validation."""
     warehouse = LogWarehouse(spark, output_folder(spark, output_dir))
     warehouse.ingest(Tables(spark, data_dir)["log_files"])
-    return reduce(DataFrame.unionByName, map(warehouse.events, DATASETS))
+    return reduce(DataFrame.unionByName, map(warehouse.events, [*DATASETS, OTHER_DATASETS]))
 
 
 @query

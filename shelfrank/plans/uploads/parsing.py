@@ -1,7 +1,7 @@
 """Parsing and validating uploaded CSV logs, each of which has a header of its own.
 
 An upload is one row, with ``dataset`` and the whole text in ``content``. A file is accepted
-or rejected whole, and that is decided within its row, so nothing here needs a shuffle.
+or rejected whole, and that is decided within its row, so records are never shuffled.
 """
 
 from functools import reduce
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfrank.catalog import query
 from shelfrank.functions.csv_text import field_value, split_fields, split_records
 from shelfrank.functions.dates import try_parse_day
+from shelfrank.operators.sizing import fits_broadcast, spread
 from shelfrank.sources.tables import Tables
 
 DATASETS = ("ads_views", "product_views")
@@ -20,6 +21,7 @@ DATASETS = ("ads_views", "product_views")
 LOG_COLUMNS = ("advertiser_id", "date", "product_id", "type")
 
 ACCEPTED = "ok"
+FILE = ("file_id", "dataset", "file_name")
 VERDICT = ("status", "missing", "records", "bad_dates")
 
 
@@ -48,6 +50,9 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     ``status`` is ``missing_columns``, ``bad_date`` or ``ok``; ``missing`` names the absent
     columns; ``records`` and ``bad_dates`` count the data records and their unreadable dates.
     """
+    if fits_broadcast(uploads):
+        # A few megabytes are a single input split, yet unpack to many seconds of parsing.
+        uploads = spread(uploads, "file_id")
     lines = uploads.withColumn("_lines", split_records(F.col("content")))
     header = F.transform(split_fields(F.coalesce(F.get("_lines", 0), F.lit(""))), field_value)
     headed = lines.withColumn("_header", header)
@@ -78,12 +83,14 @@ def unpack_uploads(uploads: DataFrame) -> DataFrame:
     """One row for each record of an accepted upload, and one for each upload that gives no record.
 
     Every row carries its file's verdict, so one pass over the text yields both the events
-    (``accepted_events``) and the list of files (``file_verdicts``).
+    (``accepted_events``) and the list of files (``file_verdicts``). Only a rejected file
+    keeps its ``content``.
     """
-    events = F.when(F.col("status") == ACCEPTED, F.col("events"))
-    unpacked = parse_uploads(uploads).select(
-        "file_id", "dataset", "file_name", *VERDICT, F.posexplode_outer(events).alias("record_no", "event")
+    is_accepted = F.col("status") == ACCEPTED
+    files = parse_uploads(uploads).withColumns(
+        {"content": F.when(~is_accepted, F.col("content")), "events": F.when(is_accepted, F.col("events"))}
     )
+    unpacked = files.select(*FILE, *VERDICT, "content", F.posexplode_outer("events").alias("record_no", "event"))
     fields = {name: F.col("event")[name] for name in ("advertiser_id", "product_id", "type")}
     return unpacked.withColumns({**fields, "date": F.col("event.day")}).drop("event")
 
@@ -97,7 +104,7 @@ def accepted_events(unpacked: DataFrame) -> DataFrame:
 def file_verdicts(unpacked: DataFrame) -> DataFrame:
     """One row per file from the result of ``unpack_uploads``."""
     first_rows = unpacked.where(F.col("record_no").isNull() | (F.col("record_no") == 0))
-    return first_rows.select("file_id", "dataset", "file_name", *VERDICT)
+    return first_rows.select(*FILE, *VERDICT, "content")
 
 
 def rejected_files(unpacked: DataFrame) -> DataFrame:

@@ -72,3 +72,8 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run unlike steps ``side_by_side``."""
+    side_by_side(spark, lambda step: step(), steps)

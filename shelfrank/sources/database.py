@@ -1,5 +1,6 @@
 """Ranking tables in a relational database, reached over JDBC."""
 
+import math
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.operators.differences import absent_rows
-from shelfrank.schemas import RANKING_KEY, TEXT, conform, no_rows
+from shelfrank.schemas import COUNT, RANKING_KEY, TEXT, conform, no_rows
 
 
 @dataclass(frozen=True)
@@ -20,7 +21,7 @@ class Database:
 
     ``properties`` are JDBC properties such as the user and password; they are never printed.
     ``text_type`` is the column type of ids in tables that a load creates, and ``connections``
-    limits how many tasks write at once.
+    is how many tasks read or write a table at once.
     """
 
     url: str = field(repr=False)
@@ -50,13 +51,22 @@ class DatabaseTable:
         return sorted(row[0] for row in stored.select(F.col("date").cast("date")).distinct().collect())
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
-        """The rows of ``dates``, or all rows, fetched by one task per date."""
+        """The rows of ``dates``, or all rows, fetched over all connections.
+
+        Each date is a query of its own. Too few dates are each shared out by the remainder of
+        their count column, as standard SQL has no hash function.
+        """
+        dates = self.dates() if dates is None else sorted(set(dates))
+        if not dates:
+            return no_rows(self.spark, self.schema)
+        shares = math.ceil(self.database.connections / len(dates))
+        count = next(column.name for column in self.schema if column.dataType == COUNT)
         conditions = [
-            f"CAST(\"date\" AS DATE) = '{day:%Y-%m-%d}'" for day in (self.dates() if dates is None else dates)
+            f"""CAST("date" AS DATE) = '{day:%Y-%m-%d}' AND MOD(ABS(COALESCE("{count}", 0)), {shares}) = {share}"""
+            for day in dates
+            for share in range(shares)
         ]
-        if not conditions:
-            return no_rows(self.spark, self.schema)
-        return conform(self._scan(self.name, conditions), self.schema)
+        return conform(self._scan(self.name, conditions).coalesce(self.database.connections), self.schema)
 
     def insert_absent(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Add those ``rows`` of ``dates`` whose key is not stored yet, all or none of them.

@@ -9,7 +9,7 @@ from shelfrank.functions.dates import iso_day, run_start, week_start
 from shelfrank.operators.events import stack_logs
 from shelfrank.operators.filters import keep_active, of_type
 from shelfrank.schemas import COUNT, DAY, TEXT, TIME, layout
-from shelfrank.session import side_by_side
+from shelfrank.session import run_together
 from shelfrank.settings import CLICK, IMPRESSION
 from shelfrank.sources.tables import Tables
 from shelfrank.sources.versioned_table import VersionedTable
@@ -47,7 +47,8 @@ class DailyClose(StreamJob):
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch to both tables. Each records the batch itself, so a stop between them does no harm."""
-        side_by_side(self.spark, lambda step: step(rows, batch_name(batch_id)), [self._set_aside, self._add_to_totals])
+        change = batch_name(batch_id)
+        run_together(self.spark, lambda: self._set_aside(rows, change), lambda: self._add_to_totals(rows, change))
 
     def result(self) -> DataFrame:
         return self.totals.read()
