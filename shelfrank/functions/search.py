@@ -1,16 +1,38 @@
-"""Placing a value among a few sorted bounds, without joining them to every row."""
+"""Looking values up in short lists that are known beforehand, without joining the lists to every row."""
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfrank.settings import run_dates
+
+
+def number_at(index: Column, numbers: Iterable[int]) -> Column:
+    """The entry of ``numbers`` at a zero-based ``index``; null beyond their end."""
+    # As SQL text, even a very long list reaches the JVM in a single call.
+    return F.get(F.expr(f"array({', '.join(f'{number:d}' for number in numbers)})"), index.cast("int"))
+
+
+def date_at(index: Column, dates: Sequence[date]) -> Column:
+    """The entry of ``dates`` at a zero-based ``index``."""
+    return F.date_add(F.lit(dates[0]), number_at(index, [(day - dates[0]).days for day in dates]))
+
+
+def first_date_at_or_after(day: Column, dates: Sequence[date]) -> Column:
+    """``first_at_or_after`` for days that are not null, by a table with an entry for each day of the calendar."""
+    indexes = [bisect_left(dates, candidate) for candidate in run_dates(dates[0], dates[-1])]
+    days_in = F.greatest(F.datediff(day, F.lit(dates[0])), F.lit(0))
+    return F.coalesce(number_at(days_in, indexes), F.lit(len(dates)))
+
 
 def first_at_or_after(value: Column, bounds: Sequence[Column]) -> Column:
     """The index of the first of the ascending ``bounds`` that is at least ``value``.
 
     It is ``len(bounds)`` if there is none or the value is null. The expression is a
-    binary search, so a year of run dates costs nine comparisons per row.
+    binary search, so five hundred bounds cost nine comparisons per row.
     """
 
     def search(low: int, high: int) -> Column:

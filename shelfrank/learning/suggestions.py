@@ -7,7 +7,7 @@ products are ever paired, so the work grows with the number of catalog entries a
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.catalog import query
@@ -22,6 +22,7 @@ from shelfrank.sources.workspace import materialize
 
 SUGGESTIONS = 10
 PROPAGATION_PASSES = 2
+OVERALL_CHART = "overall"
 
 # Interest is the logarithm of views in thousandths, a whole number, so that its sums do not depend on their order.
 INTEREST_UNIT = 1000
@@ -52,36 +53,44 @@ def communities(catalogs: DataFrame, passes: int = PROPAGATION_PASSES) -> DataFr
     return members
 
 
+def charts(catalogs: DataFrame, members: DataFrame) -> DataFrame:
+    """Every product's ``score`` and ``place`` on each community's ``chart``, and on one overall chart.
+
+    In a community a product scores 1 plus the members' interest in it. Overall it scores
+    below 1, by its views, so the overall chart only fills what a community leaves open.
+    """
+    by_community = balanced_join(catalogs, members, ["advertiser_id"]).groupBy(_community_chart(), "product_id")
+    local = by_community.agg((1 + F.sum("interest") / INTEREST_UNIT).alias("score"))
+    by_product = catalogs.groupBy(F.lit(OVERALL_CHART).alias("chart"), "product_id")
+    overall = by_product.agg((F.sum("views") / (F.sum("views") + 1)).alias("score"))
+    placed = number_within(materialize(local.unionByName(overall), "charts"), ["chart"], best_first("score"), "place")
+    return placed.withColumn("place", F.col("place").cast("long"))
+
+
 def suggest(view_totals: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
     """The ``count`` best products that others have views for and the advertiser has not, with ``rank`` and ``score``.
 
-    A product of the advertiser's community scores 1 plus the community's interest in it.
-    Any other scores below 1, by its overall views, so every list is filled. The best
-    products that an advertiser lacks must be among the first (catalog size + ``count``) of
-    either chart, so reading that far gives the exact answer.
+    The best products that an advertiser lacks must be among the first (catalog size +
+    ``count``) of its two ``charts``, so reading that far gives the exact answer.
     """
     interest = F.round(F.log1p("views") * INTEREST_UNIT).cast("long")
     catalogs = materialize(view_totals.withColumn("interest", interest), "catalogs")
     members = materialize(communities(catalogs), "communities")
 
-    # A chart is a community's list of products. The overall chart has a name that no community can have.
-    in_community, overall = F.concat(F.lit("community "), "community").alias("chart"), F.lit("overall").alias("chart")
-    community_charts = balanced_join(catalogs, members, ["advertiser_id"]).groupBy(in_community, "product_id")
-    scores = community_charts.agg((1 + F.sum("interest") / INTEREST_UNIT).alias("score")).unionByName(
-        catalogs.groupBy(overall, "product_id").agg((F.sum("views") / (F.sum("views") + 1)).alias("score"))
-    )
-    charts = number_within(materialize(scores, "charts"), ["chart"], best_first("score"), "place")
-    charts = charts.withColumn("place", F.col("place").cast("long"))
-
     sizes = catalogs.groupBy("advertiser_id").agg(F.count("*").alias("size")).join(members, "advertiser_id", "left")
-    readers = sizes.select(
-        "advertiser_id", "size", F.explode(F.array_compact(F.array(in_community, overall))).alias("chart")
-    )
-    read = balanced_join(count_out(readers, F.col("size") + count, "place"), charts, ["chart", "place"])
+    own_charts = F.array_compact(F.array(_community_chart(), F.lit(OVERALL_CHART)))
+    readers = sizes.select("advertiser_id", "size", F.explode(own_charts).alias("chart"))
+    places = count_out(readers, F.col("size") + count, "place")
+    read = balanced_join(places, charts(catalogs, members), ["chart", "place"])
     offers = read.groupBy(*PAIR).agg(F.max("score").alias("score")).join(catalogs, PAIR, "left_anti")
     return best_products(offers, "score", count).select("advertiser_id", "rank", "product_id", "score")
 
 
+def _community_chart() -> Column:
+    """Communities are named after advertisers; the prefix keeps any of them from being the overall chart."""
+    return F.concat(F.lit("community "), "community").alias("chart")
+
+
 @query
 def suggest_new_products(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Suggest ten products to each advertiser that it does not show yet, learned from similar catalogs."""

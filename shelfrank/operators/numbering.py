@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.functions.search import number_at
 from shelfrank.operators.sizing import fits_broadcast, spread
 from shelfrank.sources.workspace import checkpoint
 
@@ -73,8 +74,7 @@ def number_all(rows: DataFrame, order: Order, name: str) -> DataFrame:
     sizes = sorted(placed.groupBy("_part").count().collect())
     lines_before = accumulate((size for _, size in sizes), initial=0)
     shifts = {part: before + 1 - (part << ROW_BITS) for (part, _), before in zip(sizes, lines_before)}
-    by_part = ", ".join(f"{shifts.get(part, 0)}L" for part in range(max(shifts, default=0) + 1))
-    shift = F.get(F.expr(f"array({by_part})"), F.col("_part").cast("int"))
+    shift = number_at(F.col("_part"), [shifts.get(part, 0) for part in range(max(shifts, default=0) + 1)])
     return placed.select(*rows.columns, (F.col("_id") + shift).alias(name))
 
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.search import first_at_or_after
+from shelfrank.functions.search import date_at, first_date_at_or_after
 from shelfrank.models import RankingModel, for_each_model
 from shelfrank.operators.cumulative import totals_at_every_step
 from shelfrank.operators.events import product_totals
@@ -57,11 +57,11 @@ def rank_dates(
     An event is counted once, at the first run date that sees it, and running totals carry
     it to the later ones. The dates need not be consecutive.
     """
-    days = [F.lit(day) for day in sorted(set(run_dates))]
-    if not days:
+    dates = sorted(set(run_dates))
+    if not dates:
         return no_rows(log.sparkSession, model.schema)
-    events = model.events(log).where(F.col("date") <= days[-1])
-    changes = product_totals(events, advertisers, by=[first_at_or_after(F.col("date"), days).alias("step")])
-    totals = totals_at_every_step(changes, PAIR, len(days))
+    step = first_date_at_or_after(F.col("date"), dates).alias("step")
+    changes = product_totals(model.events(log), advertisers, dates[-1], by=[step])
+    totals = totals_at_every_step(changes, PAIR, len(dates))
     lists = best_products(model.scored(totals), model.score, k, per=["step"])
-    return lists.withColumn("date", F.get(F.array(*days), "step")).select(*model.schema.names)
+    return lists.withColumn("date", date_at(F.col("step"), dates)).select(*model.schema.names)

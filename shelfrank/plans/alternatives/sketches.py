@@ -22,6 +22,8 @@ from shelfrank.sources.workspace import output_folder
 SHARDS = 32
 # With this many counters a sketch is off by at most 3.5 / 8192 of the views that it saw.
 COUNTERS_PER_SKETCH = 6144
+# The sketches of this many input partitions are merged first, so that no task receives those of all.
+MERGE_FAN_IN = 1000
 
 # 2^14 registers give a distinct count a standard error of 0.8%, in at most 16 KB.
 HLL_BITS = 14
@@ -32,7 +34,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 1000
 
 
-def frequent_products(events: DataFrame, advertisers: DataFrame, counters: int = COUNTERS_PER_SKETCH) -> DataFrame:
+def frequent_products(events: DataFrame, advertisers: DataFrame, fan_in: int = MERGE_FAN_IN) -> DataFrame:
     """Each active advertiser's most viewed products, with ``est_views`` within a thousandth of its ``total_views``.
 
     Shards spread a large advertiser over many tasks, and hold disjoint products, so their
@@ -40,14 +42,20 @@ def frequent_products(events: DataFrame, advertisers: DataFrame, counters: int =
     reports nothing. Any product is then as good as another, and the shard names one it saw.
     """
     shard = F.pmod(F.xxhash64("product_id"), F.lit(SHARDS))
-    shards = events.groupBy("advertiser_id", shard.alias("shard")).agg(
-        F.call_function("approx_top_k", F.col("product_id"), F.lit(LIST_LENGTH), F.lit(counters)).alias("frequent"),
+    placed = events.withColumns({"shard": shard, "origin": F.floor(F.spark_partition_id() / fan_in)})
+    partial = placed.groupBy("advertiser_id", "shard", "origin").agg(
+        F.expr(f"approx_top_k_accumulate(product_id, {COUNTERS_PER_SKETCH})").alias("sketch"),
         F.min("product_id").alias("example"),
         F.count("*").alias("views"),
     )
-    shards = keep_active(shards, advertisers).withColumn(
-        "total_views", F.sum("views").over(Window.partitionBy("advertiser_id"))
+    merged = f"approx_top_k_combine(sketch, {COUNTERS_PER_SKETCH})"
+    shards = partial.groupBy("advertiser_id", "shard").agg(
+        F.expr(f"approx_top_k_estimate({merged}, {LIST_LENGTH})").alias("frequent"),
+        F.min("example").alias("example"),
+        F.sum("views").alias("views"),
     )
+    total_views = F.sum("views").over(Window.partitionBy("advertiser_id"))
+    shards = keep_active(shards, advertisers).withColumn("total_views", total_views)
     candidates = shards.select("*", F.inline_outer("frequent")).select(
         "advertiser_id",
         F.coalesce("item", "example").alias("product_id"),

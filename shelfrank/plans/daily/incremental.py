@@ -1,4 +1,4 @@
-"""The daily rankings at the cost of one day's rows, instead of a scan of all history."""
+"""The daily rankings from one day's rows and carried totals, instead of from all history."""
 
 from collections.abc import Mapping
 from datetime import date, timedelta
@@ -22,13 +22,32 @@ from shelfrank.sources.workspace import output_folder
 
 CARRIED_TOTALS = layout(advertiser_id=TEXT, product_id=TEXT, date=DAY, views=COUNT, clicks=COUNT, impressions=COUNT)
 
+# An optional partition column of the logs: the day of received_at.
+ARRIVAL_DAY = "received_on"
+
+
+def new_rows(log: DataFrame, last_run_date: date | None, run_date: date) -> DataFrame:
+    """The rows that arrived between the scheduled starts of two runs. The first run also takes unknown arrivals.
+
+    Spark cannot skip Parquet data by a time without a zone. So only a log that is partitioned
+    by ``ARRIVAL_DAY``, or cut to its recent files by the caller, is spared a scan of old rows.
+    """
+    received = F.col("received_at")
+    in_time = received <= run_start(F.lit(run_date))
+    if last_run_date is None:
+        return log.where(in_time | received.isNull())
+    last_start = run_start(F.lit(last_run_date))
+    if ARRIVAL_DAY in log.columns:
+        log = log.where(F.col(ARRIVAL_DAY).between(last_start.cast("date"), run_start(F.lit(run_date)).cast("date")))
+    return log.where(in_time & (received > last_start))
+
 
 class IncrementalRuns:
-    """Runs that hand their totals on, so that each reads only the rows received since the one before.
+    """Runs that hand their totals on, so that each counts only the ``new_rows`` since the one before.
 
     A run counts what had arrived at its scheduled start, so late rows are picked up by the
-    next. Rows of unknown arrival are counted by the first run only. The totals hold one row
-    per product, dated with the last run; events dated after it wait under their own date.
+    next. The totals hold one row per product, dated with the last run; events dated after it
+    wait under their own date.
     """
 
     def __init__(self, store: RankingStore) -> None:
@@ -44,10 +63,8 @@ class IncrementalRuns:
         last = self.last_run_date()
         if last is not None and run_date < last:
             raise ValueError(f"The totals stand at {last} and cannot go back to {run_date}; use a backfill")
-        received = F.col("received_at")
-        in_time = received <= run_start(F.lit(run_date))
-        is_new = in_time | received.isNull() if last is None else in_time & (received > run_start(F.lit(last)))
-        new = countable(all_events(inputs["ads_views"], inputs["product_views"])).where(is_new)
+        ads, views = (new_rows(inputs[name], last, run_date) for name in ("ads_views", "product_views"))
+        new = countable(all_events(ads, views))
         together = self.totals.read().unionByName(conform(new, CARRIED_TOTALS))
         folded = together.withColumn("date", F.greatest("date", F.lit(run_date)))
         self.totals.commit(add_up(folded, RANKING_KEY), change=run_date.isoformat())
@@ -67,7 +84,7 @@ def incremental_ranking_run(
 ) -> DataFrame:
     """Publish both rankings from carried totals and the newly received rows, and return them.
 
-    In a new output folder the day before is run first, which is the one scan of all history.
+    In a new output folder the day before is run first, which counts all history once.
     """
     tables = Tables(spark, data_dir)
     runs = IncrementalRuns(RankingStore(spark, output_folder(spark, output_dir)))

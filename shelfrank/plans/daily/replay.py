@@ -4,13 +4,14 @@ from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shelfrank.catalog import query
 from shelfrank.functions.dates import local_time
-from shelfrank.functions.search import first_at_or_after
+from shelfrank.functions.search import first_at_or_after, first_date_at_or_after, number_at
 from shelfrank.models import TOP_PRODUCTS, RankingModel
 from shelfrank.operators.cumulative import totals_at_every_step
 from shelfrank.operators.events import product_totals
@@ -19,13 +20,17 @@ from shelfrank.operators.joins import balanced_join
 from shelfrank.operators.ranking import best_products
 from shelfrank.plans.daily.backfill import successful_attempts
 from shelfrank.plans.daily.run import DailyRun
-from shelfrank.schemas import COUNT, PAIR, no_rows
+from shelfrank.schemas import COUNT, DAY, PAIR, TIME, layout, no_rows
 from shelfrank.settings import DEFAULT_RUN_DATE, RUN_DELAY_HOURS
 from shelfrank.sources.history_table import HistoryTable
 from shelfrank.sources.store import RankingStore
 from shelfrank.sources.tables import Tables
 from shelfrank.sources.workspace import output_folder
 
+# Where a horizon stands: in which series, and at which step of it.
+PLACE = ["series", "step"]
+PLACES = layout(series=IntegerType(), step=IntegerType(), date=DAY, started_at=TIME)
+
 
 class Horizon(NamedTuple):
     """What an attempt sees: events up to its run date that were received by its start."""
@@ -61,26 +66,30 @@ def replay_attempts(model: RankingModel, log: DataFrame, advertisers: DataFrame,
     if not horizons:
         return no_rows(log.sparkSession, StructType([StructField("attempt_id", COUNT), *model.schema]))
     all_series = widening_series(horizons)
-    dates = [[F.lit(horizon.date) for horizon in series] for series in all_series]
-    starts = [[local_time(horizon.started_at) for horizon in series] for series in all_series]
-    steps = F.get(F.lit([len(series) for series in all_series]), "series")
+    steps = number_at(F.col("series"), map(len, all_series))
 
-    first_seen = [
-        F.greatest(first_at_or_after(F.col("date"), days), first_at_or_after(F.col("received_at"), moments))
-        for days, moments in zip(dates, starts)
-    ]
     events = up_to(model.events(log), max(horizon.date for horizon in horizons))
     events = received_by(events, max(horizon.started_at for horizon in horizons))
-    placed = events.select("*", F.posexplode(F.array(*first_seen)).alias("series", "step")).where(F.col("step") < steps)
-    totals = totals_at_every_step(product_totals(placed, advertisers, by=["series", "step"]), ["series", *PAIR], steps)
-
-    lists = best_products(model.scored(totals), model.score, per=["series", "step"])
-    lists = lists.withColumns({"date": _at_step(dates), "started_at": _at_step(starts)})
-    return balanced_join(lists, replayed, Horizon._fields).select("attempt_id", *model.schema.names)
+    first_seen = F.posexplode(F.array(*map(_first_to_see, all_series))).alias("series", "step")
+    placed = events.select("*", first_seen).where(F.col("step") < steps)
+    totals = totals_at_every_step(product_totals(placed, advertisers, by=PLACE), ["series", *PAIR], steps)
+    lists = best_products(model.scored(totals), model.score, per=PLACE)
+
+    places = [
+        {"series": number, "step": step, "date": horizon.date, "started_at": horizon.started_at}
+        for number, series in enumerate(all_series)
+        for step, horizon in enumerate(series)
+    ]
+    schedule = log.sparkSession.createDataFrame(pa.Table.from_pylist(places), PLACES)
+    schedule = schedule.join(replayed, ["date", "started_at"])
+    return balanced_join(lists, schedule, PLACE).select("attempt_id", *model.schema.names)
 
 
-def _at_step(values: list[list[Column]]) -> Column:
-    return F.get(F.get(F.array(*[F.array(*series) for series in values]), "series"), "step")
+def _first_to_see(series: list[Horizon]) -> Column:
+    """The step of the first horizon in ``series`` that sees an event, or the length of the series if none does."""
+    by_date = first_date_at_or_after(F.col("date"), [horizon.date for horizon in series])
+    by_arrival = first_at_or_after(F.col("received_at"), [local_time(horizon.started_at) for horizon in series])
+    return F.greatest(by_date, by_arrival)
 
 
 @query

@@ -89,13 +89,13 @@ def concentration(view_totals: DataFrame) -> DataFrame:
     )
 
 
-def with_prior_clicks(daily_totals: DataFrame) -> DataFrame:
-    """Add each product's ``prior_clicks`` over the seven days before, and whether the day ``is_spike``."""
+def click_spikes(daily_totals: DataFrame) -> DataFrame:
+    """The days on which a product has many clicks, and more than its ``prior_clicks`` of the seven days before."""
+    clicks = F.col("clicks")
     week_before = Window.partitionBy(*PAIR).orderBy(F.unix_date("date")).rangeBetween(-7, -1)
-    compared = daily_totals.withColumn("prior_clicks", F.coalesce(F.sum("clicks").over(week_before), F.lit(0)))
-    return compared.withColumn(
-        "is_spike", (F.col("clicks") >= MIN_SPIKE_CLICKS) & (F.col("clicks") > F.col("prior_clicks"))
-    )
+    prior_clicks = F.coalesce(F.sum(clicks).over(week_before), F.lit(0))
+    compared = daily_totals.where(clicks > 0).withColumn("prior_clicks", prior_clicks)
+    return compared.where((clicks >= MIN_SPIKE_CLICKS) & (clicks > F.col("prior_clicks")))
 
 
 def _divide_down(dividend: Column, divisor: Column) -> Column:
@@ -138,6 +138,4 @@ def view_concentration(spark: SparkSession, data_dir: str, run_date: date = DEFA
 def click_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days on which a product got more clicks than in its whole previous week."""
     tables = Tables(spark, data_dir)
-    daily = product_totals(ad_events(tables.ads), tables.advertisers, by=["date"])
-    spikes = with_prior_clicks(daily.where(F.col("clicks") > 0)).where("is_spike")
-    return spikes.select(*PAIR, "date", "clicks", "impressions", "prior_clicks")
+    return click_spikes(product_totals(ad_events(tables.ads), tables.advertisers, by=["date"]))

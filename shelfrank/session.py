@@ -20,6 +20,8 @@ SETTINGS = {
     # Hot join keys and hot output partitions are split at run time, by measured size.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spark drops its own checkpoints once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs share many stages, and streams and iterative fits repeat theirs, so compiled code is worth keeping.

@@ -17,7 +17,7 @@ DATE_PREFIX = "date="
 
 @dataclass(frozen=True)
 class HistoryTable:
-    """Published rankings, or other rows with a ``date``. It takes one writer at a time.
+    """Published rankings, or other rows with an advertiser and a date. It takes one writer at a time.
 
     Every operation names its dates, so it costs as much as those dates hold and does not
     slow down as the history grows. The first write creates the table.
@@ -75,7 +75,9 @@ class HistoryTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing merges small dates into few files and splits a large one over many tasks.
-        return conform(rows, self.schema).hint("rebalance", "date").write.partitionBy("date")
+        # Sorting lets a read for one advertiser skip most of each file.
+        balanced = conform(rows, self.schema).hint("rebalance", "date")
+        return balanced.sortWithinPartitions("date", "advertiser_id").write.partitionBy("date")
 
     def _folder(self, day: date) -> str:
         return f"{self.path}/{DATE_PREFIX}{day}"

@@ -11,8 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from shelfrank.schemas import TABLES
 from shelfrank.sources.versioned_table import VersionedTable
 
-# Bounds the work of one batch when a job starts on a long backlog.
-MAX_FILES_PER_BATCH = 5000
+INBOX_OPTIONS = {
+    "recursiveFileLookup": True,
+    # Bounds the work of one batch when a job starts on a long backlog.
+    "maxFilesPerTrigger": 5000,
+    # By default Spark ignores a file that was written a week before the newest one.
+    "maxFileAge": "36500d",
+}
 
 
 class StreamJob(ABC):
@@ -44,9 +49,8 @@ class StreamJob(ABC):
 
     def start_on_folders(self, inbox: str, every: str | None = None) -> StreamingQuery:
         """``start`` on the Parquet files that appear at any depth under ``inbox/NAME``, for each source."""
-        options = {"recursiveFileLookup": True, "maxFilesPerTrigger": MAX_FILES_PER_BATCH, "maxFileAge": "36500d"}
         streams = [
-            self.spark.readStream.schema(TABLES[name]).options(**options).parquet(f"{inbox}/{name}")
+            self.spark.readStream.schema(TABLES[name]).options(**INBOX_OPTIONS).parquet(f"{inbox}/{name}")
             for name in self.sources
         ]
         return self.start(*streams, every=every)

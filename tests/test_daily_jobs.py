@@ -5,12 +5,13 @@ from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfrank.models import MODELS, TOP_CTR, TOP_PRODUCTS, stack_rankings
 from shelfrank.operators.ranking import rank
 from shelfrank.plans.daily.backfill import backfill, catch_up
 from shelfrank.plans.daily.export import export_sorted_view_counts
-from shelfrank.plans.daily.incremental import IncrementalRuns
+from shelfrank.plans.daily.incremental import ARRIVAL_DAY, IncrementalRuns, new_rows
 from shelfrank.plans.daily.run import DailyRun, read_inputs
 from shelfrank.settings import DEFAULT_RUN_DATE, run_dates
 from shelfrank.sources.store import RankingStore
@@ -122,6 +123,16 @@ def test_incremental_runs_may_skip_and_repeat_days_but_not_go_back(tables, store
         IncrementalRuns(store).run(tables, DAY - timedelta(1))
 
 
+def test_an_incremental_run_opens_only_the_recent_days_of_a_partitioned_log(spark, tables, tmp_path):
+    by_day = tables.views.withColumn(ARRIVAL_DAY, F.col("received_at").cast("date"))
+    by_day.write.partitionBy(ARRIVAL_DAY).parquet(f"{tmp_path}/log")
+    log = spark.read.parquet(f"{tmp_path}/log")
+    # An old file is damaged on purpose, so that reading it would fail.
+    next((tmp_path / "log").glob(f"{ARRIVAL_DAY}=2024-12-19/*.parquet")).write_text("damaged")
+    expected = rows_of(new_rows(by_day, DAY - timedelta(1), DAY))
+    assert expected and rows_of(new_rows(log, DAY - timedelta(1), DAY)) == expected
+
+
 def test_export_files_in_name_order_hold_the_rows_in_order(spark, odd_dir, tmp_path):
     (tmp_path / "view_counts").mkdir()
     (tmp_path / "view_counts" / "stale.csv").write_text("line_no\n0\n")

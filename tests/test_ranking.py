@@ -11,7 +11,7 @@ from shelfrank.models import TOP_CTR, TOP_PRODUCTS
 from shelfrank.operators.filters import filter_log
 from shelfrank.operators.ranking import rank, rank_dates
 from shelfrank.plans.alternatives.recency import decayed_lists
-from shelfrank.plans.daily.replay import Horizon, widening_series
+from shelfrank.plans.daily.replay import Horizon, replay_attempts, widening_series
 from tests.support import assert_same_rows, rows_of, table
 
 DAY = date(2024, 11, 29)
@@ -76,6 +76,19 @@ def test_ties_do_not_extend_the_cut(spark, advertisers):
     assert [row[1] for row in rows_of(rank(TOP_PRODUCTS, views, advertisers, DAY))] == products[:20]
 
 
+def test_numeric_ids_break_ties_as_numbers(spark):
+    views = spark.createDataFrame([(1, 10, DAY), (1, 9, DAY)], "advertiser_id int, product_id int, date date")
+    assert rows_of(rank(TOP_PRODUCTS, views, spark.range(2).toDF("advertiser_id"), DAY, k=1)) == [(1, 9, 1, DAY)]
+
+
+def test_a_year_of_attempts_is_replayed_in_one_pass(spark, advertisers):
+    year = [datetime(2024, 1, 1, 23) + timedelta(number) for number in range(366)]
+    attempts = [(number, moment, 1, moment + timedelta(1), "success") for number, moment in enumerate(year)]
+    views = table(spark, "product_views", [("A", "p", moment.date(), moment + timedelta(2)) for moment in year])
+    replayed = replay_attempts(TOP_PRODUCTS, views, advertisers, table(spark, "scheduled_runs", attempts))
+    assert rows_of(replayed) == [(number, "A", "p", number, year[number].date()) for number in range(1, 366)]
+
+
 @pytest.mark.parametrize("column", ["advertiser_id", "product_id", "type", "date"])
 def test_a_missing_column_fails_before_any_work(spark, advertisers, column):
     with pytest.raises(ValueError, match=f"Missing required columns \\['{column}'\\]"):

@@ -53,11 +53,12 @@ def test_frequent_products(spark, folder):
 def test_catalogs_that_overflow_the_sketches_still_get_full_lists(spark):
     number = F.col("id")
     is_even, is_hit = number % 2 == 0, number % 10 == 1
-    events = spark.range(1_000_000).select(
+    events = spark.range(1_000_000, numPartitions=8).select(
         F.when(is_even, "even").otherwise("peaked").alias("advertiser_id"),
         F.when(is_hit, -F.floor(F.sqrt(number % 997))).otherwise(number).cast("string").alias("product_id"),
     )
-    estimates = frequent_products(events, table(spark, "advertiser_ids", [("even",), ("peaked",)])).toPandas()
+    advertisers = table(spark, "advertiser_ids", [("even",), ("peaked",)])
+    estimates = frequent_products(events, advertisers, fan_in=2).toPandas()
     assert_close_lists(estimates, events.toArrow().to_pandas().groupby(PAIR).size())
 
 
