@@ -96,11 +96,17 @@ def query(spark: SparkSession, options: Namespace) -> None:
         result.show(truncate=60)
 
 
+def spark_setting(text: str) -> tuple[str, str]:
+    """Split ``KEY=VALUE``; ``ValueError`` for anything else."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all commands. Each sets ``command`` to the function that carries it out."""
     parser = ArgumentParser(prog="shelfrank", description="Product recommendations for advertisers.")
     parser.add_argument("--local", metavar="CORES", help="run on this machine, with this many cores or *")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting")
+    parser.add_argument("--conf", type=spark_setting, action="append", metavar="KEY=VALUE", help="override a setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable, *folders: str, tables: Sequence[str] = ()) -> ArgumentParser:
@@ -133,7 +139,7 @@ def build_parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out one command, then remove the scratch folders that it made."""
     options = build_parser().parse_args(arguments)
-    settings = dict(setting.split("=", 1) for setting in options.conf)
+    settings = dict(options.conf or [])
     spark = local_session(options.local, settings=settings) if options.local else build_session(settings=settings)
     with temporary_scratch(spark):
         options.command(spark, options)

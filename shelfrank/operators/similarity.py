@@ -17,7 +17,7 @@ from shelfrank.operators.numbering import number_within
 from shelfrank.operators.sizing import spread
 from shelfrank.sources.workspace import materialize
 
-# The holders of an item are matched in blocks of about this many, each in a task of its own.
+# The holders of an item, or of a set, are matched in blocks of about this many, each in a task of its own.
 BLOCK_SIZE = 1000
 MAX_BLOCKS = 256
 
@@ -26,28 +26,29 @@ def similar_sets(members: DataFrame, owner: str, item: str, threshold: Fraction)
     """Every pair of owners whose sets have a Jaccard similarity of at least ``threshold``.
 
     ``members`` has one row per owner and item. The result has ``owner_a`` < ``owner_b``,
-    ``shared`` and ``jaccard``. Sets stay rows throughout, so one may be of any size.
+    ``shared`` and ``jaccard``. Sets stay rows throughout, so one may be of any size. Of
+    identical sets only one is compared, and its matches are then handed on to the others.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
     members = materialize(members.select(F.col(owner).alias("owner"), F.col(item).alias("item")), "members")
-    shared = materialize(shared_items(members), "shared-items")
+    owners = materialize(identical_sets(members), "owners")
+    originals = owners.where(F.col("owner") == F.col("original"))
+    shared = materialize(shared_items(balanced_join(members, originals, ["owner"], "left_semi")), "shared-items")
 
-    of_small = shared.select(F.col("owner").alias("small"), "item")
-    of_large = shared.select(F.col("owner").alias("large"), "item")
-    to_check = balanced_join(candidate_pairs(shared, threshold), of_small, ["small"])
-    overlaps = (
-        balanced_join(to_check, of_large, ["large", "item"], "left_semi")
-        .groupBy("small", "large", "both_sizes")
-        .agg(F.count("*").alias("shared"))
-    )
-    union = F.col("both_sizes") - F.col("shared")
-    return overlaps.where(F.col("shared") * threshold.denominator >= union * threshold.numerator).select(
-        F.least("small", "large").alias("owner_a"),
-        F.greatest("small", "large").alias("owner_b"),
-        "shared",
-        (F.col("shared") / union).alias("jaccard"),
-    )
+    with_itself = originals.where(F.col("copies") > 1).select("owner", "original", "size", F.lit(1.0))
+    return _for_all_copies(_verified_pairs(shared, threshold).union(with_itself), owners)
+
+
+def identical_sets(members: DataFrame) -> DataFrame:
+    """Each ``owner`` with its ``size``, the number of ``copies`` of its set, and their first owner as ``original``.
+
+    Sets are told apart by their size and a 128-bit hash that does not depend on the order of items.
+    """
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)]
+    sets = members.groupBy("owner").agg(F.count("*").alias("size"), F.array(*hashes).alias("fingerprint"))
+    groups = sets.groupBy("size", "fingerprint").agg(F.min("owner").alias("original"), F.count("*").alias("copies"))
+    return balanced_join(sets, groups, ["size", "fingerprint"]).drop("fingerprint")
 
 
 def shared_items(members: DataFrame) -> DataFrame:
@@ -63,22 +64,17 @@ def candidate_pairs(shared: DataFrame, threshold: Fraction) -> DataFrame:
     ordered = number_within(shared, ["owner"], [F.desc("holders"), "item"], "items_left")
     # A match needs an overlap of threshold / (1 + threshold) of both sizes together.
     affordable = F.call_function("div", F.col("items_left").cast("long") * (top + bottom), F.lit(top))
-    postings = ordered.withColumns(
-        {
-            "reach": affordable - F.col("size"),
-            "blocks": F.least(F.ceil(F.col("holders") / BLOCK_SIZE), F.lit(MAX_BLOCKS)),
-        }
-    )
+    postings = ordered.withColumn("reach", affordable - F.col("size"))
     small = (
         postings.where(F.col("reach") >= F.col("size"))
         .withColumn("band", F.explode(F.sequence(_size_band("size"), _size_band("reach"))))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), _block_count("holders") - 1)))
         .select("item", "band", "block", F.struct("size", "owner").alias("small"), F.col("reach").alias("small_reach"))
     )
     large = postings.where(F.col("reach") * bottom >= F.col("size") * top).select(
         "item",
         _size_band("size").alias("band"),
-        F.pmod(F.xxhash64("owner"), "blocks").alias("block"),
+        _own_block("holders"),
         F.struct("size", "owner").alias("large"),
         F.col("reach").alias("large_reach"),
     )
@@ -90,6 +86,45 @@ def candidate_pairs(shared: DataFrame, threshold: Fraction) -> DataFrame:
     return pairs.select("small.owner", "large.owner", both_sizes).toDF("small", "large", "both_sizes").distinct()
 
 
+def _verified_pairs(shared: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates that match, found by looking each item of the small set up in the large one."""
+    of_small = shared.select(F.col("owner").alias("small"), "item")
+    of_large = shared.select(F.col("owner").alias("large"), "item")
+    to_check = balanced_join(candidate_pairs(shared, threshold), of_small, ["small"])
+    overlaps = (
+        balanced_join(to_check, of_large, ["large", "item"], "left_semi")
+        .groupBy("small", "large", "both_sizes")
+        .agg(F.count("*").alias("shared"))
+    )
+    union = F.col("both_sizes") - F.col("shared")
+    matches = overlaps.where(F.col("shared") * threshold.denominator >= union * threshold.numerator)
+    return matches.select("small", "large", "shared", (F.col("shared") / union).alias("jaccard"))
+
+
+def _for_all_copies(matches: DataFrame, owners: DataFrame) -> DataFrame:
+    """Turn matches between originals into the result rows of all their copies."""
+    firsts = owners.select(F.col("original").alias("small"), F.col("owner").alias("first"))
+    seconds = owners.select(F.col("original").alias("large"), _own_block("copies"), F.col("owner").alias("second"))
+    blocked = balanced_join(matches, seconds.select("large", "block").distinct(), ["large"])
+    pairs = _join_blocks(balanced_join(blocked, firsts, ["small"]), seconds, ["large", "block"])
+    return pairs.where((F.col("small") != F.col("large")) | (F.col("first") < F.col("second"))).select(
+        F.least("first", "second").alias("owner_a"), F.greatest("first", "second").alias("owner_b"), "shared", "jaccard"
+    )
+
+
+def _join_blocks(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
+    """A join whose output can dwarf its input, so it is spread over all tasks even if one side is small."""
+    return spread(left, *key).join(spread(right, *key).hint("merge"), key)
+
+
+def _block_count(group_size: str) -> Column:
+    return F.least(F.ceil(F.col(group_size) / BLOCK_SIZE), F.lit(MAX_BLOCKS))
+
+
+def _own_block(group_size: str) -> Column:
+    return F.pmod(F.xxhash64("owner"), _block_count(group_size)).alias("block")
+
+
 def _size_band(size: str) -> Column:
     """Sizes within a factor of two share a band, which lets the length filter be part of the join key."""
     return F.length(F.bin(size))

@@ -11,6 +11,7 @@ from shelfrank.operators.cumulative import in_trailing_weeks
 from shelfrank.operators.events import add_up, product_summary, product_totals, view_events
 from shelfrank.operators.numbering import best_first, number_within
 from shelfrank.operators.ranking import best_products
+from shelfrank.operators.sizing import spread
 from shelfrank.schemas import PAIR
 from shelfrank.settings import DEFAULT_RUN_DATE, FIRST_RUN_DATE
 from shelfrank.sources.tables import Tables
@@ -27,7 +28,8 @@ def rolling_week_lists(views: DataFrame, advertisers: DataFrame, first: date, la
     """For each date from ``first`` to ``last``, the best products by the views of the seven days that end with it."""
     events = view_events(views).where(F.col("date") >= first - timedelta(6))
     daily = product_totals(events, advertisers, last, by=["date"])
-    weekly = add_up(in_trailing_weeks(daily.repartition(*PAIR), first, last), [*PAIR, "date"])
+    # Partitioned by product first, the seven copies of each day are added up without being shuffled.
+    weekly = add_up(in_trailing_weeks(spread(daily, *PAIR), first, last), [*PAIR, "date"])
     return best_products(weekly, "views", per=["date"]).select(*PAIR, "views", "rank", "date")
 
 

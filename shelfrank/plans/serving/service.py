@@ -9,6 +9,7 @@ from shelfrank.models import RankingModel, model_named, stack_rankings
 from shelfrank.operators.filters import of_advertiser
 from shelfrank.plans.serving.documents import history_responses, recommendation_responses, stats_response
 from shelfrank.plans.serving.reads import service_stats
+from shelfrank.sources import folders
 from shelfrank.sources.store import RankingStore
 
 
@@ -18,6 +19,10 @@ class ReadService:
 
     store: RankingStore
 
+    def __post_init__(self) -> None:
+        if self.store.database is None and not folders.exists(self.store.spark, self.store.path):
+            raise FileNotFoundError(f"Nothing has been published to {self.store.path}")
+
     def recommendations(self, advertiser: str, model_name: str) -> str:
         """The advertiser's latest list; empty for an unknown advertiser, ``ValueError`` for an unknown model."""
         model = model_named(model_name)

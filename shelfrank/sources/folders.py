@@ -3,6 +3,7 @@
 from collections.abc import Collection
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -17,7 +18,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     files, location = _resolve(spark, folder)
     if not files.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in files.listStatus(location))
+    # The paths are joined inside the JVM, since fetching them one by one takes several calls each.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(location))
+    listing = _java(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
 
 
 def create(spark: SparkSession, folder: str) -> None:
@@ -38,8 +42,8 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def read_line(spark: SparkSession, path: str) -> str:
     """The first line of a small text file."""
     files, location = _resolve(spark, path)
-    java_io = spark._jvm.java.io
-    reader = java_io.BufferedReader(java_io.InputStreamReader(files.open(location), "UTF-8"))
+    text = _java(spark, "java.io.InputStreamReader")(files.open(location), "UTF-8")
+    reader = _java(spark, "java.io.BufferedReader")(text)
     try:
         return reader.readLine()
     finally:
@@ -80,6 +84,10 @@ class OwnFolders:
             self._made.discard(folder)
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -65,14 +65,17 @@ class VersionedTable:
         written = self._write(conform(rows, self.schema))
         if strays := sorted(kept.keys() & written.keys()):
             raise ValueError(f"Change {change} has rows for parts that it does not replace: {strays}")
-        previous, current = self._parts, {**kept, **written}
-        self._record(change, current)
-        in_use = {f"{self.path}/{folder.partition('/')[0]}" for folder in [*previous.values(), *current.values()]}
-        self._written.remove_all(self.spark, keep=in_use)
-
-    def append(self, rows: DataFrame, change: str) -> None:
-        """Add ``rows`` as parts of their own, once, and keep all that is stored."""
-        self.commit(rows, parts=(), change=change)
+        previous = self._folders_in_use()
+        self._record(change, {**kept, **written})
+        self._written.remove_all(self.spark, keep=previous | self._folders_in_use())
+
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded or broken changes, which a retention job may remove while nothing writes."""
+        stored = {f"{self.path}/{name}" for name in folders.names_in(self.spark, self.path) if name.startswith("rows-")}
+        return sorted(stored - self._folders_in_use())
+
+    def _folders_in_use(self) -> set[str]:
+        return {f"{self.path}/{folder.partition('/')[0]}" for folder in self._parts.values()}
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = self._written.new(self.path, "rows")

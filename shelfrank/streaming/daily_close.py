@@ -38,7 +38,6 @@ class DailyClose(StreamJob):
         self.totals = VersionedTable(
             spark, f"{output_dir}/daily_totals", DAILY_TOTALS, iso_day(week_start(F.col("date")))
         )
-        self.late_rows = VersionedTable(spark, f"{output_dir}/late_rows", LATE_ROWS)
 
     def writer(self, ads: DataFrame, views: DataFrame) -> DataStreamWriter:
         rows = stack_logs(of_type(ads, CLICK, IMPRESSION), views).dropna(subset=KEY)
@@ -46,17 +45,21 @@ class DailyClose(StreamJob):
         return rows.withColumn("is_late", is_late).writeStream.foreachBatch(self.apply)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        """Add one batch to both tables. Each records the batch itself, so a stop between them does no harm."""
-        change = batch_name(batch_id)
-        run_together(self.spark, lambda: self._set_aside(rows, change), lambda: self._add_to_totals(rows, change))
+        """Add one batch to both tables. Neither takes a batch twice, so a stop between them does no harm."""
+        run_together(self.spark, lambda: self._set_aside(rows, batch_id), lambda: self._add_to_totals(rows, batch_id))
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
-    def _set_aside(self, rows: DataFrame, change: str) -> None:
-        self.late_rows.append(keep_active(rows.where("is_late"), self.advertisers), change)
+    def late_rows(self) -> DataFrame:
+        """The rows set aside so far, as they were logged."""
+        return self.spark.read.schema(LATE_ROWS).parquet(f"{self.output_dir}/late_rows").select(*LATE_ROWS.names)
 
-    def _add_to_totals(self, rows: DataFrame, change: str) -> None:
+    def _set_aside(self, rows: DataFrame, batch_id: int) -> None:
+        late = keep_active(rows.where("is_late"), self.advertisers).select(*LATE_ROWS.names)
+        late.hint("rebalance").write.parquet(f"{self.output_dir}/late_rows/batch={batch_id}", mode="overwrite")
+
+    def _add_to_totals(self, rows: DataFrame, batch_id: int) -> None:
         on_time = ~F.col("is_late")
         counts = rows.groupBy(*KEY).agg(
             F.count_if(on_time & (F.col("dataset") == "product_views")).alias("views"),
@@ -64,7 +67,7 @@ class DailyClose(StreamJob):
             F.count_if(on_time & (F.col("type") == CLICK)).alias("clicks"),
             F.count_if("is_late").alias("late_rows"),
         )
-        add_counts(self.totals, keep_active(counts, self.advertisers), KEY, change)
+        add_counts(self.totals, keep_active(counts, self.advertisers), KEY, batch_name(batch_id))
 
 
 @query

@@ -51,6 +51,11 @@ def test_a_daily_run_and_its_answers(shelfrank, in_database):
     assert answer("stats") == {"advertiser_count": 1}
 
 
+def test_a_mistyped_output_folder_is_not_taken_for_an_empty_one(shelfrank):
+    with pytest.raises(FileNotFoundError, match="Nothing has been published"):
+        shelfrank("stats --output-dir @/typo")
+
+
 def test_a_named_query_takes_its_options_and_saves_its_result(spark, shelfrank, tmp_path):
     shelfrank("query view_counts @ --run-date 2024-11-28 --save @/counts")
     assert rows_of(spark.read.parquet(f"{tmp_path}/counts")) == [("A", "007", 1)]
@@ -74,7 +79,12 @@ def test_a_stream_works_off_its_inbox(spark, shelfrank, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("command", "status"), [("--help", 0), ("query --help", 0), ("recommendations A topctr --output-dir x", 2)]
+    ("command", "status"), [
+        ("--help", 0),
+        ("query --help", 0),
+        ("--conf key stats --output-dir x", 2),
+        ("recommendations A topctr --output-dir x", 2),
+    ]
 )
 def test_help_and_refusals(command, status):
     with pytest.raises(SystemExit) as ended:

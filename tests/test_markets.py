@@ -47,6 +47,16 @@ def test_a_set_of_only_the_common_item_finds_its_partners_in_all_blocks(spark):
     )
 
 
+def test_a_large_group_of_copies_is_compared_once_and_reported_whole(spark):
+    copies, size = 1500, 400
+    items = F.sequence(F.lit(1), F.when(F.col("id") < copies, size).otherwise(size // 2))
+    members = spark.range(copies + 1).select("id", F.explode(items).alias("item"))
+    pairs = similar_sets(members, "id", "item", Fraction(3, 10)).where("owner_a < owner_b")
+    counts = pairs.groupBy("shared", "jaccard").agg(F.count("*"), F.count_distinct("owner_a", "owner_b"))
+    among_copies = copies * (copies - 1) // 2
+    assert rows_of(counts) == [(size // 2, 0.5, copies, copies), (size, 1.0, among_copies, among_copies)]
+
+
 def test_long_chains_are_followed_when_no_task_sees_much_of_them(spark):
     session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "60"})
     chains = [(node, node + 1) for node in range(2999) if node % 1000 != 999]

@@ -121,7 +121,7 @@ def test_a_named_change_is_applied_once_and_a_broken_one_not_at_all(spark, tmp_p
     with pytest.raises(Exception, match="stopped"):
         opened().commit(pair(F.raise_error("stopped")), change="load 2/2")
     assert rows_of(opened().read()) == [("a", 1)]
-    opened().append(pair(3), "load 2/2")
+    opened().commit(opened().read().unionByName(pair(3)), change="load 2/2")
     assert rows_of(opened().read()) == [("a", 1), ("a", 3)]
 
 
@@ -138,6 +138,7 @@ def test_a_change_rewrites_only_its_parts_and_removes_only_its_own_old_folders(s
         versioned.commit(pairs("a", value), parts=["a", "b"])
     assert rows_of(versioned.read()) == [("a", 4), ("c", 1)] and versioned.read(["c"]).inputFiles() == files_of_c
     assert of_earlier_run.exists() and len(list(tmp_path.glob("rows-*"))) == 4
+    assert str(of_earlier_run) in versioned.unused_folders() and len(versioned.unused_folders()) == 2
     with pytest.raises(ValueError, match="does not replace"):
         versioned.commit(pairs("c", 5), parts=["a"])
 

@@ -116,4 +116,4 @@ def test_late_rows_reach_the_side_table_once(spark, only_a, tmp_path):
     job = DailyClose(spark, str(tmp_path), only_a)
     deliver(job, product_views=[("A", None, DAY, None), ("X", "p", DAY, None)])
     assert rows_of(job.result()) == [("A", DAY, 0, 0, 1, 2)]
-    assert rows_of(job.late_rows.read()) == [("ads_views", *late_click), ("product_views", "A", None, None, DAY, None)]
+    assert rows_of(job.late_rows()) == [("ads_views", *late_click), ("product_views", "A", None, None, DAY, None)]
