@@ -126,9 +126,8 @@ def click_probability_model(
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     totals = materialize(totals_by_period(tables.ads, tables.advertisers, run_date), "ad-totals")
     fit_click_model(totals).save(f"{folder}/model")
-    predictions = materialize(
-        ClickModel.load(spark, f"{folder}/model").predict(shown_in("test", totals)), "predictions"
-    )
+    model = ClickModel.load(spark, f"{folder}/model")
+    predictions = materialize(model.predict(shown_in("test", totals)), "predictions")
     overall = totals.agg(_as_chance(F.try_divide(F.sum("training_clicks"), F.sum("training_impressions")))).first()[0]
     report_losses(predictions, folder, model=log_loss(F.col("predicted_ctr")), overall_rate=log_loss(F.lit(overall)))
     return predictions

@@ -38,15 +38,15 @@ def keep_listed(rows: DataFrame, listing: DataFrame, key: str, salts: int = SALT
 
     Repeats in the listing multiply nothing and a null key matches nothing. A listing within
     the broadcast limit is broadcast, so ``rows`` are not shuffled. A longer one is copied
-    ``salts`` times, and each row picks its copy by its own content, so a retried task
-    routes its rows as the first attempt did.
+    ``salts`` times, and each row picks its copy by its content and its input partition. That
+    separates even identical rows, yet a retried task routes its rows as the first attempt did.
     """
     listing = listing.select(key).where(F.col(key).isNotNull())
     if fits_broadcast(listing):
         kept = rows.join(F.broadcast(listing), key, "left_semi")
     else:
         content = [_quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*content), F.lit(salts)))
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*content, F.spark_partition_id()), F.lit(salts)))
         copies = listing.distinct().withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         kept = salted.join(copies, [key, "_salt"], "left_semi")
     return kept.select(*map(_quoted, rows.columns))

@@ -111,7 +111,8 @@ def approx_weekly_distinct_products(
     tables = Tables(spark, data_dir)
     days = run_dates(first_date - timedelta(6), run_date)
     stored = HistoryTable(spark, f"{output_folder(spark, output_dir)}/daily_product_sketches", DAILY_SUMMARY)
-    stored.replace_dates(keep_active(daily_summaries(countable(view_events(tables.views))), tables.advertisers), days)
+    events = countable(view_events(tables.views), run_date).where(F.col("date") >= days[0])
+    stored.replace_dates(keep_active(daily_summaries(events), tables.advertisers), days)
     return weekly_distinct_products(stored.read(days), first_date, run_date)
 
 

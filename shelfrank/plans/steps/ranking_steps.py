@@ -12,7 +12,7 @@ from shelfrank.operators.events import product_totals
 from shelfrank.operators.filters import advertisers_in, keep_active, of_type, up_to
 from shelfrank.operators.numbering import best_first
 from shelfrank.operators.ranking import best_products
-from shelfrank.plans.uploads.parsing import parse_uploads
+from shelfrank.plans.uploads.parsing import PIECE_RECORDS, parse_uploads
 from shelfrank.schemas import PAIR
 from shelfrank.settings import CLICK, DEFAULT_RUN_DATE, IMPRESSION
 from shelfrank.sources.tables import Tables
@@ -21,11 +21,11 @@ from shelfrank.sources.tables import Tables
 @query
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every uploaded record's date as written and as read; unreadable ones have no date."""
-    files = parse_uploads(Tables(spark, data_dir)["log_files"])
-    records = files.select("file_id", F.posexplode_outer("events").alias("place", "event"))
+    pieces = parse_uploads(Tables(spark, data_dir)["log_files"])
+    records = pieces.select("file_id", "piece", F.posexplode_outer("events").alias("place", "event"))
     return records.where(F.col("place").isNotNull()).select(
         "file_id",
-        (F.col("place") + 1).alias("record_no"),
+        (F.col("piece") * PIECE_RECORDS + F.col("place") + 1).alias("record_no"),
         F.col("event.date").alias("written"),
         F.col("event.day").alias("date"),
         iso_day(F.col("event.day")).alias("iso_day"),

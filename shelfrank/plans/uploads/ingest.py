@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from shelfrank.catalog import query
 from shelfrank.models import TOP_PRODUCTS
 from shelfrank.plans.daily.run import DailyRun
-from shelfrank.plans.uploads.parsing import DATASETS, accepted_events, file_verdicts, rejected_files, unpack_uploads
+from shelfrank.plans.uploads.parsing import DATASETS, FILE, unpack_uploads
 from shelfrank.schemas import COUNT, DAY, TEXT, conform, layout, no_rows
 from shelfrank.session import run_together, side_by_side
 from shelfrank.settings import DEFAULT_RUN_DATE
@@ -19,7 +19,7 @@ from shelfrank.sources import folders
 from shelfrank.sources.snapshots import Snapshots
 from shelfrank.sources.store import RankingStore
 from shelfrank.sources.tables import Tables
-from shelfrank.sources.workspace import materialize, output_folder
+from shelfrank.sources.workspace import output_folder
 
 EVENTS = layout(file_id=COUNT, dataset=TEXT, advertiser_id=TEXT, product_id=TEXT, type=TEXT, date=DAY)
 FILES = layout(file_id=COUNT, dataset=TEXT, file_name=TEXT, status=TEXT, missing=TEXT, records=COUNT, bad_dates=COUNT)
@@ -45,15 +45,14 @@ class LogWarehouse:
         """Load the uploads that the ledger does not list, parsing each once."""
         load = self._completed_loads()
         new = uploads.join(self.ledger(), ["file_id", "file_name"], "left_anti")
-        unpacked = materialize(unpack_uploads(new), "uploads")
-        if unpacked.isEmpty():
+        events, verdicts, rejected = unpack_uploads(new)
+        if verdicts.isEmpty():
             return
-        events = accepted_events(unpacked)
         outputs = {dataset: events.where(F.col("dataset") == dataset) for dataset in DATASETS}
         outputs[OTHER_DATASETS] = events.where(~F.col("dataset").isin(*DATASETS))
-        outputs["quarantine"] = rejected_files(unpacked)
+        outputs["quarantine"] = conform(uploads.join(rejected, list(FILE)), QUARANTINE)
         side_by_side(self.spark, lambda table: self._write(outputs[table], table, load), outputs)
-        self._write(conform(file_verdicts(unpacked), FILES), "ledger", load)
+        self._write(verdicts, "ledger", load)
 
     def events(self, dataset: str) -> DataFrame:
         """The typed rows of one dataset."""
@@ -85,11 +84,10 @@ class LogWarehouse:
 
 def rank_from_uploads(uploads: DataFrame, advertisers: DataFrame, store: RankingStore, run_date: date) -> DataFrame:
     """Snapshot the view ranking of the accepted view uploads, beside a snapshot of the rejected files."""
-    unpacked = materialize(unpack_uploads(uploads.where(F.col("dataset") == TOP_PRODUCTS.log)), "uploads")
+    events, _, rejected = unpack_uploads(uploads.where(F.col("dataset") == TOP_PRODUCTS.log))
     rejections = Snapshots(store.spark, f"{store.path}/snapshots/rejected_files", FILES)
-    run = DailyRun({TOP_PRODUCTS.log: accepted_events(unpacked), "advertiser_ids": advertisers}, store, run_date)
-    reasons = conform(rejected_files(unpacked), FILES)
-    run_together(store.spark, lambda: rejections.write(reasons, run_date), lambda: run.rank(TOP_PRODUCTS))
+    run = DailyRun({TOP_PRODUCTS.log: events, "advertiser_ids": advertisers}, store, run_date)
+    run_together(store.spark, lambda: rejections.write(rejected, run_date), lambda: run.rank(TOP_PRODUCTS))
     return run.snapshot(TOP_PRODUCTS)
 
 

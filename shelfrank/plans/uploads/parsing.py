@@ -1,10 +1,12 @@
 """Parsing and validating uploaded CSV logs, each of which has a header of its own.
 
-An upload is one row, with ``dataset`` and the whole text in ``content``. A file is accepted
-or rejected whole, and that is decided within its row, so records are never shuffled.
+An upload is one row, with ``dataset`` and the whole text in ``content``. Finding the ends of
+its records takes one pass in one task. Parsing them costs several times as much, so they are
+first dealt out in pieces, and a very large file is parsed by many tasks.
 """
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,19 +14,31 @@ from pyspark.sql import functions as F
 from shelfrank.catalog import query
 from shelfrank.functions.csv_text import field_value, split_fields, split_records
 from shelfrank.functions.dates import try_parse_day
-from shelfrank.operators.sizing import fits_broadcast, spread
+from shelfrank.operators.joins import balanced_join
+from shelfrank.operators.sizing import materialize_if_large, spread
 from shelfrank.sources.tables import Tables
+from shelfrank.sources.workspace import materialize
 
 DATASETS = ("ads_views", "product_views")
 
 # The columns of a log, sorted by name. Only ad logs must have a type.
 LOG_COLUMNS = ("advertiser_id", "date", "product_id", "type")
 
+PIECE_RECORDS = 2000
+
 ACCEPTED = "ok"
 FILE = ("file_id", "dataset", "file_name")
 VERDICT = ("status", "missing", "records", "bad_dates")
 
 
+class Unpacked(NamedTuple):
+    """The typed log rows of the accepted uploads, the verdicts on all, and those on the rejected ones."""
+
+    events: DataFrame
+    verdicts: DataFrame
+    rejected: DataFrame
+
+
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files ``ads_views*.csv`` and ``product_views*.csv`` under ``folder``, as uploads.
 
@@ -45,71 +59,61 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """Add each upload's typed ``events`` and its ``VERDICT``.
+    """One row per ``piece`` of each upload, with its ``events`` and what is wrong with it.
 
-    ``status`` is ``missing_columns``, ``bad_date`` or ``ok``; ``missing`` names the absent
-    columns; ``records`` and ``bad_dates`` count the data records and their unreadable dates.
+    An event holds a record's ``LOG_COLUMNS`` as text, and its date as read in ``day``.
+    ``missing`` names the file's absent columns; ``records`` and ``bad_dates`` count the
+    piece's records and their unreadable dates.
     """
-    if fits_broadcast(uploads):
-        # A few megabytes are a single input split, yet unpack to many seconds of parsing.
-        uploads = spread(uploads, "file_id")
-    lines = uploads.withColumn("_lines", split_records(F.col("content")))
-    header = F.transform(split_fields(F.coalesce(F.get("_lines", 0), F.lit(""))), field_value)
-    headed = lines.withColumn("_header", header)
-    placed = headed.withColumns(
-        {_place(name): F.array_position("_header", name).cast("int") - 1 for name in LOG_COLUMNS}
-    )
-
-    records = F.transform(F.slice("_lines", 2, F.size("_lines")), split_fields)
-    texts = F.transform(records, lambda fields: F.struct(*[_field(fields, name) for name in LOG_COLUMNS]))
-    parsed = placed.withColumn(
-        "events", F.transform(texts, lambda text: text.withField("day", try_parse_day(text["date"])))
-    )
+    fields = F.transform("_records", split_fields)
+    texts = F.transform(fields, lambda record: F.struct(*[_field(record, name) for name in LOG_COLUMNS]))
+    events = F.transform(texts, lambda text: text.withField("day", try_parse_day(text["date"])))
+    parsed = _in_pieces(uploads).withColumn("events", events)
 
     missing = [F.when(_is_required(name) & (F.col(_place(name)) < 0), name) for name in LOG_COLUMNS]
     bad_dates = F.filter("events", lambda event: event["date"].isNotNull() & event["day"].isNull())
-    checked = parsed.select(
-        *uploads.columns,
+    return parsed.select(
+        *FILE,
+        "piece",
         "events",
         F.concat_ws(",", *missing).alias("missing"),
-        F.size("events").cast("long").alias("records"),
-        F.size(bad_dates).cast("long").alias("bad_dates"),
+        F.size("events").alias("records"),
+        F.size(bad_dates).alias("bad_dates"),
     )
-    fault = F.when(F.col("missing") != "", "missing_columns").when(F.col("bad_dates") > 0, "bad_date")
-    return checked.withColumn("status", fault.otherwise(ACCEPTED))
-
 
-def unpack_uploads(uploads: DataFrame) -> DataFrame:
-    """One row for each record of an accepted upload, and one for each upload that gives no record.
-
-    Every row carries its file's verdict, so one pass over the text yields both the events
-    (``accepted_events``) and the list of files (``file_verdicts``). Only a rejected file
-    keeps its ``content``.
-    """
-    is_accepted = F.col("status") == ACCEPTED
-    files = parse_uploads(uploads).withColumns(
-        {"content": F.when(~is_accepted, F.col("content")), "events": F.when(is_accepted, F.col("events"))}
-    )
-    unpacked = files.select(*FILE, *VERDICT, "content", F.posexplode_outer("events").alias("record_no", "event"))
-    fields = {name: F.col("event")[name] for name in ("advertiser_id", "product_id", "type")}
-    return unpacked.withColumns({**fields, "date": F.col("event.day")}).drop("event")
 
+def file_verdicts(pieces: DataFrame) -> DataFrame:
+    """One row per file with its ``VERDICT``, whose ``status`` is ``missing_columns``, ``bad_date`` or ``ok``."""
+    files = pieces.groupBy(*FILE, "missing").agg(*[F.sum(name).alias(name) for name in ("records", "bad_dates")])
+    fault = F.when(F.col("missing") != "", "missing_columns").when(F.col("bad_dates") > 0, "bad_date")
+    return files.withColumn("status", fault.otherwise(ACCEPTED)).select(*FILE, *VERDICT)
 
-def accepted_events(unpacked: DataFrame) -> DataFrame:
-    """The typed log rows among the result of ``unpack_uploads``."""
-    records = unpacked.where(F.col("record_no").isNotNull())
-    return records.select("file_id", "dataset", "advertiser_id", "product_id", "type", "date")
 
+def unpack_uploads(uploads: DataFrame) -> Unpacked:
+    """Parse uploads once, and accept or reject each whole."""
+    records = parse_uploads(uploads).select("*", F.posexplode_outer("events").alias("place", "event"))
+    records = materialize(records.drop("events"), "records")
+    one_per_piece = records.where(F.col("place").isNull() | (F.col("place") == 0))
+    verdicts = materialize(file_verdicts(one_per_piece), "verdicts")
+    rejected = verdicts.where(F.col("status") != ACCEPTED)
 
-def file_verdicts(unpacked: DataFrame) -> DataFrame:
-    """One row per file from the result of ``unpack_uploads``."""
-    first_rows = unpacked.where(F.col("record_no").isNull() | (F.col("record_no") == 0))
-    return first_rows.select(*FILE, *VERDICT, "content")
+    # Most files are one piece, which speaks for itself. Only the few longer ones need a join.
+    spoiled = materialize_if_large(rejected.where(F.col("records") > PIECE_RECORDS).select("file_id"), "spoiled-files")
+    events = records.where(F.col("place").isNotNull() & (F.col("missing") == "") & (F.col("bad_dates") == 0)).select(
+        "file_id", "dataset", "event.advertiser_id", "event.product_id", "event.type", F.col("event.day").alias("date")
+    )
+    return Unpacked(balanced_join(events, spoiled, ["file_id"], "left_anti"), verdicts, rejected)
 
 
-def rejected_files(unpacked: DataFrame) -> DataFrame:
-    """The files that failed validation, with the reason, from the result of ``unpack_uploads``."""
-    return file_verdicts(unpacked).where(F.col("status") != ACCEPTED)
+def _in_pieces(uploads: DataFrame) -> DataFrame:
+    """Each upload's unparsed ``_records`` in at least one piece, with the places of its columns."""
+    lines = uploads.select(*FILE, split_records(F.col("content")).alias("_lines"))
+    header = F.transform(split_fields(F.coalesce(F.get("_lines", 0), F.lit(""))), field_value)
+    places = [(F.array_position("_header", name).cast("int") - 1).alias(_place(name)) for name in LOG_COLUMNS]
+    starts = F.sequence(F.lit(2), F.greatest(F.size("_lines"), F.lit(2)), F.lit(PIECE_RECORDS))
+    pieces = F.posexplode(F.transform(starts, lambda start: F.slice("_lines", start, PIECE_RECORDS)))
+    cut = lines.withColumn("_header", header).select(*FILE, *places, pieces.alias("piece", "_records"))
+    return spread(cut, "file_id", "piece")
 
 
 def _place(name: str) -> str:
@@ -128,4 +132,4 @@ def _is_required(name: str) -> Column:
 @query
 def validate_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every uploaded log for its required columns and for dates that can be read."""
-    return parse_uploads(Tables(spark, data_dir)["log_files"]).select("file_id", *VERDICT)
+    return file_verdicts(parse_uploads(Tables(spark, data_dir)["log_files"])).select("file_id", *VERDICT)

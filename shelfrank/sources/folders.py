@@ -14,14 +14,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if the folder does not exist."""
+    """The sorted names of a folder's entries, without those that Spark treats as hidden; none if there is no folder."""
     files, location = _resolve(spark, folder)
     if not files.exists(location):
         return []
     # The paths are joined inside the JVM, since fetching them one by one takes several calls each.
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(location))
     listing = _java(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
-    return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
+    names = (path.rpartition("/")[2] for path in listing.split("\n") if path)
+    return sorted(name for name in names if not name.startswith((".", "_")))
 
 
 def create(spark: SparkSession, folder: str) -> None:

@@ -71,6 +71,11 @@ def test_a_long_list_is_salted_instead_of_broadcast(cluster, skewed):
     assert largest_partition(kept) < ROWS / 12
 
 
+def test_copies_of_one_row_are_salted_apart(cluster):
+    copies = cluster.range(ROWS, numPartitions=64).select(F.when(F.col("id") >= 0, "hot").alias("advertiser_id"))
+    assert largest_partition(keep_listed(copies, copies.distinct(), "advertiser_id")) < ROWS / 3
+
+
 def test_a_large_group_is_numbered_by_many_tasks_exactly_as_by_one(skewed):
     order = [F.desc("views"), "product_id"]
     numbered = number_within(skewed, ["advertiser_id"], order, task_rows=1000)

@@ -95,6 +95,13 @@ def test_a_database_load_is_all_or_nothing_and_survives_retried_tasks(spark):
     assert rows_of(target.read()) == rows
 
 
+def test_checksum_files_are_not_taken_for_completed_runs(spark, tmp_path):
+    store = RankingStore(spark, str(tmp_path))
+    store.record_completed([MONDAY])
+    (tmp_path / "completed_runs" / f".{MONDAY}.crc").touch()
+    assert store.completed_runs() == {MONDAY}
+
+
 def test_connection_settings_are_not_printed():
     # The address and password are made up for this test.
     assert "made-up" not in repr(Database("jdbc:postgresql://made-up.invalid/ads", {"password": "made-up"}))

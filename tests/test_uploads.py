@@ -9,11 +9,11 @@ import pytest
 
 from shelfrank.plans.steps.ranking_steps import parse_dates
 from shelfrank.plans.uploads.ingest import FILES, LogWarehouse, ingest_log_files, top_products_from_files
-from shelfrank.plans.uploads.parsing import VERDICT, parse_uploads, read_upload_folder, validate_log_files
+from shelfrank.plans.uploads.parsing import PIECE_RECORDS, read_upload_folder, validate_log_files
 from shelfrank.settings import DEFAULT_RUN_DATE
 from shelfrank.sources.snapshots import Snapshots
-from tests.sample_data import read_rows
-from tests.support import assert_same_rows, rows_of, table
+from tests.sample_data import read_rows, write_tables
+from tests.support import assert_same_rows, rows_of
 
 HEADER = "advertiser_id,product_id,date\n"
 
@@ -96,7 +96,7 @@ def test_ranking_from_files_reports_the_rejected_ones(spark, folder, tmp_path):
     assert_same_rows(rows_of(reported), [verdict for verdict in verdicts if verdict[3] != "ok"])
 
 
-def test_unusual_but_valid_files(spark):
+def test_unusual_files(spark, tmp_path):
     long_field = '"' + 'a""b\n' * 200_000 + '"'
     cases = [
         (HEADER + f"A,{long_field},2024-12-01\n", ("ok", "", 1, 0)),
@@ -107,9 +107,19 @@ def test_unusual_but_valid_files(spark):
         ("advertiser_id, product_id,DATE\nA,p,junk", ("missing_columns", "date,product_id", 1, 0)),
         ("\ufeff", ("missing_columns", "advertiser_id,date,product_id", 0, 0)),
     ]
-    uploads = table(spark, "log_files", [(place, "product_views", "f", text) for place, (text, _) in enumerate(cases)])
-    verdicts = [row[1:] for row in rows_of(parse_uploads(uploads).select("file_id", *VERDICT))]
-    assert verdicts == [verdict for _, verdict in cases]
+    uploads = [(place, "product_views", "f", text) for place, (text, _) in enumerate(cases)]
+    verdicts = rows_of(validate_log_files(spark, write_tables(tmp_path, log_files=uploads)))
+    assert [row[1:] for row in verdicts] == [verdict for _, verdict in cases]
+
+
+def test_a_file_of_many_pieces_is_accepted_or_rejected_whole(spark, tmp_path):
+    size = 3 * PIECE_RECORDS
+    text = HEADER + "".join(f'A,"p\n{number}",2024-12-01\n' for number in range(size))
+    uploads = [(1, "product_views", "f", text), (2, "product_views", "f", text + "A,p,never"), (3, "misc", "f", text)]
+    folder = write_tables(tmp_path, log_files=uploads)
+    assert rows_of(validate_log_files(spark, folder))[:2] == [(1, "ok", "", size, 0), (2, "bad_date", "", size + 1, 1)]
+    assert rows_of(parse_dates(spark, folder).where("date IS NULL")) == [(2, size + 1, "never", None, None)]
+    assert_same_rows(rows_of(ingest_log_files(spark, folder)), accepted_rows(folder))
 
 
 def test_folder_uploads_are_loaded_once_across_a_broken_load(spark, tmp_path):
@@ -135,6 +145,5 @@ def test_folder_uploads_are_loaded_once_across_a_broken_load(spark, tmp_path):
         warehouse.ingest(read_upload_folder(spark, str(inbox)))
     views = warehouse.events("product_views").select("advertiser_id", "product_id", "date")
     assert rows_of(views) == [("A", "p", date(2024, 12, 2)), ("NA", "007", date(2024, 12, 1))]
-    assert rows_of(warehouse.quarantine().select("dataset", "status", "missing")) == [
-        ("ads_views", "missing_columns", "type")
-    ]
+    set_aside = warehouse.quarantine().select("dataset", "status", "missing", "content")
+    assert rows_of(set_aside) == [("ads_views", "missing_columns", "type", HEADER + "A,p,2024-12-01\n")]
