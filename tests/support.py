@@ -61,10 +61,15 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(rows_of(result), zip(*(column.to_pylist() for column in expected.columns)))
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The query's physical plan as it stands."""
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run the query and return the physical plan that adaptive execution ended with."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return physical_plan(frame)
 
 
 def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:

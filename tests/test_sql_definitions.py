@@ -1,16 +1,22 @@
 """Every query that has a SQL statement returns what the statement does."""
 
+import re
+
 import pytest
 
 from shelfrank.catalog import all_queries, sql_definition
-from tests.support import NO_BROADCAST, assert_matches_sql, rows_of, session_with
+from tests.support import NO_BROADCAST, assert_matches_sql, physical_plan, rows_of, session_with
 
 QUERIES = all_queries()
 STATED = [name for name, function in QUERIES.items() if sql_definition(function)]
 
+UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
+
 
 def compare(spark, folder: str, name: str) -> None:
-    assert_matches_sql(QUERIES[name](spark, folder), sql_definition(QUERIES[name]), folder)
+    result = QUERIES[name](spark, folder)
+    assert_matches_sql(result, sql_definition(QUERIES[name]), folder)
+    assert not UNSCALABLE_STEPS.search(physical_plan(result))
 
 
 @pytest.mark.parametrize("name", STATED)
