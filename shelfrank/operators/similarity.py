@@ -19,6 +19,7 @@ from shelfrank.sources.workspace import materialize
 
 # The holders of an item, or of a set, are matched in blocks of about this many, each in a task of its own.
 BLOCK_SIZE = 1000
+# Beyond this many, the blocks grow instead. No holder is ever left out.
 MAX_BLOCKS = 256
 
 
@@ -79,8 +80,7 @@ def candidate_pairs(shared: DataFrame, threshold: Fraction) -> DataFrame:
         F.col("reach").alias("large_reach"),
     )
     within_reach = (F.col("large.size") <= F.col("small_reach")) & (F.col("small.size") <= F.col("large_reach"))
-    key = ["item", "band", "block"]
-    matched = spread(small, *key).join(spread(large, *key).hint("merge"), key)
+    matched = _join_blocks(small, large, ["item", "band", "block"])
     pairs = matched.where((F.col("small") < F.col("large")) & within_reach)
     both_sizes = F.col("small.size") + F.col("large.size")
     return pairs.select("small.owner", "large.owner", both_sizes).toDF("small", "large", "both_sizes").distinct()

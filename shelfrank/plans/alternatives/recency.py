@@ -43,10 +43,8 @@ def decayed_lists(views: DataFrame, advertisers: DataFrame, run_date: date) -> D
         return F.sum(F.when(age.between(band * BAND_WEEKS, oldest), units).otherwise(0)) * 0.5**oldest
 
     score = F.round(sum(band_weight(band) for band in reversed(range(BANDS))), SCORE_DECIMALS)
-    scores = product_summary(
-        view_events(views), advertisers, [F.sum("views").alias("views"), score.alias("score")], run_date
-    )
-    return best_products(scores, "score")
+    aggregates = [F.sum("views").alias("views"), score.alias("score")]
+    return best_products(product_summary(view_events(views), advertisers, aggregates, run_date), "score")
 
 
 def trending_lists(views: DataFrame, advertisers: DataFrame, run_date: date) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from shelfrank.catalog import query
 from shelfrank.functions.dates import first_day_of_window
 from shelfrank.models import MODELS, RankingModel, for_each_model
-from shelfrank.operators.differences import subtract_rows
 from shelfrank.operators.history import recent_rows, with_latest_date
 from shelfrank.session import side_by_side
 from shelfrank.sources.history_table import HistoryTable
@@ -27,12 +26,7 @@ def prune(history: DataFrame, live: HistoryTable, archive: HistoryTable) -> None
     ``history`` may be the live table itself. The archive is written first and gets only the
     rows that it lacks, so a run that stops or is repeated neither loses nor doubles a row.
     """
-    history = history.select(*live.schema.names)
-    expired = expired_rows(history)
-    if archive.dates():
-        dates = [row.date for row in history.select("date").distinct().collect()]
-        expired = subtract_rows(expired, archive.read(dates))
-    archive.append(expired)
+    archive.append_missing(expired_rows(history))
     live.replace_all(recent_rows(history))
 
 

@@ -15,7 +15,7 @@ from shelfrank.operators.numbering import first_row
 from shelfrank.operators.ranking import best_products, rank_dates
 from shelfrank.schemas import RANKING_KEY
 from shelfrank.settings import DEFAULT_RUN_DATE, run_dates
-from shelfrank.sources.history_table import HistoryTable
+from shelfrank.sources.history_table import HistoryTable, dates_in
 from shelfrank.sources.store import RankingStore
 from shelfrank.sources.tables import Tables
 from shelfrank.sources.workspace import materialize, output_folder
@@ -45,8 +45,7 @@ def restate(table: HistoryTable, views: DataFrame, advertisers: DataFrame, dates
     """
     correct = rank_dates(TOP_PRODUCTS, views, advertisers, dates)
     changes = materialize(ranking_changes(keep_active(table.read(dates), advertisers), correct), "changes")
-    changed_dates = [row.date for row in changes.select("date").distinct().collect()]
-    if changed_dates:
+    if changed_dates := dates_in(changes):
         unchanged = balanced_join(table.read(changed_dates), changes, RANKING_KEY, "left_anti")
         corrected = changes.where(F.col("action") != "delete").select(*RANKING_KEY, F.col("new_views").alias("views"))
         table.replace_dates(unchanged.unionByName(corrected), changed_dates)
@@ -60,9 +59,13 @@ def repaired_rankings(history: DataFrame) -> DataFrame:
 
 
 def repair(history: DataFrame, repaired: HistoryTable, removed: HistoryTable) -> None:
-    """Write the repaired ``history`` to one table and every other row to another, so that none is lost."""
-    repaired.replace_all(repaired_rankings(history))
-    removed.replace_all(subtract_rows(history.select(*TOP_CTR.schema.names), repaired.read()))
+    """Write the repaired ``history`` to one table and add every other row to another, so that none is lost.
+
+    The removed rows are saved first, so ``history`` may be the repaired table itself.
+    """
+    kept = materialize(repaired_rankings(history), "kept-rows")
+    removed.append_missing(subtract_rows(history, kept))
+    repaired.replace_all(kept)
 
 
 @query
@@ -73,9 +76,8 @@ def restate_stored_rankings(
     tables = Tables(spark, data_dir)
     table = RankingStore(spark, output_folder(spark, output_dir)).table(TOP_PRODUCTS)
     table.start_from(tables.history(TOP_PRODUCTS))
-    return restate(
-        table, tables.views, tables.advertisers, run_dates(run_date - timedelta(RESTATED_DAYS - 1), run_date)
-    )
+    dates = run_dates(run_date - timedelta(RESTATED_DAYS - 1), run_date)
+    return restate(table, tables.views, tables.advertisers, dates)
 
 
 @query

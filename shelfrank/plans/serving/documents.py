@@ -58,12 +58,11 @@ def recommendation_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the JSON recommendation response for every requested advertiser and model."""
     tables = Tables(spark, data_dir)
     requests = requests_to(tables["api_requests"], RECOMMENDATIONS_ENDPOINT)
-    responses = for_each_model(
-        lambda model: recommendation_responses(
-            model, tables.history(model), requests.where(F.col("model") == model.name)
-        )
-    )
-    return responses.select("advertiser_id", "model", "item_count", "first_product", "document")
+
+    def responses(model: RankingModel) -> DataFrame:
+        return recommendation_responses(model, tables.history(model), requests.where(F.col("model") == model.name))
+
+    return for_each_model(responses).select("advertiser_id", "model", "item_count", "first_product", "document")
 
 
 @query

@@ -8,19 +8,25 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfrank.operators.differences import absent_rows
+from shelfrank.operators.differences import absent_rows, subtract_rows
 from shelfrank.schemas import RANKING_KEY, conform, no_rows
 from shelfrank.sources import folders
+from shelfrank.sources.workspace import materialize
 
 DATE_PREFIX = "date="
 
 
+def dates_in(rows: DataFrame) -> list[date]:
+    """The dates that occur in ``rows``, which the calendar keeps few."""
+    return sorted(row.date for row in rows.select("date").distinct().collect())
+
+
 @dataclass(frozen=True)
 class HistoryTable:
     """Published rankings, or other rows with an advertiser and a date. It takes one writer at a time.
 
-    Every operation names its dates, so it costs as much as those dates hold and does not
-    slow down as the history grows. The first write creates the table.
+    A load reads and writes only its own dates, so it does not slow down as the history
+    grows. The first write creates the table.
     """
 
     spark: SparkSession
@@ -45,6 +51,13 @@ class HistoryTable:
         """Add all ``rows``, whatever is stored."""
         self._writer(rows).parquet(self.path, mode="append")
 
+    def append_missing(self, rows: DataFrame) -> None:
+        """Add as many copies of each row as the table lacks, so that repeating the call adds nothing."""
+        if self.dates():
+            offered = materialize(conform(rows, self.schema), "offered-rows")
+            rows = subtract_rows(offered, self.read(dates_in(offered)))
+        self.append(rows)
+
     def start_from(self, history: DataFrame) -> None:
         """Fill a table that does not exist yet with a copy of ``history``; an existing one is left alone."""
         if not self.dates():

@@ -26,7 +26,8 @@ class LiveRanking(StreamJob):
     """A stored ranking that follows per-product totals kept in Spark's state store.
 
     Batches bring totals, not increments, so one that is replayed changes nothing. Events
-    dated after ``run_date`` are ignored if one is given.
+    dated after ``run_date`` are ignored if one is given. An advertiser that is activated later
+    is counted from then on; a new output folder and a replay give it its history.
     """
 
     model: RankingModel

@@ -71,12 +71,14 @@ def test_a_restatement_changes_just_the_listed_rows_and_a_second_finds_nothing(t
     assert restate(history, tables.views, tables.advertisers, dates).isEmpty()
 
 
-def test_repaired_and_removed_rows_together_are_the_input(tables, history_at):
+def test_a_table_repaired_in_place_and_its_removed_rows_together_are_the_input(tables, history_at):
     repaired, removed = history_at("repaired", TOP_CTR), history_at("removed", TOP_CTR)
-    repair(tables["top_ctr_products"], repaired, removed)
-    kept = rows_of(repaired.read())
-    assert in_order(kept + rows_of(removed.read())) == rows_of(tables["top_ctr_products"])
-    assert rows_of(repaired_rankings(repaired.read())) == kept
+    repaired.start_from(tables["top_ctr_products"])
+    for _ in range(2):
+        repair(repaired.read(), repaired, removed)
+        kept = rows_of(repaired.read())
+        assert in_order(kept + rows_of(removed.read())) == rows_of(tables["top_ctr_products"])
+        assert kept == rows_of(repaired_rankings(tables["top_ctr_products"]))
 
 
 def test_pruning_changes_no_answer_and_can_be_repeated_or_done_in_place(spark, tables, history_at):
