@@ -21,7 +21,7 @@ from shelfrank.sources.workspace import materialize
 
 PASSES = 10
 # Effects are written out this often, which keeps plans short and bounds the work that a lost executor undoes.
-PASSES_PER_CHECKPOINT = 2
+PASSES_PER_CHECKPOINT = 3
 
 
 @dataclass(frozen=True)
@@ -40,30 +40,48 @@ class Effects:
         return joined.fillna(1.0, ["advertiser_effect", "product_effect"]).withColumn("fitted_ctr", fitted)
 
 
+def distinct_cases(totals: DataFrame) -> DataFrame:
+    """Let one row stand for ``cases`` products that the same advertiser alone carries, with the same counts.
+
+    Such products get the same effect in every pass. They are the long tail of a catalog, so
+    the passes run on far fewer rows and still give the exact result.
+    """
+    carriers = totals.groupBy("product_id").agg(F.count("*").alias("carriers")).where(F.col("carriers") > 1)
+    if_shared = F.when(F.col("carriers").isNotNull(), F.col("product_id")).alias("if_shared")
+    return (
+        balanced_join(totals, carriers, ["product_id"], "left")
+        .groupBy("advertiser_id", "clicks", "impressions", if_shared)
+        .agg(F.min("product_id").alias("product_id"), F.count("*").alias("cases"))
+        .drop("if_shared")
+    )
+
+
 def fit_effects(totals: DataFrame, passes: int = PASSES, prior_clicks: float = 1.0) -> Effects:
-    """Fit the effects to clicks and impressions per advertiser and product.
+    """Fit the effects to a stored table of clicks and impressions per advertiser and product.
 
-    ``totals`` is read twice per pass, so it should be a stored table. Effects stay in Spark;
-    only the overall rate is collected.
+    Effects stay in Spark; only the overall rate is collected.
     """
     rate = totals.agg(F.try_divide(F.sum("clicks"), F.sum("impressions"))).first()[0] or 0.0
 
-    def ratio(other_effect: Column) -> Column:
-        return (prior_clicks + F.sum("clicks")) / (prior_clicks + F.sum(F.col("impressions") * rate * other_effect))
-
-    def refit(key: str, others: DataFrame, other_key: str) -> DataFrame:
-        return balanced_join(totals, others, [other_key]).groupBy(key).agg(ratio(F.col("effect")).alias("effect"))
-
-    advertisers = totals.groupBy("advertiser_id").agg(ratio(F.lit(1.0)).alias("effect"))
-    for passes_left in reversed(range(passes)):
-        if passes_left % PASSES_PER_CHECKPOINT == 0:
-            advertisers = materialize(advertisers, "advertiser-effects")
-        products = refit("product_id", advertisers, "advertiser_id")
-        if passes_left:
-            advertisers = refit("advertiser_id", products, "product_id")
-    return Effects(
-        rate, advertisers.toDF("advertiser_id", "advertiser_effect"), products.toDF("product_id", "product_effect")
-    )
+    def refit(rows: DataFrame, key: str, weight: Column) -> DataFrame:
+        observed = F.sum(weight * F.col("clicks"))
+        expected = F.sum(weight * F.col("impressions") * rate * F.col("effect"))
+        return rows.groupBy(key).agg(((prior_clicks + observed) / (prior_clicks + expected)).alias("effect"))
+
+    def product_effects(rows: DataFrame, advertisers: DataFrame) -> DataFrame:
+        return refit(balanced_join(rows, advertisers, ["advertiser_id"]), "product_id", F.lit(1))
+
+    advertisers = refit(totals.withColumn("effect", F.lit(1.0)), "advertiser_id", F.lit(1))
+    if passes > 1:
+        cases = materialize(distinct_cases(totals), "cases")
+        for done in range(1, passes):
+            if done % PASSES_PER_CHECKPOINT == 0:
+                advertisers = materialize(advertisers, "advertiser-effects")
+            with_effects = balanced_join(cases, product_effects(cases, advertisers), ["product_id"])
+            advertisers = refit(with_effects, "advertiser_id", F.col("cases"))
+    advertisers = materialize(advertisers, "advertiser-effects")
+    products = product_effects(totals, advertisers).toDF("product_id", "product_effect")
+    return Effects(rate, advertisers.toDF("advertiser_id", "advertiser_effect"), products)
 
 
 @query
