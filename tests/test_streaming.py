@@ -117,3 +117,21 @@ def test_late_rows_reach_the_side_table_once(spark, only_a, tmp_path):
     deliver(job, product_views=[("A", None, DAY, None), ("X", "p", DAY, None)])
     assert rows_of(job.result()) == [("A", DAY, 0, 0, 1, 2)]
     assert rows_of(job.late_rows()) == [("ads_views", *late_click), ("product_views", "A", None, None, DAY, None)]
+
+
+def test_a_job_that_keeps_running_updates_its_table_and_drops_old_versions(spark, tmp_path):
+    job, inbox = LatestRankings(spark, str(tmp_path)), tmp_path / "inbox" / "top_products"
+    inbox.mkdir(parents=True)
+    running = job.start_on_folders(str(inbox.parent), every="100 milliseconds")
+    try:
+        for number in range(4):
+            row = ("A", f"p{number}", 1, DAY + timedelta(number))
+            pq.write_table(arrow_table("top_products", [row]), tmp_path / "upload")
+            (tmp_path / "upload").rename(inbox / f"{number}.parquet")
+            # The first wait can end on a listing that was taken just before the file came.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            assert rows_of(LatestRankings(spark, str(tmp_path)).result()) == [row]
+    finally:
+        running.stop()
+    assert len(list(tmp_path.glob("current_top_products/rows-*"))) == 2
