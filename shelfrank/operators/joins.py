@@ -3,7 +3,7 @@
 A plain shuffle join sends all rows of a key to one task. Adaptive execution can split that
 task, but only if both inputs come straight from a shuffle and nothing downstream relies on
 the join's partitioning. Neither holds for the usual shape here, "join a per-advertiser
-summary back, then group by advertiser again". Both joins below therefore add a join column
+summary back, then group by advertiser again". The joins below therefore add a join column
 of their own, which gives each input a fresh shuffle that no neighbouring step can reuse.
 """
 
@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from shelfrank.functions.bits import bit_at
 from shelfrank.operators.sizing import fits_broadcast
 
 SALTS = 16
 
+# A sieve has at most 2**20 rows of two numbers, which is 16 MB whatever it is built from.
+SIEVE_BITS = 20
+
 
 def balanced_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``rows.join(other, keys, how)``, with the hot keys of ``rows`` split over as many tasks as they need.
@@ -24,15 +28,35 @@ def balanced_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: s
     Nothing is copied for ordinary keys, and Spark still broadcasts a side that it finds small.
     Each key must have the same type on both sides, since equal values of different types hash differently.
     """
-    for key in keys:
-        left, right = (side.schema[key].dataType.simpleString() for side in (rows, other))
-        if left != right:
-            raise TypeError(f"Join key {key} is {left} on one side and {right} on the other")
+    _require_same_types(rows, other, keys)
     route = F.xxhash64(*keys)
     rows, other = (side.withColumn("_route", route) for side in (rows, other))
     return rows.join(other, [*keys, "_route"], how).drop("_route")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those whose ``keys`` may occur in ``wanted`` and those whose keys certainly do not.
+
+    The test is a broadcast bitmap of fixed size, so rows that cannot match need not be shuffled.
+    All rows of a key go the same way. As ``wanted`` nears 67 million keys the bitmap fills up and
+    more rows take the first way, which costs time and changes no result.
+    """
+    _require_same_types(rows, wanted, keys)
+    code = F.xxhash64(*keys)
+    slot, bit = F.shiftrightunsigned(code, 64 - SIEVE_BITS), bit_at(code)
+    marks = F.broadcast(wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_marks")))
+    marked = (slot == F.col("_slot")) & (F.col("_marks").bitwiseAND(bit) != 0)
+    return rows.join(marks, marked, "left_semi"), rows.join(marks, marked, "left_anti")
+
+
+def selective_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An ``inner`` or ``left_semi`` ``balanced_join`` that few of the ``rows`` will match.
+
+    Unless ``other`` is small enough to be broadcast, the rows pass a ``sieve`` before they are shuffled.
+    """
+    return balanced_join(rows if fits_broadcast(other) else sieve(rows, other, keys)[0], other, keys, how)
+
+
 def keep_listed(rows: DataFrame, listing: DataFrame, key: str, salts: int = SALTS) -> DataFrame:
     """The ``rows`` whose ``key`` occurs in a much shorter ``listing``, with all their columns.
 
@@ -52,6 +76,13 @@ def keep_listed(rows: DataFrame, listing: DataFrame, key: str, salts: int = SALT
     return kept.select(*map(_quoted, rows.columns))
 
 
+def _require_same_types(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> None:
+    for key in keys:
+        left, right = (side.schema[key].dataType.simpleString() for side in (rows, other))
+        if left != right:
+            raise TypeError(f"Join key {key} is {left} on one side and {right} on the other")
+
+
 def _quoted(name: str) -> str:
     """A column name that Spark takes literally; extra log columns may hold dots."""
     return "`" + name.replace("`", "``") + "`"
