@@ -27,8 +27,3 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     compute that copy anew for every element.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def bit_at(position: Column) -> Column:
-    """A 64-bit number in which only bit ``position`` modulo 64 is set."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))

@@ -4,14 +4,12 @@ A document is told from others by its id and its text together, so an id may be
 occur twice. Rows that agree in both are the same document, stored more than once.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from shelfrank.llm.columns import bit_at, text_or_empty
-from shelfrank.operators.joins import balanced_join
+from shelfrank.llm.columns import text_or_empty
+from shelfrank.operators.joins import balanced_join, sieve
 from shelfrank.schemas import COUNT, TEXT, layout, require_columns
 from shelfrank.sources.tables import Tables, read_table
 
@@ -25,9 +23,6 @@ LAYOUTS = {
 IDENTITY = ["doc_order", "text_hash"]
 LAST_ORDER = 2**63 - 1
 
-# A sieve has at most 2**20 rows of two numbers, which is 16 MB whatever it is built from.
-SIEVE_BITS = 20
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The ``documents``, ``labels`` or ``embeddings`` of a data folder."""
@@ -53,20 +48,6 @@ def identified(docs: DataFrame) -> DataFrame:
     return require_columns(docs, "doc_id", "text").select(*identity(), F.struct("*").alias("row"))
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split ``rows`` into those whose ``keys`` may occur in ``wanted`` and those whose keys certainly do not.
-
-    The test is a broadcast bitmap of fixed size, so wide rows that cannot match need not be
-    shuffled. As ``wanted`` nears 67 million keys the bitmap fills up and more rows take the
-    first way, which costs time and changes no result.
-    """
-    code = F.xxhash64(*keys)
-    slot, bit = F.shiftrightunsigned(code, 64 - SIEVE_BITS), bit_at(code)
-    marks = F.broadcast(wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_marks")))
-    marked = (slot == F.col("_slot")) & (F.col("_marks").bitwiseAND(bit) != 0)
-    return rows.join(marks, marked, "left_semi"), rows.join(marks, marked, "left_anti")
-
-
 def with_notes(docs: DataFrame, notes: DataFrame, how: str = "left") -> DataFrame:
     """The ``identified`` documents, joined ``left`` or ``inner`` with stored ``notes`` of one row per identity.
 

@@ -15,10 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.corpus import sieve
 from shelfrank.llm.edit_distance import within_edits
 from shelfrank.llm.tasks import Batches, Forest, map_batches, records
-from shelfrank.operators.joins import balanced_join
+from shelfrank.operators.joins import balanced_join, sieve
 from shelfrank.operators.sizing import spread
 from shelfrank.sources.workspace import materialize
 

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.columns import BLANKS, let
-from shelfrank.llm.corpus import IDENTITY, identified, sieve, with_notes
+from shelfrank.llm.corpus import IDENTITY, identified, with_notes
 from shelfrank.llm.edit_join import edit_links, line_id
 from shelfrank.operators.components import connected_components
-from shelfrank.operators.joins import balanced_join
+from shelfrank.operators.joins import balanced_join, sieve
 from shelfrank.sources.workspace import materialize
 
 MAX_EDITS = 2

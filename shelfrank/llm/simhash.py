@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from shelfrank.llm.corpus import IDENTITY, identified, identity, sieve, utf8_texts
+from shelfrank.llm.corpus import IDENTITY, identified, identity, utf8_texts
 from shelfrank.llm.hamming import hamming_links
 from shelfrank.llm.tasks import map_texts
 from shelfrank.operators.components import connected_components
-from shelfrank.operators.joins import balanced_join
+from shelfrank.operators.joins import balanced_join, sieve
 from shelfrank.operators.numbering import first_row
 from shelfrank.sources.workspace import materialize
 
