@@ -3,8 +3,10 @@
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import compress
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,49 +23,46 @@ MAX_HARMLESS_WORDS = 200_000
 MAX_WORD_CHARS = 40
 
 # A term's strength is the chance that it alone makes a text toxic.
-MIN_STRENGTH, MAX_STRENGTH = 0.7, 0.9
+MIN_STRENGTH, MAX_STRENGTH = 0.6, 0.9
 STEM_CHARS = range(4, 9)
 # A stem must go on in this many different ways.
 MIN_BRANCHES = 3
 # Before any data: the share of a term's uses that are misspelt, and what each edit leaves of its evidence.
 MISSPELT_SHARE, EDIT_FACTOR = 0.1, 0.4
 
+# Log-odds without evidence, and per log of its amount and of its density, before any data.
+PRIOR_WEIGHTS = (-4.0, 1.0, 5.0)
+# The density is per hundred words, of a text taken to be this many words longer than it is.
+DENSITY_PADDING = 50
+FIT_STEPS = 500
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``evidence`` of each term by number of edits, and the ``harmless`` words that merely resemble terms."""
+    """The ``evidence`` of each term by number of edits, and the ``harmless`` words that merely resemble terms.
+
+    The ``weights`` turn the amount and the density of a text's evidence into log-odds.
+    """
 
     evidence: dict[str, list[float]]
     harmless: frozenset[str]
+    weights: tuple[float, ...] = PRIOR_WEIGHTS
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, a ``score`` from 0 to 1, and the ``terms`` found in its whole text.
 
-        Each use of a term is an independent chance of abuse, weakened by misspelling, quotation,
-        reporting and denial. The score is the chance that any of them is. Only the text is an
-        input, and null and empty texts score 0. Repeated rows and null ids are scored like any
-        other, other columns are ignored, and no rows give no rows.
+        Each use of a term adds evidence, less so if it is misspelt, quoted, reported or denied.
+        Only the text is an input. Null and empty texts get the low score of any text without
+        terms. Repeated rows and null ids are scored like any other, other columns are ignored,
+        and no rows give no rows.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(vars(self))
-        return map_texts(utf8_texts(docs), "score double, terms array<string>", lambda: text_scorer(**shared.value))
-
-
-def text_scorer(evidence: dict[str, list[float]], harmless: frozenset[str]) -> Callable[[bytes], tuple]:
-    """The function from one text to its score and terms, for the fields of a ``ToxicityModel``."""
-    lexicon = FuzzyLexicon(evidence)
-    matches = Memo(lambda word: None if word in harmless else lexicon.match(word))
-
-    def score(data: bytes) -> tuple[float, list[str]]:
-        text = folded(data)
-        found = list(map(matches.__getitem__, TOKEN.findall(text)))
-        if not any(found):
-            return 0.0, []
-        hits = {position: match for position, match in enumerate(found) if match}
-        weighted = zip(hits.values(), context_factors(text, hits))
-        total = sum(evidence[term][edits] * factor for (term, edits), factor in weighted)
-        return -math.expm1(-total), sorted({term for term, _ in hits.values()})
+        margin = sum(weight * F.col("features")[place] for place, weight in enumerate(self.weights))
+        return self.measure(utf8_texts(docs)).select("doc_id", (1 / (1 + F.exp(-margin))).alias("score"), "terms")
 
-    return score
+    def measure(self, texts: DataFrame) -> DataFrame:
+        """Replace the last column, UTF-8 text, with its ``features`` and ``terms``."""
+        shared = texts.sparkSession.sparkContext.broadcast((self.evidence, self.harmless))
+        return map_texts(texts, "features array<double>, terms array<string>", lambda: _reader(*shared.value))
 
 
 def fit_toxicity_model(
@@ -74,6 +73,7 @@ def fit_toxicity_model(
     The terms are the ``max_terms`` words and stems that lean most clearly to toxic texts. Without
     examples of both labels, none is learned.
     """
+    examples = materialize(examples.select("label", "text"), "examples")
     vocabulary = materialize(_vocabulary(examples), "vocabulary")
     learned = {term: (strength, uses) for term, strength, uses in _terms(vocabulary, max_terms)}
     for term in map(str.casefold, known_terms):
@@ -91,7 +91,42 @@ def fit_toxicity_model(
         return -math.log1p(-strength) * EDIT_FACTOR**edits * misspelt / (misspelt + unseen[term, edits])
 
     by_edits = {term: [evidence(term, edits) for edits in range(allowed_edits(term) + 1)] for term in learned}
-    return ToxicityModel(by_edits, frozenset(word for (word,) in harmless))
+    model = ToxicityModel(by_edits, frozenset(word for (word,) in harmless))
+    return replace(model, weights=_fitted_weights(model.measure(examples)))
+
+
+def _reader(evidence: dict[str, list[float]], harmless: frozenset[str]) -> Callable[[bytes], tuple]:
+    """The function from one text to its features and terms."""
+    lexicon = FuzzyLexicon(evidence)
+    matches = Memo(lambda word: None if word in harmless else lexicon.match(word))
+
+    def read(data: bytes) -> tuple[list[float], list[str]]:
+        text = folded(data)
+        found = list(map(matches.__getitem__, TOKEN.findall(text)))
+        hits = dict(compress(enumerate(found), found))
+        weighted = zip(hits.values(), context_factors(text, hits))
+        total = sum(evidence[term][edits] * factor for (term, edits), factor in weighted)
+        density = 100 * total / (len(found) + DENSITY_PADDING)
+        return [1.0, math.log1p(total), math.log1p(density)], sorted({term for term, _ in hits.values()})
+
+    return read
+
+
+def _fitted_weights(measured: DataFrame) -> tuple[float, ...]:
+    """Logistic regression on a histogram of the rounded features, drawn towards ``PRIOR_WEIGHTS``."""
+    rounded = F.transform("features", lambda value: F.round(value, 1))
+    cells = sorted(measured.groupBy(rounded, "label").count().collect())
+    if not cells:
+        return PRIOR_WEIGHTS
+    features, labels, counts = map(np.array, zip(*cells))
+    weights = np.array(PRIOR_WEIGHTS)
+    for _ in range(FIT_STEPS):
+        # This bound on the curvature (Jaakkola and Jordan) makes every step an improvement.
+        margins = features @ weights
+        reach = np.maximum(np.abs(margins), 1e-6)
+        curvature = features.T * (counts * np.tanh(reach / 2) / (2 * reach)) @ features + np.eye(len(weights))
+        weights = np.linalg.solve(curvature, features.T @ (counts * (labels - 0.5)) + PRIOR_WEIGHTS)
+    return tuple(weights.tolist())
 
 
 def _vocabulary(examples: DataFrame) -> DataFrame:
@@ -117,7 +152,7 @@ def _vocabulary(examples: DataFrame) -> DataFrame:
             }
             yield pa.record_batch(columns)
 
-    rows = map_batches(examples.select("label", "text"), uses, "word string, context string, clean long")
+    rows = map_batches(examples, uses, "word string, context string, clean long")
     counts = [F.count_distinct("context").alias("toxic"), F.sum("clean").alias("clean")]
     return rows.where(F.length("word") <= MAX_WORD_CHARS).groupBy("word").agg(*counts)
 

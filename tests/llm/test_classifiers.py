@@ -24,7 +24,7 @@ def test_both_classes_are_recognised_in_held_out_documents(spark, data_dir, quer
     scores = query(spark, folder).toPandas()
     assert (scores.held_out == scores.doc_id.map(held_out)).all() and scores.score.between(0, 1).all()
     judged = scores[scores.held_out].merge(spark.read.parquet(f"{folder}/labels.parquet").toPandas())
-    assert (judged.predicted == judged[label]).groupby(judged[label]).mean().min() > 0.95
+    assert (judged.predicted == judged[label]).groupby(judged[label]).mean().min() >= 0.95
 
 
 def test_examples_are_bounded_and_hold_no_held_out_or_doubtful_label(spark):

@@ -6,8 +6,9 @@ from hypothesis import strategies as st
 
 from shelfrank.llm.fuzzy_lexicon import FuzzyLexicon, allowed_edits
 from shelfrank.llm.queries import TOXICITY_THRESHOLD
-from shelfrank.llm.toxicity import fit_toxicity_model, text_scorer
-from tests.llm.support import edit_distance, prose
+from shelfrank.llm.toxicity import fit_toxicity_model
+from tests.llm.support import documents, edit_distance, prose
+from tests.support import rows_of
 
 TERMS = st.builds(str.__add__, st.text("abc", min_size=1, max_size=9), st.sampled_from(["", "*"]))
 
@@ -40,9 +41,8 @@ def test_the_lexicon_has_the_abusive_words_and_stems_but_nothing_from_copies(mod
     assert set(model.evidence) == {"numbskull", "dunce", "grubl*", "nitwit"}
 
 
-@pytest.mark.parametrize(
-    ("text", "toxic"),
-    [
+def test_misspellings_count_and_quotations_do_not(spark, model):
+    cases = [
         ("what a NUMBSKULL!!", True),
         ("what a numskull", True),
         ("you numskul", True),
@@ -54,8 +54,6 @@ def test_the_lexicon_has_the_abusive_words_and_stems_but_nothing_from_copies(mod
         ("> you dunce\nthat was unkind", False),
         ("they called me a dunce", False),
         ("", False),
-    ],
-)
-def test_misspellings_count_and_quotations_do_not(model, text, toxic):
-    score, _ = text_scorer(**vars(model))(text.encode())
-    assert (score >= TOXICITY_THRESHOLD) == toxic
+    ]
+    scores = model.score(documents(spark, [(number, text) for number, (text, _) in enumerate(cases)]))
+    assert [(cases[number][0], score >= TOXICITY_THRESHOLD) for number, score, _ in rows_of(scores)] == cases
