@@ -6,22 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def ordered_records(fields: Sequence[str], highest_first: str, then: str) -> Column:
-    """Aggregate a group into a list of records, by one field descending and then another ascending.
+def ordered_records(fields: Sequence[str], *order: Column) -> Column:
+    """Aggregate a group into a list of records, in ascending ``order``.
 
     The whole group becomes one value, so this is for groups that form one response.
     """
-
-    def compare(left: Column, right: Column) -> Column:
-        return (
-            F.when(left[highest_first] > right[highest_first], -1)
-            .when(left[highest_first] < right[highest_first], 1)
-            .when(left[then] < right[then], -1)
-            .when(left[then] > right[then], 1)
-            .otherwise(0)
-        )
-
-    return F.array_sort(F.collect_list(F.struct(*fields)), compare)
+    return F.sort_array(F.collect_list(F.struct(*order, F.struct(*fields).alias("record"))))["record"]
 
 
 def or_empty(records: Column) -> Column:
@@ -30,5 +20,5 @@ def or_empty(records: Column) -> Column:
 
 
 def json_object(**members: Column) -> Column:
-    """The JSON text of an object with the given members."""
-    return F.to_json(F.struct(*[value.alias(name) for name, value in members.items()]))
+    """The JSON text of an object with the given members. Null members are left out, at any depth."""
+    return F.to_json(F.struct(*[value.alias(name) for name, value in members.items()]), {"ignoreNullFields": "true"})

@@ -1,6 +1,6 @@
 """The two recommendation models: what each reads, how it scores, and where it is published."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from shelfrank.functions.rates import click_through_rate
 from shelfrank.operators.events import ad_events, view_events
-from shelfrank.schemas import TABLES
+from shelfrank.schemas import PAIR, RANKING_KEY, TABLES
 
 
 @dataclass(frozen=True)
@@ -66,6 +66,7 @@ TOP_CTR = RankingModel(
     scored=_shown_and_clicked,
 )
 MODELS = (TOP_PRODUCTS, TOP_CTR)
+MEASURES = StructType([field for model in MODELS for field in model.schema if field.name not in RANKING_KEY])
 
 
 def model_named(name: str) -> RankingModel:
@@ -95,3 +96,14 @@ def stack_rankings(ranking_of: Callable[[RankingModel], DataFrame]) -> DataFrame
             "advertiser_id", "product_id", F.col(model.score).cast("double").alias("score"), "date"
         )
     )
+
+
+def stack_tables(table_of: Callable[[RankingModel], DataFrame], models: Sequence[RankingModel] = MODELS) -> DataFrame:
+    """The models' tables as one, under a leading ``model`` column. Each has null for the other's ``MEASURES``."""
+
+    def widened(model: RankingModel) -> DataFrame:
+        absent = {field.name: F.lit(None).cast(field.dataType) for field in MEASURES if field not in model.schema}
+        rows = table_of(model).withColumns({"model": F.lit(model.name), **absent})
+        return rows.select("model", *PAIR, *MEASURES.names, "date")
+
+    return reduce(DataFrame.unionByName, map(widened, models))

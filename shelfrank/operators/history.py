@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.dates import first_day_of_window
-from shelfrank.operators.joins import balanced_join
+from shelfrank.operators.joins import balanced_join, selective_join
 from shelfrank.operators.numbering import best_first, first_row, number_within
-from shelfrank.operators.sizing import materialize_if_large
 from shelfrank.settings import HISTORY_DAYS
 
 ADVERTISER = ("advertiser_id",)
@@ -30,19 +29,28 @@ def latest_dates(history: DataFrame, owner: Sequence[str] = ADVERTISER) -> DataF
 
 def with_latest_date(history: DataFrame, owner: Sequence[str] = ADVERTISER) -> DataFrame:
     """All rows, each with its owner's ``latest_date``."""
-    return balanced_join(history, materialize_if_large(latest_dates(history, owner), "latest-dates"), owner)
+    return balanced_join(history, latest_dates(history, owner), owner)
 
 
 def recent_rows(history: DataFrame, days: int = HISTORY_DAYS, owner: Sequence[str] = ADVERTISER) -> DataFrame:
     """The rows of the ``days`` calendar days that end with their owner's latest date."""
-    is_recent = F.col("date") >= first_day_of_window(F.col("latest_date"), days)
-    return with_latest_date(history, owner).where(is_recent).select(*history.columns)
+    window = F.sequence(first_day_of_window(F.col("latest_date"), days), "latest_date")
+    return rows_of_lists(history, latest_dates(history, owner).select(*owner, F.explode(window).alias("date")))
 
 
 def latest_rows(history: DataFrame, owner: Sequence[str] = ADVERTISER) -> DataFrame:
     """The rows of their owner's latest date, repeats included."""
-    latest = materialize_if_large(latest_dates(history, owner), "latest-dates").withColumnRenamed("latest_date", "date")
-    return balanced_join(history, latest, [*owner, "date"], "left_semi").select(*history.columns)
+    return rows_of_lists(history, latest_dates(history, owner).withColumnRenamed("latest_date", "date"))
+
+
+def rows_of_lists(history: DataFrame, lists: DataFrame) -> DataFrame:
+    """The rows of the owners and dates in ``lists``. The rest of the history is not shuffled."""
+    return selective_join(history, lists, lists.columns, "left_semi").select(*history.columns)
+
+
+def rows_of_last_date(history: DataFrame) -> DataFrame:
+    """The ``latest_rows`` of a history with a single owner, which need no join."""
+    return history.where(F.col("date") == history.agg(F.max("date")).scalar())
 
 
 def distinct_entries(history: DataFrame, score: str, owner: Sequence[str] = ADVERTISER) -> DataFrame:
@@ -57,7 +65,7 @@ def number_lists(history: DataFrame, score: str, owner: Sequence[str] = ADVERTIS
 
 def latest_lists(history: DataFrame, score: str, owner: Sequence[str] = ADVERTISER) -> DataFrame:
     """The ``latest_rows``, each with its ``rank``."""
-    return number_lists(materialize_if_large(latest_rows(history, owner), "latest-rows"), score, owner)
+    return number_lists(latest_rows(history, owner), score, owner)
 
 
 def daily_winners(history: DataFrame, score: str, owner: Sequence[str] = ADVERTISER) -> DataFrame:

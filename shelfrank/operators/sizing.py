@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from shelfrank.sources.workspace import materialize
-
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size that Spark reckons for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -11,15 +9,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def materialize_if_large(rows: DataFrame, label: str) -> DataFrame:
-    """Write out a small result of a large input before it is used further; leave that of a small input lazy.
-
-    Spark reckons a summary to be about as large as its input, and would shuffle a whole table
-    to join it before finding out that it could be broadcast. Once written, its size is known.
-    """
-    return rows if fits_broadcast(rows) else materialize(rows, label)
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash ``rows`` over all shuffle partitions, for work that is far larger than its input.
 

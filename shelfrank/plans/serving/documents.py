@@ -7,27 +7,27 @@ from pyspark.sql import functions as F
 
 from shelfrank.catalog import query
 from shelfrank.functions.documents import json_object, or_empty, ordered_records
-from shelfrank.models import MODELS, RankingModel, for_each_model
+from shelfrank.models import MODELS, RankingModel, is_model_name, stack_tables
 from shelfrank.operators.filters import advertisers_in
-from shelfrank.operators.history import ADVERTISER, latest_rows
-from shelfrank.operators.joins import balanced_join
+from shelfrank.operators.history import ADVERTISER, MODEL_AND_ADVERTISER, latest_dates, rows_of_lists
+from shelfrank.operators.joins import sieve
 from shelfrank.plans.serving.reads import recent_winners, service_stats
 from shelfrank.plans.serving.requests import HISTORY_ENDPOINT, RECOMMENDATIONS_ENDPOINT, requests_to
 from shelfrank.sources.tables import Tables
 
 
-def recommendation_responses(model: RankingModel, history: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``{"recommendations": [...]}`` for each advertiser in ``wanted``; an unknown one gets an empty list.
+def recommendation_responses(lists: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``{"recommendations": [...]}`` for each distinct model and advertiser in ``wanted``, from stacked ``lists``.
 
-    A response is a single value, so its list has to be gathered. Only the one latest list
-    of an advertiser that was asked for ever is.
+    One without a list gets an empty one. A response is a single value, so its list has to be gathered.
     """
-    advertisers = advertisers_in(wanted)
-    items = ordered_records(["product_id", model.score], highest_first=model.score, then="product_id")
-    rows = balanced_join(latest_rows(history), advertisers, ADVERTISER, "left_semi")
-    lists = advertisers.join(rows.groupBy("advertiser_id").agg(items.alias("items")), "advertiser_id", "left")
-    return lists.withColumn("items", or_empty(F.col("items"))).select(
+    scores = [model.score for model in MODELS]
+    items = ordered_records(["product_id", *scores], *[-F.col(score) for score in scores], F.col("product_id"))
+    gathered = lists.groupBy(*MODEL_AND_ADVERTISER).agg(items.alias("items"))
+    responses = wanted.join(gathered, list(MODEL_AND_ADVERTISER), "left")
+    return responses.withColumn("items", or_empty(F.col("items"))).select(
         "advertiser_id",
+        "model",
         F.size("items").alias("item_count"),
         F.get("items", 0)["product_id"].alias("first_product"),
         json_object(recommendations=F.col("items")).alias("document"),
@@ -38,7 +38,7 @@ def history_responses(history_of: Callable[[RankingModel], DataFrame], wanted: D
     """``{"history": {...}}`` for each advertiser in ``wanted``, with each model's daily winners, newest first."""
     responses = advertisers_in(wanted)
     for model in MODELS:
-        items = ordered_records(["product_id", model.score, "date"], highest_first="date", then="product_id")
+        items = ordered_records(["product_id", model.score, "date"], -F.unix_date("date"))
         lists = recent_winners(model, history_of(model)).groupBy("advertiser_id").agg(items.alias(model.label))
         responses = responses.join(lists, "advertiser_id", "left").withColumn(model.label, or_empty(F.col(model.label)))
     return responses.select(
@@ -57,19 +57,19 @@ def stats_response(stats: DataFrame) -> DataFrame:
 def recommendation_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the JSON recommendation response for every requested advertiser and model."""
     tables = Tables(spark, data_dir)
-    requests = requests_to(tables["api_requests"], RECOMMENDATIONS_ENDPOINT)
-
-    def responses(model: RankingModel) -> DataFrame:
-        return recommendation_responses(model, tables.history(model), requests.where(F.col("model") == model.name))
-
-    return for_each_model(responses).select("advertiser_id", "model", "item_count", "first_product", "document")
+    requests = requests_to(tables["api_requests"], RECOMMENDATIONS_ENDPOINT).where(is_model_name(F.col("model")))
+    wanted = requests.select(*MODEL_AND_ADVERTISER).dropna().distinct()
+    histories = stack_tables(tables.history)
+    latest = latest_dates(histories, MODEL_AND_ADVERTISER).join(wanted, list(MODEL_AND_ADVERTISER), "left_semi")
+    return recommendation_responses(rows_of_lists(histories, latest.withColumnRenamed("latest_date", "date")), wanted)
 
 
 @query
 def history_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the JSON seven-day history response, for both models, for every requested advertiser."""
     tables = Tables(spark, data_dir)
-    return history_responses(tables.history, requests_to(tables["api_requests"], HISTORY_ENDPOINT))
+    wanted = requests_to(tables["api_requests"], HISTORY_ENDPOINT)
+    return history_responses(lambda model: sieve(tables.history(model), wanted, ADVERTISER)[0], wanted)
 
 
 @query

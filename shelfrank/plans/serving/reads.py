@@ -7,7 +7,7 @@ from shelfrank.catalog import query
 from shelfrank.functions.dates import first_day_of_window
 from shelfrank.models import TOP_CTR, TOP_PRODUCTS, RankingModel
 from shelfrank.operators.filters import of_advertiser
-from shelfrank.operators.history import daily_winners, latest_lists
+from shelfrank.operators.history import daily_winners, latest_lists, number_lists, rows_of_last_date
 from shelfrank.settings import HISTORY_DAYS
 from shelfrank.sources.tables import Tables
 
@@ -17,9 +17,11 @@ def recommendations(model: RankingModel, history: DataFrame, advertiser: str | N
 
     With an ``advertiser``, only its rows are read, and they come in rank order.
     """
-    lists = latest_lists(of_advertiser(history, advertiser), model.score)
-    answer = lists.select("advertiser_id", "rank", "product_id", model.score, "date")
-    return answer if advertiser is None else answer.orderBy("rank")
+    columns = ["advertiser_id", "rank", "product_id", model.score, "date"]
+    if advertiser is None:
+        return latest_lists(history, model.score).select(columns)
+    rows = rows_of_last_date(of_advertiser(history, advertiser))
+    return number_lists(rows, model.score).select(columns).orderBy("rank")
 
 
 def recent_winners(

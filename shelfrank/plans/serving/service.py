@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.models import RankingModel, model_named, stack_rankings
+from shelfrank.models import RankingModel, model_named, stack_rankings, stack_tables
 from shelfrank.operators.filters import of_advertiser
+from shelfrank.operators.history import rows_of_last_date
 from shelfrank.plans.serving.documents import history_responses, recommendation_responses, stats_response
 from shelfrank.plans.serving.reads import service_stats
 from shelfrank.sources import folders
@@ -26,7 +27,9 @@ class ReadService:
     def recommendations(self, advertiser: str, model_name: str) -> str:
         """The advertiser's latest list; empty for an unknown advertiser, ``ValueError`` for an unknown model."""
         model = model_named(model_name)
-        return recommendation_responses(model, self._rows(model, advertiser), self._asked(advertiser)).first().document
+        latest = stack_tables(lambda model: rows_of_last_date(self._rows(model, advertiser)), [model])
+        wanted = self._asked(advertiser).withColumn("model", F.lit(model.name))
+        return recommendation_responses(latest, wanted).first().document
 
     def history(self, advertiser: str) -> str:
         """The advertiser's daily winners of its last seven days, for both models."""

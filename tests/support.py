@@ -11,6 +11,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfrank.schemas import PAIR, TABLES
 from shelfrank.settings import DEFAULT_RUN_DATE
+from shelfrank.sources import folders
+from shelfrank.sources.workspace import shared_folder
 from tests.sample_data import arrow_table
 
 # Makes Spark plan joins as it does when both sides are large.
@@ -98,3 +100,8 @@ def _is_close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-14)
     return got == wanted
+
+
+def scratch_folders(spark: SparkSession) -> set[str]:
+    """What lies in the session's scratch space."""
+    return set(folders.names_in(spark, shared_folder(spark)))

@@ -12,7 +12,7 @@ from shelfrank.plans.serving.reads import latest_top_products, recent_winners, r
 from shelfrank.plans.steps.ranking_steps import sort_by_advertiser_score
 from shelfrank.plans.steps.serving_steps import daily_winner, latest_snapshot
 from tests.sample_data import read_rows
-from tests.support import final_plan, table
+from tests.support import final_plan, scratch_folders, session_with, table
 
 HISTORY = [
     ("A", "p2", 40, date(2024, 12, 10)),
@@ -57,6 +57,13 @@ def test_the_advertiser_filter_reaches_the_scan(spark, odd_dir):
     assert "EqualTo(advertiser_id,big)" in final_plan(latest_top_products(spark, odd_dir, advertiser="big"))
 
 
+def test_reads_of_a_table_too_large_to_broadcast_write_nothing(spark, odd_dir):
+    large, before = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}), scratch_folders(spark)
+    for advertiser in ("big", None):
+        assert latest_top_products(large, odd_dir, advertiser).count() > 0
+    assert scratch_folders(spark) <= before
+
+
 def test_model_names_match_exactly():
     assert model_named("TopProducts") is TOP_PRODUCTS
     with pytest.raises(ValueError, match="Unknown model"):
