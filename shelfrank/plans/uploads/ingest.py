@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from shelfrank.catalog import query
 from shelfrank.models import TOP_PRODUCTS
 from shelfrank.plans.daily.run import DailyRun
-from shelfrank.plans.uploads.parsing import DATASETS, FILE, unpack_uploads
+from shelfrank.plans.uploads.parsing import DATASETS, unpack_uploads
 from shelfrank.schemas import COUNT, DAY, TEXT, conform, layout, no_rows
 from shelfrank.session import run_together, side_by_side
 from shelfrank.settings import DEFAULT_RUN_DATE
@@ -24,6 +24,7 @@ from shelfrank.sources.workspace import output_folder
 EVENTS = layout(file_id=COUNT, dataset=TEXT, advertiser_id=TEXT, product_id=TEXT, type=TEXT, date=DAY)
 FILES = layout(file_id=COUNT, dataset=TEXT, file_name=TEXT, status=TEXT, missing=TEXT, records=COUNT, bad_dates=COUNT)
 QUARANTINE = StructType([*FILES, StructField("content", TEXT)])
+UPLOAD_KEY = ["file_id", "file_name"]
 
 # The table for valid uploads that name none of the known datasets.
 OTHER_DATASETS = "other_datasets"
@@ -44,13 +45,13 @@ class LogWarehouse:
     def ingest(self, uploads: DataFrame) -> None:
         """Load the uploads that the ledger does not list, parsing each once."""
         load = self._completed_loads()
-        new = uploads.join(self.ledger(), ["file_id", "file_name"], "left_anti")
+        new = uploads.join(self.ledger(), UPLOAD_KEY, "left_anti")
         events, verdicts, rejected = unpack_uploads(new)
         if verdicts.isEmpty():
             return
         outputs = {dataset: events.where(F.col("dataset") == dataset) for dataset in DATASETS}
         outputs[OTHER_DATASETS] = events.where(~F.col("dataset").isin(*DATASETS))
-        outputs["quarantine"] = conform(uploads.join(rejected, list(FILE)), QUARANTINE)
+        outputs["quarantine"] = conform(uploads.join(rejected.drop("dataset"), UPLOAD_KEY), QUARANTINE)
         side_by_side(self.spark, lambda table: self._write(outputs[table], table, load), outputs)
         self._write(verdicts, "ledger", load)
 

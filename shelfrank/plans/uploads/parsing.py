@@ -5,9 +5,10 @@ its records takes one pass in one task. Parsing them costs several times as much
 first dealt out in pieces, and a very large file is parsed by many tasks.
 """
 
-from functools import reduce
 from typing import NamedTuple
+from urllib.parse import quote, unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,8 @@ from shelfrank.catalog import query
 from shelfrank.functions.csv_text import field_value, split_fields, split_records
 from shelfrank.functions.dates import try_parse_day
 from shelfrank.operators.joins import balanced_join
-from shelfrank.operators.sizing import materialize_if_large, spread
+from shelfrank.operators.sizing import spread
+from shelfrank.sources import folders
 from shelfrank.sources.tables import Tables
 from shelfrank.sources.workspace import materialize
 
@@ -40,22 +42,29 @@ class Unpacked(NamedTuple):
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``ads_views*.csv`` and ``product_views*.csv`` under ``folder``, as uploads.
+    """Every file under ``folder`` as an upload, empty ones too, named by its path within the folder.
 
-    ``file_id`` stands for a file's path and time of upload, so a file that is uploaded again
-    is a new one. Spark does not list files of zero bytes.
+    Its ``dataset`` is the last one that this path mentions, in any case, and null if there is none.
+    ``file_id`` stands for that path and the content, so a file that is restored or copied with
+    its folder is not new, and one that is changed is. As everywhere in Spark, names that begin
+    with a dot or an underscore mark bookkeeping and files still being written, and are no uploads.
     """
-
-    def uploads_of(dataset: str) -> DataFrame:
-        files = spark.read.load(folder, format="binaryFile", pathGlobFilter=f"{dataset}*.csv", recursiveFileLookup=True)
-        return files.select(
-            F.xxhash64("path", "modificationTime").alias("file_id"),
-            F.lit(dataset).alias("dataset"),
-            F.col("path").alias("file_name"),
-            F.col("content").cast("string"),
-        )
-
-    return reduce(DataFrame.unionByName, map(uploads_of, DATASETS))
+    root = folders.qualified(spark, folder)
+    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    read = files.select(F.substr("path", F.lit(len(root) + 2)).alias("file_name"), "content")
+    # Spark lists files of zero bytes, but gives no row for them.
+    depth = urlsplit(quote(root, safe=":/")).path.count("/")
+    names = [unquote(urlsplit(uri).path).split("/", depth + 1)[-1] for uri in files.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+    empty = listed.join(read, "file_name", "left_anti").withColumn("content", F.lit(b""))
+
+    dataset = F.nullif(F.regexp_extract(F.lower("file_name"), f"(?s).*({'|'.join(DATASETS)})", 1), F.lit(""))
+    return read.unionByName(empty).select(
+        F.xxhash64("file_name", F.sha2("content", 256)).alias("file_id"),
+        dataset.alias("dataset"),
+        "file_name",
+        F.col("content").cast("string"),
+    )
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
@@ -83,9 +92,13 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def file_verdicts(pieces: DataFrame) -> DataFrame:
-    """One row per file with its ``VERDICT``, whose ``status`` is ``missing_columns``, ``bad_date`` or ``ok``."""
+    """One row per file with its ``VERDICT``: ``unknown_dataset``, ``missing_columns``, ``bad_date`` or ``ok``."""
     files = pieces.groupBy(*FILE, "missing").agg(*[F.sum(name).alias(name) for name in ("records", "bad_dates")])
-    fault = F.when(F.col("missing") != "", "missing_columns").when(F.col("bad_dates") > 0, "bad_date")
+    fault = (
+        F.when(F.col("dataset").isNull(), "unknown_dataset")
+        .when(F.col("missing") != "", "missing_columns")
+        .when(F.col("bad_dates") > 0, "bad_date")
+    )
     return files.withColumn("status", fault.otherwise(ACCEPTED)).select(*FILE, *VERDICT)
 
 
@@ -98,8 +111,9 @@ def unpack_uploads(uploads: DataFrame) -> Unpacked:
     rejected = verdicts.where(F.col("status") != ACCEPTED)
 
     # Most files are one piece, which speaks for itself. Only the few longer ones need a join.
-    spoiled = materialize_if_large(rejected.where(F.col("records") > PIECE_RECORDS).select("file_id"), "spoiled-files")
-    events = records.where(F.col("place").isNotNull() & (F.col("missing") == "") & (F.col("bad_dates") == 0)).select(
+    spoiled = materialize(rejected.where(F.col("records") > PIECE_RECORDS).select("file_id"), "spoiled-files")
+    is_sound = F.col("dataset").isNotNull() & (F.col("missing") == "") & (F.col("bad_dates") == 0)
+    events = records.where(F.col("place").isNotNull() & is_sound).select(
         "file_id", "dataset", "event.advertiser_id", "event.product_id", "event.type", F.col("event.day").alias("date")
     )
     return Unpacked(balanced_join(events, spoiled, ["file_id"], "left_anti"), verdicts, rejected)

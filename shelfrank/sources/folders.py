@@ -13,6 +13,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether what lies at ``path`` is a folder."""
+    files, location = _resolve(spark, path)
+    return files.getFileStatus(location).isDirectory()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark reports it: absolute, and with the scheme of its file system."""
+    files, location = _resolve(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries, without those that Spark treats as hidden; none if there is no folder."""
     files, location = _resolve(spark, folder)

@@ -147,3 +147,25 @@ def test_folder_uploads_are_loaded_once_across_a_broken_load(spark, tmp_path):
     assert rows_of(views) == [("A", "p", date(2024, 12, 2)), ("NA", "007", date(2024, 12, 1))]
     set_aside = warehouse.quarantine().select("dataset", "status", "missing", "content")
     assert rows_of(set_aside) == [("ads_views", "missing_columns", "type", HEADER + "A,p,2024-12-01\n")]
+
+
+def test_every_file_of_a_folder_is_accounted_for_and_a_restored_folder_loads_nothing(spark, tmp_path):
+    log = HEADER + "A,p,2024-12-01\n"
+    files = {
+        "product_views/part-0.csv": (log, "ok"),
+        "2024-12-01_product_views.csv": (log, "ok"),
+        "Product_Views 100% #2.CSV": (log, "ok"),
+        "product_views/empty file.csv": ("", "missing_columns"),
+        "orders.csv": (log, "unknown_dataset"),
+    }
+    warehouse = LogWarehouse(spark, str(tmp_path / "logs"))
+    for inbox in (tmp_path / "my uploads", tmp_path / "restored"):
+        (inbox / "product_views").mkdir(parents=True)
+        for name, (text, _) in files.items():
+            (inbox / name).write_text(text)
+        warehouse.ingest(read_upload_folder(spark, str(inbox)))
+
+    statuses = sorted((name, status) for name, (_, status) in files.items())
+    assert rows_of(warehouse.ledger().select("file_name", "status")) == statuses
+    assert rows_of(warehouse.quarantine().select("file_name", "status")) == [row for row in statuses if row[1] != "ok"]
+    assert warehouse.events("product_views").count() == 3
