@@ -1,5 +1,6 @@
-"""Next week's views of every product, by exponential smoothing of its last weeks."""
+"""Next week's views of every product, by exponential smoothing of all its past weeks."""
 
+from collections import defaultdict
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -9,18 +10,18 @@ from pyspark.sql import functions as F
 from shelfrank.catalog import query
 from shelfrank.functions.dates import weeks_before
 from shelfrank.learning.evaluation import report_losses
-from shelfrank.operators.events import product_summary, view_events
+from shelfrank.operators.events import product_totals, view_events
+from shelfrank.operators.sizing import spread
 from shelfrank.schemas import PAIR
 from shelfrank.settings import DEFAULT_RUN_DATE
 from shelfrank.sources.tables import Tables
 from shelfrank.sources.workspace import materialize, output_folder
 
-# A forecast looks back this many weeks, and is fitted by forecasting each of the last few training weeks.
-MEMORY_WEEKS = 3
-FITTED_WEEKS = 2
+# In the fit, the error on each training week counts this much of that on the week after it.
+RECENCY = 0.5
 
 # The parameter values that are tried. The first of each repeats last week, and wins ties.
-DECAYS = (0.0, 0.2, 0.4, 0.6, 0.8, 1.0)
+DECAYS = (0.0, 0.15, 0.3, 0.45, 0.6, 0.75, 0.9)
 LEVELS = (1.0, 0.9, 1.1, 0.8, 1.2, 0.7, 0.6)
 
 
@@ -33,42 +34,61 @@ class Smoothing:
 
     def forecast(self) -> Column:
         """The views of the week after the run date, for a row of ``weekly_views``."""
-        return _smooth(F.lit(self.decay), F.lit(self.level), from_age=0)
+        return _in_whole_views(F.lit(self.level), _smoothed(F.lit(self.decay), F.lit(-1)))
 
 
 def weekly_views(views: DataFrame, advertisers: DataFrame, run_date: date) -> DataFrame:
-    """Each viewed product's ``past_views``, last ``weeks`` (newest first) and next week's ``actual_views``."""
-    age = weeks_before(run_date, F.col("date"))
-    counts = [
-        F.count_if(age >= 0).alias("past_views"),
-        F.array(*[F.count_if(age == week) for week in range(MEMORY_WEEKS + FITTED_WEEKS)]).alias("weeks"),
-        F.count_if(age < 0).alias("actual_views"),
-    ]
-    products = product_summary(view_events(views), advertisers, counts, run_date + timedelta(7))
+    """Each viewed product's ``past_views``, all its ``weeks`` (age to views) and next week's ``actual_views``."""
+    by_age = [weeks_before(run_date, F.col("date")).alias("age")]
+    weekly = product_totals(view_events(views), advertisers, run_date + timedelta(7), by_age)
+    is_past = F.col("age") >= 0
+    products = weekly.groupBy(*PAIR).agg(
+        F.sum(F.when(is_past, F.col("views"))).alias("past_views"),
+        F.map_from_entries(F.sort_array(F.collect_list(F.when(is_past, F.struct("age", "views"))))).alias("weeks"),
+        F.sum(F.when(is_past, 0).otherwise(F.col("views"))).alias("actual_views"),
+    )
     return products.where(F.col("past_views") > 0)
 
 
 def fit_smoothing(weekly: DataFrame) -> Smoothing:
-    """The parameters with the least absolute error on the last training weeks, all tried in one pass."""
+    """The parameters that best forecast every training week from all weeks before it, all tried in one pass.
+
+    A training week is one in which anything was viewed; the calendar keeps these few.
+    """
+    ages = sorted(age for (age,) in weekly.select(F.explode(F.map_keys("weeks"))).distinct().collect())
     trials = (
-        weekly.groupBy("weeks")
+        weekly.groupBy(F.map_entries("weeks").alias("entries"))
         .agg(F.count("*").alias("products"))
+        .transform(spread, "entries")
+        .withColumn("weeks", F.map_from_entries("entries"))
+        .select("*", F.explode(F.lit(ages).cast("array<long>")).alias("age"))
         .select("*", F.posexplode(F.lit(list(DECAYS))).alias("decay_no", "decay"))
+        .withColumn("smoothed", _smoothed(F.col("decay"), F.col("age")))
         .select("*", F.posexplode(F.lit(list(LEVELS))).alias("level_no", "level"))
     )
-    error = sum(
-        F.abs(_smooth(F.col("decay"), F.col("level"), age + 1) - F.col("weeks")[age]) for age in range(FITTED_WEEKS)
-    )
-    errors = trials.groupBy("decay_no", "level_no").agg(F.sum(error * F.col("products")).alias("error"))
-    _, decay_no, level_no = min(errors.select("error", "decay_no", "level_no").collect(), default=(0.0, 0, 0))
+    error = F.abs(_in_whole_views(F.col("level"), F.col("smoothed")) - _views_at(F.col("age"))) * F.col("products")
+    # Each week's error is a whole number, and they are weighed in a fixed order, so the fit repeats exactly.
+    losses = defaultdict(float)
+    for age, *trial, total in sorted(trials.groupBy("age", "decay_no", "level_no").agg(F.sum(error)).collect()):
+        losses[*trial] += RECENCY**age * total
+    decay_no, level_no = min(losses, key=losses.get, default=(0, 0))
     return Smoothing(DECAYS[decay_no], LEVELS[level_no])
 
 
-def _smooth(decay: Column, level: Column, from_age: int) -> Column:
-    """Whole views are forecast: absolute error is least at the median, and that of a count is whole."""
-    weights = [F.pow(decay, F.lit(back)) for back in range(MEMORY_WEEKS)]
-    weighted = sum(weight * F.col("weeks")[from_age + back] for back, weight in enumerate(weights))
-    return F.rint(level * weighted / sum(weights))
+def _views_at(age: Column) -> Column:
+    return F.coalesce(F.col("weeks")[age], F.lit(0))
+
+
+def _smoothed(decay: Column, age: Column) -> Column:
+    """The weighted mean of the views in all weeks before the one of ``age``."""
+    earlier = F.filter(F.map_entries("weeks"), lambda week: week["key"] > age)
+    weighted = F.transform(earlier, lambda week: F.pow(decay, week["key"] - age - 1) * week["value"])
+    return (1 - decay) * F.aggregate(weighted, F.lit(0.0), lambda total, views: total + views)
+
+
+def _in_whole_views(level: Column, smoothed: Column) -> Column:
+    """Absolute error is least at the median, and that of a count is whole."""
+    return F.rint(level * smoothed)
 
 
 @query
@@ -85,7 +105,7 @@ def view_forecast(
     forecasts = weekly.select(
         *PAIR,
         "past_views",
-        F.col("weeks")[0].alias("last_week_views"),
+        _views_at(F.lit(0)).alias("last_week_views"),
         "actual_views",
         fit_smoothing(weekly).forecast().alias("forecast_views"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfrank.learning.click_model import ClickModel, click_probability_model
 from shelfrank.learning.effects import ctr_product_effects
 from shelfrank.learning.exploration import PROVEN_IMPRESSIONS, exploring_lists, exploring_recommendations
-from shelfrank.learning.forecast import view_forecast
+from shelfrank.learning.forecast import Smoothing, view_forecast, weekly_views
 from shelfrank.learning.segments import advertiser_segments, segment
 from shelfrank.learning.smoothing import fit_prior, smoothed_top_ctr
 from shelfrank.learning.suggestions import suggest_new_products
@@ -141,6 +141,12 @@ def test_the_forecast_beats_both_baselines(spark, data_dir, tmp_path):
     assert json.loads((tmp_path / "evaluation.json").read_text()) == pytest.approx({"rows": len(result), **errors})
 
 
+def test_views_of_any_age_reach_the_forecast(spark):
+    views = table(spark, "product_views", [("A", "p", DEFAULT_RUN_DATE - timedelta(weeks=9))] * 3072)
+    weekly = weekly_views(views, table(spark, "advertiser_ids", [("A",)]), DEFAULT_RUN_DATE)
+    assert rows_of(weekly.select(Smoothing(decay=0.5, level=1.0).forecast())) == [(3.0,)]
+
+
 @pytest.mark.parametrize(
     ("function", "column"), [(click_probability_model, "predicted_ctr"), (view_forecast, "forecast_views")]
 )
