@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 BYTE_ORDER_MARK = "\ufeff"
 
 # All quantifiers are possessive: matching never backtracks and needs no stack, however long the text.
-FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+FIELD = rf'(?:"{QUOTED_TEXT}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 RECORD = rf"(?!\r?\n|\z){FIELD}(?:,{FIELD})*+"
+OPEN_LINE = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
+
+
+def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+    """Whether a quoted field is open at the end of a line. A quote within an unquoted field opens none."""
+    read_from_outside = F.concat(F.lit('"'), line) if starts_inside else line
+    return F.when(line.contains('"'), read_from_outside.rlike(OPEN_LINE)).otherwise(starts_inside)
 
 
 def split_records(content: Column) -> Column:

@@ -10,7 +10,7 @@ from shelfrank.operators.events import product_totals, view_events
 from shelfrank.operators.numbering import best_first, number_all
 from shelfrank.schemas import COUNT, TEXT, layout
 from shelfrank.settings import DEFAULT_RUN_DATE
-from shelfrank.sources.csv_files import read_csv, write_csv
+from shelfrank.sources.csv_files import read_written_csv, write_csv
 from shelfrank.sources.tables import Tables
 from shelfrank.sources.workspace import output_folder
 
@@ -35,4 +35,4 @@ def export_sorted_view_counts(
     tables = Tables(spark, data_dir)
     folder = f"{output_folder(spark, output_dir)}/view_counts"
     export_sorted(product_totals(view_events(tables.views), tables.advertisers, run_date), folder)
-    return read_csv(spark, folder, EXPORT)
+    return read_written_csv(spark, folder, EXPORT)

@@ -60,19 +60,28 @@ class DailyRun:
         """Add the snapshot's rows to the model's table, except for keys that are there already."""
         self.store.table(model).insert_absent(self.snapshot(model), [self.run_date])
 
+    def check_columns(self) -> None:
+        """Raise ``ValueError`` if an input lacks a required column."""
+        require_columns(self.inputs["advertiser_ids"], "advertiser_id")
+        for model in MODELS:
+            require_columns(self.inputs[model.log], *model.log_columns)
+
+    def check_dates(self, model: RankingModel) -> None:
+        """Read the date of every row of the model's log, which fails if one is malformed."""
+        self.inputs[model.log].agg(F.max("date")).collect()
+
     def run(self, resume: bool = False, snapshot_logs: bool = True) -> None:
         """Do all steps. A rerun replaces the snapshots; with ``resume`` it keeps the complete ones.
 
-        A missing column fails the run before anything is written. Nothing is published until
-        all snapshots exist, so a malformed date in either log publishes nothing. The filtered
-        logs are by far the largest output and no step reads them; ``snapshot_logs`` turns them off.
+        A missing column fails the run before anything is written, and a malformed date in any row
+        before anything is published. The filtered logs are by far the largest output and no step
+        reads them; ``snapshot_logs`` turns them off.
         """
-        require_columns(self.inputs["advertiser_ids"], "advertiser_id")
+        self.check_columns()
         steps = []
         for model in MODELS:
-            require_columns(self.inputs[model.log], *model.log_columns)
-            if snapshot_logs and not (resume and self.store.filtered(model).is_complete(self.run_date)):
-                steps.append(partial(self.filter, model))
+            if not (resume and self.store.filtered(model).is_complete(self.run_date)):
+                steps.append(partial(self.filter if snapshot_logs else self.check_dates, model))
             if not (resume and self.store.rankings(model).is_complete(self.run_date)):
                 steps.append(partial(self.rank, model))
         run_together(self.store.spark, *steps)
@@ -80,18 +89,23 @@ class DailyRun:
         self.store.record_completed([self.run_date])
 
 
-def read_inputs(spark: SparkSession, locations: Mapping[str, str], multiline: bool = True) -> dict[str, DataFrame]:
-    """Read the job's inputs by column name, each from its own table or headed CSV files.
+def without_empty_ids(rows: DataFrame) -> DataFrame:
+    """Make empty ids null. CSV cannot reliably tell the two apart, and rankings must not depend on the format."""
+    return rows.withColumns({name: F.nullif(name, F.lit("")) for name in PAIR if name in rows.columns})
 
-    An empty id counts as missing. CSV cannot reliably tell the two apart, and the rankings
-    must not depend on the format that the logs come in.
-    """
 
-    def read(location: str) -> DataFrame:
-        rows = read_table(spark, location, INPUT_COLUMNS, multiline)
-        return rows.withColumns({name: F.nullif(name, F.lit("")) for name in PAIR if name in rows.columns})
+def read_inputs(spark: SparkSession, locations: Mapping[str, str]) -> dict[str, DataFrame]:
+    """Read the job's inputs by column name, each from its own table or headed CSV files, ``without_empty_ids``."""
+
+    def read(name: str) -> DataFrame:
+        return without_empty_ids(read_table(spark, locations[name], INPUT_COLUMNS))
+
+    return dict(zip(INPUT_TABLES, side_by_side(spark, read, INPUT_TABLES)))
+
 
-    return dict(zip(INPUT_TABLES, side_by_side(spark, read, [locations[name] for name in INPUT_TABLES])))
+def inputs_in(tables: Tables) -> dict[str, DataFrame]:
+    """``read_inputs`` from a data folder."""
+    return read_inputs(tables.spark, {name: tables.locate(name) for name in INPUT_TABLES})
 
 
 @query
@@ -99,9 +113,6 @@ def daily_ranking_run(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Run the whole daily job and return what both ranking tables then hold."""
-    tables = Tables(spark, data_dir)
     store = RankingStore(spark, output_folder(spark, output_dir))
-    DailyRun(read_inputs(spark, {name: tables.locate(name) for name in INPUT_TABLES}), store, run_date).run()
-    by_views, by_ctr = (store.table(model).read().withColumn("model", F.lit(model.name)) for model in MODELS)
-    published = by_views.unionByName(by_ctr, allowMissingColumns=True)
-    return published.select("model", *PAIR, "views", "clicks", "impressions", "ctr", "date")
+    DailyRun(inputs_in(Tables(spark, data_dir)), store, run_date).run()
+    return store.published()

@@ -1,9 +1,13 @@
 """Headed CSV files that give back exactly what was written."""
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from shelfrank.schemas import cast_by_name
+from shelfrank.functions.csv_text import field_value, split_fields
+from shelfrank.schemas import TEXT, cast_by_name
+from shelfrank.sources.csv_records import read_records
+from shelfrank.sources.workspace import materialize
 
 # Standard CSV: quotes are doubled, backslashes are ordinary and nothing is trimmed.
 DIALECT = {
@@ -24,23 +28,35 @@ TIME_FORMATS = {
 UNUSED_NULL_MARKER = "\ufdd0\ufdd1\ufdd2"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
-    """Read headed CSV files and type their columns by name, so the order of columns is free.
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Parse headed CSV files once, into scratch space, and type their columns by name, in whatever order.
 
-    Columns that ``schema`` does not know stay text, and ids such as ``007`` and ``NA`` stay
-    as written. A file whose header differs from the others fails the job instead of being
-    read into the wrong columns. ``multiline`` allows line breaks inside quotes at the price
-    of one task per file; turn it off to split very large files that have none.
+    A large file is shared by many tasks, even if its quoted fields hold line breaks. Columns that
+    ``schema`` does not know stay text, and ids such as ``007`` and ``NA`` stay as written. A file
+    whose header differs from the others fails the job instead of being read into the wrong columns.
     """
-    return cast_by_name(_reader(spark, multiline).csv(path), schema)
+    records = read_records(spark, path)
+    names = F.transform(split_fields(F.col("record")), field_value)
+    headers = [header for (header,) in records.where("is_header").select(names).distinct().take(2)]
+    if len(headers) != 1:
+        raise ValueError(f"The CSV files {path} have {'different headers' if headers else 'no header'}: {headers}")
+    columns = StructType([StructField(name or f"_c{place}", TEXT) for place, name in enumerate(headers[0])])
+    options = {name: str(value) for name, value in {**DIALECT, "nullValue": UNUSED_NULL_MARKER}.items()}
+    parsed = records.where("NOT is_header").select(F.inline(F.array(F.from_csv("record", columns.toDDL(), options))))
+    return materialize(cast_by_name(parsed, schema), "csv-rows")
 
 
-def read_fixed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read headed CSV files that have exactly the columns of ``schema``, which saves a look at the header.
+def read_written_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+    """Read what ``write_csv`` wrote, by column name. Each file came from one task, and one task reads it."""
+    return cast_by_name(_reader(spark).csv(path), schema)
+
+
+def read_fixed_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+    """Like ``read_written_csv`` for files with exactly the columns of ``schema``, which saves a look at the header.
 
     A different header or a value of the wrong type fails the job.
     """
-    return _reader(spark, multiline=True).csv(path, schema, mode="FAILFAST")
+    return _reader(spark).csv(path, schema, mode="FAILFAST")
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -48,5 +64,5 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**DIALECT, **TIME_FORMATS, lineSep="\n").csv(folder, mode="overwrite")
 
 
-def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    return spark.read.options(**DIALECT, multiLine=multiline, nullValue=UNUSED_NULL_MARKER, enforceSchema=False)
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**DIALECT, multiLine=True, nullValue=UNUSED_NULL_MARKER, enforceSchema=False)

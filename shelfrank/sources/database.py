@@ -7,12 +7,30 @@ from dataclasses import dataclass, field
 from datetime import date
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.operators.differences import absent_rows
-from shelfrank.schemas import COUNT, RANKING_KEY, TEXT, conform, no_rows
+from shelfrank.schemas import COUNT, DAY, RANKING_KEY, RATIO, TEXT, conform, no_rows
+
+# The SQL states with which Derby and PostgreSQL say that something exists already.
+ALREADY_EXISTS = {"X0Y32", "X0Y68", "42P07", "23505"}
+# The class of SQL states for deadlocks and lock timeouts.
+ROLLED_BACK = "40"
+LOCK_ATTEMPTS = 10
+
+# Databases may ignore case or trailing spaces when they compare text, but a digest of it does not.
+# The database computes it, so it holds whoever writes. Derby borrows the function from Spark's class path.
+KEY_DIGEST = '"key_digest" CHAR(64) NOT NULL GENERATED ALWAYS AS (MD5("advertiser_id") || MD5("product_id"))'
+DERBY_MD5 = (
+    "CREATE FUNCTION MD5(content VARCHAR(32672)) RETURNS CHAR(32) LANGUAGE JAVA PARAMETER STYLE JAVA "
+    "DETERMINISTIC NO SQL EXTERNAL NAME 'org.apache.commons.codec.digest.DigestUtils.md5Hex'"
+)
+PRIMARY_KEY = ("advertiser_id", "date", "key_digest")
+COLUMN_TYPES = {COUNT: "BIGINT", RATIO: "DOUBLE PRECISION", DAY: "DATE NOT NULL"}
 
 
 @dataclass(frozen=True)
@@ -34,27 +52,40 @@ class Database:
         """A new in-memory Derby database. Only this process sees it, so it suits local sessions alone."""
         return cls(f"jdbc:derby:memory:rankings_{uuid4().hex};create=true")
 
+    @property
+    def is_derby(self) -> bool:
+        """Whether statements need Derby's spelling, and not that of PostgreSQL."""
+        return self.url.startswith("jdbc:derby:")
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """Published rankings in the database table ``name``. It takes one writer at a time."""
+    """Published rankings in the database table ``name``. Loads may overlap; the database settles their conflicts."""
 
     spark: SparkSession
     database: Database
     name: str
     schema: StructType
-    key: Sequence[str] = tuple(RANKING_KEY)
+
+    def create(self) -> None:
+        """Create the table unless it exists, with its key enforced and indexes by advertiser and by date."""
+        if self.database.is_derby:
+            self._create(DERBY_MD5)
+        self._create(
+            f"CREATE TABLE {self.name} ({self._column_definitions()}, PRIMARY KEY ({_listed(PRIMARY_KEY)}))",
+            f'CREATE INDEX {self.name}_by_date ON {self.name} ("date")',
+        )
 
     def dates(self) -> list[date]:
         """The dates that have rows."""
         stored = self._scan(f'(SELECT DISTINCT "date" FROM {self.name}) AS stored_dates')
-        return sorted(row[0] for row in stored.select(F.col("date").cast("date")).distinct().collect())
+        return sorted({row[0] for row in stored.select(F.col("date").cast("date")).collect()})
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows of ``dates``, or all rows, fetched over all connections.
 
-        Each date is a query of its own. Too few dates are each shared out by the remainder of
-        their count column, as standard SQL has no hash function.
+        Each date is a query of its own, on the index. Too few dates are each shared out by the
+        remainder of their count column, as standard SQL has no hash function.
         """
         dates = self.dates() if dates is None else sorted(set(dates))
         if not dates:
@@ -62,61 +93,101 @@ class DatabaseTable:
         shares = math.ceil(self.database.connections / len(dates))
         count = next(column.name for column in self.schema if column.dataType == COUNT)
         conditions = [
-            f"""CAST("date" AS DATE) = '{day:%Y-%m-%d}' AND MOD(ABS(COALESCE("{count}", 0)), {shares}) = {share}"""
+            f"""{_dated([day])} AND MOD(ABS(COALESCE("{count}", 0)), {shares}) = {share}"""
             for day in dates
             for share in range(shares)
         ]
         return conform(self._scan(self.name, conditions).coalesce(self.database.connections), self.schema)
 
     def insert_absent(self, rows: DataFrame, dates: Collection[date]) -> None:
-        """Add those ``rows`` of ``dates`` whose key is not stored yet, all or none of them.
+        """Add those ``rows`` of ``dates`` whose key is not stored yet, all or none of them."""
+        self.create()
+        self._load(absent_rows(self._of_dates(rows, dates), self.read(dates), RANKING_KEY))
 
-        Keys are compared in Spark, because a database may ignore case or trailing spaces.
-        Tasks write to a staging table, where one that is retried can leave its rows twice.
-        A single statement then moves each staged row over once, telling rows apart by a
-        digest of their key.
-        """
-        self._write(no_rows(self.spark, self.schema), self.name, "ignore")
-        offered = conform(rows, self.schema).where(F.col("date").isin(list(dates)))
-        new = absent_rows(offered, self.read(dates), self.key)
-        new = new.withColumn("key_digest", F.sha2(F.to_json(F.struct(*self.key)), 256))
-        columns = ", ".join(f'"{name}"' for name in self.schema.names)
-        with self._staging_table(new.schema) as staging:
-            self._write(new, staging, "append")
-            staged_once = f"(SELECT DISTINCT * FROM {staging}) AS staged"
-            self._execute(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staged_once}")
+    def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
+        """Make each of ``dates`` hold exactly its ``rows``, in one transaction. Other dates are left alone."""
+        self.create()
+        self._load(self._of_dates(rows, dates), f"DELETE FROM {self.name} WHERE {_dated(dates)}")
 
-    @contextmanager
-    def _staging_table(self, schema: StructType) -> Iterator[str]:
-        name = f"{self.name}_load_{uuid4().hex[:16]}"
-        self._write(no_rows(self.spark, schema), name, "errorifexists")
+    def _load(self, rows: DataFrame, *first: str) -> None:
+        """Stage the rows, then run the ``first`` statements and move the rows over, with the table locked.
+
+        A retried task can leave its rows in the staging table twice, and another load may have
+        stored some of their keys meanwhile. Neither gets past the one statement that moves them.
+        """
+        # A table that was created elsewhere may lack the digest, and then compares ids in its own way.
+        key = PRIMARY_KEY if "key_digest" in self._scan(self.name).columns else RANKING_KEY
+        same_key = " AND ".join(f'stored."{name}" = staged."{name}"' for name in key)
+        columns, staging = _listed(self.schema.names), f"{self.name}_load_{uuid4().hex[:16]}"
+        self._execute(f"CREATE TABLE {staging} ({self._column_definitions()})")
         try:
-            yield name
+            self._write(rows, staging)
+            self._execute(
+                f"LOCK TABLE {self.name} IN EXCLUSIVE MODE",
+                *first,
+                f"INSERT INTO {self.name} ({columns}) "
+                f"SELECT {columns} FROM (SELECT DISTINCT * FROM {staging}) AS staged "
+                f"WHERE NOT EXISTS (SELECT 1 FROM {self.name} AS stored WHERE {same_key})",
+            )
         finally:
-            self._execute(f"DROP TABLE {name}")
+            self._execute(f"DROP TABLE {staging}")
+
+    def _of_dates(self, rows: DataFrame, dates: Collection[date]) -> DataFrame:
+        return conform(rows, self.schema).where(F.col("date").isin(list(dates)))
+
+    def _column_definitions(self) -> str:
+        types = {**COLUMN_TYPES, TEXT: f"{self.database.text_type} NOT NULL"}
+        digest = KEY_DIGEST if self.database.is_derby else f"{KEY_DIGEST} STORED"
+        return ", ".join([*(f'"{column.name}" {types[column.dataType]}' for column in self.schema), digest])
 
     def _scan(self, table: str, conditions: list[str] | None = None) -> DataFrame:
         properties = {"fetchsize": "10000", **self.database.properties}
         return self.spark.read.jdbc(self.database.url, table, predicates=conditions, properties=properties)
 
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        text_columns = [f"{column.name} {self.database.text_type}" for column in rows.schema if column.dataType == TEXT]
-        properties = {
-            "batchsize": "10000",
-            "numPartitions": str(self.database.connections),
-            "createTableColumnTypes": ", ".join(text_columns),
-            **self.database.properties,
-        }
+    def _write(self, rows: DataFrame, table: str) -> None:
+        properties = {"batchsize": "10000", "numPartitions": str(self.database.connections), **self.database.properties}
         # The shuffle keeps the limit on connections from narrowing the stages that compute the rows.
-        rows.hint("rebalance").write.jdbc(self.database.url, table, mode, properties)
+        rows.hint("rebalance").write.jdbc(self.database.url, table, "append", properties)
+
+    def _create(self, *statements: str) -> None:
+        try:
+            self._execute(*statements)
+        except Py4JJavaError as error:
+            if error.java_exception.getSQLState() not in ALREADY_EXISTS:
+                raise
+
+    def _execute(self, *statements: str) -> None:
+        """Run the statements as one transaction, and again if it loses out to another one over a lock."""
+        for attempts_left in reversed(range(LOCK_ATTEMPTS)):
+            try:
+                with self._transaction() as connection:
+                    for statement in statements:
+                        connection.createStatement().executeUpdate(statement)
+                return
+            except Py4JJavaError as error:
+                if not attempts_left or not error.java_exception.getSQLState().startswith(ROLLED_BACK):
+                    raise
 
-    def _execute(self, statement: str) -> None:
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.database.properties.items():
             properties.setProperty(name, value)
         connection = java.sql.DriverManager.getConnection(self.database.url, properties)
+        connection.setAutoCommit(False)
         try:
-            connection.createStatement().executeUpdate(statement)
+            yield connection
+            connection.commit()
         finally:
+            connection.rollback()
             connection.close()
+
+
+def _listed(columns: Sequence[str]) -> str:
+    return ", ".join(f'"{name}"' for name in columns)
+
+
+def _dated(dates: Collection[date]) -> str:
+    days = ", ".join(f"'{day.isoformat()}'" for day in dates)
+    return f'"date" IN ({days})'

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.functions.dates import iso_day
+from shelfrank.schemas import no_rows
 from shelfrank.sources import folders
-from shelfrank.sources.csv_files import read_csv, read_fixed_csv, write_csv
+from shelfrank.sources.csv_files import read_fixed_csv, read_written_csv, write_csv
 
 
 @dataclass(frozen=True)
@@ -39,9 +40,15 @@ class Snapshots:
         return folders.exists(self.spark, f"{self.folder(run_date)}/_SUCCESS")
 
     def read(self, run_date: date) -> DataFrame:
-        """The snapshot of ``run_date``."""
-        read = read_csv if self.open_columns else read_fixed_csv
-        return read(self.spark, self.folder(run_date), self.schema)
+        """The snapshot of ``run_date``; ``FileNotFoundError`` if there is none or it broke off."""
+        return self._read([run_date])
+
+    def read_dates(self, run_dates: Sequence[date]) -> DataFrame:
+        """The snapshots of several dates in one scan, each row with its ``run_date``."""
+        if not run_dates:
+            return no_rows(self.spark, self.schema).withColumn("run_date", F.lit(None).cast("date"))
+        in_path = F.regexp_extract("_metadata.file_path", r"/run_date=([\d-]+)/[^/]+$", 1)
+        return self._read(run_dates).withColumn("run_date", in_path.cast("date"))
 
     def describe(self, run_dates: Sequence[date]) -> DataFrame:
         """For each of ``run_dates``, its snapshot's ``row_count`` and the first and last ``date`` in it."""
@@ -55,3 +62,10 @@ class Snapshots:
             )
 
         return reduce(DataFrame.unionByName, map(summary, run_dates))
+
+    def _read(self, run_dates: Sequence[date]) -> DataFrame:
+        for run_date in run_dates:
+            if not self.is_complete(run_date):
+                raise FileNotFoundError(f"There is no complete snapshot in {self.folder(run_date)}")
+        read = read_written_csv if self.open_columns else read_fixed_csv
+        return read(self.spark, [self.folder(run_date) for run_date in run_dates], self.schema)

@@ -4,9 +4,9 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.models import RankingModel
+from shelfrank.models import RankingModel, stack_tables
 from shelfrank.schemas import TABLES
 from shelfrank.sources import folders
 from shelfrank.sources.database import Database, DatabaseTable
@@ -41,6 +41,10 @@ class RankingStore:
             return HistoryTable(self.spark, f"{self.path}/{model.table}", model.schema)
         return DatabaseTable(self.spark, self.database, model.table, model.schema)
 
+    def published(self) -> DataFrame:
+        """What both ranking tables hold, stacked."""
+        return stack_tables(lambda model: self.table(model).read())
+
     def completed_runs(self) -> set[date]:
         """The run dates for which both rankings are published."""
         return {date.fromisoformat(name) for name in folders.names_in(self.spark, f"{self.path}/completed_runs")}

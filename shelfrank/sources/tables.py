@@ -13,8 +13,15 @@ from shelfrank.sources.csv_files import read_csv
 CATALOG_PREFIX = "table:"
 CSV_SUFFIXES = (".csv", ".csv.gz")
 
+STREAM_OPTIONS = {
+    # Bounds the work of one batch when a job starts on a long backlog.
+    "maxFilesPerTrigger": 5000,
+    # By default Spark ignores a file that was written a week before the newest one.
+    "maxFileAge": "36500d",
+}
 
-def read_table(spark: SparkSession, location: str, schema: StructType, multiline: bool = True) -> DataFrame:
+
+def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read a table by column name and give the columns that ``schema`` knows their types.
 
     ``location`` is ``table:NAME`` for a table of the session's catalog, a path or pattern
@@ -23,10 +30,21 @@ def read_table(spark: SparkSession, location: str, schema: StructType, multiline
     if location.startswith(CATALOG_PREFIX):
         return cast_by_name(spark.table(location.removeprefix(CATALOG_PREFIX)), schema)
     if location.rstrip("/").endswith(CSV_SUFFIXES):
-        return read_csv(spark, location, schema, multiline)
+        return read_csv(spark, location, schema)
     return cast_by_name(spark.read.parquet(location), schema)
 
 
+def stream_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The Parquet file at ``location``, or the files that are and will be under it, as a stream. Nothing is copied."""
+    partitioned = any(name.partition("=")[0] in schema.names for name in folders.names_in(spark, location))
+    if not folders.is_folder(spark, location):
+        # Spark streams a single file only if a pattern names it.
+        parent, _, name = location.rpartition("/")
+        location = f"{parent or '.'}/{{{name}}}"
+    reader = spark.readStream.schema(schema).options(**STREAM_OPTIONS, recursiveFileLookup=not partitioned)
+    return reader.parquet(location).select(schema.names)
+
+
 class Tables(Mapping[str, DataFrame]):
     """The tables of one data folder, each stored as ``NAME.parquet``, ``NAME.csv`` or a Parquet folder ``NAME``.
 
@@ -73,6 +91,10 @@ class Tables(Mapping[str, DataFrame]):
         """The published rankings of both models, stacked."""
         return stack_rankings(self.history)
 
+    def stream(self, name: str) -> DataFrame:
+        """The files of a Parquet table as a stream."""
+        return stream_table(self.spark, self.locate(name), TABLES[name])
+
     def locate(self, name: str) -> str:
         """The path of a table."""
         for suffix in (".parquet", *CSV_SUFFIXES, ""):

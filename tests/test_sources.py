@@ -1,7 +1,9 @@
 """Reading and writing: round trips, reruns and loads that break off."""
 
+import random
 from datetime import date, datetime
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -9,40 +11,60 @@ from pyspark.sql import functions as F
 
 from shelfrank.models import TOP_PRODUCTS
 from shelfrank.schemas import COUNT, TABLES, TEXT, layout
-from shelfrank.sources.csv_files import read_csv, write_csv
+from shelfrank.session import side_by_side
+from shelfrank.sources.csv_files import read_csv, read_written_csv, write_csv
 from shelfrank.sources.database import Database, DatabaseTable
 from shelfrank.sources.store import RankingStore
 from shelfrank.sources.tables import Tables, read_table
 from shelfrank.sources.versioned_table import VersionedTable
 from shelfrank.sources.workspace import materialize, shared_folder, temporary_scratch
-from tests.sample_data import AWKWARD_IDS
-from tests.support import in_order, rows_of, table
+from tests.sample_data import AWKWARD_IDS, csv_text
+from tests.support import in_order, rows_of, session_with, table
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 12, day) for day in (9, 10, 11))
 PAIRS = layout(key=TEXT, value=COUNT)
 
 
-def test_csv_gives_back_every_value(spark, tmp_path):
+@pytest.mark.parametrize("read", [read_csv, read_written_csv])
+def test_csv_gives_back_every_value(spark, tmp_path, read):
     rows = [(text, text, MONDAY, datetime(2024, 12, 9, 1, 2, 3, 456789)) for text in [*AWKWARD_IDS, "\r", None]]
     write_csv(table(spark, "product_views", [*rows, ()]), str(tmp_path))
-    assert rows_of(read_csv(spark, str(tmp_path), TABLES["product_views"])) == in_order([*rows, (None,) * 4])
+    assert rows_of(read(spark, str(tmp_path), TABLES["product_views"])) == in_order([*rows, (None,) * 4])
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_csv_columns_are_bound_by_name_and_ids_stay_text(spark, tmp_path, multiline):
+def test_csv_columns_are_bound_by_name_and_ids_stay_text(spark, tmp_path):
     file = tmp_path / "product_views.csv"
     file.write_text(
         "\ufeffdate,placement,product_id,advertiser_id\r\n2024-12-09 08:00:00,top,007,NA\r\n,,,A\r\n", "utf-8"
     )
-    views = read_table(spark, str(file), TABLES["product_views"], multiline)
+    views = read_table(spark, str(file), TABLES["product_views"])
     assert views.columns == ["date", "placement", "product_id", "advertiser_id"]
     assert rows_of(views) == [(None, None, None, "A"), (MONDAY, "top", "007", "NA")]
 
 
+def test_one_csv_file_with_line_breaks_in_quotes_is_shared_by_many_tasks(spark, tmp_path):
+    dice = random.Random(1)
+    fields = [*AWKWARD_IDS[1:], '"\n"', ',"\n\n,",\n', '""\n""', "longer than a split\n" * 150]
+    rows = [(str(number), dice.choice(fields), dice.choice(fields)) for number in range(150)]
+    header = "\n" + csv_text([("n", "advertiser_id", "product_id")])
+    (tmp_path / "log.csv").write_text(header + 'stray,27" screen,p\n\n' + csv_text(rows), "utf-8", newline="")
+    small_splits = session_with(spark, {"spark.sql.files.maxPartitionBytes": "1500"})
+    read = read_table(small_splits, f"{tmp_path}/log.csv", TABLES["product_views"])
+    # The file is damaged on purpose: it has been parsed, and must not be opened again.
+    (tmp_path / "log.csv").write_text("damaged")
+    assert rows_of(read) == in_order([*rows, ("stray", '27" screen', "p")]) and len(read.inputFiles()) > 10
+
+
+def test_a_quote_that_is_never_closed_fails_the_read(spark, tmp_path):
+    (tmp_path / "log.csv").write_text('advertiser_id,product_id\nA,"p\nB,q\n')
+    with pytest.raises(Exception, match="never closed"):
+        read_table(spark, f"{tmp_path}/log.csv", TABLES["product_views"])
+
+
 def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "a.csv").write_text("advertiser_id,product_id\nA,p\n")
     (tmp_path / "b.csv").write_text("product_id,advertiser_id\np,A\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="different headers"):
         read_table(spark, f"{tmp_path}/*.csv", TABLES["product_views"]).collect()
 
 
@@ -79,12 +101,11 @@ def test_a_database_load_is_all_or_nothing_and_survives_retried_tasks(spark):
     class Unreliable(DatabaseTable):
         failures = [InterruptedError]
 
-        def _write(self, rows, table, mode):
-            super()._write(rows, table, mode)
-            if mode == "append":
-                super()._write(rows, table, mode)
-                if self.failures:
-                    raise self.failures.pop()
+        def _write(self, rows, table):
+            super()._write(rows, table)
+            super()._write(rows, table)
+            if self.failures:
+                raise self.failures.pop()
 
     target = Unreliable(spark, Database.embedded(), "top_products", TOP_PRODUCTS.schema)
     rows = [("A", "p", 1, MONDAY), ("A", "p ", 1, MONDAY)]
@@ -95,6 +116,23 @@ def test_a_database_load_is_all_or_nothing_and_survives_retried_tasks(spark):
     assert rows_of(target.read()) == rows
 
 
+def test_overlapping_loads_store_each_key_once_and_the_database_refuses_a_repeat(spark):
+    both_staged = Barrier(2, timeout=120)
+
+    class WaitsForTheOther(DatabaseTable):
+        def _write(self, rows, table):
+            super()._write(rows, table)
+            both_staged.wait()
+
+    target = WaitsForTheOther(spark, Database.embedded(), "top_products", TOP_PRODUCTS.schema)
+    rows = [(advertiser, product, 1, MONDAY) for advertiser in ("A", "A ") for product in AWKWARD_IDS]
+    loads = [table(spark, "top_products", part) for part in (rows[:30], rows[10:])]
+    side_by_side(spark, lambda load: target.insert_absent(load, [MONDAY]), loads)
+    assert rows_of(target.read()) == in_order(rows)
+    with pytest.raises(Exception, match="duplicate key"):
+        table(spark, "top_products", rows[:1]).write.jdbc(target.database.url, "top_products", "append")
+
+
 def test_checksum_files_are_not_taken_for_completed_runs(spark, tmp_path):
     store = RankingStore(spark, str(tmp_path))
     store.record_completed([MONDAY])
@@ -107,9 +145,11 @@ def test_connection_settings_are_not_printed():
     assert "made-up" not in repr(Database("jdbc:postgresql://made-up.invalid/ads", {"password": "made-up"}))
 
 
-def test_replacing_dates_clears_those_without_rows_and_spares_the_others(spark, tmp_path):
-    history = RankingStore(spark, str(tmp_path)).table(TOP_PRODUCTS)
-    history.append(table(spark, "top_products", [("A", "old", 1, day) for day in (MONDAY, TUESDAY, WEDNESDAY)]))
+@pytest.mark.parametrize("in_database", [False, True], ids=["parquet", "database"])
+def test_replacing_dates_clears_those_without_rows_and_spares_the_others(spark, tmp_path, in_database):
+    history = RankingStore(spark, str(tmp_path), Database.embedded() if in_database else None).table(TOP_PRODUCTS)
+    days = [MONDAY, TUESDAY, WEDNESDAY]
+    history.insert_absent(table(spark, "top_products", [("A", "old", 1, day) for day in days]), days)
     history.replace_dates(
         table(spark, "top_products", [("A", "new", 2, MONDAY), ("A", "new", 2, WEDNESDAY)]), [MONDAY, TUESDAY]
     )
