@@ -1,78 +1,82 @@
-"""The daily rankings from one day's rows and carried totals, instead of from all history."""
+"""The daily rankings from the new log files and carried totals, instead of from all history."""
 
-from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from shelfrank.catalog import query
-from shelfrank.functions.dates import run_start
 from shelfrank.models import MODELS, RankingModel, stack_rankings
-from shelfrank.operators.events import add_up, all_events, countable
-from shelfrank.operators.filters import keep_active
-from shelfrank.operators.ranking import best_products
-from shelfrank.schemas import COUNT, DAY, RANKING_KEY, TEXT, conform, layout
+from shelfrank.operators.events import COUNTERS, add_up, countable, product_totals
+from shelfrank.operators.ranking import best_products, dated
+from shelfrank.schemas import PAIR, RANKING_KEY
 from shelfrank.session import side_by_side
 from shelfrank.settings import DEFAULT_RUN_DATE
+from shelfrank.sources import folders
+from shelfrank.sources.keyed_table import KeyedTable
 from shelfrank.sources.store import RankingStore
 from shelfrank.sources.tables import Tables
-from shelfrank.sources.versioned_table import VersionedTable
 from shelfrank.sources.workspace import output_folder
+from shelfrank.streaming.job import StreamJob, batch_name
 
-CARRIED_TOTALS = layout(advertiser_id=TEXT, product_id=TEXT, date=DAY, views=COUNT, clicks=COUNT, impressions=COUNT)
 
-# An optional partition column of the logs: the day of received_at.
-ARRIVAL_DAY = "received_on"
+class CarriedTotals(StreamJob):
+    """Adds the files of one model's log to its totals. The checkpoint lists those consumed, so none is read twice.
 
+    A product has one row for all events up to the ``run_date`` that last changed it. Events dated
+    later wait under their own date.
+    """
 
-def new_rows(log: DataFrame, last_run_date: date | None, run_date: date) -> DataFrame:
-    """The rows that arrived between the scheduled starts of two runs. The first run also takes unknown arrivals.
+    def __init__(self, store: RankingStore, model: RankingModel, run_date: date) -> None:
+        super().__init__(store.spark, f"{store.path}/carried_totals/{model.log}")
+        self.sources, self.model, self.run_date = (model.log,), model, run_date
+        schema = StructType([field for field in model.schema if field.name in (*RANKING_KEY, *COUNTERS)])
+        self.totals = KeyedTable(self.spark, f"{self.output_dir}/totals", schema, PAIR)
 
-    Spark cannot skip Parquet data by a time without a zone. So only a log that is partitioned
-    by ``ARRIVAL_DAY``, or cut to its recent files by the caller, is spared a scan of old rows.
-    """
-    received = F.col("received_at")
-    in_time = received <= run_start(F.lit(run_date))
-    if last_run_date is None:
-        return log.where(in_time | received.isNull())
-    last_start = run_start(F.lit(last_run_date))
-    if ARRIVAL_DAY in log.columns:
-        log = log.where(F.col(ARRIVAL_DAY).between(last_start.cast("date"), run_start(F.lit(run_date)).cast("date")))
-    return log.where(in_time & (received > last_start))
+    def writer(self, log: DataFrame) -> DataStreamWriter:
+        return countable(self.model.events(log)).drop("received_at").writeStream.foreachBatch(self.apply)
+
+    def apply(self, events: DataFrame, batch_id: int) -> None:
+        """Add one batch of events to the totals of their products."""
+
+        def folded(rows: DataFrame) -> DataFrame:
+            return add_up(rows.withColumn("date", F.greatest("date", F.lit(self.run_date))), RANKING_KEY)
+
+        self.totals.merge(folded(events), lambda stored, new: folded(stored.unionByName(new)), batch_name(batch_id))
+
+    def result(self) -> DataFrame:
+        return self.totals.read()
 
 
 class IncrementalRuns:
-    """Runs that hand their totals on, so that each counts only the ``new_rows`` since the one before.
+    """Runs that hand their totals on, so that each reads only the log files that have appeared since the one before.
 
-    A run counts what had arrived at its scheduled start, so late rows are picked up by the
-    next. The totals hold one row per product, dated with the last run; events dated after it
-    wait under their own date.
+    A run publishes what a full run over the same files would, whenever their rows were received.
+    Logs are Parquet and only grow: a file that is rewritten under a new name counts again.
     """
 
     def __init__(self, store: RankingStore) -> None:
         self.store = store
-        self.totals = VersionedTable(store.spark, f"{store.path}/carried_totals", CARRIED_TOTALS)
+        self.started = f"{store.path}/carried_totals/started_runs"
 
     def last_run_date(self) -> date | None:
         """The date that the totals stand at."""
-        return max(map(date.fromisoformat, self.totals.changes()), default=None)
+        return max(map(date.fromisoformat, folders.names_in(self.store.spark, self.started)), default=None)
 
-    def run(self, inputs: Mapping[str, DataFrame], run_date: date) -> None:
+    def run(self, tables: Tables, run_date: date) -> None:
         """Advance the totals to ``run_date`` and publish both rankings. Days may be skipped, and the last repeated."""
         last = self.last_run_date()
         if last is not None and run_date < last:
             raise ValueError(f"The totals stand at {last} and cannot go back to {run_date}; use a backfill")
-        ads, views = (new_rows(inputs[name], last, run_date) for name in ("ads_views", "product_views"))
-        new = countable(all_events(ads, views))
-        together = self.totals.read().unionByName(conform(new, CARRIED_TOTALS))
-        folded = together.withColumn("date", F.greatest("date", F.lit(run_date)))
-        self.totals.commit(add_up(folded, RANKING_KEY), change=run_date.isoformat())
-
-        due = keep_active(self.totals.read().where(F.col("date") == run_date), inputs["advertiser_ids"])
+        folders.write_line(self.store.spark, f"{self.started}/{run_date}", "started")
 
         def publish(model: RankingModel) -> None:
-            self.store.table(model).insert_absent(best_products(model.scored(due), model.score), [run_date])
+            carried = CarriedTotals(self.store, model, run_date).run_on(tables)
+            totals = product_totals(carried, tables.advertisers, run_date)
+            ranking = dated(best_products(model.scored(totals), model.score), run_date)
+            self.store.table(model).insert_absent(ranking, [run_date])
 
         side_by_side(self.store.spark, publish, MODELS)
         self.store.record_completed([run_date])
@@ -82,13 +86,10 @@ class IncrementalRuns:
 def incremental_ranking_run(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish both rankings from carried totals and the newly received rows, and return them.
+    """Publish both rankings from carried totals and the log files that are new, and return them.
 
-    In a new output folder the day before is run first, which counts all history once.
+    The first run in an output folder finds all files new.
     """
-    tables = Tables(spark, data_dir)
-    runs = IncrementalRuns(RankingStore(spark, output_folder(spark, output_dir)))
-    if runs.last_run_date() is None:
-        runs.run(tables, run_date - timedelta(1))
-    runs.run(tables, run_date)
-    return stack_rankings(lambda model: runs.store.table(model).read([run_date]))
+    store = RankingStore(spark, output_folder(spark, output_dir))
+    IncrementalRuns(store).run(Tables(spark, data_dir), run_date)
+    return stack_rankings(lambda model: store.table(model).read([run_date]))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.events import all_events, countable, sums
 from shelfrank.schemas import COUNT, DAY, PAIR, TEXT, conform, layout
-from shelfrank.sources.versioned_table import VersionedTable
+from shelfrank.sources.keyed_table import KeyedTable
 
 TOTALS = layout(advertiser_id=TEXT, product_id=TEXT, views=COUNT, impressions=COUNT, clicks=COUNT, last_date=DAY)
 
@@ -16,16 +16,18 @@ class RunningTotals:
     Inactive advertisers are counted too, so one that returns has its history at once.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, TOTALS)
+    def __init__(self, spark: SparkSession, path: str, parts: int | None = None) -> None:
+        self.table = KeyedTable(spark, path, TOTALS, PAIR, parts)
 
     def merge(self, batch: str, ads: DataFrame, views: DataFrame) -> None:
         """Add newly arrived log rows. A ``batch`` name that was merged before is skipped unread."""
-        events = countable(all_events(ads, views)).withColumnRenamed("date", "last_date")
-        together = self.table.read().unionByName(conform(events, TOTALS))
-        merged = together.groupBy(*PAIR).agg(*sums(together), F.max("last_date").alias("last_date"))
-        self.table.commit(merged, change=batch)
+        events = conform(countable(all_events(ads, views)).withColumnRenamed("date", "last_date"), TOTALS)
+        self.table.merge(_added_up(events), lambda stored, new: _added_up(stored.unionByName(new)), batch)
 
     def read(self) -> DataFrame:
         """The totals of all merged batches."""
         return self.table.read()
+
+
+def _added_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*PAIR).agg(*sums(rows), F.max("last_date").alias("last_date"))

@@ -13,19 +13,18 @@ from shelfrank.operators.joins import balanced_join
 from shelfrank.operators.ranking import rank
 from shelfrank.schemas import PAIR, conform
 from shelfrank.settings import DEFAULT_RUN_DATE
+from shelfrank.sources.keyed_table import KeyedTable
 from shelfrank.sources.tables import Tables
-from shelfrank.sources.versioned_table import VersionedTable
-from shelfrank.sources.workspace import materialize, output_folder
+from shelfrank.sources.workspace import output_folder
 
 
 class ServingTable:
     """Each advertiser's newest list of one model, with one row per product."""
 
-    def __init__(self, spark: SparkSession, path: str, model: RankingModel) -> None:
+    def __init__(self, spark: SparkSession, path: str, model: RankingModel, parts: int | None = None) -> None:
         self.score = model.score
-        self.table = VersionedTable(
-            spark, path, StructType([model.schema[name] for name in (*PAIR, model.score, "date")])
-        )
+        schema = StructType([model.schema[name] for name in (*PAIR, model.score, "date")])
+        self.table = KeyedTable(spark, path, schema, ADVERTISER, parts)
 
     def read(self) -> DataFrame:
         """The current lists."""
@@ -37,20 +36,26 @@ class ServingTable:
         A newer date replaces an advertiser's list, the same date extends it, and an older
         one is ignored. Of a product's repeats the highest score stays, so rows may come twice.
         """
-        together = self.read().unionByName(conform(appended, self.table.schema))
-        self.table.commit(distinct_entries(latest_rows(together), self.score))
+
+        def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return distinct_entries(latest_rows(stored.unionByName(new)), self.score)
+
+        self.table.merge(conform(appended, self.table.schema), newest)
 
     def replace_lists(self, ranking: DataFrame) -> None:
         """Put each list of ``ranking`` in place of its advertiser's whole list, unless that one is newer.
 
         Applying a ranking again changes nothing, while a corrected one of the same date takes effect.
         """
-        # Lists compete by date, and on the same date the offered one beats the stored one.
-        stored = self.read().withColumn("precedence", F.unix_date("date") * 2)
-        offered = conform(ranking, self.table.schema).withColumn("precedence", F.unix_date("date") * 2 + 1)
-        together = stored.unionByName(offered)
-        winners = together.groupBy(*ADVERTISER).agg(F.max("precedence").alias("precedence"))
-        self.table.commit(balanced_join(together, winners, [*ADVERTISER, "precedence"], "left_semi"))
+        self.table.merge(conform(ranking, self.table.schema), _winning_lists)
+
+
+def _winning_lists(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """Lists compete by date, and on the same date the offered one beats the stored one."""
+    by_date = F.unix_date("date") * 2
+    together = stored.withColumn("precedence", by_date).unionByName(offered.withColumn("precedence", by_date + 1))
+    winners = together.groupBy(*ADVERTISER).agg(F.max("precedence").alias("precedence"))
+    return balanced_join(together, winners, [*ADVERTISER, "precedence"], "left_semi")
 
 
 @query
@@ -61,5 +66,5 @@ def refresh_serving_table(
     tables = Tables(spark, data_dir)
     serving = ServingTable(spark, f"{output_folder(spark, output_dir)}/current_top_ctr", TOP_CTR)
     serving.follow(tables.history(TOP_CTR))
-    serving.replace_lists(materialize(rank(TOP_CTR, tables.ads, tables.advertisers, run_date), "ranking"))
+    serving.replace_lists(rank(TOP_CTR, tables.ads, tables.advertisers, run_date))
     return serving.read()

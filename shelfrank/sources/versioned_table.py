@@ -7,10 +7,12 @@ and then a small commit file, named for the change, that lists the folders now i
 
 import json
 from collections.abc import Collection
+from typing import Self
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.schemas import conform, no_rows
@@ -37,20 +39,29 @@ class VersionedTable:
         self._changes = {unquote(name.removesuffix(".json").partition("-")[2]) for name in commits}
         self._parts = json.loads(folders.read_line(spark, f"{path}/commits/{commits[-1]}")) if commits else {}
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """An existing table, with all the columns that its files have."""
+        table = cls(spark, path, StructType())
+        if paths := [f"{table.path}/{folder}" for folder in table._parts.values()]:
+            table.schema = spark.read.parquet(*paths, mergeSchema=True).schema
+        return table
+
     def changes(self) -> frozenset[str]:
         """The names of all committed changes."""
         return frozenset(self._changes)
 
+    def parts(self) -> list[str]:
+        """The labels of the parts that have rows."""
+        return sorted(self._parts)
+
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The labels of the parts that ``rows`` belong to."""
         return [row[0] for row in rows.select(self.part_of).distinct().collect()]
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows of ``parts``, or of the whole table."""
-        paths = [f"{self.path}/{folder}" for part, folder in self._parts.items() if parts is None or part in parts]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._scan([folder for part, folder in self._parts.items() if parts is None or part in parts])
 
     def commit(self, rows: DataFrame, parts: Collection[str] | None = None, change: str | None = None) -> None:
         """Replace ``parts``, or the whole table, with ``rows``. A named ``change`` is applied only once.
@@ -59,15 +70,8 @@ class VersionedTable:
         them, which leaves readers of the previous version time to finish.
         """
         change = change or uuid4().hex
-        if change in self._changes:
-            return
-        kept = {} if parts is None else {part: folder for part, folder in self._parts.items() if part not in parts}
-        written = self._write(conform(rows, self.schema))
-        if strays := sorted(kept.keys() & written.keys()):
-            raise ValueError(f"Change {change} has rows for parts that it does not replace: {strays}")
-        previous = self._folders_in_use()
-        self._record(change, {**kept, **written})
-        self._written.remove_all(self.spark, keep=previous | self._folders_in_use())
+        if change not in self._changes:
+            self._switch(change, parts, self._write(conform(rows, self.schema)))
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded or broken changes, which a retention job may remove while nothing writes."""
@@ -77,16 +81,33 @@ class VersionedTable:
     def _folders_in_use(self) -> set[str]:
         return {f"{self.path}/{folder.partition('/')[0]}" for folder in self._parts.values()}
 
+    def _scan(self, part_folders: Collection[str]) -> DataFrame:
+        if not part_folders:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder}" for folder in part_folders])
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
+        if self.part_of is None:
+            return self._write_parts(rows.withColumn("part", F.lit("all")))
+        return self._write_parts(rows.withColumn("part", self.part_of).hint("rebalance", "part"))
+
+    def _write_parts(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows by their ``part`` into a new folder, and return where each part lies."""
         folder = self._written.new(self.path, "rows")
         name = folder.rpartition("/")[2]
-        if self.part_of is None:
-            rows.write.parquet(folder)
-            return {name: name}
-        rows.withColumn("part", self.part_of).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        rows.write.partitionBy("part").parquet(folder)
         entries = [entry for entry in folders.names_in(self.spark, folder) if entry.startswith(PART_PREFIX)]
         return {unquote(entry.removeprefix(PART_PREFIX)): f"{name}/{entry}" for entry in entries}
 
+    def _switch(self, change: str, parts: Collection[str] | None, written: dict[str, str]) -> None:
+        """Put the ``written`` parts in force in place of ``parts``."""
+        kept = {} if parts is None else {part: folder for part, folder in self._parts.items() if part not in parts}
+        if strays := sorted(kept.keys() & written.keys()):
+            raise ValueError(f"Change {change} has rows for parts that it does not replace: {strays}")
+        previous = self._folders_in_use()
+        self._record(change, {**kept, **written})
+        self._written.remove_all(self.spark, keep=previous | self._folders_in_use())
+
     def _record(self, change: str, parts: dict[str, str]) -> None:
         draft = f"{self.path}/commits/{uuid4().hex}.draft"
         folders.write_line(self.spark, draft, json.dumps(parts))

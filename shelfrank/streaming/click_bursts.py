@@ -8,50 +8,53 @@ from shelfrank.catalog import query
 from shelfrank.functions.dates import iso_day
 from shelfrank.operators.click_runs import MAX_GAP, MIN_BURST_CLICKS, RUNS, is_burst, join_pieces, run_pieces
 from shelfrank.operators.filters import of_type
+from shelfrank.operators.joins import sieve
 from shelfrank.schemas import PAIR
 from shelfrank.settings import CLICK
+from shelfrank.sources.keyed_table import hashed_part
 from shelfrank.sources.tables import Tables
 from shelfrank.sources.versioned_table import VersionedTable
-from shelfrank.sources.workspace import output_folder
-from shelfrank.streaming.job import StreamJob, batch_name, cached
-from shelfrank.streaming.replay import replay
+from shelfrank.sources.workspace import cached, output_folder
+from shelfrank.streaming.job import StreamJob, batch_name
 
-BURSTS_PART = "bursts"
+ALERTS_PREFIX = "alerts-"
 
 
 class ClickBursts(StreamJob):
-    """Keeps a table of ``alerts`` with every burst so far, each once and whole.
+    """Keeps a table of alerts with every burst so far, each once and whole.
 
-    A late click can join two old runs into a burst, so no run may be forgotten. Short runs
-    are stored by day, and last only minutes, so a batch reads just the days around its
-    clicks. Bursts can last any time but are rare; they share one part that is always read.
+    A late click can join two old runs into a burst, so no run may be forgotten. Short runs last
+    only minutes and are stored by day. Bursts can last any time and are stored by the hash of
+    their product; those parts are the alert table, and are committed together with the others.
+    A batch opens the parts around its clicks, and merges the runs of its own products only.
     """
 
     sources = ("ads_views",)
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        part = F.when(is_burst(), BURSTS_PART).otherwise(iso_day(F.col("first_at")))
-        self.runs = VersionedTable(spark, f"{output_dir}/runs", RUNS, part)
-        self.alerts = VersionedTable(spark, f"{output_dir}/alerts", RUNS)
+        self.runs = VersionedTable(spark, f"{output_dir}/runs", RUNS)
+        self.alert_part = F.concat(F.lit(ALERTS_PREFIX), hashed_part(self.runs, PAIR))
+        self.runs.part_of = F.when(is_burst(), self.alert_part).otherwise(iso_day(F.col("first_at")))
 
     def writer(self, ads: DataFrame) -> DataStreamWriter:
         return of_type(ads, CLICK).select(*PAIR, "received_at").dropna().writeStream.foreachBatch(self.apply)
 
     def apply(self, clicks: DataFrame, batch_id: int) -> None:
-        """Merge one batch of clicks into the stored runs, then bring the alerts up to date."""
+        """Merge one batch of clicks into the stored runs."""
         earliest, latest = F.col("first_at") - F.lit(MAX_GAP * MIN_BURST_CLICKS), F.col("last_at") + F.lit(MAX_GAP)
         with cached(run_pieces(clicks)) as pieces:
-            days = pieces.select(F.explode(F.array(iso_day(earliest), iso_day(latest)))).distinct()
-            parts = [BURSTS_PART, *(row[0] for row in days.collect())]
-            self.runs.commit(join_pieces(self.runs.read(parts).unionByName(pieces)), parts, batch_name(batch_id))
-        self.alerts.commit(self.runs.read([BURSTS_PART]))
+            around = pieces.select(F.explode(F.array(iso_day(earliest), iso_day(latest), self.alert_part)))
+            parts = [part for (part,) in around.distinct().collect()]
+            touched, untouched = sieve(self.runs.read(parts), pieces, PAIR)
+            merged = join_pieces(touched.unionByName(pieces))
+            self.runs.commit(merged.unionByName(untouched), parts, batch_name(batch_id))
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.runs.read([part for part in self.runs.parts() if part.startswith(ALERTS_PREFIX)])
 
 
 @query
 def stream_click_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the ad log and report every run of at least ten clicks that are at most a minute apart."""
-    return replay(ClickBursts(spark, output_folder(spark, output_dir)), Tables(spark, data_dir))
+    return ClickBursts(spark, output_folder(spark, output_dir)).run_on(Tables(spark, data_dir))

@@ -15,7 +15,6 @@ from shelfrank.sources.tables import Tables
 from shelfrank.sources.versioned_table import VersionedTable
 from shelfrank.sources.workspace import output_folder
 from shelfrank.streaming.job import StreamJob, add_counts, batch_name
-from shelfrank.streaming.replay import replay
 
 KEY = ["advertiser_id", "date"]
 DAILY_TOTALS = layout(advertiser_id=TEXT, date=DAY, views=COUNT, impressions=COUNT, clicks=COUNT, late_rows=COUNT)
@@ -74,4 +73,4 @@ class DailyClose(StreamJob):
 def stream_daily_close(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream both logs into daily totals per advertiser, closed at each day's run time."""
     tables = Tables(spark, data_dir)
-    return replay(DailyClose(spark, output_folder(spark, output_dir), tables.advertisers), tables)
+    return DailyClose(spark, output_folder(spark, output_dir), tables.advertisers).run_on(tables)

@@ -11,14 +11,14 @@ from shelfrank.sources import folders
 from shelfrank.sources.tables import Tables
 from shelfrank.sources.workspace import output_folder
 from shelfrank.streaming.job import StreamJob
-from shelfrank.streaming.replay import replay
 
 
 class FilteredAds(StreamJob):
     """Appends the dated ad events of active advertisers to a table with one folder per event day.
 
-    There is no state. Spark's file sink logs the files of each batch, so a reader never
-    sees those of a batch that broke off.
+    There is no state. A batch is regrouped by day and cut by size, so the files of a day follow
+    its volume and not the number of tasks. Spark's file sink logs the files of each batch, so a
+    reader never sees those of a batch that broke off.
     """
 
     sources = ("ads_views",)
@@ -29,7 +29,7 @@ class FilteredAds(StreamJob):
         self.path = f"{output_dir}/filtered_ads_views"
 
     def writer(self, ads: DataFrame) -> DataStreamWriter:
-        kept = keep_active(ads.where(F.col("date").isNotNull()), self.advertisers)
+        kept = keep_active(ads.where(F.col("date").isNotNull()), self.advertisers).hint("rebalance", "date")
         return kept.writeStream.format("parquet").partitionBy("date").option("path", self.path)
 
     def result(self) -> DataFrame:
@@ -43,4 +43,4 @@ class FilteredAds(StreamJob):
 def stream_filtered_ads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the ad log into a table of active advertisers' events, organised by event day."""
     tables = Tables(spark, data_dir)
-    return replay(FilteredAds(spark, output_folder(spark, output_dir), tables.advertisers), tables)
+    return FilteredAds(spark, output_folder(spark, output_dir), tables.advertisers).run_on(tables)

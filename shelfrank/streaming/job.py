@@ -1,23 +1,15 @@
 """What all streaming jobs share: declared schemas, a checkpoint, and batches that count once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfrank.schemas import TABLES
+from shelfrank.sources.tables import Tables
 from shelfrank.sources.versioned_table import VersionedTable
-
-INBOX_OPTIONS = {
-    "recursiveFileLookup": True,
-    # Bounds the work of one batch when a job starts on a long backlog.
-    "maxFilesPerTrigger": 5000,
-    # By default Spark ignores a file that was written a week before the newest one.
-    "maxFileAge": "36500d",
-}
+from shelfrank.sources.workspace import cached
 
 
 class StreamJob(ABC):
@@ -48,12 +40,13 @@ class StreamJob(ABC):
         return writer.trigger(**trigger).start()
 
     def start_on_folders(self, inbox: str, every: str | None = None) -> StreamingQuery:
-        """``start`` on the Parquet files that appear at any depth under ``inbox/NAME``, for each source."""
-        streams = [
-            self.spark.readStream.schema(TABLES[name]).options(**INBOX_OPTIONS).parquet(f"{inbox}/{name}")
-            for name in self.sources
-        ]
-        return self.start(*streams, every=every)
+        """``start`` on the Parquet tables of the data folder ``inbox``, reading their files where they lie."""
+        return self.start(*map(Tables(self.spark, inbox).stream, self.sources), every=every)
+
+    def run_on(self, tables: Tables) -> DataFrame:
+        """Work off the files of ``tables`` that the job has not seen yet, and return its result."""
+        self.start_on_folders(tables.data_dir).awaitTermination()
+        return self.result()
 
 
 def batch_name(batch_id: int) -> str:
@@ -61,16 +54,6 @@ def batch_name(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch at hand while several steps use it. Lost partitions are read again from the source."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def add_counts(table: VersionedTable, counts: DataFrame, key: Sequence[str], change: str) -> list[str]:
     """Add a batch's ``counts`` to those stored under the same ``key``, once. Returns the parts concerned."""
     with cached(counts):

@@ -1,6 +1,9 @@
 """Rankings that are current after every batch, instead of once a day."""
 
+from abc import abstractmethod
+from collections.abc import Sequence
 from datetime import date
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,23 +14,24 @@ from shelfrank.catalog import query
 from shelfrank.models import TOP_CTR, TOP_PRODUCTS, RankingModel
 from shelfrank.operators.events import add_up, countable
 from shelfrank.operators.filters import keep_active
+from shelfrank.operators.history import ADVERTISER
 from shelfrank.operators.ranking import best_products
 from shelfrank.plans.maintenance.serving_table import ServingTable
 from shelfrank.schemas import PAIR
 from shelfrank.settings import DEFAULT_RUN_DATE
+from shelfrank.sources.keyed_table import KeyedTable
 from shelfrank.sources.tables import Tables
-from shelfrank.sources.versioned_table import VersionedTable
-from shelfrank.sources.workspace import output_folder
+from shelfrank.sources.workspace import cached, output_folder
 from shelfrank.streaming.job import StreamJob
-from shelfrank.streaming.replay import replay
 
 
 class LiveRanking(StreamJob):
     """A stored ranking that follows per-product totals kept in Spark's state store.
 
-    Batches bring totals, not increments, so one that is replayed changes nothing. Events
-    dated after ``run_date`` are ignored if one is given. An advertiser that is activated later
-    is counted from then on; a new output folder and a replay give it its history.
+    A batch brings the new totals of the products that it changed, so one that is replayed changes
+    nothing, and only their advertisers are ranked again. Events dated after ``run_date`` are ignored
+    if one is given. An advertiser that is activated later is counted from then on; a new output
+    folder gives it its history.
     """
 
     model: RankingModel
@@ -39,13 +43,16 @@ class LiveRanking(StreamJob):
         self.advertisers = advertisers
         self.run_date = run_date
         columns = [field for field in self.model.schema if field.name != "date"]
-        self.ranking = VersionedTable(
-            spark, f"{output_dir}/ranking", StructType([*columns, StructField("rank", IntegerType())])
-        )
+        schema = StructType([*columns, StructField("rank", IntegerType())])
+        self.ranking = KeyedTable(spark, f"{output_dir}/ranking", schema, ADVERTISER)
 
-    def totals(self, log: DataFrame) -> DataFrame:
-        """The running totals of each active advertiser's products."""
-        return add_up(keep_active(countable(self.model.events(log), self.run_date), self.advertisers), PAIR)
+    def writer(self, log: DataFrame) -> DataStreamWriter:
+        totals = add_up(keep_active(countable(self.model.events(log), self.run_date), self.advertisers), PAIR)
+        return totals.writeStream.outputMode("update").foreachBatch(self.apply)
+
+    @abstractmethod
+    def apply(self, changed: DataFrame, batch_id: int) -> None:
+        """Bring the lists up to date with the new totals of the ``changed`` products."""
 
     def result(self) -> DataFrame:
         return self.ranking.read()
@@ -61,31 +68,40 @@ class LiveTopProducts(LiveRanking):
     model = TOP_PRODUCTS
     sources = (model.log,)
 
-    def writer(self, views: DataFrame) -> DataStreamWriter:
-        return self.totals(views).writeStream.outputMode("update").foreachBatch(self.apply)
-
     def apply(self, changed: DataFrame, batch_id: int) -> None:
-        """Merge the new totals of the changed products into the stored lists."""
-        contenders = self.ranking.read().drop("rank").unionByName(changed)
-        self.ranking.commit(best_products(contenders.groupBy(*PAIR).agg(F.max("views").alias("views")), "views"))
+        def ranked(lists: DataFrame, new: DataFrame) -> DataFrame:
+            contenders = lists.drop("rank").unionByName(new)
+            return best_products(contenders.groupBy(*PAIR).agg(F.max("views").alias("views")), "views")
+
+        self.ranking.merge(changed, ranked)
 
 
 class LiveTopCtr(LiveRanking):
     """Keeps each active advertiser's best products by click-through rate.
 
-    Rates also fall, so a product without new events can enter a list, and each batch has
-    to rank all totals. They are read where the state lies and cut to lists before the shuffle.
+    Rates also fall, so a product without new events can enter a list. The rates of all products
+    are therefore stored by advertiser, and an advertiser with a change is ranked from all of its own.
     """
 
     model = TOP_CTR
     sources = (model.log,)
 
-    def writer(self, ads: DataFrame) -> DataStreamWriter:
-        return self.totals(ads).writeStream.outputMode("complete").foreachBatch(self.apply)
+    @cached_property
+    def rates(self) -> KeyedTable:
+        """The counts and rate of every product that can be ranked."""
+        schema = StructType([field for field in self.ranking.schema if field.name != "rank"])
+        return KeyedTable(self.spark, f"{self.output_dir}/rates", schema, ADVERTISER)
+
+    def apply(self, changed: DataFrame, batch_id: int) -> None:
+        with cached(changed):
+            rated = self.model.scored(changed)
+            self.rates.merge(rated, partial(_replaced, key=PAIR))
+            lists = best_products(self.rates.read_keys(rated), self.model.score)
+            self.ranking.merge(lists, partial(_replaced, key=ADVERTISER))
+
 
-    def apply(self, totals: DataFrame, batch_id: int) -> None:
-        """Replace the stored lists with those of the current totals."""
-        self.ranking.commit(best_products(self.model.scored(totals), self.model.score))
+def _replaced(stored: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    return stored.join(new, list(key), "left_anti").unionByName(new)
 
 
 class LatestRankings(StreamJob):
@@ -113,7 +129,7 @@ def stream_top_products(
 ) -> DataFrame:
     """Keep each active advertiser's 20 most viewed products current while the view log streams in."""
     tables = Tables(spark, data_dir)
-    return replay(LiveTopProducts(spark, output_folder(spark, output_dir), tables.advertisers, run_date), tables)
+    return LiveTopProducts(spark, output_folder(spark, output_dir), tables.advertisers, run_date).run_on(tables)
 
 
 @query
@@ -123,10 +139,10 @@ def stream_top_ctr(
     """Keep each active advertiser's 20 best products by click-through rate current while the ad log streams in."""
     tables = Tables(spark, data_dir)
     job = LiveTopCtr(spark, output_folder(spark, output_dir), tables.advertisers, run_date)
-    return replay(job, tables).drop("rank")
+    return job.run_on(tables).drop("rank")
 
 
 @query
 def stream_latest_rankings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the history of view rankings into a serving table with each advertiser's newest list."""
-    return replay(LatestRankings(spark, output_folder(spark, output_dir)), Tables(spark, data_dir))
+    return LatestRankings(spark, output_folder(spark, output_dir)).run_on(Tables(spark, data_dir))

@@ -16,7 +16,6 @@ from shelfrank.sources.tables import Tables
 from shelfrank.sources.versioned_table import VersionedTable
 from shelfrank.sources.workspace import output_folder
 from shelfrank.streaming.job import StreamJob, add_counts, batch_name
-from shelfrank.streaming.replay import replay
 
 WINDOW = "1 hour"
 SLIDE = "15 minutes"
@@ -81,4 +80,4 @@ def _with_neighbours(days: Iterable[str], offset: int) -> list[str]:
 @query
 def stream_request_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the request log into counts of requests, callers and invalid models over a sliding hour."""
-    return replay(RequestLoad(spark, output_folder(spark, output_dir)), Tables(spark, data_dir))
+    return RequestLoad(spark, output_folder(spark, output_dir)).run_on(Tables(spark, data_dir))

@@ -16,7 +16,7 @@ from shelfrank.streaming.filtering import FilteredAds
 from shelfrank.streaming.rankings import LatestRankings, LiveTopCtr, LiveTopProducts
 from shelfrank.streaming.request_load import RequestLoad
 from tests.sample_data import arrow_table, read_rows
-from tests.support import assert_matches_sql, final_plan, rows_of, table
+from tests.support import assert_matches_sql, final_plan, rows_of, scratch_folders, session_with, table
 
 DAY = date(2024, 12, 10)
 
@@ -95,6 +95,31 @@ def test_a_product_without_new_events_enters_when_another_falls(spark, only_a, t
     assert [row[1] for row in rows_of(job.result())] == products[1:]
 
 
+def test_a_folder_of_many_files_is_streamed_in_place_into_one_file_a_day(spark, only_a, tmp_path):
+    rows = [("A", str(number), "click", DAY + timedelta(number % 2)) for number in range(100)]
+    table(spark, "ads_views", rows).repartition(8).write.parquet(f"{tmp_path}/data/ads_views")
+    job = FilteredAds(spark, f"{tmp_path}/out", only_a)
+    assert job.run_on(Tables(spark, tmp_path / "data")).count() == 100
+    assert len(list((tmp_path / "out").rglob("*.parquet"))) == 2
+
+
+def test_a_history_in_folders_by_date_is_followed_in_place(spark, tmp_path):
+    rows = [("A", "old", 1, DAY), ("A", "new", 2, DAY + timedelta(1))]
+    table(spark, "top_products", rows).write.partitionBy("date").parquet(f"{tmp_path}/top_products")
+    assert rows_of(LatestRankings(spark, f"{tmp_path}/out").run_on(Tables(spark, tmp_path))) == rows[1:]
+
+
+def test_a_batch_for_one_advertiser_ranks_and_rewrites_only_its_share(spark, tmp_path):
+    names = [f"advertiser{number}" for number in range(40)]
+    job = LiveTopCtr(spark, str(tmp_path), table(spark, "advertiser_ids", [(name,) for name in names]))
+    deliver(job, ads_views=[(name, "p", kind, DAY) for name in names for kind in ("click", "impression")])
+    files, ranked, merge = set(job.result().inputFiles()), [], job.ranking.merge
+    job.ranking.merge = lambda lists, combine: (ranked.extend(rows_of(lists)), merge(lists, combine))
+    deliver(job, ads_views=[(names[0], "p", "impression", DAY)])
+    assert [row[0] for row in ranked] == names[:1] and len(files - set(job.result().inputFiles())) == 1
+    assert [row[4] for row in rows_of(job.result())] == [0.5] + [1.0] * 39
+
+
 def test_a_late_click_joins_two_short_runs_across_midnight_into_one_burst(spark, tmp_path):
     job = ClickBursts(spark, str(tmp_path))
     times = [datetime.combine(DAY, time(23, 52, 30)) + timedelta(minutes=minutes) for minutes in range(15)]
@@ -120,7 +145,8 @@ def test_late_rows_reach_the_side_table_once(spark, only_a, tmp_path):
 
 
 def test_a_job_that_keeps_running_updates_its_table_and_drops_old_versions(spark, tmp_path):
-    job, inbox = LatestRankings(spark, str(tmp_path)), tmp_path / "inbox" / "top_products"
+    large, before = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}), scratch_folders(spark)
+    job, inbox = LatestRankings(large, str(tmp_path)), tmp_path / "inbox" / "top_products"
     inbox.mkdir(parents=True)
     running = job.start_on_folders(str(inbox.parent), every="100 milliseconds")
     try:
@@ -134,4 +160,4 @@ def test_a_job_that_keeps_running_updates_its_table_and_drops_old_versions(spark
             assert rows_of(LatestRankings(spark, str(tmp_path)).result()) == [row]
     finally:
         running.stop()
-    assert len(list(tmp_path.glob("current_top_products/rows-*"))) == 2
+    assert len(list(tmp_path.glob("current_top_products/rows-*"))) == 2 and scratch_folders(spark) <= before
