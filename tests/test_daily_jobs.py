@@ -4,18 +4,21 @@ import csv
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from shelfrank.models import MODELS, TOP_CTR, TOP_PRODUCTS, stack_rankings
 from shelfrank.operators.ranking import rank
 from shelfrank.plans.daily.backfill import backfill, catch_up
 from shelfrank.plans.daily.export import export_sorted_view_counts
-from shelfrank.plans.daily.incremental import ARRIVAL_DAY, IncrementalRuns, new_rows
-from shelfrank.plans.daily.run import DailyRun, read_inputs
+from shelfrank.plans.daily.incremental import IncrementalRuns
+from shelfrank.plans.daily.run import INPUT_TABLES, DailyRun, read_inputs
+from shelfrank.plans.daily.separate_tasks import filter_task, publish_task, rank_task
 from shelfrank.settings import DEFAULT_RUN_DATE, run_dates
 from shelfrank.sources.store import RankingStore
 from shelfrank.sources.tables import Tables
+from tests.sample_data import arrow_table, read_rows
 from tests.support import assert_same_rows, rows_of, session_with, table
 
 DAY = DEFAULT_RUN_DATE
@@ -89,10 +92,10 @@ def test_a_damaged_log_fails_the_run_and_publishes_nothing(spark, store, tmp_pat
 
 
 def test_one_date_of_a_backfill_can_be_replaced_alone(spark, tables, store):
-    backfill(TOP_PRODUCTS, tables, store.path, DAY - timedelta(1), DAY)
+    backfill(TOP_PRODUCTS, tables, store, DAY - timedelta(1), DAY)
     day_before = published(store, [DAY - timedelta(1)])
     only_a = {"product_views": tables.views, "advertiser_ids": table(spark, "advertiser_ids", [("A",)])}
-    assert {row[0] for row in rows_of(backfill(TOP_PRODUCTS, only_a, store.path, DAY, DAY))} == {"A"}
+    assert {row[0] for row in rows_of(backfill(TOP_PRODUCTS, only_a, store, DAY, DAY))} == {"A"}
     assert published(store, [DAY - timedelta(1)]) == day_before
 
 
@@ -108,29 +111,51 @@ def test_a_missed_date_is_done_only_once_both_rankings_are_published(spark, tabl
     assert catch_up(tables, attempts, store, first, third) == [first, third]
     assert catch_up(tables, attempts, store, first, third) == []
     rows = published(store)
+    assert rows_of(stack_rankings(lambda model: store.rankings(model).read_dates([first, third]))) == rows
     assert len(rows) == len(set(rows)) and {(row[0], row[-1]) for row in rows} == {
         (m.name, day) for m in MODELS for day in (first, third)
     }
 
 
-def test_incremental_runs_may_skip_and_repeat_days_but_not_go_back(tables, store):
-    for day in (DAY - timedelta(9), DAY, DAY):
-        IncrementalRuns(store).run(tables, day)
-    arrived = "received_at IS NULL OR received_at <= TIMESTAMP_NTZ '2024-12-21 23:00:00'"
-    expected = stack_rankings(lambda model: rank(model, tables[model.log].where(arrived), tables.advertisers, DAY))
+def test_incremental_runs_on_a_growing_log_equal_a_full_run_and_reopen_no_file(spark, odd_dir, tables, store, tmp_path):
+    pq.write_table(pq.read_table(f"{odd_dir}/advertiser_ids.parquet"), tmp_path / "advertiser_ids.parquet")
+    # The rows are in random order, so every delivery has some with a null or an old time of receipt.
+    for delivery, day in enumerate((DAY - timedelta(9), DAY - timedelta(1), DAY)):
+        for log in ("ads_views", "product_views"):
+            (tmp_path / log).mkdir(exist_ok=True)
+            # Consumed files are damaged on purpose, so that reading one again would fail.
+            for consumed in (tmp_path / log).iterdir():
+                consumed.write_text("damaged")
+            pq.write_table(arrow_table(log, read_rows(odd_dir, log)[delivery::3]), tmp_path / log / f"{day}.parquet")
+        IncrementalRuns(store).run(Tables(spark, tmp_path), day)
+    IncrementalRuns(store).run(Tables(spark, tmp_path), DAY)
+    expected = stack_rankings(lambda model: rank(model, tables[model.log], tables.advertisers, DAY))
     assert_same_rows(published(store, [DAY]), rows_of(expected))
     with pytest.raises(ValueError, match="cannot go back"):
         IncrementalRuns(store).run(tables, DAY - timedelta(1))
 
 
-def test_an_incremental_run_opens_only_the_recent_days_of_a_partitioned_log(spark, tables, tmp_path):
-    by_day = tables.views.withColumn(ARRIVAL_DAY, F.col("received_at").cast("date"))
-    by_day.write.partitionBy(ARRIVAL_DAY).parquet(f"{tmp_path}/log")
-    log = spark.read.parquet(f"{tmp_path}/log")
-    # An old file is damaged on purpose, so that reading it would fail.
-    next((tmp_path / "log").glob(f"{ARRIVAL_DAY}=2024-12-19/*.parquet")).write_text("damaged")
-    expected = rows_of(new_rows(by_day, DAY - timedelta(1), DAY))
-    assert expected and rows_of(new_rows(log, DAY - timedelta(1), DAY)) == expected
+def test_a_task_fails_before_writing_if_its_snapshot_is_absent_or_lacks_a_column(tables, store):
+    with pytest.raises(FileNotFoundError):
+        rank_task(TOP_PRODUCTS, store, DAY)
+    filter_task(tables, store, DAY)
+    rank_task(TOP_PRODUCTS, store, DAY)
+    store.filtered(TOP_CTR).write(tables.ads.drop("type"), DAY)
+    with pytest.raises(ValueError, match="Missing required columns"):
+        rank_task(TOP_CTR, store, DAY)
+    with pytest.raises(FileNotFoundError):
+        publish_task(store, DAY)
+    assert published(store) == [] and not store.completed_runs()
+
+
+def test_a_malformed_date_in_an_uncounted_row_fails_a_run_without_log_snapshots(spark, tables, store, tmp_path):
+    # The impossible date is made up for this test.
+    ads = {"advertiser_id": ["A"], "product_id": ["p"], "type": ["hover"], "date": ["2024-11-31"]}
+    pq.write_table(pa.table(ads), tmp_path / "ads.parquet")
+    locations = {name: tables.locate(name) for name in INPUT_TABLES} | {"ads_views": f"{tmp_path}/ads.parquet"}
+    with pytest.raises(Exception, match="Malformed date"):
+        DailyRun(read_inputs(spark, locations), store, DAY).run(snapshot_logs=False)
+    assert published(store) == []
 
 
 def test_export_files_in_name_order_hold_the_rows_in_order(spark, odd_dir, tmp_path):
