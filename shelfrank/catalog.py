@@ -2,7 +2,6 @@
 
 import importlib
 import pkgutil
-import sys
 from collections.abc import Callable
 from importlib import resources
 
@@ -35,6 +34,5 @@ def sql_definition(function: Query) -> str | None:
 
     It lies in the ``sql`` folder of the query's package, and the tests hold the query to it.
     """
-    package = sys.modules[function.__module__].__package__
-    file = resources.files(package) / "sql" / f"{function.__name__}.sql"
+    file = resources.files(function.__module__) / "sql" / f"{function.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None

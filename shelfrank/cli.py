@@ -10,7 +10,8 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from shelfrank.catalog import all_queries
-from shelfrank.models import MODELS
+from shelfrank.models import MODELS, model_named
+from shelfrank.plans.daily import separate_tasks
 from shelfrank.plans.daily.run import INPUT_TABLES, DailyRun, read_inputs
 from shelfrank.plans.maintenance.running_totals import RunningTotals
 from shelfrank.plans.serving.service import ReadService
@@ -19,9 +20,11 @@ from shelfrank.plans.uploads.parsing import read_upload_folder
 from shelfrank.schemas import TABLES
 from shelfrank.session import build_session, local_session
 from shelfrank.settings import LIST_LENGTH
+from shelfrank.sources.arrival_log import FILE_BYTES, ArrivalLog
 from shelfrank.sources.database import Database
 from shelfrank.sources.store import RankingStore
 from shelfrank.sources.tables import read_table
+from shelfrank.sources.versioned_table import VersionedTable
 from shelfrank.sources.workspace import temporary_scratch
 from shelfrank.streaming.click_bursts import ClickBursts
 from shelfrank.streaming.daily_close import DailyClose
@@ -45,11 +48,43 @@ LOCATION_HELP = "Parquet path, path or pattern ending in .csv, or table:NAME"
 
 def daily(spark: SparkSession, options: Namespace) -> None:
     """Filter the logs, rank by both models and publish, for one run date."""
-    inputs = read_inputs(spark, vars(options), multiline=not options.split_csv)
+    inputs = read_inputs(spark, vars(options))
     store = RankingStore(spark, options.output_dir, _database(options))
     DailyRun(inputs, store, options.run_date, options.list_length).run(options.resume, not options.rankings_only)
 
 
+def filter_task(spark: SparkSession, options: Namespace) -> None:
+    """Snapshot both filtered logs of a run date, as a task of its own."""
+    inputs = read_inputs(spark, vars(options))
+    separate_tasks.filter_task(inputs, RankingStore(spark, options.output_dir), options.run_date)
+
+
+def rank_task(spark: SparkSession, options: Namespace) -> None:
+    """Rank one model's filtered snapshot, as a task of its own."""
+    separate_tasks.rank_task(model_named(options.model), RankingStore(spark, options.output_dir), options.run_date)
+
+
+def publish_task(spark: SparkSession, options: Namespace) -> None:
+    """Load both ranking snapshots of a run date into their tables, as a task of its own."""
+    separate_tasks.publish_task(RankingStore(spark, options.output_dir, _database(options)), options.run_date)
+
+
+def append_log(spark: SparkSession, options: Namespace) -> None:
+    """Add one named delivery to a log that is stored by day of arrival."""
+    rows = read_table(spark, options.rows, TABLES["ads_views"])
+    ArrivalLog(spark, options.output_dir, rows.schema).append(options.delivery, rows)
+
+
+def compact_log(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of a stored log, and print the days rewritten."""
+    print(*ArrivalLog.open(spark, options.output_dir).compact(options.file_mb << 20), sep="\n")
+
+
+def unused_folders(spark: SparkSession, options: Namespace) -> None:
+    """Print the superseded folders of an updated table, for a retention job."""
+    print(*VersionedTable.open(spark, options.table).unused_folders(), sep="\n")
+
+
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Load the new CSV uploads of a folder into typed tables."""
     LogWarehouse(spark, options.output_dir).ingest(read_upload_folder(spark, options.uploads))
@@ -115,13 +150,18 @@ def build_parser() -> ArgumentParser:
         _add_locations(arguments, folders, tables)
         return arguments
 
-    arguments = _add_database(add(daily, "output_dir", tables=INPUT_TABLES))
-    arguments.add_argument("--run-date", type=date.fromisoformat, required=True)
+    arguments = _add_run_date(_add_database(add(daily, "output_dir", tables=INPUT_TABLES)))
     arguments.add_argument("--list-length", type=int, default=LIST_LENGTH)
     arguments.add_argument("--resume", action="store_true", help="keep the snapshots that an earlier attempt completed")
     arguments.add_argument("--rankings-only", action="store_true", help="write no snapshots of the filtered logs")
-    arguments.add_argument("--split-csv", action="store_true", help="split CSV files; no field may hold a line break")
 
+    _add_run_date(add(filter_task, "output_dir", tables=INPUT_TABLES))
+    _add_run_date(add(rank_task, "output_dir")).add_argument("model", choices=[model.name for model in MODELS])
+    _add_run_date(_add_database(add(publish_task, "output_dir")))
+
+    add(append_log, "output_dir", tables=["rows"]).add_argument("--delivery", required=True)
+    add(compact_log, "output_dir").add_argument("--file-mb", type=int, default=FILE_BYTES >> 20)
+    add(unused_folders, "table")
     add(ingest, "uploads", "output_dir")
     add(merge_totals, "output_dir", tables=["ads_views", "product_views"]).add_argument("--batch", required=True)
 
@@ -177,6 +217,11 @@ def _add_locations(parser: ArgumentParser, folders: Sequence[str], tables: Seque
         parser.add_argument(f"--{_dashed(name)}", required=True, metavar="FOLDER")
 
 
+def _add_run_date(parser: ArgumentParser) -> ArgumentParser:
+    parser.add_argument("--run-date", type=date.fromisoformat, required=True)
+    return parser
+
+
 def _add_database(parser: ArgumentParser) -> ArgumentParser:
     parser.add_argument("--jdbc-url", help="keep the ranking tables in this database instead of Parquet")
     parser.add_argument("--jdbc-properties", type=Path, help="JSON file of connection properties, such as the login")

@@ -51,6 +51,21 @@ def test_a_daily_run_and_its_answers(shelfrank, in_database):
     assert answer("stats") == {"advertiser_count": 1}
 
 
+def test_the_daily_job_as_four_tasks(shelfrank, odd_dir):
+    inputs = " ".join(f"--{name.replace('_', '-')} {odd_dir}/{name}.parquet" for name in LOGS)
+    for task in (f"filter-task {inputs}", "rank-task TopProducts", "rank-task TopCTR", "publish-task", "publish-task"):
+        shelfrank(f"{task} --run-date 2024-12-20 --output-dir @/out")
+    assert len(json.loads(shelfrank("recommendations big TopCTR --output-dir @/out"))["recommendations"]) == 20
+
+
+def test_a_stored_log_is_compacted_and_its_old_folders_are_listed(shelfrank, tmp_path):
+    pq.write_table(arrow_table("product_views", [("A", "p")]), tmp_path / "rows.parquet")
+    for delivery in ("first", "second"):
+        shelfrank(f"append-log --delivery {delivery} --rows @/rows.parquet --output-dir @/log")
+    assert shelfrank("compact-log --output-dir @/log").split() == ["unknown"]
+    assert len(shelfrank("unused-folders --table @/log").split()) == 2
+
+
 def test_a_mistyped_output_folder_is_not_taken_for_an_empty_one(shelfrank):
     with pytest.raises(FileNotFoundError, match="Nothing has been published"):
         shelfrank("stats --output-dir @/typo")
@@ -63,7 +78,7 @@ def test_a_named_query_takes_its_options_and_saves_its_result(spark, shelfrank,
 
 def test_ingesting_uploads_and_merging_totals(spark, shelfrank, tmp_path):
     shelfrank("ingest --uploads @ --output-dir @/logs")
-    assert LogWarehouse(spark, f"{tmp_path}/logs").ledger().count() == 2
+    assert LogWarehouse(spark, f"{tmp_path}/logs").ledger().count() == len(LOGS)
     logs = "--ads-views @/logs/ads_views --product-views @/logs/product_views"
     shelfrank(f"merge-totals --batch first {logs} --output-dir @/totals")
     totals = RunningTotals(spark, f"{tmp_path}/totals").read().drop("last_date")

@@ -1,16 +1,19 @@
 """Maintenance jobs lose no row, touch only what they should, and can be repeated."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from shelfrank.models import TOP_CTR, TOP_PRODUCTS
 from shelfrank.plans.maintenance.archive import prune
 from shelfrank.plans.maintenance.corrections import repair, repaired_rankings, restate
+from shelfrank.plans.maintenance.erasure import DATED_BY, Erasure
 from shelfrank.plans.maintenance.running_totals import RunningTotals
 from shelfrank.plans.maintenance.serving_table import ServingTable
 from shelfrank.plans.serving.reads import recent_winners, recommendations
+from shelfrank.schemas import TABLES
 from shelfrank.settings import DEFAULT_RUN_DATE, run_dates
+from shelfrank.sources.arrival_log import ArrivalLog
 from shelfrank.sources.history_table import HistoryTable
 from shelfrank.sources.tables import Tables
 from tests.support import in_order, rows_of, table
@@ -39,6 +42,15 @@ def test_running_totals_count_repeated_rows_but_not_a_repeated_batch(spark, tmp_
     ]
 
 
+def test_a_small_batch_leaves_the_other_parts_of_the_totals_in_place(spark, tables, tmp_path):
+    RunningTotals(spark, str(tmp_path), parts=5).merge("history", tables.ads, tables.views)
+    totals = RunningTotals(spark, str(tmp_path))
+    rows, files = set(rows_of(totals.read())), set(totals.read().inputFiles())
+    totals.merge("small", table(spark, "ads_views", []), table(spark, "product_views", [("big", "p01", DAY)]))
+    assert len(files) == 5 and len(files & set(totals.read().inputFiles())) == 4
+    assert [row[:2] for row in rows ^ set(rows_of(totals.read()))] == [("big", "p01")] * 2
+
+
 def test_a_ranking_replaces_whole_lists_unless_they_are_newer(spark, tmp_path):
     serving = ServingTable(spark, str(tmp_path), TOP_PRODUCTS)
     ages = {"older": 1, "same": 0, "newer": -1, "unranked": 5}
@@ -94,3 +106,38 @@ def test_pruning_changes_no_answer_and_can_be_repeated_or_done_in_place(spark, t
     prune(live.read(), live, archive)
     assert rows_of(live.read().where("advertiser_id = 'big'")) == [next_month]
     assert in_order(rows_of(live.read()) + rows_of(archive.read())) == in_order([*rows_of(history), next_month])
+
+
+def test_compaction_keeps_every_row_spares_compact_days_and_refuses_to_lose_one(spark, tmp_path):
+    class LosesRows(ArrivalLog):
+        def _write_parts(self, rows):
+            return super()._write_parts(rows.where("product_id != '0'"))
+
+    log, busy, quiet = ArrivalLog(spark, str(tmp_path), TABLES["product_views"]), datetime(2024, 12, 1), datetime.max
+    delivery = [("A", str(number), DAY, busy) for number in range(50)] + [("A", "p", None, None)]
+    for name in "aabcdef":
+        log.append(name, table(spark, "product_views", delivery + [("A", "p", DAY, quiet)] * (name == "a")))
+    rows, quiet_files = rows_of(log.read()), log.read_days(["9999-12-31"]).inputFiles()
+    three_files = 3 * max(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    with pytest.raises(RuntimeError, match="do not hold the rows"):
+        LosesRows.open(spark, str(tmp_path)).compact(three_files)
+
+    assert log.compact(three_files) == ["2024-12-01", "unknown"] and log.compact(three_files) == []
+    assert len(rows) == 6 * 51 + 1 and rows_of(ArrivalLog.open(spark, str(tmp_path)).read()) == rows
+    assert len(log.read_days(["2024-12-01"]).inputFiles()) == 2
+    assert log.read_days(["9999-12-31"]).inputFiles() == quiet_files
+
+
+def test_an_erasure_that_stops_while_it_overwrites_is_finished_by_a_restart(spark, tables, tmp_path):
+    class StopsWhileOverwriting(Erasure):
+        def _write(self, rows, folder):
+            stops = folder == "tables/ads_views" and self._is_complete(folder)
+            super()._write(rows.where("raise_error('stopped') IS NULL") if stops else rows, folder)
+
+    with pytest.raises(Exception, match="stopped"):
+        StopsWhileOverwriting(spark, str(tmp_path)).run(tables)
+    Erasure(spark, str(tmp_path)).run(tables)
+    for name in DATED_BY:
+        left, exported = (rows_of(spark.read.parquet(f"{tmp_path}/{place}/{name}")) for place in ("tables", "export"))
+        assert exported == rows_of(tables[name].where("advertiser_id = 'inactive'")) != []
+        assert in_order(left + exported) == rows_of(tables[name])
