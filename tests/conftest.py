@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The generated tables at scale 0.01."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of generated tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
