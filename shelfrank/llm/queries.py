@@ -119,6 +119,21 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(model.score(docs), TOXICITY_THRESHOLD)
 
 
+QUERIES = (
+    simhash_groups,
+    line_dedup,
+    quality_scores,
+    quality_verdicts,
+    quality_rule_ablations,
+    substring_dedup,
+    sentencepiece_round_trip,
+    embedding_neighbours,
+    source_mix,
+    token_counts,
+    toxicity_scores,
+)
+
+
 def _stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(quality_rules.rule_ledger(read_corpus_table(spark, data_dir, "documents")), "rule-ledger")
 

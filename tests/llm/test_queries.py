@@ -13,21 +13,6 @@ from shelfrank.sources.workspace import materialize
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import NO_BROADCAST, assert_same_rows, in_order, rows_of, session_with
 
-QUERIES = [
-    queries.simhash_groups,
-    queries.line_dedup,
-    queries.quality_scores,
-    queries.quality_verdicts,
-    queries.quality_rule_ablations,
-    queries.substring_dedup,
-    queries.sentencepiece_round_trip,
-    queries.embedding_neighbours,
-    queries.source_mix,
-    queries.token_counts,
-    queries.toxicity_scores,
-    corpus_pipeline.run,
-]
-
 
 @pytest.fixture(scope="module")
 def empty_corpus(data_dir, tmp_path_factory) -> str:
@@ -37,7 +22,7 @@ def empty_corpus(data_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_corpus, run_case, query):
     def check(query) -> None:
         assert rows_of(query(spark, empty_corpus)) == []
