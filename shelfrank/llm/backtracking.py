@@ -7,60 +7,69 @@ the left: take the longest token that fits its predecessor, and step back where
 
 import math
 from array import array
-
-import ahocorasick
+from itertools import accumulate
+from operator import attrgetter, getitem
 
 from shelfrank.llm.piece_model import PieceModel
-from shelfrank.llm.tasks import Memo
+
+# The automaton and the tokens learn as they go, and start afresh after this many lessons.
+MAX_REMEMBERED = 2_000_000
 
 
 class BacktrackingEncoder:
-    """Encodes single words. It is built once per task, and remembers which tokens fit together."""
+    """Encodes single words. It is built once per task."""
 
     def __init__(self, model: PieceModel) -> None:
         self.model = model
-        self.matcher = ahocorasick.Automaton()
-        for piece in model.ids:
-            self.matcher.add_word(piece, (len(piece) - 1, piece))
-        self.matcher.make_automaton()
-        self.fits = Memo(self._fits)
-        self.next_shorter = Memo(self._next_shorter)
-        self.packed_ids = Memo(self._packed_ids)
+        self.endings = {piece[start:] for piece in model.ids for start in range(len(piece))}
+        self._start_afresh()
 
     def encode(self, word: str) -> bytes:
         """The ids of a word, packed as 32-bit integers."""
-        return b"".join(map(self.packed_ids.__getitem__, self.tokens(word)))
-
-    def tokens(self, word: str) -> list[str]:
-        """The tokens of a word. A character outside the vocabulary stands for itself."""
-        # Matches arrive in the order of their ends, so the last one seen for a start is its longest.
-        longest = [*word, ""]
-        for last, (reach, piece) in self.matcher.iter(word):
-            longest[last - reach] = piece
-
-        fits, next_shorter, size = self.fits, self.next_shorter, len(word)
+        if self.remembered > MAX_REMEMBERED:
+            self._start_afresh()
+        # Positions count the characters that are left, since the automaton reads the word from its end.
+        states = list(accumulate(reversed(word), getitem, initial=self.root))
+        left = len(word)
         # Only one sequence of tokens leads up to a position, so a position that has failed once always will.
-        failed = bytearray(size // 8 + 1)
-        tokens, at, token = [""], 0, longest[0]
-        while at < size:
-            end = at + len(token)
-            if not token:
-                failed[at >> 3] |= 1 << (at & 7)
-                at -= len(tokens[-1])
-                token = next_shorter[tokens.pop()]
-            elif not failed[end >> 3] >> (end & 7) & 1 and fits[tokens[-1], token]:
-                tokens.append(token)
-                at, token = end, longest[end]
+        failed = bytearray(left // 8 + 1)
+        chosen = [self.root.longest]
+        token = states[left].longest
+        while left:
+            rest = left - token.size
+            if rest == left:
+                failed[left >> 3] |= 1 << (left & 7)
+                left += chosen[-1].size
+                token = chosen.pop().shorter
+            elif chosen[-1][token.text] and not failed[rest >> 3] >> (rest & 7) & 1:
+                chosen.append(token)
+                left, token = rest, states[rest].longest
             else:
-                token = next_shorter[token]
-        return tokens[1:]
+                token = token.shorter
+        return b"".join(map(attrgetter("packed_ids"), chosen))
+
+    def state_for(self, text: str) -> "_State":
+        """The state of the longest start of ``text`` that ends a piece, which is where failure links lead."""
+        while len(text) > 1 and text not in self.endings:
+            text = text[:-1]
+        if text not in self.states:
+            self.states[text] = _State(self, text)
+        return self.states[text]
 
-    def _fits(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the characters of both tokens anew, best score and then leftmost first, gives them back."""
+    def longest_token(self, text: str) -> "_Token":
+        """The longest token that ``text`` begins with. A character outside the vocabulary stands for itself."""
+        while len(text) > 1 and text not in self.model.ids:
+            text = text[:-1]
+        if text not in self.tokens:
+            self.tokens[text] = _Token(self, text)
+        return self.tokens[text]
+
+    def merged(self, text: str) -> list[str]:
+        """Merge the characters of a short text, best score and then leftmost first."""
         score_of, never = self.model.scores.get, -math.inf
-        symbols = list("".join(pair))
+        symbols = list(text)
         scores = [score_of(left + right, never) for left, right in zip(symbols, symbols[1:])]
-        while (best := max(scores, default=never)) != never:
+        while scores and (best := max(scores)) != never:
             at = scores.index(best)
             symbols[at] += symbols.pop(at + 1)
             del scores[at]
@@ -68,16 +77,42 @@ class BacktrackingEncoder:
                 scores[at - 1] = score_of(symbols[at - 1] + symbols[at], never)
             if at < len(scores):
                 scores[at] = score_of(symbols[at] + symbols[at + 1], never)
-        return symbols == [token for token in pair if token]
-
-    def _next_shorter(self, token: str) -> str:
-        """The longest token that ``token`` begins with, other than itself; empty for a single character."""
-        shorter = token[:-1]
-        while len(shorter) > 1 and shorter not in self.model.ids:
-            shorter = shorter[:-1]
-        return shorter
-
-    def _packed_ids(self, token: str) -> bytes:
-        known = self.model.ids.get(token)
-        ids = [self.model.byte_ids[byte] for byte in token.encode()] if known is None else [known]
-        return array("i", ids).tobytes()
+        return symbols
+
+    def _start_afresh(self) -> None:
+        self.remembered, self.states, self.tokens = 0, {}, {}
+        self.root = self.state_for("")
+
+
+class _State(dict):
+    """A state of the Aho-Corasick automaton of the reversed pieces, mapping each character to the next state.
+
+    Read backwards, a word thus gives the ``longest`` token that starts at each of its positions.
+    """
+
+    __slots__ = ("encoder", "longest", "text")
+
+    def __init__(self, encoder: BacktrackingEncoder, text: str) -> None:
+        self.encoder, self.text, self.longest = encoder, text, encoder.longest_token(text)
+
+    def __missing__(self, character: str) -> "_State":
+        self.encoder.remembered += 1
+        return self.setdefault(character, self.encoder.state_for(character + self.text))
+
+
+class _Token(dict):
+    """A token, mapping the text of another to whether that may follow it: whether re-merging gives both back."""
+
+    __slots__ = ("encoder", "packed_ids", "shorter", "size", "text")
+
+    def __init__(self, encoder: BacktrackingEncoder, text: str) -> None:
+        self.encoder, self.text, self.size = encoder, text, len(text)
+        self.shorter = encoder.longest_token(text[:-1]) if text else None
+        model = encoder.model
+        ids = [model.ids[text]] if text in model.ids else [model.byte_ids[byte] for byte in text.encode()]
+        self.packed_ids = array("i", ids).tobytes()
+
+    def __missing__(self, following: str) -> bool:
+        self.encoder.remembered += 1
+        both = [self.text, following] if self.text else [following]
+        return self.setdefault(following, self.encoder.merged(self.text + following) == both)

@@ -1,6 +1,5 @@
 """Encoding texts to SentencePiece ids and decoding them again, with the results of the library."""
 
-import re
 from array import array
 from collections.abc import Callable
 from itertools import pairwise
@@ -17,8 +16,6 @@ from shelfrank.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, PieceModel
 from shelfrank.llm.tasks import Batches, Memo, map_batches, map_texts
 from shelfrank.schemas import require_columns
 
-# No piece holds a space after another character, so these stretches are encoded apart.
-SPACED_WORD = re.compile(" *[^ ]*")
 ESCAPED_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
@@ -40,7 +37,7 @@ def encode(docs: DataFrame, model: PieceModel, add_begin: bool = False, add_end:
         packed_ids = Memo(BacktrackingEncoder(PieceModel(**shared.value)).encode).__getitem__
 
         def encode_text(text: bytes) -> tuple[np.ndarray]:
-            words = SPACED_WORD.findall(prefix + text.decode(errors="replace").replace(SPACE_MARK, " ")) if text else []
+            words = spaced_words(prefix + text.decode(errors="replace")) if text else []
             return (np.frombuffer(opening + b"".join(map(packed_ids, words)) + closing, np.int32),)
 
         return encode_text
@@ -48,6 +45,11 @@ def encode(docs: DataFrame, model: PieceModel, add_begin: bool = False, add_end:
     return map_texts(utf8_texts(docs), "ids array<int>", start)
 
 
+def spaced_words(text: str) -> list[str]:
+    """Cut a text before each run of spaces. No piece spans such a place, so the parts are encoded apart."""
+    return text.replace(SPACE_MARK, " ").replace(" ", f"{SPACE_MARK} ").replace(f" {SPACE_MARK}", " ").split(SPACE_MARK)
+
+
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """The ``doc_id`` and ``ids`` of each row, and the ``text`` that they stand for.
 
