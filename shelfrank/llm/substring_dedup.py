@@ -20,11 +20,15 @@ from shelfrank.functions.bits import bit_at
 from shelfrank.llm.corpus import IDENTITY, identity, utf8_texts, with_notes
 from shelfrank.llm.count_min import KEYS_PER_BLOCK, sketch_repeats
 from shelfrank.llm.tasks import Batches, hashes_of, map_batches, map_texts, records
+from shelfrank.operators.joins import sieve
 from shelfrank.sources.workspace import materialize
 
 WINDOW_WORDS = 50
 # A task remembers this many windows, so that a passage in very many documents leaves it only once.
 REMEMBERED_WINDOWS = 400_000
+# Windows travel with their anchor, which keeps runs together. Those of a crowded one lose it and go singly.
+CROWDED_ANCHOR_RUNS = 100
+NO_ANCHOR = 0
 
 WORD_AND_GAP = re.compile(rb"\S+\s*")
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -91,7 +95,10 @@ def _suspect_runs(docs: DataFrame, window_words: int, keys_per_block: float) ->
     runs = anchored.select(*IDENTITY, "bounds", F.posexplode("anchors").alias("run", "anchor"))
     bounds, run = F.col("bounds"), F.col("run")
     runs = runs.select(*IDENTITY, "anchor", bounds[run].alias("start"), bounds[run + 1].alias("end"))
-    suspects = sketch.maybe_repeated(runs, "anchor")
+    suspects = materialize(sketch.maybe_repeated(runs, "anchor"), "suspects")
+    crowded = suspects.groupBy("anchor").count().where(F.col("count") > CROWDED_ANCHOR_RUNS)
+    common, rare = sieve(suspects, crowded, ["anchor"])
+    suspects = rare.unionByName(common.withColumn("anchor", F.lit(NO_ANCHOR)))
     return suspects.groupBy(IDENTITY).agg(F.collect_set(F.struct("anchor", "start", "end")).alias("runs"))
 
 
@@ -127,7 +134,7 @@ def _window_rows(
     window_words: int,
     first_seen: dict[bytes, int],
 ) -> pa.RecordBatch:
-    """One row per suspect window of a document, routed by its anchor.
+    """One row per suspect window of a document, with a ``route`` that equal windows share.
 
     A window that this task has already met in an earlier document is ``settled``. It needs no
     digest, and goes with its own document instead of crowding the task of a common passage.
@@ -142,9 +149,10 @@ def _window_rows(
 
     settled = np.fromiter(map(first_seen.setdefault, digests, repeat(doc_order)), np.int64) < doc_order
     high, low = np.where(settled, 0, np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T)
+    anchor = np.repeat(anchors, sizes)
     return pa.record_batch(
         {
-            "route": np.where(settled, doc_order ^ text_hash, np.repeat(anchors, sizes)),
+            "route": np.select([settled, anchor == NO_ANCHOR], [doc_order ^ text_hash, high], anchor),
             "high": high,
             "low": low,
             "doc_order": np.full(len(starts), doc_order),
