@@ -118,7 +118,10 @@ def _blocks(vectors: DataFrame, block_values: int) -> int:
 
 
 def _in_cells(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-    """Put each row in one block of its own kind, and copy it to every block of the other."""
+    """Put each row in one block of its own kind, and copy it to every block of the other.
+
+    The block follows from the row alone, so a retried task deals its rows as the first attempt did.
+    """
     return rows.select(
         *[F.col(name).alias(name) for name in rows.columns],
         F.size("embedding").alias("dimensions"),

@@ -58,8 +58,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rule ledger of all documents, and give its measurements with the default policy's verdict."""
     verdicts = quality_rules.apply_policy(_stored_ledger(spark, data_dir))
     base_failed = ~quality_rules.BASE_POLICY.keeps(F.col("failures"))
-    measurements = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return verdicts.select("doc_id", *measurements, base_failed.alias("base_failed"), "kept", "failures", "policy")
+    leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    others = [name for name in verdicts.columns if name not in leading]
+    return verdicts.withColumn("base_failed", base_failed).select(*leading, *others)
 
 
 def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The named queries and the pipeline, from a data folder to their results."""
 
+from collections import Counter
+
 import duckdb
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +12,7 @@ from shelfrank.catalog import sql_definition
 from shelfrank.llm import queries
 from shelfrank.llm.corpus import LAYOUTS
 from shelfrank.sources.workspace import materialize
-from tests.llm.support import documents, odd_rows, prose
+from tests.llm.support import documents, odd_rows, prose, words_of
 from tests.support import NO_BROADCAST, assert_same_rows, in_order, rows_of, session_with
 
 
@@ -68,3 +70,25 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     library = SentencePieceProcessor(model_file=str(queries.tokenizer_file(queries.PIECE_MODEL_FILE)))
     expected = [(row.doc_id, library.encode(row.text, add_eos=True)) for row in results["source_mixing"]]
     assert in_order((row.doc_id, row.ids) for row in results["sentencepiece"]) == in_order(expected)
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_odd_rows_as_its_own_input(spark, run_case, name):
+    rows = odd_rows()
+    with_words = [doc_id for doc_id, text in rows if words_of(text)]
+    expected_ids = {
+        "quality_rules": [None, 1009, 1100, 1100, 1101, 1101],
+        "line_dedup": [doc_id for doc_id, _ in rows],
+        "simhash_near_dedup": [1000, *range(1004, 1010), 1100, 1101, 1101, None],
+        "sentencepiece": [doc_id for doc_id, _ in rows],
+    }
+
+    def check(name: str) -> None:
+        result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, rows), "")
+        ids = Counter(row.doc_id for row in result.collect())
+        if name == "source_mixing":
+            assert Counter(with_words) <= ids <= Counter(with_words * 2)
+        else:
+            assert ids == Counter(expected_ids[name])
+
+    run_case(check)
