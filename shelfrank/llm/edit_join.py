@@ -10,25 +10,23 @@ from collections.abc import Iterable
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.edit_distance import within_edits
-from shelfrank.llm.tasks import Batches, Forest, map_batches, records
+from shelfrank.llm.edit_tiles import EditTile
+from shelfrank.llm.tasks import Batches, map_batches, records
 from shelfrank.operators.joins import balanced_join, sieve
 from shelfrank.operators.sizing import spread
 from shelfrank.sources.workspace import materialize
 
-# A bucket is cut into blocks of about this many lines. A long line counts once more per CHARS_PER_LINE.
-BLOCK_LINES = 4000
-CHARS_PER_LINE = 1000
+# No block of a bucket has much more than this many lines. A long line counts once more per CHARS_PER_LINE.
+BLOCK_LINES = 30_000
+CHARS_PER_LINE = 500
+# Far smaller buckets are already cut into a few blocks, so that several tasks share them.
+SHARED_FROM_LINES, SHARED_BLOCKS = 150, 6
 LINKS_PER_BATCH = 10_000
 
-# Odd multipliers that scatter a pair of characters over 64 bits.
-PAIR_MIXERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-
 
 def line_id(line: Column) -> Column:
     """The 128-bit digest by which a line is known."""
@@ -89,7 +87,8 @@ def _entries(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
 def _tiles(members: DataFrame, block_lines: int) -> DataFrame:
     """Deal each bucket into tiles, one per pair of its blocks. Nearly every bucket is a single block."""
     load = F.sum(1 + F.length("line") / CHARS_PER_LINE)
-    sizes = members.groupBy("bucket").agg(F.ceil(load / block_lines).alias("blocks"))
+    blocks = F.greatest(F.ceil(load / block_lines), F.least(F.ceil(load / SHARED_FROM_LINES), F.lit(SHARED_BLOCKS)))
+    sizes = members.groupBy("bucket").agg(blocks.alias("blocks"))
     dealt = balanced_join(members, sizes, ["bucket"]).select(
         "*",
         F.pmod(F.xxhash64("line"), "blocks").alias("block"),
@@ -105,23 +104,13 @@ def _tiles(members: DataFrame, block_lines: int) -> DataFrame:
     return spread(tiles, "tile").sortWithinPartitions("tile")
 
 
-def _tile_links(tile: list[tuple], max_edits: int) -> Iterable[tuple[bytes, bytes]]:
-    """Verify indexed lines against the lines on the opposite side (side 0 faces itself), unless already connected."""
-    _, sides, indexed, ids, lines = zip(*tile)
-    sides, sizes = np.array(sides), np.array([len(line) for line in lines])
-    parities = np.array([_pair_parities(line) for line in lines])
-    forest = Forest(len(lines))
-    for ours in np.flatnonzero(indexed):
-        plausible = (abs(sizes - sizes[ours]) <= max_edits) & (sides == -sides[ours])
-        plausible &= np.bitwise_count(parities ^ parities[ours]) <= 4 * max_edits
-        for theirs in np.flatnonzero(plausible & (forest.root != forest.root[ours])):
-            if forest.root[theirs] != forest.root[ours] and within_edits(lines[ours], lines[theirs], max_edits):
-                forest.connect(ours, theirs)
-    return ((ids[item], ids[root]) for item, root in zip(*forest.links()) if ids[item] != ids[root])
-
-
-def _pair_parities(line: str) -> np.uint64:
-    """64 bits of which every pair of adjacent characters flips one. An edit changes at most four of them."""
-    points = np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.uint64)
-    bits = (points[:-1] * PAIR_MIXERS[0] + points[1:] * PAIR_MIXERS[1]) >> np.uint64(58)
-    return np.bitwise_xor.reduce(np.uint64(1) << bits)
+def _tile_links(rows: list[tuple], max_edits: int) -> Iterable[tuple[bytes, bytes]]:
+    """Join the indexed lines of each side of a tile with the lines of the opposite side. Side 0 faces itself."""
+    _, sides, indexed, ids, lines = zip(*rows)
+    tile = EditTile(lines, max_edits)
+    for side in set(sides):
+        ours = [line for line, own in enumerate(sides) if own == side and indexed[line]]
+        # Two indexed lines need to meet from one of their sides only.
+        theirs = [line for line, own in enumerate(sides) if own == -side and not (side < 0 and indexed[line])]
+        tile.join(ours, theirs)
+    return ((ids[line], ids[root]) for line, root in tile.links() if ids[line] != ids[root])

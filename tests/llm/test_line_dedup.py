@@ -2,13 +2,16 @@
 
 import hashlib
 import random
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfrank.llm import edit_tiles
 from shelfrank.llm.edit_distance import within_edits
 from shelfrank.llm.edit_join import edit_links
+from shelfrank.llm.edit_tiles import EditTile, segment_buckets
 from shelfrank.llm.line_dedup import dedup_lines
 from tests.llm.support import classes_from, classes_of, documents, edit_distance, edited, odd_rows, prose
 from tests.support import in_order, rows_of
@@ -47,6 +50,37 @@ def test_the_join_connects_what_all_pairs_connect(spark, max_edits, block_lines)
     assert classes_from(lines, links) == classes_of(lines, similar)
 
 
+def test_similar_texts_share_a_bucket_in_which_their_rests_are_similar_too():
+    rng = random.Random(1)
+    for _ in range(5000):
+        max_edits, text = rng.randrange(4), "".join(rng.choices("abc", k=rng.randrange(12)))
+        buckets = segment_buckets([(0, text), (1, "unlike")], [(2, edited(text, max_edits, rng, "abc"))], max_edits)
+        pairs = (pair for bucket in buckets for pair in product(*bucket))
+        assert any(line == 0 and edit_distance(ours, theirs) <= max_edits for (line, ours), (_, theirs) in pairs)
+
+
+@pytest.mark.parametrize("max_edits", [0, 1, 2, 3])
+def test_partitioning_a_tile_again_and_again_loses_no_pair(monkeypatch, max_edits):
+    monkeypatch.setattr(edit_tiles, "PARTITION_COST", 0)
+    rng = random.Random(max_edits)
+    for size in range(2, 16):
+        fields = ["".join(rng.choices("abc", k=size)) for _ in range(20)]
+        lines = [f"id {edited(field, rng.randint(0, 2), rng, 'abc')}." for field in fields * 2]
+        tile = EditTile(lines, max_edits)
+        tile.join(range(20), range(20, 40))
+        pairs = product(range(20), range(20, 40))
+        expected = [(ours, theirs) for ours, theirs in pairs if edit_distance(lines[ours], lines[theirs]) <= max_edits]
+        assert classes_from(range(40), tile.links()) == classes_from(range(40), expected)
+
+
+def test_lines_of_one_template_are_not_verified_in_all_pairs(monkeypatch):
+    rng, verified = random.Random(1), []
+    monkeypatch.setattr(edit_tiles, "within_edits", lambda *pair: verified.append(pair) or within_edits(*pair))
+    lines = [f"Posted by user {rng.randrange(10**8)} on the made-up forum" for _ in range(5000)]
+    EditTile(lines, 2).join(range(len(lines)), range(len(lines)))
+    assert len(verified) < 40 * len(lines)
+
+
 def test_only_the_first_line_of_each_class_stays(spark):
     notice, long_line = "Copyright 2020 by the made-up press", prose(1, 20_000)
     cases = [
