@@ -62,16 +62,21 @@ class Erasure:
         return reduce(DataFrame.unionByName, side_by_side(self.spark, lines_of, DATED_BY))
 
     def _erase(self, name: str, sources: Tables, former: DataFrame) -> None:
-        copy, remaining = f"tables/{name}", f"remaining/{name}"
-        if not self._is_complete(remaining):
+        if self._is_complete(f"checked/{name}"):
+            return
+        copy, staging, own = f"tables/{name}", f"remaining/{name}", folders.OwnFolders()
+        attempts = [f"{staging}/{attempt}" for attempt in folders.names_in(self.spark, f"{self.path}/{staging}")]
+        remaining = next(filter(self._is_complete, attempts), None)
+        if remaining is None:
             rows = self._step(copy, lambda: sources[name])
             self._step(f"export/{name}", lambda: _rows_of(rows, former))
+            remaining = own.new(f"{self.path}/{staging}", "rows").removeprefix(f"{self.path}/")
             self._write(balanced_join(rows, former, ADVERTISER, "left_anti").select(rows.columns), remaining)
-        if not self._is_complete(f"checked/{name}"):
-            self._write(self._read(remaining), copy)
-            if not _rows_of(self._read(copy), former).isEmpty():
-                raise RuntimeError(f"{self.path}/{copy} still holds rows of a former advertiser")
-            folders.write_line(self.spark, f"{self.path}/checked/{name}/_SUCCESS", "")
+        self._write(self._read(remaining), copy)
+        if not _rows_of(self._read(copy), former).isEmpty():
+            raise RuntimeError(f"{self.path}/{copy} still holds rows of a former advertiser")
+        folders.write_line(self.spark, f"{self.path}/checked/{name}/_SUCCESS", "")
+        own.remove_all(self.spark)
 
     def _step(self, folder: str, rows: Callable[[], DataFrame]) -> DataFrame:
         if not self._is_complete(folder):

@@ -71,4 +71,5 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty table that the optimizer can see is empty, so joins and unions with it vanish."""
-    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(nulls).where(F.lit(False))

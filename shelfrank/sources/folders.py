@@ -85,6 +85,12 @@ class OwnFolders:
         self._made.add(folder)
         return folder
 
+    def subdivide(self, folder: str, names: Collection[str]) -> None:
+        """Let the named entries of a folder that was handed out here be kept or removed one by one."""
+        if folder not in self._made:
+            raise ValueError(f"{folder} was not made here")
+        self._made.update(f"{folder}/{name}" for name in names)
+
     def made(self) -> frozenset[str]:
         """The paths handed out and not yet removed."""
         return frozenset(self._made)

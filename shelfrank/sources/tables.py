@@ -9,6 +9,7 @@ from shelfrank.models import RankingModel, stack_rankings
 from shelfrank.schemas import TABLES, cast_by_name
 from shelfrank.sources import folders
 from shelfrank.sources.csv_files import read_csv
+from shelfrank.sources.versioned_table import VersionedTable, is_versioned
 
 CATALOG_PREFIX = "table:"
 CSV_SUFFIXES = (".csv", ".csv.gz")
@@ -25,17 +26,22 @@ def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFr
     """Read a table by column name and give the columns that ``schema`` knows their types.
 
     ``location`` is ``table:NAME`` for a table of the session's catalog, a path or pattern
-    ending in ``.csv`` or ``.csv.gz`` for headed CSV files, or any other path for Parquet.
+    ending in ``.csv`` or ``.csv.gz`` for headed CSV files, or any other path for Parquet. Of a
+    table that the library updates in place, such as a compacted log, the current version is read.
     """
     if location.startswith(CATALOG_PREFIX):
         return cast_by_name(spark.table(location.removeprefix(CATALOG_PREFIX)), schema)
     if location.rstrip("/").endswith(CSV_SUFFIXES):
         return read_csv(spark, location, schema)
+    if is_versioned(spark, location):
+        return cast_by_name(VersionedTable.open(spark, location).read(), schema)
     return cast_by_name(spark.read.parquet(location), schema)
 
 
 def stream_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """The Parquet file at ``location``, or the files that are and will be under it, as a stream. Nothing is copied."""
+    if is_versioned(spark, location):
+        raise ValueError(f"{location} is updated in place, so a stream of its files would repeat rows")
     partitioned = any(name.partition("=")[0] in schema.names for name in folders.names_in(spark, location))
     if not folders.is_folder(spark, location):
         # Spark streams a single file only if a pattern names it.

@@ -21,6 +21,11 @@ from shelfrank.sources import folders
 PART_PREFIX = "part="
 
 
+def is_versioned(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a ``VersionedTable``, whose files must not be read as plain Parquet."""
+    return folders.exists(spark, f"{path}/commits")
+
+
 class VersionedTable:
     """A table that is updated by atomic changes. It takes one writer at a time.
 
@@ -66,20 +71,23 @@ class VersionedTable:
     def commit(self, rows: DataFrame, parts: Collection[str] | None = None, change: str | None = None) -> None:
         """Replace ``parts``, or the whole table, with ``rows``. A named ``change`` is applied only once.
 
-        Folders that this object wrote are removed once two commits in a row have not used
-        them, which leaves readers of the previous version time to finish.
+        Parts that this object wrote are removed once two commits in a row have not used them,
+        which leaves readers of the previous version time to finish.
         """
         change = change or uuid4().hex
         if change not in self._changes:
             self._switch(change, parts, self._write(conform(rows, self.schema)))
 
     def unused_folders(self) -> list[str]:
-        """The folders of superseded or broken changes, which a retention job may remove while nothing writes."""
-        stored = {f"{self.path}/{name}" for name in folders.names_in(self.spark, self.path) if name.startswith("rows-")}
-        return sorted(stored - self._folders_in_use())
+        """The folders of superseded parts and broken changes, which a retention job may remove while nothing writes."""
+        in_use, names = self._folders_in_use(), folders.names_in(self.spark, self.path)
+        changes = {f"{self.path}/{name}" for name in names if name.startswith("rows-")}
+        parts = {f"{folder}/{name}" for folder in changes & in_use for name in folders.names_in(self.spark, folder)}
+        return sorted((changes | parts) - in_use)
 
     def _folders_in_use(self) -> set[str]:
-        return {f"{self.path}/{folder.partition('/')[0]}" for folder in self._parts.values()}
+        """The folders of the current parts, and those of the changes that wrote them."""
+        return {f"{self.path}/{name}" for folder in self._parts.values() for name in (folder, folder.partition("/")[0])}
 
     def _scan(self, part_folders: Collection[str]) -> DataFrame:
         if not part_folders:
@@ -97,6 +105,7 @@ class VersionedTable:
         name = folder.rpartition("/")[2]
         rows.write.partitionBy("part").parquet(folder)
         entries = [entry for entry in folders.names_in(self.spark, folder) if entry.startswith(PART_PREFIX)]
+        self._written.subdivide(folder, entries)
         return {unquote(entry.removeprefix(PART_PREFIX)): f"{name}/{entry}" for entry in entries}
 
     def _switch(self, change: str, parts: Collection[str] | None, written: dict[str, str]) -> None:

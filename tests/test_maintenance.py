@@ -15,7 +15,7 @@ from shelfrank.schemas import TABLES
 from shelfrank.settings import DEFAULT_RUN_DATE, run_dates
 from shelfrank.sources.arrival_log import ArrivalLog
 from shelfrank.sources.history_table import HistoryTable
-from shelfrank.sources.tables import Tables
+from shelfrank.sources.tables import Tables, read_table
 from tests.support import in_order, rows_of, table
 
 DAY = DEFAULT_RUN_DATE
@@ -123,7 +123,7 @@ def test_compaction_keeps_every_row_spares_compact_days_and_refuses_to_lose_one(
         LosesRows.open(spark, str(tmp_path)).compact(three_files)
 
     assert log.compact(three_files) == ["2024-12-01", "unknown"] and log.compact(three_files) == []
-    assert len(rows) == 6 * 51 + 1 and rows_of(ArrivalLog.open(spark, str(tmp_path)).read()) == rows
+    assert len(rows) == 6 * 51 + 1 and rows_of(read_table(spark, str(tmp_path), TABLES["product_views"])) == rows
     assert len(log.read_days(["2024-12-01"]).inputFiles()) == 2
     assert log.read_days(["9999-12-31"]).inputFiles() == quiet_files
 

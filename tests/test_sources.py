@@ -185,6 +185,7 @@ def test_a_change_rewrites_only_its_parts_and_removes_only_its_own_old_folders(s
         versioned.commit(pairs("a", value), parts=["a", "b"])
     assert rows_of(versioned.read()) == [("a", 4), ("c", 1)] and versioned.read(["c"]).inputFiles() == files_of_c
     assert of_earlier_run.exists() and len(list(tmp_path.glob("rows-*"))) == 4
+    assert len(list(tmp_path.glob("rows-*/part=a"))) == 2
     assert str(of_earlier_run) in versioned.unused_folders() and len(versioned.unused_folders()) == 2
     with pytest.raises(ValueError, match="does not replace"):
         versioned.commit(pairs("c", 5), parts=["a"])
