@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfrank.catalog import all_queries, sql_definition
 from tests.support import NO_BROADCAST, assert_matches_sql, physical_plan, rows_of, session_with
@@ -13,6 +14,23 @@ STATED = [name for name, function in QUERIES.items() if sql_definition(function)
 UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
 
 
+@pytest.fixture(scope="module", autouse=True)
+def guarded_writes():
+    """Hold everything that a query writes to the same standard as the plan that it returns."""
+
+    def guarded(write):
+        def checked_write(writer, *arguments, **options):
+            assert not UNSCALABLE_STEPS.search(physical_plan(writer._df))
+            return write(writer, *arguments, **options)
+
+        return checked_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "csv", "jdbc"):
+            patch.setattr(DataFrameWriter, name, guarded(getattr(DataFrameWriter, name)))
+        yield
+
+
 def compare(spark, folder: str, name: str) -> None:
     result = QUERIES[name](spark, folder)
     assert_matches_sql(result, sql_definition(QUERIES[name]), folder)
