@@ -7,13 +7,19 @@ length: lines in one narrow band of lengths share a layout and meet no others bu
 """
 
 from collections.abc import Iterable
-from itertools import chain, groupby, islice
+from functools import lru_cache, partial
+from itertools import chain, groupby, islice, product
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
+from shelfrank.llm.columns import BLANKS, let
+from shelfrank.llm.corpus import IDENTITY, identity, utf8_texts, with_notes
 from shelfrank.llm.edit_tiles import EditTile
 from shelfrank.llm.tasks import Batches, map_batches, records
 from shelfrank.operators.joins import balanced_join, sieve
@@ -27,29 +33,55 @@ CHARS_PER_LINE = 500
 SHARED_FROM_LINES, SHARED_BLOCKS = 150, 6
 LINKS_PER_BATCH = 10_000
 
+PLACE = [*IDENTITY, "position"]
+ENTRY = ["bucket", "indexed", "line_id"]
+LINE_INDEX = "doc_order long, text_hash long, position int, line_id binary, buckets array<long>"
 
-def line_id(line: Column) -> Column:
-    """The 128-bit digest by which a line is known."""
-    return F.unhex(F.md5(line))
 
+def index_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """Every line that is not blank: its ``PLACE``, its 128-bit ``line_id`` and the ``buckets`` that it probes.
 
-def edit_links(lines: DataFrame, max_edits: int, min_chars: int, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Links (``source``, ``target``) between ``line_id`` values that connect exactly what the similar pairs connect.
-
-    Two values of ``line`` are similar if both have at least ``min_chars`` characters and they are
-    at most ``max_edits`` edits apart. ``lines`` may hold repeats, and is scanned twice: first only
-    hashes are shuffled, and then the text of the few lines that share a bucket.
+    The first ``max_edits + 1`` buckets are those of its own segments, in which it is indexed.
+    A line of fewer than ``min_chars`` characters has none.
     """
     if not 0 <= max_edits < min_chars:
         raise ValueError("max_edits must be at least 0 and less than min_chars")
-    entries = _entries(lines, max_edits, min_chars)
-    hashed = entries.withColumn("content", F.xxhash64("line"))
+    columns = to_arrow_schema(StructType.fromDDL(LINE_INDEX))
+
+    def index(batches: Batches) -> Batches:
+        probes_for = lru_cache(10_000)(partial(_probes, max_edits=max_edits, min_chars=min_chars))
+        for batch in batches:
+            rows = []
+            for doc_order, text_hash, text in records([batch]):
+                for position, line in enumerate(map(bytes.strip, text.split(b"\n"))):
+                    if line:
+                        wide = line.decode(errors="replace").encode("utf-32-le")
+                        probes = probes_for(len(wide) // 4)
+                        buckets = [xxh3_64_intdigest(wide[part], seed) >> 1 for part, seed in probes]
+                        rows.append((doc_order, text_hash, position, xxh3_128_digest(line), buckets))
+            if rows:
+                yield pa.record_batch(list(map(pa.array, zip(*rows), columns.types)), names=columns.names)
+
+    return map_batches(utf8_texts(docs, *identity()).drop("doc_id"), index, LINE_INDEX)
+
+
+def edit_links(docs: DataFrame, lines: DataFrame, max_edits: int, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Links (``source``, ``target``) between ``line_id`` values that connect exactly what the similar pairs connect.
+
+    ``lines`` is the stored ``index_lines`` of ``docs``. Only hashes are shuffled until the few lines
+    are known that share a bucket with another; their text is then fetched from one document each.
+    """
+    hashed = lines.withColumn("content", F.xxhash64("line_id"))
+    entries = hashed.select("*", F.posexplode("buckets").alias("probe", "bucket"))
+    entries = entries.withColumn("indexed", F.col("probe") <= max_edits)
     contested = (F.min("content") != F.max("content")) & F.bool_or("indexed")
-    shared = hashed.groupBy("bucket").agg(contested.alias("contested")).where("contested").select("bucket")
+    shared = entries.groupBy("bucket").agg(contested.alias("contested")).where("contested").select("bucket")
     shared = materialize(shared, "buckets")
 
-    candidates, _ = sieve(entries, shared, ["bucket"])
-    members = materialize(balanced_join(candidates.distinct(), shared, ["bucket"], "left_semi"), "candidates")
+    maybe, _ = sieve(entries, shared, ["bucket"])
+    distinct = maybe.groupBy(ENTRY).agg(F.min(F.struct(*PLACE)).alias("place"))
+    candidates = balanced_join(distinct, shared, ["bucket"], "left_semi").select(*ENTRY, "place.*")
+    members = materialize(_with_text(candidates, docs), "candidates")
 
     def verify(batches: Batches) -> Batches:
         tiles = groupby(records(batches), key=itemgetter(0))
@@ -60,28 +92,31 @@ def edit_links(lines: DataFrame, max_edits: int, min_chars: int, block_lines: in
     return map_batches(_tiles(members, block_lines), verify, "source binary, target binary")
 
 
-def _entries(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """Each ``line`` with every ``bucket`` that it probes; it is also ``indexed`` in those of its own segments."""
-    band_width = 4 * (max_edits + 1)
-    size, floor = F.col("size"), F.col("floor")
-    sized = lines.select("line", F.length("line").alias("size")).where(size >= min_chars)
-    # The shortest lines of a band may be similar to the longest of the band below, and visit it too.
+def _probes(size: int, max_edits: int, min_chars: int) -> list[tuple[slice, int]]:
+    """For a line of ``size`` characters, each stretch of its UTF-32 bytes to be hashed, and the seed of its index."""
+    count, band_width = max_edits + 1, 4 * (max_edits + 1)
     own_floor = size - (size - min_chars) % band_width
-    floors = F.when(size - own_floor < max_edits, F.array(own_floor, own_floor - band_width))
-    banded = sized.withColumn("floor", F.explode(floors.otherwise(F.array(own_floor)))).where(floor >= min_chars)
+    # The shortest lines of a band may be similar to the longest of the band below, and visit it too.
+    floors = [own_floor, own_floor - band_width] if size - own_floor < max_edits else [own_floor]
+    probes = []
+    for floor, shift, segment in product(floors, sorted(range(-max_edits, count), key=abs), range(count)):
+        if floor >= min_chars and abs(shift) <= min(segment, max_edits - segment):
+            width = floor // count
+            start = shift + (segment * width if 2 * segment <= max_edits else size - (count - segment) * width)
+            probes.append((slice(4 * start, 4 * (start + width)), floor * count + segment))
+    return probes
+
+
+def _with_text(candidates: DataFrame, docs: DataFrame) -> DataFrame:
+    """Replace the ``PLACE`` of each candidate with its ``line``."""
+    wanted = candidates.groupBy(IDENTITY).agg(F.collect_list(F.struct(*ENTRY, "position")).alias("wanted"))
 
-    def bucket(segment: int, shift: int) -> Column:
-        width = F.floor(floor / (max_edits + 1)).cast("int")
-        start = segment * width if 2 * segment <= max_edits else size - (max_edits + 1 - segment) * width
-        return F.xxhash64(floor, F.lit(segment), F.col("line").substr(start + shift + 1, width))
+    def fetched(lines: Column) -> Column:
+        return F.transform("wanted", lambda entry: entry.withField("line", lines[entry["position"]]))
 
-    segments = range(max_edits + 1)
-    reach = [min(segment, max_edits - segment) for segment in segments]
-    own = [bucket(segment, 0) for segment in segments]
-    shifted = [bucket(at, shift) for at in segments for shift in range(-reach[at], reach[at] + 1) if shift]
-    probes = banded.select("*", F.posexplode(F.array(*own, *shifted)).alias("probe", "bucket"))
-    indexed = (F.col("probe") < len(own)) & (size - floor < band_width)
-    return probes.select("bucket", indexed.alias("indexed"), "line")
+    found = with_notes(docs, materialize(wanted, "wanted-lines"), "inner")
+    rows = found.select(F.inline(let(F.split("row.text", "\n"), fetched)))
+    return rows.select(*ENTRY, F.btrim("line", F.lit(BLANKS)).alias("line")).distinct()
 
 
 def _tiles(members: DataFrame, block_lines: int) -> DataFrame:
@@ -98,7 +133,7 @@ def _tiles(members: DataFrame, block_lines: int) -> DataFrame:
         F.concat_ws(":", "bucket", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),
         F.signum(F.col("block") - F.col("partner")).cast("byte").alias("side"),
         "indexed",
-        line_id(F.col("line")).alias("line_id"),
+        "line_id",
         "line",
     )
     return spread(tiles, "tile").sortWithinPartitions("tile")

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.columns import BLANKS, let
-from shelfrank.llm.corpus import IDENTITY, identified, with_notes
-from shelfrank.llm.edit_join import edit_links, line_id
+from shelfrank.llm.columns import let
+from shelfrank.llm.corpus import IDENTITY, with_notes
+from shelfrank.llm.edit_join import PLACE, edit_links, index_lines
 from shelfrank.operators.components import connected_components
 from shelfrank.operators.joins import balanced_join, sieve
 from shelfrank.sources.workspace import materialize
@@ -14,8 +14,6 @@ MAX_EDITS = 2
 # Edits are at most a tenth of a line this long. In shorter ones they tend to change the meaning.
 MIN_CHARS = 20
 
-PLACE = [*IDENTITY, "position"]
-
 
 def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Every row of ``docs`` with repeated lines cut from ``text``, and their positions from 0 in ``removed_lines``.
@@ -39,12 +37,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MI
 
 def _repeats(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """The sorted positions to be ``removed`` from each document that has any."""
-    texts = identified(docs).select(*IDENTITY, "row.text")
-    lines = texts.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    lines = lines.withColumn("line", F.btrim("line", F.lit(BLANKS))).where(F.col("line") != "")
-    classes = connected_components(edit_links(lines, max_edits, min_chars)).withColumnRenamed("node", "line_id")
-
-    places = materialize(lines.select(line_id(F.col("line")).alias("line_id"), *PLACE), "line-places")
+    places = materialize(index_lines(docs, max_edits, min_chars), "line-index")
+    classes = connected_components(edit_links(docs, places, max_edits)).withColumnRenamed("node", "line_id")
     counts = places.groupBy("line_id").count().join(classes, "line_id", "left")
     repeated = counts.where((F.col("count") > 1) | F.col("component").isNotNull())
     repeated = materialize(repeated.select("line_id", F.coalesce("component", "line_id").alias("class")), "classes")

@@ -1,16 +1,16 @@
 """Line dedup and its edit join against the full dynamic programme on all pairs."""
 
-import hashlib
 import random
 from itertools import product
 
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfrank.llm import edit_tiles
 from shelfrank.llm.edit_distance import within_edits
-from shelfrank.llm.edit_join import edit_links
+from shelfrank.llm.edit_join import edit_links, index_lines
 from shelfrank.llm.edit_tiles import EditTile, segment_buckets
 from shelfrank.llm.line_dedup import dedup_lines
 from tests.llm.support import classes_from, classes_of, documents, edit_distance, edited, odd_rows, prose
@@ -44,9 +44,10 @@ def test_the_join_connects_what_all_pairs_connect(spark, max_edits, block_lines)
         close = min(len(left), len(right)) >= 10 and abs(len(left) - len(right)) <= max_edits
         return close and edit_distance(left, right) <= max_edits
 
-    by_id = {hashlib.md5(line.encode()).digest(): line for line in lines}
-    table = spark.createDataFrame([(line,) for line in lines], "line string")
-    links = [(by_id[left], by_id[right]) for left, right in rows_of(edit_links(table, max_edits, 10, block_lines))]
+    by_id = {xxhash.xxh3_128_digest(line.encode()): line for line in lines}
+    docs = documents(spark, [(number, "\n".join(lines[number::40])) for number in range(40)])
+    found = rows_of(edit_links(docs, index_lines(docs, max_edits, 10), max_edits, block_lines))
+    links = [(by_id[left], by_id[right]) for left, right in found]
     assert classes_from(lines, links) == classes_of(lines, similar)
 
 
