@@ -16,7 +16,6 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.functions.bits import bit_at
 from shelfrank.llm.corpus import IDENTITY, identity, utf8_texts, with_notes
 from shelfrank.llm.count_min import KEYS_PER_BLOCK, sketch_repeats
 from shelfrank.llm.tasks import Batches, hashes_of, map_batches, map_texts, records
@@ -114,13 +113,12 @@ def _repeated_windows(suspects: DataFrame, window_words: int) -> DataFrame:
 
     text = F.col("row.text").cast("binary").alias("text")
     in_order = suspects.select(*IDENTITY, "runs.anchor", "runs.start", "runs.end", text).sortWithinPartitions(IDENTITY)
-    layout = "route long, high long, low long, doc_order long, text_hash long, start int, settled boolean"
+    layout = "route long, high long, low long, doc_order long, text_hash long, page long, bits long, settled boolean"
     windows = map_batches(in_order, digest, layout).repartition("route")
 
     first = F.min("doc_order").over(Window.partitionBy("route", "high", "low"))
     repeats = windows.withColumn("first", first).where(F.col("settled") | (F.col("first") < F.col("doc_order")))
-    pages = repeats.groupBy(*IDENTITY, F.shiftright("start", 6).alias("page"))
-    pages = pages.agg(F.bit_or(bit_at(F.col("start"))).alias("bits"))
+    pages = repeats.groupBy(*IDENTITY, "page").agg(F.bit_or("bits").alias("bits"))
     return pages.groupBy(IDENTITY).agg(F.collect_list(F.array("page", "bits")).alias("starts"))
 
 
@@ -134,7 +132,7 @@ def _window_rows(
     window_words: int,
     first_seen: dict[bytes, int],
 ) -> pa.RecordBatch:
-    """One row per suspect window of a document, with a ``route`` that equal windows share.
+    """One row per suspect window of a document and page that it starts in, with a ``route`` that equal windows share.
 
     A window that this task has already met in an earlier document is ``settled``. It needs no
     digest, and goes with its own document instead of crowding the task of a common passage.
@@ -150,15 +148,22 @@ def _window_rows(
     settled = np.fromiter(map(first_seen.setdefault, digests, repeat(doc_order)), np.int64) < doc_order
     high, low = np.where(settled, 0, np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T)
     anchor = np.repeat(anchors, sizes)
+    route = np.select([settled, anchor == NO_ANCHOR], [doc_order ^ text_hash, high], anchor)
+
+    keys = np.stack([high, low, starts // 64])
+    order = np.lexsort(keys)
+    groups = np.flatnonzero(np.append(True, np.diff(keys[:, order]).any(axis=0)))
+    one_each = order[groups]
     return pa.record_batch(
         {
-            "route": np.select([settled, anchor == NO_ANCHOR], [doc_order ^ text_hash, high], anchor),
-            "high": high,
-            "low": low,
-            "doc_order": np.full(len(starts), doc_order),
-            "text_hash": np.full(len(starts), text_hash),
-            "start": starts.astype(np.int32),
-            "settled": settled,
+            "route": route[one_each],
+            "high": high[one_each],
+            "low": low[one_each],
+            "doc_order": np.full(len(groups), doc_order),
+            "text_hash": np.full(len(groups), text_hash),
+            "page": starts[one_each] // 64,
+            "bits": np.bitwise_or.reduceat(1 << starts[order] % 64, groups),
+            "settled": settled[one_each],
         }
     )
 
