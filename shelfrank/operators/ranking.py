@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.search import date_at, first_date_at_or_after
 from shelfrank.models import RankingModel, for_each_model
-from shelfrank.operators.cumulative import totals_at_every_step
-from shelfrank.operators.events import product_totals
+from shelfrank.operators.cumulative import at_every_step, total_spans
+from shelfrank.operators.events import COUNTERS, product_totals
+from shelfrank.operators.joins import balanced_join
 from shelfrank.operators.numbering import best_first, top_k
 from shelfrank.schemas import PAIR, no_rows
 from shelfrank.settings import LIST_LENGTH
@@ -62,6 +63,15 @@ def rank_dates(
         return no_rows(log.sparkSession, model.schema)
     step = first_date_at_or_after(F.col("date"), dates).alias("step")
     changes = product_totals(model.events(log), advertisers, dates[-1], by=[step])
-    totals = totals_at_every_step(changes, PAIR, len(dates))
-    lists = best_products(model.scored(totals), model.score, k, per=["step"])
+    spans = model.scored(total_spans(changes, PAIR, len(dates)))
+    if model.score in COUNTERS:
+        spans = _contenders(spans, model.score, k)
+    lists = best_products(at_every_step(spans), model.score, k, per=["step"])
     return lists.withColumn("date", date_at(F.col("step"), dates)).select(*model.schema.names)
+
+
+def _contenders(spans: DataFrame, count: str, k: int) -> DataFrame:
+    """Drop the totals below their advertiser's ``k``-th of the first date. Counts only grow, so no list has them."""
+    first_lists = best_products(spans.where(F.col("step") == 0), count, k)
+    bars = first_lists.where(F.col("rank") == k).select("advertiser_id", F.col(count).alias("bar"))
+    return balanced_join(spans, bars, ["advertiser_id"], "left").where(F.col(count) >= F.coalesce("bar", F.lit(0)))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfrank.models import MODELS
+from shelfrank.models import MODELS, TOP_PRODUCTS
 from shelfrank.operators.differences import subtract_rows
 from shelfrank.operators.history import latest_rows
 from shelfrank.operators.joins import balanced_join, keep_listed
@@ -116,7 +116,9 @@ def test_rankings_scan_the_log_once_and_cut_lists_before_the_shuffle(spark, odd_
     tables = Tables(session_with(spark, {"spark.sql.maxMetadataStringLength": "1000"}), odd_dir)
     one_date = rank(model, tables[model.log], tables.advertisers, DEFAULT_RUN_DATE)
     all_dates = rank_dates(model, tables[model.log], tables.advertisers, run_dates(FIRST_RUN_DATE, DEFAULT_RUN_DATE))
-    for plan, shuffles in ((final_plan(one_date), 2), (final_plan(all_dates), 3)):
+    # Over many dates, view totals that no list can hold are dropped first, which takes two shuffles of totals.
+    pruning = 2 if model is TOP_PRODUCTS else 0
+    for plan, shuffles in ((final_plan(one_date), 2), (final_plan(all_dates), 3 + pruning)):
         assert plan.count(f"{model.log}.parquet") == 1 and plan.count("Exchange hashpartitioning") == shuffles
         assert f"LessThanOrEqual(date,{DEFAULT_RUN_DATE})" in plan and "row_number(), 20, Partial" in plan
         assert "received_at" not in plan and "Python" not in plan
