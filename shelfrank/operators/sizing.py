@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size that Spark reckons for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return _reckoned_bytes(rows) <= limit
+
+
+def fits_one_split(rows: DataFrame) -> bool:
+    """Whether the size that Spark reckons for ``rows`` is within ``spark.sql.files.maxPartitionBytes``."""
+    return _reckoned_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -15,3 +20,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     The number is fixed, because adaptive execution goes by bytes and would merge the partitions again.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _reckoned_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
