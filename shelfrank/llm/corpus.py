@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegerType
 
 from shelfrank.llm.columns import text_or_empty
 from shelfrank.operators.joins import balanced_join, sieve
+from shelfrank.operators.sizing import fits_one_split
 from shelfrank.schemas import COUNT, TEXT, layout, require_columns
 from shelfrank.sources.tables import Tables, read_table
 
@@ -25,8 +26,14 @@ LAST_ORDER = 2**63 - 1
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The ``documents``, ``labels`` or ``embeddings`` of a data folder."""
-    return read_table(spark, Tables(spark, data_dir).locate(name), LAYOUTS[name])
+    """The ``documents``, ``labels`` or ``embeddings`` of a data folder.
+
+    Text costs far more to process than to move, so a corpus of one small file is dealt out to all cores.
+    """
+    rows = read_table(spark, Tables(spark, data_dir).locate(name), LAYOUTS[name])
+    if name == "documents" and fits_one_split(rows) and len(rows.inputFiles()) == 1:
+        return rows.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return rows
 
 
 def identity() -> list[Column]:
