@@ -49,12 +49,17 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[Data
     return rows.join(marks, marked, "left_semi"), rows.join(marks, marked, "left_anti")
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` occur in ``wanted``, and some others; all others if the table is small anyway."""
+    return rows if fits_broadcast(rows) else sieve(rows, wanted, keys)[0]
+
+
 def selective_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An ``inner`` or ``left_semi`` ``balanced_join`` that few of the ``rows`` will match.
 
-    Unless ``other`` is small enough to be broadcast, the rows pass a ``sieve`` before they are shuffled.
+    Unless one side is small enough to be broadcast, the rows pass a ``sieve`` before they are shuffled.
     """
-    return balanced_join(rows if fits_broadcast(other) else sieve(rows, other, keys)[0], other, keys, how)
+    return balanced_join(rows if fits_broadcast(other) else narrowed(rows, other, keys), other, keys, how)
 
 
 def keep_listed(rows: DataFrame, listing: DataFrame, key: str, salts: int = SALTS) -> DataFrame:

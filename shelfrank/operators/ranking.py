@@ -12,6 +12,7 @@ from shelfrank.operators.cumulative import at_every_step, total_spans
 from shelfrank.operators.events import COUNTERS, product_totals
 from shelfrank.operators.joins import balanced_join
 from shelfrank.operators.numbering import best_first, top_k
+from shelfrank.operators.sizing import fits_broadcast
 from shelfrank.schemas import PAIR, no_rows
 from shelfrank.settings import LIST_LENGTH
 
@@ -56,7 +57,8 @@ def rank_dates(
     """The rankings of all ``run_dates``, equal to a ``rank`` for each, from one scan of the log.
 
     An event is counted once, at the first run date that sees it, and running totals carry
-    it to the later ones. The dates need not be consecutive.
+    it to the later ones. The dates need not be consecutive. For a large log, counts that no
+    list can hold are dropped before they are carried.
     """
     dates = sorted(set(run_dates))
     if not dates:
@@ -64,7 +66,7 @@ def rank_dates(
     step = first_date_at_or_after(F.col("date"), dates).alias("step")
     changes = product_totals(model.events(log), advertisers, dates[-1], by=[step])
     spans = model.scored(total_spans(changes, PAIR, len(dates)))
-    if model.score in COUNTERS:
+    if model.score in COUNTERS and not fits_broadcast(log):
         spans = _contenders(spans, model.score, k)
     lists = best_products(at_every_step(spans), model.score, k, per=["step"])
     return lists.withColumn("date", date_at(F.col("step"), dates)).select(*model.schema.names)

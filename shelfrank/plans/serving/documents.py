@@ -10,7 +10,7 @@ from shelfrank.functions.documents import json_object, or_empty, ordered_records
 from shelfrank.models import MODELS, RankingModel, is_model_name, stack_tables
 from shelfrank.operators.filters import advertisers_in
 from shelfrank.operators.history import ADVERTISER, MODEL_AND_ADVERTISER, latest_dates, rows_of_lists
-from shelfrank.operators.joins import sieve
+from shelfrank.operators.joins import narrowed
 from shelfrank.plans.serving.reads import recent_winners, service_stats
 from shelfrank.plans.serving.requests import HISTORY_ENDPOINT, RECOMMENDATIONS_ENDPOINT, requests_to
 from shelfrank.sources.tables import Tables
@@ -69,7 +69,7 @@ def history_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the JSON seven-day history response, for both models, for every requested advertiser."""
     tables = Tables(spark, data_dir)
     wanted = requests_to(tables["api_requests"], HISTORY_ENDPOINT)
-    return history_responses(lambda model: sieve(tables.history(model), wanted, ADVERTISER)[0], wanted)
+    return history_responses(lambda model: narrowed(tables.history(model), wanted, ADVERTISER), wanted)
 
 
 @query

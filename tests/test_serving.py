@@ -12,7 +12,7 @@ from shelfrank.plans.serving.reads import latest_top_products, recent_winners, r
 from shelfrank.plans.steps.ranking_steps import sort_by_advertiser_score
 from shelfrank.plans.steps.serving_steps import daily_winner, latest_snapshot
 from tests.sample_data import read_rows
-from tests.support import final_plan, scratch_folders, session_with, table
+from tests.support import NO_BROADCAST, final_plan, rows_of, scratch_folders, session_with, table
 
 HISTORY = [
     ("A", "p2", 40, date(2024, 12, 10)),
@@ -64,6 +64,11 @@ def test_reads_of_a_table_too_large_to_broadcast_write_nothing(spark, odd_dir):
     assert scratch_folders(spark) <= before
 
 
+@pytest.mark.parametrize("documents", [recommendation_documents, history_documents])
+def test_documents_are_the_same_when_the_histories_are_sieved(spark, odd_dir, documents):
+    assert rows_of(documents(session_with(spark, NO_BROADCAST), odd_dir)) == rows_of(documents(spark, odd_dir))
+
+
 def test_model_names_match_exactly():
     assert model_named("TopProducts") is TOP_PRODUCTS
     with pytest.raises(ValueError, match="Unknown model"):

@@ -116,9 +116,17 @@ def test_rankings_scan_the_log_once_and_cut_lists_before_the_shuffle(spark, odd_
     tables = Tables(session_with(spark, {"spark.sql.maxMetadataStringLength": "1000"}), odd_dir)
     one_date = rank(model, tables[model.log], tables.advertisers, DEFAULT_RUN_DATE)
     all_dates = rank_dates(model, tables[model.log], tables.advertisers, run_dates(FIRST_RUN_DATE, DEFAULT_RUN_DATE))
-    # Over many dates, view totals that no list can hold are dropped first, which takes two shuffles of totals.
-    pruning = 2 if model is TOP_PRODUCTS else 0
-    for plan, shuffles in ((final_plan(one_date), 2), (final_plan(all_dates), 3 + pruning)):
+    for plan, shuffles in ((final_plan(one_date), 2), (final_plan(all_dates), 3)):
         assert plan.count(f"{model.log}.parquet") == 1 and plan.count("Exchange hashpartitioning") == shuffles
         assert f"LessThanOrEqual(date,{DEFAULT_RUN_DATE})" in plan and "row_number(), 20, Partial" in plan
         assert "received_at" not in plan and "Python" not in plan
+
+
+def test_a_large_backfill_drops_hopeless_totals_without_a_second_scan(spark, odd_dir):
+    def backfill(session):
+        tables = Tables(session, odd_dir)
+        return rank_dates(TOP_PRODUCTS, tables.views, tables.advertisers, run_dates(FIRST_RUN_DATE, DEFAULT_RUN_DATE))
+
+    large = backfill(session_with(spark, {**NO_BROADCAST, "spark.sql.maxMetadataStringLength": "1000"}))
+    plan = final_plan(large)
+    assert "bar#" in plan and plan.count("product_views.parquet") == 1 and rows_of(large) == rows_of(backfill(spark))
