@@ -3,70 +3,59 @@
 A sequence of tokens is what merging would give if and only if every two neighbours are what
 merging gives for their own joined text. There is one such sequence, so it can be searched for from
 the left: take the longest token that fits its predecessor, and step back where none does.
+
+Words are searched side by side, each taking one step per NumPy call, so that a corpus of rare
+words costs little more than one of common words.
 """
 
 import math
-from array import array
-from itertools import accumulate
-from operator import attrgetter, getitem
+from functools import lru_cache
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from shelfrank.llm.piece_model import PieceModel
+from shelfrank.llm.tasks import ArrayMemo, bytes_and_offsets
 
-# The automaton and the tokens learn as they go, and start afresh after this many lessons.
-MAX_REMEMBERED = 2_000_000
+WORDS_AT_A_TIME = 30_000
+# With fewer words than this left, it is quicker to finish them one by one.
+MIN_WORDS_IN_STEP = 48
+# The automaton reads a long input as many lanes of this many bytes.
+LANE_BYTES = 192
+REMEMBERED_PAIRS = 100_000
+
+# No UTF-8 text holds this byte, so no match reaches from one word into the next.
+WORD_END = b"\xff"
 
 
 class BacktrackingEncoder:
-    """Encodes single words. It is built once per task."""
+    """Encodes arrays of words. It is built once per task.
+
+    Tokens are the ids of the model, and ``none`` marks their absence. The bytes of a character
+    outside the vocabulary are tokens that merge with nothing.
+    """
 
     def __init__(self, model: PieceModel) -> None:
-        self.model = model
-        self.endings = {piece[start:] for piece in model.ids for start in range(len(piece))}
-        self._start_afresh()
-
-    def encode(self, word: str) -> bytes:
-        """The ids of a word, packed as 32-bit integers."""
-        if self.remembered > MAX_REMEMBERED:
-            self._start_afresh()
-        # Positions count the characters that are left, since the automaton reads the word from its end.
-        states = list(accumulate(reversed(word), getitem, initial=self.root))
-        left = len(word)
-        # Only one sequence of tokens leads up to a position, so a position that has failed once always will.
-        failed = bytearray(left // 8 + 1)
-        chosen = [self.root.longest]
-        token = states[left].longest
-        while left:
-            rest = left - token.size
-            if rest == left:
-                failed[left >> 3] |= 1 << (left & 7)
-                left += chosen[-1].size
-                token = chosen.pop().shorter
-            elif chosen[-1][token.text] and not failed[rest >> 3] >> (rest & 7) & 1:
-                chosen.append(token)
-                left, token = rest, states[rest].longest
-            else:
-                token = token.shorter
-        return b"".join(map(attrgetter("packed_ids"), chosen))
-
-    def state_for(self, text: str) -> "_State":
-        """The state of the longest start of ``text`` that ends a piece, which is where failure links lead."""
-        while len(text) > 1 and text not in self.endings:
-            text = text[:-1]
-        if text not in self.states:
-            self.states[text] = _State(self, text)
-        return self.states[text]
-
-    def longest_token(self, text: str) -> "_Token":
-        """The longest token that ``text`` begins with. A character outside the vocabulary stands for itself."""
-        while len(text) > 1 and text not in self.model.ids:
-            text = text[:-1]
-        if text not in self.tokens:
-            self.tokens[text] = _Token(self, text)
-        return self.tokens[text]
+        self.scores, self.none = model.scores, len(model.kinds)
+        self.texts = {token: piece for piece, token in model.ids.items()}
+        tokens = {model.surfaces[token]: token for token in (*model.byte_ids, *model.ids.values())}
+        self.matcher = LongestMatches(tokens, self.none)
+        self.sizes, self.shorter = np.zeros(self.none + 1, np.int64), np.full(self.none + 1, self.none)
+        self.sizes[list(tokens.values())] = list(map(len, tokens))
+        self.shorter[list(self.texts)] = [self.matcher.at_start(text[:-1].encode()) for text in self.texts.values()]
+        self.compatible = lru_cache(REMEMBERED_PAIRS)(self._survives_merging)
+        self.all_compatible = ArrayMemo(self._survives_merging)
+
+    def encode(self, words: pa.BinaryArray) -> pa.ListArray:
+        """The ids of each word, which must be valid UTF-8."""
+        starts = range(0, max(len(words), 1), WORDS_AT_A_TIME)
+        return pa.concat_arrays([_Search(self, words.slice(start, WORDS_AT_A_TIME)).run() for start in starts])
 
     def merged(self, text: str) -> list[str]:
         """Merge the characters of a short text, best score and then leftmost first."""
-        score_of, never = self.model.scores.get, -math.inf
+        score_of, never = self.scores.get, -math.inf
         symbols = list(text)
         scores = [score_of(left + right, never) for left, right in zip(symbols, symbols[1:])]
         while scores and (best := max(scores)) != never:
@@ -79,40 +68,105 @@ class BacktrackingEncoder:
                 scores[at] = score_of(symbols[at] + symbols[at + 1], never)
         return symbols
 
-    def _start_afresh(self) -> None:
-        self.remembered, self.states, self.tokens = 0, {}, {}
-        self.root = self.state_for("")
+    def pair(self, first: np.ndarray | int, second: np.ndarray | int) -> np.ndarray | int:
+        """Two tokens as one number."""
+        return first * (self.none + 1) + second
 
+    def _survives_merging(self, pair: int) -> bool:
+        both = [self.texts[token] for token in divmod(pair, self.none + 1) if token in self.texts]
+        return self.merged("".join(both)) == both
 
-class _State(dict):
-    """A state of the Aho-Corasick automaton of the reversed pieces, mapping each character to the next state.
 
-    Read backwards, a word thus gives the ``longest`` token that starts at each of its positions.
-    """
-
-    __slots__ = ("encoder", "longest", "text")
-
-    def __init__(self, encoder: BacktrackingEncoder, text: str) -> None:
-        self.encoder, self.text, self.longest = encoder, text, encoder.longest_token(text)
-
-    def __missing__(self, character: str) -> "_State":
-        self.encoder.remembered += 1
-        return self.setdefault(character, self.encoder.state_for(character + self.text))
+class LongestMatches:
+    """The Aho-Corasick automaton of the reversed tokens, whose transitions are worked out when first taken.
 
+    It reads a text backwards. Its state is the longest stretch from the current position that ends
+    a token, and so determines the longest token that starts there.
+    """
 
-class _Token(dict):
-    """A token, mapping the text of another to whether that may follow it: whether re-merging gives both back."""
+    def __init__(self, tokens: dict[bytes, int], none: int) -> None:
+        self.tokens, self.overlap = {**tokens, b"": none}, max(map(len, tokens))
+        self.endings = [b"", *{piece[start:] for piece in tokens for start in range(len(piece))}]
+        self.states = {ending: state for state, ending in enumerate(self.endings)}
+        self.outputs = np.fromiter(map(self.at_start, self.endings), np.int32)
+        self.transitions = ArrayMemo(self._transition)
+
+    def at_start(self, text: bytes) -> int:
+        """The longest token that ``text`` begins with."""
+        return _longest_start(text, self.tokens)
+
+    def everywhere(self, data: np.ndarray) -> np.ndarray:
+        """The longest token that starts at each byte. Each lane first reads into the next, as far as a token can."""
+        padded = np.pad(data, (0, LANE_BYTES + self.overlap), constant_values=WORD_END[0])
+        columns = sliding_window_view(padded, LANE_BYTES + self.overlap)[::LANE_BYTES, : len(data)].T.copy()
+        found = np.empty(columns.shape, np.int32)
+        states = np.zeros(columns.shape[1], np.int64)
+        for place in reversed(range(len(columns))):
+            states = self.transitions(states << 8 | columns[place])
+            found[place] = self.outputs[states]
+        return found[:LANE_BYTES].T.ravel()[: len(data)]
+
+    def _transition(self, move: int) -> int:
+        """Extend the state by a byte. Where no token ends that way, failure leads to the longest start that does."""
+        state, byte = divmod(move, 256)
+        return _longest_start(bytes([byte]) + self.endings[state], self.states)
+
+
+class _Search:
+    """The search for the tokens of some words, laid end to end.
+
+    Only one sequence of tokens leads up to a position. So the token ``arriving`` at each position
+    is all the stack that is needed, and a position that has ``failed`` once always will.
+    """
 
-    __slots__ = ("encoder", "packed_ids", "shorter", "size", "text")
+    def __init__(self, encoder: BacktrackingEncoder, words: pa.BinaryArray) -> None:
+        data, self.offsets = bytes_and_offsets(pc.binary_join_element_wise(words, WORD_END, b""))
+        self.encoder, self.longest = encoder, encoder.matcher.everywhere(data)
+        self.arriving = np.full(len(data), encoder.none, np.int32)
+        self.failed = np.zeros(len(data) // 8 + 1, np.uint8)
+
+    def run(self) -> pa.ListArray:
+        """The ids of each word."""
+        at, ends = self.offsets[:-1], self.offsets[1:] - 1
+        tokens = self.longest[at].astype(np.int64)
+        while len(going := np.flatnonzero(at < ends)) >= MIN_WORDS_IN_STEP:
+            (at, tokens), ends = self._step(at[going], tokens[going]), ends[going]
+        for word in zip(at[going].tolist(), tokens[going].tolist(), ends[going].tolist()):
+            self._finish(*word)
+        reached = np.flatnonzero(self.arriving != self.encoder.none)
+        return pa.ListArray.from_arrays(np.searchsorted(reached, self.offsets).astype(np.int32), self.arriving[reached])
+
+    def _step(self, at: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """In every word, take the token on trial, or try a shorter one, or give the last one back if none is left."""
+        encoder = self.encoder
+        previous, after = self.arriving[at].astype(np.int64), at + encoder.sizes[tokens]
+        stuck, is_open = tokens == encoder.none, self.failed[after >> 3] >> (after & 7) & 1 == 0
+        fits = ~stuck & is_open & (encoder.all_compatible(encoder.pair(previous, tokens)) == 1)
+        dead_ends, taken = at[stuck], np.flatnonzero(fits)
+        np.bitwise_or.at(self.failed, dead_ends >> 3, (1 << (dead_ends & 7)).astype(np.uint8))
+        self.arriving[dead_ends], self.arriving[after[taken]] = encoder.none, tokens[taken]
+        tokens = np.where(fits, self.longest[after], encoder.shorter[np.where(stuck, previous, tokens)])
+        return np.where(fits, after, at - stuck * encoder.sizes[previous]), tokens
+
+    def _finish(self, at: int, token: int, end: int) -> None:
+        """Take all remaining steps of one word."""
+        encoder = self.encoder
+        tables = self.longest, self.arriving, self.failed, encoder.sizes, encoder.shorter
+        longest, arriving, failed, sizes, shorter = map(memoryview, tables)
+        while at < end:
+            previous, after = arriving[at], at + sizes[token]
+            if token == encoder.none:
+                failed[at >> 3] |= 1 << (at & 7)
+                arriving[at] = encoder.none
+                at, token = at - sizes[previous], shorter[previous]
+            elif not failed[after >> 3] >> (after & 7) & 1 and encoder.compatible(encoder.pair(previous, token)):
+                arriving[after] = token
+                at, token = after, longest[after]
+            else:
+                token = shorter[token]
 
-    def __init__(self, encoder: BacktrackingEncoder, text: str) -> None:
-        self.encoder, self.text, self.size = encoder, text, len(text)
-        self.shorter = encoder.longest_token(text[:-1]) if text else None
-        model = encoder.model
-        ids = [model.ids[text]] if text in model.ids else [model.byte_ids[byte] for byte in text.encode()]
-        self.packed_ids = array("i", ids).tobytes()
 
-    def __missing__(self, following: str) -> bool:
-        self.encoder.remembered += 1
-        both = [self.text, following] if self.text else [following]
-        return self.setdefault(following, self.encoder.merged(self.text + following) == both)
+def _longest_start(text: bytes, numbers: dict[bytes, int]) -> int:
+    while text not in numbers:
+        text = text[:-1]
+    return numbers[text]

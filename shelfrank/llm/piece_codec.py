@@ -1,7 +1,5 @@
 """Encoding texts to SentencePiece ids and decoding them again, with the results of the library."""
 
-from array import array
-from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -13,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfrank.llm.backtracking import BacktrackingEncoder
 from shelfrank.llm.corpus import utf8_texts
 from shelfrank.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, PieceModel
-from shelfrank.llm.tasks import Batches, Memo, map_batches, map_texts
+from shelfrank.llm.tasks import Batches, bytes_and_offsets, map_batches
 from shelfrank.schemas import require_columns
 
 ESCAPED_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
@@ -28,26 +26,15 @@ def encode(docs: DataFrame, model: PieceModel, add_begin: bool = False, add_end:
     """
     if (add_begin and model.begin_id is None) or (add_end and model.end_id is None):
         raise ValueError("The model has no such control id")
-    opening = array("i", [model.begin_id] * add_begin).tobytes()
-    closing = array("i", [model.end_id] * add_end).tobytes()
-    prefix = " " * model.dummy_prefix
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
-    def start() -> Callable[[bytes], tuple[np.ndarray]]:
-        packed_ids = Memo(BacktrackingEncoder(PieceModel(**shared.value)).encode).__getitem__
-
-        def encode_text(text: bytes) -> tuple[np.ndarray]:
-            words = spaced_words(prefix + text.decode(errors="replace")) if text else []
-            return (np.frombuffer(opening + b"".join(map(packed_ids, words)) + closing, np.int32),)
-
-        return encode_text
-
-    return map_texts(utf8_texts(docs), "ids array<int>", start)
-
+    def work(batches: Batches) -> Batches:
+        encoder = None
+        for batch in filter(len, batches):
+            encoder = encoder or _Encoder(PieceModel(**shared.value), add_begin, add_end)
+            yield batch.drop_columns("text").append_column("ids", encoder.sequences(batch["text"]))
 
-def spaced_words(text: str) -> list[str]:
-    """Cut a text before each run of spaces. No piece spans such a place, so the parts are encoded apart."""
-    return text.replace(SPACE_MARK, " ").replace(" ", f"{SPACE_MARK} ").replace(f" {SPACE_MARK}", " ").split(SPACE_MARK)
+    return map_batches(utf8_texts(docs), work, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -68,6 +55,36 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return map_batches(rows, work, "doc_id long, ids array<int>, text string")
 
 
+class _Encoder:
+    def __init__(self, model: PieceModel, add_begin: bool, add_end: bool) -> None:
+        self.model, self.add_begin, self.add_end = model, add_begin, add_end
+        self.words = BacktrackingEncoder(model)
+
+    def sequences(self, texts: pa.BinaryArray) -> pa.ListArray:
+        """Cut a batch before each run of spaces, which no piece spans, and encode each different word once."""
+        data, offsets = bytes_and_offsets(pa.array(map(self._normalised, texts.to_pylist()), pa.binary()))
+        is_space = data == ord(" ")
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        words = words.dictionary_encode()
+        encoded = self.words.encode(words.dictionary).take(words.indices)
+        return self._framed(encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
+
+    def _normalised(self, text: bytes) -> bytes:
+        spaced = " " * self.model.dummy_prefix + text.decode(errors="replace").replace(SPACE_MARK, " ")
+        return spaced.encode() if text else b""
+
+    def _framed(self, ids: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+        if self.add_begin:
+            ids, bounds = np.insert(ids, bounds[:-1], self.model.begin_id), bounds + np.arange(len(bounds))
+        if self.add_end:
+            ids, bounds = np.insert(ids, bounds[1:], self.model.end_id), bounds + np.arange(len(bounds))
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+
+
 class _Decoder:
     def __init__(self, model: PieceModel) -> None:
         self.model = model

@@ -50,6 +50,7 @@ class PieceModel:
             or (normalizer.get(COLLAPSE_SPACES, 1), normalizer.get(MARK_SPACES, 1)) != (0, 1)
             or not set(kinds) <= {NORMAL, UNKNOWN, CONTROL, BYTE}
             or any(re.search("[^ ] ", piece) for piece in ids)
+            or not set("".join(ids)) <= ids.keys()
         ):
             raise ValueError(f"{path} is not a lossless SentencePiece BPE model")
 

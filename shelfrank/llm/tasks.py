@@ -51,6 +51,13 @@ def records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
+def bytes_and_offsets(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values end to end, without a copy, and the offsets that bound each value."""
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset).astype(np.int64)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def hashes_of(words: Sequence[bytes]) -> np.ndarray:
     """A 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
@@ -74,6 +81,29 @@ class Memo(dict):
         return value
 
 
+class ArrayMemo:
+    """Applies ``compute`` to arrays of keys below 2**40, and remembers its results, below 2**23, in a fixed table.
+
+    A key has one slot, which holds key and result in one number until another key takes it.
+    """
+
+    SLOT_BITS, RESULT_BITS = 21, 23
+    # An odd multiplier that scatters keys over the slots.
+    MIXER = np.uint64(0x9E3779B97F4A7C15)
+
+    def __init__(self, compute: Callable[[int], int]) -> None:
+        self.compute, self.entries = compute, np.full(1 << self.SLOT_BITS, -1)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        slots = (keys.view(np.uint64) * self.MIXER >> np.uint64(64 - self.SLOT_BITS)).view(np.int64)
+        entries = self.entries[slots]
+        if len(missed := np.flatnonzero(entries >> self.RESULT_BITS != keys)):
+            new, places = np.unique(keys[missed], return_inverse=True)
+            results = np.fromiter(map(self.compute, new.tolist()), np.int64, len(new))
+            entries[missed] = self.entries[slots[missed]] = (new << self.RESULT_BITS | results)[places]
+        return entries & (1 << self.RESULT_BITS) - 1
+
+
 class Forest:
     """Connects the items of one task, so that a dense group leaves as one link per item and not as all its pairs."""
 

@@ -1,18 +1,20 @@
 """Encoding, decoding and counting against the libraries that define the two formats."""
 
 import random
-from array import array
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from shelfrank.llm.backtracking import BacktrackingEncoder
+from shelfrank.llm.backtracking import MIN_WORDS_IN_STEP, WORDS_AT_A_TIME, BacktrackingEncoder
 from shelfrank.llm.piece_codec import decode, encode
 from shelfrank.llm.piece_model import PieceModel
 from shelfrank.llm.queries import BYTE_BPE_FILE, PIECE_MODEL_FILE, tokenizer_file
+from shelfrank.llm.tasks import ArrayMemo
 from shelfrank.llm.token_counts import ByteBpe, count_tokens
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import in_order, rows_of
@@ -50,7 +52,29 @@ def rows(model) -> list[tuple]:
 @settings(max_examples=500, deadline=None)
 @given(st.text("aeinrst-=.é漢", min_size=1, max_size=40))
 def test_backtracking_finds_the_pieces_of_merging(encoder, library, word):
-    assert array("i", encoder.encode(f" {word}")).tolist() == library.encode(word)
+    for copies in (1, MIN_WORDS_IN_STEP):
+        assert encoder.encode(pa.array([f" {word}".encode()] * copies)).to_pylist() == [library.encode(word)] * copies
+
+
+def test_words_searched_side_by_side_do_not_affect_each_other(model, encoder, library):
+    rng, pieces = random.Random(2), sorted(piece for piece in model.ids if " " not in piece)
+    words = ["".join(rng.choices(pieces, k=rng.randint(1, 4))) for _ in range(WORDS_AT_A_TIME + 1000)]
+    assert encoder.encode(pa.array([f" {word}".encode() for word in words])).to_pylist() == library.encode(words)
+
+
+def test_keys_that_compete_for_a_slot_keep_their_own_results(monkeypatch):
+    monkeypatch.setattr(ArrayMemo, "SLOT_BITS", 2)
+    memo = ArrayMemo(lambda key: key % 1000)
+    for keys in np.random.default_rng(1).choice([0, 1, 2, 3, 999, 1001, 2**40 - 1], (20, 30)):
+        assert memo(keys).tolist() == (keys % 1000).tolist()
+
+
+@pytest.mark.parametrize("texts", [[None, "", None], ["", "a b", None, " ", "c"]])
+def test_begin_and_end_ids_frame_every_text(spark, model, library, texts):
+    docs = documents(spark, enumerate(texts)).coalesce(1)
+    for begin, end in [(False, False), (True, False), (True, True)]:
+        expected = library.encode([text or "" for text in texts], add_bos=begin, add_eos=end)
+        assert rows_of(encode(docs, model, begin, end)) == in_order(enumerate(expected))
 
 
 def test_encoding_and_decoding(spark, model, library, rows):
