@@ -7,15 +7,14 @@ length: lines in one narrow band of lengths share a layout and meet no others bu
 """
 
 from collections.abc import Iterable
-from functools import lru_cache, partial
 from itertools import chain, groupby, islice, product
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from shelfrank.llm.columns import BLANKS, let
@@ -33,6 +32,9 @@ CHARS_PER_LINE = 500
 SHARED_FROM_LINES, SHARED_BLOCKS = 150, 6
 LINKS_PER_BATCH = 10_000
 
+# Odd multipliers: the base of a stretch's hash, and what keeps the indexes of bands and segments apart.
+HASH_BASE, INDEX_MIXER = 0x9E3779B97F4A7C15, np.uint64(0xC2B2AE3D27D4EB4F)
+
 PLACE = [*IDENTITY, "position"]
 ENTRY = ["bucket", "indexed", "line_id"]
 LINE_INDEX = "doc_order long, text_hash long, position int, line_id binary, buckets array<long>"
@@ -46,21 +48,16 @@ def index_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """
     if not 0 <= max_edits < min_chars:
         raise ValueError("max_edits must be at least 0 and less than min_chars")
-    columns = to_arrow_schema(StructType.fromDDL(LINE_INDEX))
 
     def index(batches: Batches) -> Batches:
-        probes_for = lru_cache(10_000)(partial(_probes, max_edits=max_edits, min_chars=min_chars))
-        for batch in batches:
-            rows = []
-            for doc_order, text_hash, text in records([batch]):
-                for position, line in enumerate(map(bytes.strip, text.split(b"\n"))):
-                    if line:
-                        wide = line.decode(errors="replace").encode("utf-32-le")
-                        probes = probes_for(len(wide) // 4)
-                        buckets = [xxh3_64_intdigest(wide[part], seed) >> 1 for part, seed in probes]
-                        rows.append((doc_order, text_hash, position, xxh3_128_digest(line), buckets))
-            if rows:
-                yield pa.record_batch(list(map(pa.array, zip(*rows), columns.types)), names=columns.names)
+        for batch in filter(len, batches):
+            rows, positions, lines = _filled_lines(batch["text"])
+            added = {
+                "position": pa.array(positions, pa.int32()),
+                "line_id": pa.array(map(xxh3_128_digest, lines), pa.binary()),
+                "buckets": probed_buckets(lines, max_edits, min_chars),
+            }
+            yield pa.record_batch({name: batch[name].take(rows) for name in IDENTITY} | added)
 
     return map_batches(utf8_texts(docs, *identity()).drop("doc_id"), index, LINE_INDEX)
 
@@ -92,19 +89,45 @@ def edit_links(docs: DataFrame, lines: DataFrame, max_edits: int, block_lines: i
     return map_batches(_tiles(members, block_lines), verify, "source binary, target binary")
 
 
-def _probes(size: int, max_edits: int, min_chars: int) -> list[tuple[slice, int]]:
-    """For a line of ``size`` characters, each stretch of its UTF-32 bytes to be hashed, and the seed of its index."""
+def probed_buckets(lines: list[bytes], max_edits: int, min_chars: int) -> pa.ListArray:
+    """For each line, the hashes of the stretches that it probes with, its own segments first."""
+    texts = [line.decode(errors="replace") for line in lines]
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))[:, None]
     count, band_width = max_edits + 1, 4 * (max_edits + 1)
-    own_floor = size - (size - min_chars) % band_width
+    trials = product((0, 1), sorted(range(-max_edits, count), key=abs), range(count))
+    probes = [(below, shift, at) for below, shift, at in trials if abs(shift) <= min(at, max_edits - at)]
+    below, shift, segment = np.array(probes).T
+
+    above_floor = (sizes - min_chars) % band_width
+    floor = sizes - above_floor - below * band_width
     # The shortest lines of a band may be similar to the longest of the band below, and visit it too.
-    floors = [own_floor, own_floor - band_width] if size - own_floor < max_edits else [own_floor]
-    probes = []
-    for floor, shift, segment in product(floors, sorted(range(-max_edits, count), key=abs), range(count)):
-        if floor >= min_chars and abs(shift) <= min(segment, max_edits - segment):
-            width = floor // count
-            start = shift + (segment * width if 2 * segment <= max_edits else size - (count - segment) * width)
-            probes.append((slice(4 * start, 4 * (start + width)), floor * count + segment))
-    return probes
+    used = (floor >= min_chars) & ((below == 0) | (above_floor < max_edits))
+    width = floor // count
+    start = shift + np.where(2 * segment <= max_edits, segment * width, sizes - (count - segment) * width)
+    start += np.cumsum(sizes, axis=0) - sizes
+
+    hashes = _stretch_hashes("".join(texts), start[used], width[used])
+    hashes ^= (floor * count + segment)[used].astype(np.uint64) * INDEX_MIXER
+    bounds = np.cumulative_sum(used.sum(axis=1), dtype=np.int32, include_initial=True)
+    return pa.ListArray.from_arrays(bounds, hashes.view(np.int64))
+
+
+def _filled_lines(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """The row, the position and the stripped bytes of every line that is not blank."""
+    split = pc.split_pattern(texts, "\n")
+    lines = list(map(bytes.strip, split.values.to_numpy(zero_copy_only=False)))
+    filled = np.flatnonzero(np.fromiter(map(bool, lines), bool, len(lines)))
+    rows = split.value_parent_indices().to_numpy()[filled]
+    return rows, filled - split.offsets.to_numpy()[rows], list(filter(None, lines))
+
+
+def _stretch_hashes(text: str, starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """Polynomial hashes of stretches of a text, from one running sum. A collision only adds a pair to verify."""
+    sums = np.full(len(text) + 1, HASH_BASE, np.uint64)
+    np.cumprod(sums, out=sums)
+    sums[1:] *= np.frombuffer(text.encode("utf-32-le"), "<u4")
+    np.cumsum(sums, out=sums)
+    return (sums[starts + widths] - sums[starts]) * np.uint64(pow(HASH_BASE, -1, 2**64)) ** starts.astype(np.uint64)
 
 
 def _with_text(candidates: DataFrame, docs: DataFrame) -> DataFrame:

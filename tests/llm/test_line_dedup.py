@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from shelfrank.llm import edit_tiles
 from shelfrank.llm.edit_distance import within_edits
-from shelfrank.llm.edit_join import edit_links, index_lines
+from shelfrank.llm.edit_join import edit_links, index_lines, probed_buckets
 from shelfrank.llm.edit_tiles import EditTile, segment_buckets
 from shelfrank.llm.line_dedup import dedup_lines
 from tests.llm.support import classes_from, classes_of, documents, edit_distance, edited, odd_rows, prose
@@ -51,6 +51,27 @@ def test_the_join_connects_what_all_pairs_connect(spark, max_edits, block_lines)
     assert classes_from(lines, links) == classes_of(lines, similar)
 
 
+@pytest.mark.parametrize("max_edits", [0, 1, 2, 3, 4])
+def test_a_line_probes_a_segment_of_every_similar_line_that_is_not_longer(max_edits):
+    rng, min_chars = random.Random(max_edits), max_edits + 1
+    originals = ["".join(rng.choices("abcdé漢🙂", k=rng.randint(min_chars + max_edits, 90))) for _ in range(3000)]
+    pairs = [sorted([line, edited(line, max_edits, rng)], key=len) for line in originals]
+    sides = (probed_buckets([line.encode() for line in side], max_edits, min_chars) for side in zip(*pairs))
+    for indexed, probing in zip(*(side.to_pylist() for side in sides)):
+        assert set(indexed[: max_edits + 1]) & set(probing)
+
+
+def test_unlike_lines_share_no_bucket_and_short_lines_have_none():
+    buckets = probed_buckets([prose(seed, 12).encode() for seed in range(2000)], 2, 20).flatten().to_pylist()
+    assert len(set(buckets)) == len(buckets)
+    assert probed_buckets([b"short", b"\xff"], 2, 20).to_pylist() == [[], []]
+    assert probed_buckets([], 2, 20).to_pylist() == []
+
+
+def test_blank_texts_have_no_lines_to_index(spark):
+    assert index_lines(documents(spark, enumerate([None, "", " \n\t\n"])), 2, 20).isEmpty()
+
+
 def test_similar_texts_share_a_bucket_in_which_their_rests_are_similar_too():
     rng = random.Random(1)
     for _ in range(5000):
