@@ -15,8 +15,8 @@ from shelfrank.plans.daily import separate_tasks
 from shelfrank.plans.daily.run import INPUT_TABLES, DailyRun, read_inputs
 from shelfrank.plans.maintenance.running_totals import RunningTotals
 from shelfrank.plans.serving.service import ReadService
+from shelfrank.plans.uploads.inbox import read_upload_folder
 from shelfrank.plans.uploads.ingest import LogWarehouse
-from shelfrank.plans.uploads.parsing import read_upload_folder
 from shelfrank.schemas import TABLES
 from shelfrank.session import build_session, local_session
 from shelfrank.settings import LIST_LENGTH

@@ -60,7 +60,7 @@ class LogWarehouse:
         return self._read(dataset, EVENTS)
 
     def quarantine(self) -> DataFrame:
-        """The rejected files, each with the reason and its whole text."""
+        """The rejected files, each with the reason and its whole text; in several rows if it came in pieces."""
         return self._read("quarantine", QUARANTINE)
 
     def ledger(self) -> DataFrame:

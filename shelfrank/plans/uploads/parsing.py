@@ -2,13 +2,12 @@
 
 An upload is one row, with ``dataset`` and the whole text in ``content``. Finding the ends of
 its records takes one pass in one task. Parsing them costs several times as much, so they are
-first dealt out in pieces, and a very large file is parsed by many tasks.
+first dealt out in pieces, and a very large file is parsed by many tasks. An upload may also
+come in pieces already: several rows, each with the header and a number in ``first_piece``.
 """
 
 from typing import NamedTuple
-from urllib.parse import quote, unquote, urlsplit
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +16,6 @@ from shelfrank.functions.csv_text import field_value, split_fields, split_record
 from shelfrank.functions.dates import try_parse_day
 from shelfrank.operators.joins import balanced_join
 from shelfrank.operators.sizing import spread
-from shelfrank.sources import folders
 from shelfrank.sources.tables import Tables
 from shelfrank.sources.workspace import materialize
 
@@ -41,32 +39,6 @@ class Unpacked(NamedTuple):
     rejected: DataFrame
 
 
-def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under ``folder`` as an upload, empty ones too, named by its path within the folder.
-
-    Its ``dataset`` is the last one that this path mentions, in any case, and null if there is none.
-    ``file_id`` stands for that path and the content, so a file that is restored or copied with
-    its folder is not new, and one that is changed is. As everywhere in Spark, names that begin
-    with a dot or an underscore mark bookkeeping and files still being written, and are no uploads.
-    """
-    root = folders.qualified(spark, folder)
-    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    read = files.select(F.substr("path", F.lit(len(root) + 2)).alias("file_name"), "content")
-    # Spark lists files of zero bytes, but gives no row for them.
-    depth = urlsplit(quote(root, safe=":/")).path.count("/")
-    names = [unquote(urlsplit(uri).path).split("/", depth + 1)[-1] for uri in files.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
-    empty = listed.join(read, "file_name", "left_anti").withColumn("content", F.lit(b""))
-
-    dataset = F.nullif(F.regexp_extract(F.lower("file_name"), f"(?s).*({'|'.join(DATASETS)})", 1), F.lit(""))
-    return read.unionByName(empty).select(
-        F.xxhash64("file_name", F.sha2("content", 256)).alias("file_id"),
-        dataset.alias("dataset"),
-        "file_name",
-        F.col("content").cast("string"),
-    )
-
-
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """One row per ``piece`` of each upload, with its ``events`` and what is wrong with it.
 
@@ -92,14 +64,15 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def file_verdicts(pieces: DataFrame) -> DataFrame:
-    """One row per file with its ``VERDICT``: ``unknown_dataset``, ``missing_columns``, ``bad_date`` or ``ok``."""
-    files = pieces.groupBy(*FILE, "missing").agg(*[F.sum(name).alias(name) for name in ("records", "bad_dates")])
+    """Each file's ``pieces`` and ``VERDICT``: ``unknown_dataset``, ``missing_columns``, ``bad_date`` or ``ok``."""
+    sums = [F.sum(name).alias(name) for name in ("records", "bad_dates")]
+    files = pieces.groupBy(*FILE, "missing").agg(*sums, F.count("*").alias("pieces"))
     fault = (
         F.when(F.col("dataset").isNull(), "unknown_dataset")
         .when(F.col("missing") != "", "missing_columns")
         .when(F.col("bad_dates") > 0, "bad_date")
     )
-    return files.withColumn("status", fault.otherwise(ACCEPTED)).select(*FILE, *VERDICT)
+    return files.withColumn("status", fault.otherwise(ACCEPTED)).select(*FILE, *VERDICT, "pieces")
 
 
 def unpack_uploads(uploads: DataFrame) -> Unpacked:
@@ -111,23 +84,25 @@ def unpack_uploads(uploads: DataFrame) -> Unpacked:
     rejected = verdicts.where(F.col("status") != ACCEPTED)
 
     # Most files are one piece, which speaks for itself. Only the few longer ones need a join.
-    spoiled = materialize(rejected.where(F.col("records") > PIECE_RECORDS).select("file_id"), "spoiled-files")
+    spoiled = materialize(rejected.where(F.col("pieces") > 1).select("file_id"), "spoiled-files")
     is_sound = F.col("dataset").isNotNull() & (F.col("missing") == "") & (F.col("bad_dates") == 0)
     events = records.where(F.col("place").isNotNull() & is_sound).select(
         "file_id", "dataset", "event.advertiser_id", "event.product_id", "event.type", F.col("event.day").alias("date")
     )
-    return Unpacked(balanced_join(events, spoiled, ["file_id"], "left_anti"), verdicts, rejected)
+    accepted = balanced_join(events, spoiled, ["file_id"], "left_anti")
+    return Unpacked(accepted, verdicts.drop("pieces"), rejected.drop("pieces"))
 
 
 def _in_pieces(uploads: DataFrame) -> DataFrame:
     """Each upload's unparsed ``_records`` in at least one piece, with the places of its columns."""
-    lines = uploads.select(*FILE, split_records(F.col("content")).alias("_lines"))
+    first_piece = F.col("first_piece") if "first_piece" in uploads.columns else F.lit(0)
+    lines = uploads.select(*FILE, first_piece.alias("_first"), split_records(F.col("content")).alias("_lines"))
     header = F.transform(split_fields(F.coalesce(F.get("_lines", 0), F.lit(""))), field_value)
     places = [(F.array_position("_header", name).cast("int") - 1).alias(_place(name)) for name in LOG_COLUMNS]
     starts = F.sequence(F.lit(2), F.greatest(F.size("_lines"), F.lit(2)), F.lit(PIECE_RECORDS))
     pieces = F.posexplode(F.transform(starts, lambda start: F.slice("_lines", start, PIECE_RECORDS)))
-    cut = lines.withColumn("_header", header).select(*FILE, *places, pieces.alias("piece", "_records"))
-    return spread(cut, "file_id", "piece")
+    cut = lines.withColumn("_header", header).select(*FILE, *places, "_first", pieces.alias("piece", "_records"))
+    return spread(cut.withColumn("piece", F.col("_first") + F.col("piece")), "file_id", "piece")
 
 
 def _place(name: str) -> str:

@@ -35,7 +35,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     ``schema`` does not know stay text, and ids such as ``007`` and ``NA`` stay as written. A file
     whose header differs from the others fails the job instead of being read into the wrong columns.
     """
-    records = read_records(spark, path)
+    records = read_records(spark.read.text(path, lineSep="\n"))
     names = F.transform(split_fields(F.col("record")), field_value)
     headers = [header for (header,) in records.where("is_header").select(names).distinct().take(2)]
     if len(headers) != 1:

@@ -7,7 +7,7 @@ others are chained within each split, and then the splits of a file, one row eac
 lines which belong together, and only these are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
@@ -18,32 +18,37 @@ from shelfrank.sources.workspace import materialize
 SPLIT = ["file", "split"]
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The text of every non-empty ``record``, and whether it ``is_header``, the first of its file.
+def read_records(files: DataFrame, strict: bool = True) -> DataFrame:
+    """Every non-empty ``record``, its ``file`` and first ``line``, and whether it ``is_header``, the first of its file.
 
-    A quote that is never closed fails the job.
+    ``files`` is a scan of text files that splits at line feeds. A quote that is never closed fails
+    the job if ``strict``; otherwise the lines of its record and all later ones are one record each.
     """
-    lines = materialize(_lines(spark, path), "csv-lines")
-    stretches = materialize(_stretches(lines), "csv-stretches")
-    members = stretches.select("file", "number", "is_header", F.explode(F.sequence("first", "last")).alias("line"))
+    lines = materialize(_lines(files), "csv-lines")
+    stretches = materialize(_stretches(lines, strict), "csv-stretches")
+    members = stretches.select("number", "is_header", F.explode(F.sequence("first", "last")).alias("line"))
 
-    maybe, alone = sieve(lines.select("line", "text"), members, ["line"])
+    maybe, alone = sieve(lines.select("file", "line", "text"), members, ["line"])
     in_order = F.sort_array(F.collect_list(F.struct("line", "text")))["text"]
     joined = (
         maybe.join(members, "line", "left")
-        .groupBy("file", F.coalesce("number", "line"))
-        .agg(F.array_join(in_order, "\n").alias("text"), F.bool_or("is_header").alias("is_header"))
+        .groupBy("file", "number", F.when(F.col("number").isNull(), F.col("line")))
+        .agg(
+            F.min("line").alias("line"),
+            F.array_join(in_order, "\n").alias("text"),
+            F.bool_or("is_header").alias("is_header"),
+        )
     )
     text = F.col("text")
     record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     records = joined.unionByName(alone, allowMissingColumns=True).where(~_is_blank(text))
-    return records.select(record.alias("record"), F.coalesce("is_header", F.lit(False)).alias("is_header"))
+    return records.select("file", "line", record.alias("record"), "is_header").fillna({"is_header": False})
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
+def _lines(files: DataFrame) -> DataFrame:
     """Each line with its place, numbered without gaps within its split, and its effect on the quoting."""
     text = F.col("value")
-    return spark.read.text(path, lineSep="\n").select(
+    return files.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
@@ -54,21 +59,23 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _stretches(lines: DataFrame) -> DataFrame:
+def _stretches(lines: DataFrame, strict: bool) -> DataFrame:
     """The runs of lines, ``first`` to ``last``, that are a header or part of the file's long record ``number``."""
     marks = materialize(_marks(lines), "csv-marks")
-    unclosed = F.raise_error(F.concat(F.lit("A quoted field is never closed in "), F.col("file")))
-    state = F.when(F.col("is_unclosed"), unclosed).otherwise(_as_started("from"))
+    failure = F.raise_error(F.concat(F.lit("A quoted field is never closed in "), F.col("file")))
+    state = F.when(F.col("unclosed").isNotNull() & strict, failure).otherwise(_as_started("from"))
     placed = marks.join(_split_starts(marks), SPLIT).withColumn("inside", state)
 
     line, inside = F.col("line"), F.col("inside")
     was_inside = F.coalesce(F.lag(inside).over(_in_split()), F.col("starts_inside"))
     after_previous = F.coalesce(F.lag(line).over(_in_split()) + 1, F.col("first"))
+    number = F.col("opened_before") + _as_started("opened")
+    closes = ~number.eqNullSafe(F.col("unclosed"))
     stretches = placed.select(
         "file",
-        F.when(was_inside | inside, F.col("opened_before") + _as_started("opened")).otherwise(0).alias("number"),
+        F.when((was_inside | inside) & closes, number).otherwise(0).alias("number"),
         (F.col("holds_header") & line.eqNullSafe(F.col("header"))).alias("is_header"),
-        F.when(was_inside, after_previous).otherwise(line).alias("first"),
+        F.when(was_inside & closes, after_previous).otherwise(line).alias("first"),
         line.alias("last"),
     )
     return stretches.where((F.col("number") > 0) | F.col("is_header"))
@@ -99,15 +106,19 @@ def _marks(lines: DataFrame) -> DataFrame:
 
 
 def _split_starts(marks: DataFrame) -> DataFrame:
-    """For each split, whether it ``starts_inside`` quotes, and how many long records its file has ``opened_before``."""
+    """For each split, whether it ``starts_inside`` quotes, and how many long records its file has ``opened_before``.
+
+    ``unclosed`` is the number of the file's last long record, if that never ends.
+    """
     in_file, opened = Window.partitionBy("file").orderBy("split"), _as_started("opened")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     splits = _chained(marks.where(F.col("line") == F.col("last")), in_file)
     return splits.withColumn("starts_inside", F.lag("from_outside", default=False).over(in_file)).select(
         *SPLIT,
         "starts_inside",
         (F.sum(opened).over(in_file) - opened).alias("opened_before"),
         (F.count("header").over(in_file) == 1).alias("holds_header"),
-        (F.col("from_outside") & F.lead("split").over(in_file).isNull()).alias("is_unclosed"),
+        F.when(F.last("from_outside").over(whole_file), F.sum(opened).over(whole_file)).alias("unclosed"),
     )
 
 

@@ -8,9 +8,11 @@ from datetime import date, datetime
 import pytest
 
 from shelfrank.plans.steps.ranking_steps import parse_dates
+from shelfrank.plans.uploads.inbox import read_upload_folder
 from shelfrank.plans.uploads.ingest import FILES, LogWarehouse, ingest_log_files, top_products_from_files
-from shelfrank.plans.uploads.parsing import PIECE_RECORDS, read_upload_folder, validate_log_files
+from shelfrank.plans.uploads.parsing import PIECE_RECORDS, validate_log_files
 from shelfrank.settings import DEFAULT_RUN_DATE
+from shelfrank.sources import csv_records
 from shelfrank.sources.snapshots import Snapshots
 from tests.sample_data import read_rows, write_tables
 from tests.support import assert_same_rows, rows_of
@@ -169,3 +171,46 @@ def test_every_file_of_a_folder_is_accounted_for_and_a_restored_folder_loads_not
     assert rows_of(warehouse.ledger().select("file_name", "status")) == statuses
     assert rows_of(warehouse.quarantine().select("file_name", "status")) == [row for row in statuses if row[1] != "ok"]
     assert warehouse.events("product_views").count() == 3
+
+
+def test_large_files_are_read_in_splits_and_load_as_whole_ones_do(spark, tmp_path):
+    log = HEADER + "".join(f'A,"p\n""{number % 3000}",2024-12-01\r\nB,27" screen,\n' for number in range(4000))
+    files = {
+        "product_views 100% #1.csv": "\ufeff" + log,
+        "product_views_bad.csv": log + "A,p,never",
+        "product_views_unclosed.csv": log + 'A,"open,2024-12-02\nA,q,2024-12-03\nA,r,2024-12-04\n',
+        "product_views_blank.csv": "\n" * 200,
+        "product_views_small.csv": HEADER + "A,p,2024-12-01\n",
+        "ads_views.csv": log,
+    }
+    inbox = tmp_path / "uploads"
+    inbox.mkdir()
+    for name, text in files.items():
+        (inbox / name).write_bytes(text.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 50_000)
+    whole, split = LogWarehouse(spark, str(tmp_path / "whole")), LogWarehouse(session, str(tmp_path / "split"))
+    whole.ingest(read_upload_folder(spark, str(inbox)))
+    pieces = read_upload_folder(session, str(inbox), max_whole_bytes=100)
+    split.ingest(pieces)
+
+    assert pieces.selectExpr("max(length(content))").first()[0] < len(log) / 4
+    assert rows_of(split.ledger().drop("file_id")) == rows_of(whole.ledger().drop("file_id"))
+    views = [rows_of(warehouse.events("product_views").drop("file_id")) for warehouse in (split, whole)]
+    assert_same_rows(*views)
+    assert len(views[0]) == 2 * 8000 + 3 + 1
+    set_aside = rows_of(split.quarantine().where("status = 'bad_date'").select("dataset", "content"))
+    assert sum(len(read_upload(*piece)[1]) for piece in set_aside) == 8001
+
+    (inbox / "ads_views.csv").write_bytes(log.replace("B,", "C,", 1).encode())
+    again = read_upload_folder(spark, str(inbox), max_whole_bytes=100).select("file_id", "file_name")
+    new = set(rows_of(again)) - set(rows_of(split.ledger().select("file_id", "file_name")))
+    assert [name for _, name in new] == ["ads_views.csv"]
+
+
+def test_a_line_that_passes_the_sieve_by_chance_stays_a_record_of_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "sieve", lambda rows, wanted, keys: (rows, rows.limit(0)))
+    records = ["id", "one", "two", '"a\nb"', '"c\nd"']
+    (tmp_path / "log.csv").write_text("\n".join(records))
+    found = csv_records.read_records(spark.read.text(str(tmp_path), lineSep="\n"))
+    assert [row.record for row in found.orderBy("line").collect()] == records
