@@ -13,13 +13,14 @@ from shelfrank.models import TOP_PRODUCTS
 from shelfrank.schemas import COUNT, TABLES, TEXT, layout
 from shelfrank.session import side_by_side
 from shelfrank.sources.csv_files import read_csv, read_written_csv, write_csv
+from shelfrank.sources.csv_records import read_records
 from shelfrank.sources.database import Database, DatabaseTable
 from shelfrank.sources.store import RankingStore
 from shelfrank.sources.tables import Tables, read_table
 from shelfrank.sources.versioned_table import VersionedTable
 from shelfrank.sources.workspace import materialize, shared_folder, temporary_scratch
 from tests.sample_data import AWKWARD_IDS, csv_text
-from tests.support import in_order, rows_of, session_with, table
+from tests.support import in_order, rows_of, scratch_folders, session_with, table
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 12, day) for day in (9, 10, 11))
 PAIRS = layout(key=TEXT, value=COUNT)
@@ -55,6 +56,31 @@ def test_one_csv_file_with_line_breaks_in_quotes_is_shared_by_many_tasks(spark,
     assert rows_of(read) == in_order([*rows, ("stray", '27" screen', "p")]) and len(read.inputFiles()) > 10
 
 
+def test_reading_csv_stores_its_rows_only_once(spark, tmp_path):
+    rows = [(str(number), "p" if number % 500 else "two\nlines") for number in range(5000)]
+    (tmp_path / "log.csv").write_text(csv_text([("advertiser_id", "product_id"), *rows]), newline="")
+    earlier = scratch_folders(spark)
+    assert rows_of(read_csv(spark, f"{tmp_path}/log.csv", TABLES["product_views"])) == in_order(rows)
+    stored = [spark.read.parquet(f"{shared_folder(spark)}/{name}") for name in scratch_folders(spark) - earlier]
+    assert len(rows) <= sum(part.count() for part in stored) < 1.1 * len(rows)
+
+
+def test_csv_records_stay_whole_if_the_split_size_changes_between_jobs(spark, tmp_path):
+    records = ["id", *(f'"{number}\nmore"' if number % 3 else str(number) for number in range(600))]
+    (tmp_path / "log.csv").write_text("\n".join(records))
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "700"})
+    found = read_records(session.read.text(str(tmp_path), lineSep="\n"))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1100")
+    assert [row.record for row in found.orderBy("line").collect()] == records
+
+
+def test_gzipped_csv_gives_back_every_value(spark, tmp_path):
+    rows = [(text, text, MONDAY, None) for text in [*AWKWARD_IDS, "\r", None]]
+    write_csv(table(spark, "product_views", rows), f"{tmp_path}/product_views.csv.gz", compression="gzip")
+    assert {file.suffix for file in tmp_path.glob("*/part-*")} == {".gz"}
+    assert rows_of(Tables(spark, tmp_path).views) == in_order(rows)
+
+
 def test_a_quote_that_is_never_closed_fails_the_read(spark, tmp_path):
     (tmp_path / "log.csv").write_text('advertiser_id,product_id\nA,"p\nB,q\n')
     with pytest.raises(Exception, match="never closed"):
