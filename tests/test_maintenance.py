@@ -13,10 +13,11 @@ from shelfrank.plans.maintenance.serving_table import ServingTable
 from shelfrank.plans.serving.reads import recent_winners, recommendations
 from shelfrank.schemas import TABLES
 from shelfrank.settings import DEFAULT_RUN_DATE, run_dates
+from shelfrank.sources import arrival_log
 from shelfrank.sources.arrival_log import ArrivalLog
 from shelfrank.sources.history_table import HistoryTable
 from shelfrank.sources.tables import Tables, read_table
-from tests.support import in_order, rows_of, table
+from tests.support import in_order, physical_plan, rows_of, session_with, table
 
 DAY = DEFAULT_RUN_DATE
 
@@ -128,6 +129,39 @@ def test_compaction_keeps_every_row_spares_compact_days_and_refuses_to_lose_one(
     assert log.read_days(["9999-12-31"]).inputFiles() == quiet_files
 
 
+def test_large_deliveries_and_their_compaction_shuffle_no_row(spark, tmp_path):
+    tasks = []
+
+    class Watched(ArrivalLog):
+        def _write_parts(self, rows):
+            assert "Exchange" not in physical_plan(rows)
+            tasks.append(rows.rdd.getNumPartitions())
+            return super()._write_parts(rows)
+
+    rows = [("A", str(number % 7), DAY, datetime(2024, 12, 1 + number % 3)) for number in range(300)]
+    table(spark, "product_views", rows).coalesce(2).write.parquet(f"{tmp_path}/delivery")
+    small_splits = session_with(spark, {"spark.sql.files.maxPartitionBytes": "1000"})
+    log = Watched(small_splits, f"{tmp_path}/log", TABLES["product_views"])
+    for name in "ab":
+        log.append(name, small_splits.read.parquet(f"{tmp_path}/delivery"))
+
+    assert log.compact() == ["2024-12-01", "2024-12-02", "2024-12-03"]
+    assert rows_of(log.read()) == in_order(rows * 2) and len(log.read().inputFiles()) == tasks[-1] == 3
+
+
+def test_a_compaction_in_several_jobs_shares_out_a_large_file_and_is_not_repeated(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrival_log, "FILES_PER_JOB", 2)
+    log, noon = ArrivalLog(spark, f"{tmp_path}/100% of views", TABLES["product_views"]), datetime(2024, 12, 1, 12)
+    deliveries = [[("A", str(number), DAY, noon) for number in range(count)] for count in (1, 2, 5000)]
+    for number, rows in enumerate(deliveries):
+        log.append(str(number), table(spark, "product_views", rows))
+    a_third = max(file.stat().st_size for file in tmp_path.rglob("*.parquet")) // 3 + 1
+
+    assert log.compact(a_third) == ["2024-12-01"] and log.compact(a_third) == []
+    assert rows_of(log.read()) == in_order(row for rows in deliveries for row in rows)
+    assert len(log.read().inputFiles()) == 4
+
+
 def test_an_erasure_that_stops_while_it_overwrites_is_finished_by_a_restart(spark, tables, tmp_path):
     class StopsWhileOverwriting(Erasure):
         def _write(self, rows, folder):
