@@ -112,6 +112,16 @@ def test_an_empty_rerun_clears_its_own_snapshot_only(spark, tmp_path):
     assert snapshots.is_complete(TUESDAY) and not snapshots.is_complete(WEDNESDAY)
 
 
+def test_the_snapshot_of_one_large_partition_is_read_by_several_tasks(spark, tmp_path):
+    snapshots = RankingStore(spark, str(tmp_path)).filtered(TOP_PRODUCTS)
+    views = spark.range(600_000, numPartitions=1).select(F.lit("two\nlines").alias("advertiser_id"), "id")
+    snapshots.write(views.withColumnRenamed("id", "product_id"), MONDAY)
+    read = snapshots.read(MONDAY)
+    by_task = [count for _, count in rows_of(read.groupBy(F.spark_partition_id()).count())]
+    assert sum(by_task) == 600_000 and max(by_task) <= 250_000
+    assert rows_of(read.groupBy("advertiser_id").agg(F.count_distinct("product_id"))) == [("two\nlines", 600_000)]
+
+
 @pytest.mark.parametrize("in_database", [False, True], ids=["parquet", "database"])
 def test_stored_rows_win_and_a_repeated_key_is_added_once(spark, tmp_path, in_database):
     target = RankingStore(spark, str(tmp_path), Database.embedded() if in_database else None).table(TOP_PRODUCTS)
