@@ -1,9 +1,10 @@
 """Reading and writing: round trips, reruns and loads that break off."""
 
 import random
+from contextlib import ExitStack
 from datetime import date, datetime
 from pathlib import Path
-from threading import Barrier
+from threading import Barrier, Timer
 from types import SimpleNamespace
 
 import pytest
@@ -169,6 +170,53 @@ def test_overlapping_loads_store_each_key_once_and_the_database_refuses_a_repeat
         table(spark, "top_products", rows[:1]).write.jdbc(target.database.url, "top_products", "append")
 
 
+def start_slow_load(target: DatabaseTable) -> None:
+    """Store one row, and keep the table locked for far longer than the database lets others wait."""
+    target._execute("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '0')")
+    load = ExitStack()
+    statement = load.enter_context(target._transaction()).createStatement()
+    statement.executeUpdate(f"LOCK TABLE {target.name} IN EXCLUSIVE MODE")
+    statement.executeUpdate(f"INSERT INTO {target.name} VALUES ('A', 'p', 7, '{MONDAY}', DEFAULT)")
+    Timer(3, load.close).start()
+
+
+@pytest.mark.parametrize("locked", ["after staging", "before staging", "at the start"])
+def test_a_load_waits_for_another_beyond_the_lock_timeout(spark, locked):
+    pending = {locked}
+
+    def reach(moment):
+        if moment in pending:
+            pending.clear()
+            start_slow_load(target)
+
+    class Overtaken(DatabaseTable):
+        def _write(self, rows, table):
+            reach("before staging")
+            super()._write(rows, table)
+            reach("after staging")
+
+    target = Overtaken(spark, Database.embedded(), "top_products", TOP_PRODUCTS.schema)
+    offered = table(spark, "top_products", [("A", "p", 1, MONDAY), ("A", "q", 1, MONDAY)])
+    target.create()
+    reach("at the start")
+    target.insert_absent(offered, [MONDAY])
+    assert rows_of(target.read()) == [("A", "p", 7, MONDAY), ("A", "q", 1, MONDAY)]
+
+
+def test_a_load_that_fails_for_another_reason_than_a_lock_raises(spark):
+    target = DatabaseTable(spark, Database.embedded(), "top_products", TOP_PRODUCTS.schema)
+    with pytest.raises(Exception, match="(?i)null"):
+        target.insert_absent(table(spark, "top_products", [("A", None, 1, MONDAY)]), [MONDAY])
+    assert rows_of(target.read()) == []
+
+
+def test_listing_dates_waits_for_a_load_beyond_the_lock_timeout(spark):
+    target = DatabaseTable(spark, Database.embedded(), "top_products", TOP_PRODUCTS.schema)
+    target.create()
+    start_slow_load(target)
+    assert target.dates() == [MONDAY]
+
+
 def test_checksum_files_are_not_taken_for_completed_runs(spark, tmp_path):
     store = RankingStore(spark, str(tmp_path))
     store.record_completed([MONDAY])
